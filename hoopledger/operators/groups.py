@@ -1,0 +1,46 @@
+"""Running an iterative calculation on many independent groups, whatever their sizes."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hoopledger.operators.joins import null_safe_join
+
+# The most rows of one group that a single task is given: a few hundred megabytes for narrow rows.
+MAX_TASK_ROWS = 4_000_000
+_BUNDLE_ROWS = 250_000
+
+
+def solve_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    in_task: Callable[[pd.DataFrame], pd.DataFrame],
+    across_tasks: Callable[[DataFrame], DataFrame],
+    schema: StructType | str,
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> DataFrame:
+    """Count the rows of every group, then solve it in the way that suits its size.
+
+    Groups of up to ``max_task_rows`` rows are bundled and given to ``in_task``, several whole groups per call, where
+    an iteration costs no shuffle. All larger groups go to ``across_tasks``, which must compute the same with Spark
+    operations. ``df`` is read more than once, so it should be stored or checkpointed.
+    """
+    sizes = df.groupBy(*keys).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    bundles = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / _BUNDLE_ROWS))
+
+    def in_bundles(groups: DataFrame) -> DataFrame:
+        bundled = groups.withColumn("_bundle", F.pmod(F.xxhash64(*keys), F.lit(bundles)))
+        return bundled.groupBy("_bundle").applyInPandas(lambda bundle: in_task(bundle), schema)
+
+    if (largest or 0) <= max_task_rows:
+        return in_bundles(df)
+    oversized = sizes.filter(F.col("count") > max_task_rows).select(*keys)
+    small, large = (null_safe_join(df, oversized, keys, how) for how in ("anti", "semi"))
+    return in_bundles(small).unionByName(across_tasks(large))
