@@ -80,15 +80,15 @@ def nearest_neighbours(points: DataFrame, k: int, cell_rows: int = CELL_ROWS) ->
     once, so it should be stored or checkpointed.
     """
     candidates = materialize(_without_surplus_copies(points, k))
-    cells = points.sparkSession.sparkContext.broadcast(_fit_cells(candidates, cell_rows))
+    cells = _fit_cells(candidates, cell_rows)
 
     @F.pandas_udf(LongType())
     def home_cell(vector: pd.Series) -> pd.Series:
-        return pd.Series(cells.value.home(np.stack(vector)))
+        return pd.Series(cells.home(np.stack(vector)))
 
     @F.pandas_udf(ArrayType(LongType()))
     def other_cells(vector: pd.Series, radius: pd.Series) -> pd.Series:
-        row, cell = cells.value.others_within(np.stack(vector), radius.to_numpy())
+        row, cell = cells.others_within(np.stack(vector), radius.to_numpy())
         return pd.Series(np.split(cell, np.searchsorted(row, np.arange(1, len(vector)))))
 
     candidates = materialize(candidates.withColumn("cell", home_cell("vector")))
