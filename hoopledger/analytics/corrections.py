@@ -40,8 +40,10 @@ def typed_fixes(feed: DataFrame) -> DataFrame:
 def fix_change(stored: DataFrame, feed: DataFrame) -> Change:
     """What the whole correction feed changes in the stored lines. Fixes that are applied already change nothing."""
     latest = first_per_key(typed_fixes(feed), LINE_KEY, *map(F.desc, FIX_ORDER))
-    standing = write_scratch_table(cleaning.with_line_measures(latest).withColumn(ROW_INDEX, F.lit(None).cast("bigint")))
-    held = write_scratch_table(stored.select(*LINE_KEY, "season", "team", "fix_id").join(standing, LINE_KEY, "semi"))
+    no_index = F.lit(None).cast("bigint")
+    standing = write_scratch_table(cleaning.with_line_measures(latest).withColumn(ROW_INDEX, no_index))
+    placed = stored.select(*LINE_KEY, "season", "team", "fix_id")
+    held = write_scratch_table(matching(placed, standing.select(*LINE_KEY)))
     applied = [*LINE_KEY, "fix_id"]
     return Change(
         stored,

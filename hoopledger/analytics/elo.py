@@ -42,8 +42,9 @@ def _gain(result, rating, opponent_rating):
 
 def _follow_in_task(sides: pd.DataFrame) -> pd.DataFrame:
     """Advance all seasons of a bundle together, one playing day at a time."""
-    teams = pd.MultiIndex.from_frame(sides[["season", "team"]]).unique()
-    team, opponent = (teams.get_indexer(pd.MultiIndex.from_frame(sides[["season", side]])) for side in ("team", "opponent"))
+    playing, opposing = (pd.MultiIndex.from_frame(sides[["season", side]]) for side in ("team", "opponent"))
+    teams = playing.unique()
+    team, opponent = teams.get_indexer(playing), teams.get_indexer(opposing)
     day_no = sides.groupby(["season", "game_date"]).ngroup()
     day_no -= day_no.groupby(sides["season"]).transform("min")
 

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopledger.analytics.views import REGULAR_MIN_GAMES, REGULAR_MIN_MINUTES, STINT
+from hoopledger.analytics.views import PLAYER_SEASON, REGULAR_MIN_GAMES, REGULAR_MIN_MINUTES, STINT, TEAM_SEASON
 from hoopledger.functions.measures import decade, ratio
 from hoopledger.functions.nulls import all_known
 from hoopledger.operators.dedupe import first_per_key
-from hoopledger.operators.joins import null_safe_join
+from hoopledger.operators.joins import as_lookup, null_safe_join
 from hoopledger.operators.ranking import distribution, gini, quantile, top_ranks, with_mean_rank, with_rank
 from hoopledger.scratch import materialize
 from hoopledger.sources.layouts import ROW_INDEX
 
-TEAM_SEASON = ["season", "team"]
 MIN_TEAMS_TO_CORRELATE = 3
 
 
@@ -71,11 +70,11 @@ def payroll_wins_correlation(costs: DataFrame) -> DataFrame:
 
 def prorated_salaries(averages: DataFrame, salaries: DataFrame) -> DataFrame:
     """Split each salary over the player's stints of that season in proportion to the games played."""
-    player_season = ["player_name", "season"]
-    stints = materialize(averages.join(salaries, player_season).select(*STINT, "games_played", "total_points", "salary"))
-    seasons = stints.groupBy(*player_season).agg(F.sum("games_played").alias("season_games"))
+    paid = averages.join(as_lookup(salaries), PLAYER_SEASON)
+    stints = materialize(paid.select(*STINT, "games_played", "total_points", "salary"))
+    seasons = stints.groupBy(*PLAYER_SEASON).agg(F.sum("games_played").alias("season_games"))
     stint_salary = F.col("salary").cast("double") * F.col("games_played") / F.col("season_games")
-    return stints.join(seasons, player_season).select(
+    return stints.join(as_lookup(seasons), PLAYER_SEASON).select(
         *STINT,
         "games_played",
         "season_games",
@@ -170,8 +169,10 @@ def pay_by_position_and_age(paid_stints: DataFrame) -> DataFrame:
         F.avg("salary").alias("mean_salary"),
         F.avg("ppg").alias("mean_ppg"),
     )
-    medians = distribution(in_every_cell, cell, "salary").groupBy(*cell).agg(quantile("salary", 0.5).alias("median_salary"))
-    return null_safe_join(means, medians, cell).select(*cell, "stints", "players", "mean_salary", "median_salary", "mean_ppg")
+    amounts = distribution(in_every_cell, cell, "salary")
+    medians = amounts.groupBy(*cell).agg(quantile("salary", 0.5).alias("median_salary"))
+    cells = null_safe_join(means, medians, cell)
+    return cells.select(*cell, "stints", "players", "mean_salary", "median_salary", "mean_ppg")
 
 
 def draft_class_outcomes(roster: DataFrame, careers: DataFrame, salaries: DataFrame) -> DataFrame:

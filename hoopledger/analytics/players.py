@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopledger.analytics.views import REGULAR_MIN_GAMES
+from hoopledger.analytics.views import PLAYER_SEASON, REGULAR_MIN_GAMES
 from hoopledger.functions.measures import per36, ratio, true_shooting
 from hoopledger.functions.nulls import all_known
 from hoopledger.operators.cooccurrence import shared_memberships
 from hoopledger.operators.ranking import top_ranks, with_standing
 from hoopledger.scratch import materialize
 
-PLAYER_SEASON = ("player_name", "season")
 LEADER_CATEGORIES = ("points", "rebounds", "assists", "steals", "blocks")
 PARTNERSHIP_MIN_GAMES = 50
 
@@ -65,7 +64,9 @@ def home_away_splits(lines: DataFrame) -> DataFrame:
         "ppg": lambda there: F.avg(F.when(there, F.col("points"))),
         "ts_pct": lambda there: F.avg(F.when(there, F.col("true_shooting_pct"))),
     }
-    columns = [measure(venues[venue]).alias(f"{venue}_{name}") for name, measure in measures.items() for venue in venues]
+    columns = [
+        measure(there).alias(f"{venue}_{name}") for name, measure in measures.items() for venue, there in venues.items()
+    ]
     return lines.filter(all_known(*PLAYER_SEASON)).groupBy(*PLAYER_SEASON).agg(*columns)
 
 

@@ -5,43 +5,41 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import cleaning
-from hoopledger.analytics.views import STINT
 from hoopledger.functions.nulls import all_known
 from hoopledger.functions.parsing import INTEGER_NUMERAL, NUMERAL, parse_double, parse_integer
-from hoopledger.operators.dedupe import rows_of_repeated_keys
+from hoopledger.operators.dedupe import repeated_keys
+from hoopledger.operators.joins import salted_join
 from hoopledger.sources.layouts import BOX_SCORES, ROW_INDEX, Layout
 
-# Two sources that each round to one decimal may differ by this much and still agree.
-PPG_TOLERANCE = 0.15
-
 _STAT_FIELDS = [f for f in BOX_SCORES.fields if f.parser in (parse_integer, parse_double) and f.name != "season"]
 
 
 def column_types(raw: DataFrame) -> DataFrame:
     """For every text column, how many cells are null, integers, decimals and other text, and the type that fits."""
     names = [name for name, sql_type in raw.dtypes if sql_type == "string"]
+    cells = raw.selectExpr(f"posexplode(array({', '.join(f'`{name}`' for name in names)})) AS (position, cell)")
     cell = F.col("cell")
     integer = F.when(cell.rlike(INTEGER_NUMERAL), cell.try_cast("bigint"))
-    cells = raw.select(F.posexplode(F.array(*[F.col(f"`{name}`") for name in names])).alias("position", "cell"))
     kind = (
         F.when(cell.isNull(), "null")
-        .when(F.col("integer").between(-(2**31), 2**31 - 1), "int")
-        .when(F.col("integer").isNotNull(), "bigint")
+        .when(integer.between(-(2**31), 2**31 - 1), "int")
+        .when(integer.isNotNull(), "bigint")
         .when(cell.rlike(NUMERAL), "double")
         .otherwise("string")
     )
-    counts = cells.withColumn("integer", integer).groupBy("position", kind.alias("kind")).count()
+    # Most columns repeat a few values, so equal cells are counted first and judged once.
+    counts = cells.groupBy("position", "cell").count().select("position", kind.alias("kind"), "count")
     # These placeholders keep the columns of an empty table in the report.
     positions = raw.sparkSession.range(0, len(names), 1, 1).select(F.col("id").cast("int").alias("position"))
 
-    def cells_of(*kinds: str):
+    def cells_of(*kinds: str) -> Column:
         return F.sum(F.when(F.col("kind").isin(*kinds), F.col("count")).otherwise(0))
 
-    widest = F.coalesce(*[F.when(cells_of(k) > 0, k) for k in ("string", "double", "bigint", "int")], F.lit("string"))
+    present = [F.when(cells_of(name) > 0, name) for name in ("string", "double", "bigint", "int")]
     return (
         counts.unionByName(positions, allowMissingColumns=True)
         .groupBy(F.lit(names)[F.col("position")].alias("column_name"))
@@ -50,21 +48,26 @@ def column_types(raw: DataFrame) -> DataFrame:
             cells_of("int", "bigint").alias("integer_cells"),
             cells_of("double").alias("decimal_cells"),
             cells_of("string").alias("text_cells"),
-            widest.alias("inferred_type"),
+            F.coalesce(*present, F.lit("string")).alias("inferred_type"),
         )
     )
 
 
 def dropped_rows(raw: DataFrame, layout: Layout) -> DataFrame:
     """Every raw row that cleaning drops, with its ``reason`` and, for a duplicate, the ``kept_row_idx``."""
-    rows = cleaning.typed(raw, layout)
-    verdicts = rows.select(ROW_INDEX, cleaning.drop_reason(layout).alias("reason")).filter(all_known("reason"))
-    verdicts = verdicts.withColumn("kept_row_idx", F.lit(None).cast("bigint"))
+    rows = raw.select(F.struct("*").alias("cells"), *layout.typed_columns(), ROW_INDEX)
+    contender = F.when(cleaning.accepted(layout), F.col(ROW_INDEX))
     if layout.key:
-        keys = rows.filter(cleaning.accepted(layout)).select(*layout.key, ROW_INDEX)
-        repeats = rows_of_repeated_keys(keys, layout.key, ROW_INDEX).filter(F.col(ROW_INDEX) > F.col("first"))
-        verdicts = verdicts.union(repeats.select(ROW_INDEX, F.lit("duplicate"), "first"))
-    return verdicts.join(raw, ROW_INDEX)
+        repeats = repeated_keys(rows, layout.key, F.min(contender).alias("survivor"))
+        rows = salted_join(rows, repeats, layout.key, rows_per_key="copies", spread_by=ROW_INDEX, how="left")
+    else:
+        rows = rows.withColumn("survivor", contender)
+    beaten = contender > F.col("survivor")
+    return rows.select(
+        "cells.*",
+        F.when(beaten, "duplicate").otherwise(cleaning.drop_reason(layout)).alias("reason"),
+        F.when(beaten, F.col("survivor")).alias("kept_row_idx"),
+    ).filter(all_known("reason"))
 
 
 def stat_coverage(raw_box_scores: DataFrame) -> DataFrame:
@@ -86,11 +89,13 @@ def stat_coverage(raw_box_scores: DataFrame) -> DataFrame:
 
 def conflicting_lines(raw_box_scores: DataFrame) -> DataFrame:
     """The player-games whose played lines disagree once typed, with the columns in which they do."""
-    key = BOX_SCORES.key
+    key = ("player_name", "game_id")
     compared = [field.name for field in BOX_SCORES.fields if field.name not in key]
     played = raw_box_scores.filter(BOX_SCORES.field("minutes").typed() > 0)
+    repeats = repeated_keys(played, key)
+    repeated = salted_join(played, repeats, key, rows_per_key="copies", spread_by=ROW_INDEX, how="semi")
     versions = (
-        cleaning.typed(rows_of_repeated_keys(played, key, ROW_INDEX), BOX_SCORES)
+        cleaning.typed(repeated, BOX_SCORES)
         .groupBy(*key, *compared)
         .agg(F.count("*").alias("copies"), F.min(ROW_INDEX).alias(ROW_INDEX))
     )
@@ -127,27 +132,3 @@ def rule_violations(lines: DataFrame) -> DataFrame:
     }
     broken = F.explode(F.array(*[F.when(breaks, name) for name, breaks in rules.items()]))
     return lines.select("player_name", "game_id", "season", broken.alias("rule_name")).filter(all_known("rule_name"))
-
-
-def reconcile_sources(averages: DataFrame, stats: DataFrame) -> DataFrame:
-    """Compare each stint as computed from box scores with the same stint in the season-statistics export."""
-
-    def side(stints: DataFrame, source: str, ppg: str) -> DataFrame:
-        return stints.filter(all_known(*STINT)).select(
-            *STINT,
-            F.col("games_played").alias(f"{source}_games"),
-            F.col(ppg).alias(f"{source}_ppg"),
-            F.lit(True).alias(f"in_{source}"),
-        )
-
-    # Rounding removes the binary noise that would put a gap of exactly the tolerance above it.
-    close = F.round(F.abs(F.col("box_ppg") - F.col("stats_ppg")), 9) <= PPG_TOLERANCE
-    status = (
-        F.when(F.col("in_stats").isNull(), "box_only")
-        .when(F.col("in_box").isNull(), "stats_only")
-        .when(~F.col("box_games").eqNullSafe(F.col("stats_games")), "games_differ")
-        .when(close | (F.col("box_ppg").isNull() & F.col("stats_ppg").isNull()), "agree")
-        .otherwise("points_differ")
-    )
-    both = side(averages, "box", "ppg").join(side(stats, "stats", "points"), list(STINT), "full")
-    return both.select(*STINT, "box_games", "stats_games", "box_ppg", "stats_ppg", status.alias("status"))

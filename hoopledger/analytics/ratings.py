@@ -10,6 +10,7 @@ from hoopledger.functions.measures import GAME_MINUTES
 from hoopledger.functions.nulls import all_known
 from hoopledger.operators.components import connected_components
 from hoopledger.operators.groups import MAX_TASK_ROWS
+from hoopledger.operators.joins import as_lookup
 from hoopledger.operators.ridge import ridge_coefficients
 from hoopledger.scratch import materialize
 
@@ -45,21 +46,24 @@ def team_groups(games: DataFrame) -> DataFrame:
     groups = teams.groupBy("season", "league").agg(
         F.min("team").alias("group_team"), F.count("*").alias("group_teams"), F.sum("hosted").alias("group_games")
     )
-    return teams.join(groups, ["season", "league"]).select("season", "team", "group_team", "group_teams", "group_games")
+    grouped = teams.join(as_lookup(groups), ["season", "league"])
+    return grouped.select("season", "team", "group_team", "group_teams", "group_games")
 
 
 def team_strength(games: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """Ratings whose differences best explain the point margins, with the mean rating of each team's opponents."""
     games = with_league(games.filter(all_known("season")), max_task_rows // 2)
     sides = from_both_sides(games, "season", "league", "game_id")
-    terms = sides.withColumn("weight", F.when(F.col("is_home"), 1.0).otherwise(-1.0)).withColumnsRenamed(
-        {"game_id": "equation", "team": "unknown", "margin": "target"}
-    )
+    sign = F.when(F.col("is_home"), 1.0).otherwise(-1.0)
+    home_margin = sign * F.col("margin")
+    terms = sides.withColumns({"weight": sign, "target": home_margin})
+    terms = terms.withColumnsRenamed({"game_id": "equation", "team": "unknown"})
     strengths = ridge_coefficients(terms, ["season", "league"], TEAM_PENALTY, max_task_rows=max_task_rows)
-    ratings = materialize(
-        strengths.select("season", F.col("unknown").alias("team"), (AVERAGE_RATING + F.col("coefficient")).alias("rating"))
+    rating = AVERAGE_RATING + F.col("coefficient")
+    ratings = materialize(strengths.select("season", F.col("unknown").alias("team"), rating.alias("rating")))
+    meetings = sides.groupBy("season", "team", "opponent").agg(
+        F.count("*").alias("games"), F.sum("margin").alias("margin")
     )
-    meetings = sides.groupBy("season", "team", "opponent").agg(F.count("*").alias("games"), F.sum("margin").alias("margin"))
     schedules = (
         meetings.join(ratings.withColumnRenamed("team", "opponent"), ["season", "opponent"])
         .groupBy("season", "team")
@@ -80,7 +84,7 @@ def player_impact(lines: DataFrame, games: DataFrame, max_task_rows: int = MAX_T
     terms = materialize(
         lines.filter(all_known("player_name", "team"))
         .select("game_id", "player_name", "team", "minutes")
-        .join(results, "game_id")
+        .join(as_lookup(results), "game_id")
         .select(
             "season",
             "minutes",

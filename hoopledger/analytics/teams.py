@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopledger.functions.measures import ratio
+from hoopledger.functions.measures import decade, ratio
 from hoopledger.functions.nulls import all_known
 from hoopledger.operators.ranking import with_rank
 
@@ -13,6 +13,11 @@ from hoopledger.operators.ranking import with_rank
 SUMMED_STATS = ("minutes", "points", "rebounds", "assists", "turnovers")
 LINE_COLUMNS = ("game_id", "team", "season", "game_date", "is_home", "win_loss", *SUMMED_STATS)
 
+# Rests of this many days and more are reported together.
+FULL_REST_DAYS = 3
+# The power of the ratio of points scored to points allowed that best predicts the odds of a win in basketball.
+PYTHAGOREAN_EXPONENT = 13.91
+
 
 def team_games(lines: DataFrame) -> DataFrame:
     """One row per game and team. ``won`` follows the majority of the team's lines and is null on a draw."""
@@ -103,3 +108,40 @@ def team_records(sheets: DataFrame) -> DataFrame:
 def standings(records: DataFrame) -> DataFrame:
     """Team records ranked by winning share within each season."""
     return with_rank(records, ["season"], "win_pct", "season_rank", highest_first=True)
+
+
+def rest_effects(sheets: DataFrame) -> DataFrame:
+    """Winning share per decade and number of free days since the team last played in that season."""
+    # One row per team and day, so the calendar bounds this window.
+    schedule = Window.partitionBy("season", "team").orderBy("game_date")
+    rest_days = F.least("free_days", F.lit(FULL_REST_DAYS))
+    return (
+        sheets.filter(all_known("season", "game_date"))
+        .groupBy("season", "team", "game_date")
+        .agg(F.count("won").alias("games"), F.count_if("won").alias("wins"))
+        .withColumn("free_days", F.datediff("game_date", F.lag("game_date").over(schedule)) - 1)
+        .filter(all_known("free_days"))
+        .groupBy(decade(F.col("season")).alias("decade"), rest_days.alias("rest_days"))
+        .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
+        .withColumn("win_pct", ratio(F.col("wins"), F.col("games")))
+    )
+
+
+def expected_wins(games: DataFrame) -> DataFrame:
+    """The wins that each team's points for and against usually bring, and its ``luck``: the wins beyond those."""
+    decided = games.filter(all_known("season", "home_won"))
+    own_points = F.when(F.col("is_home"), F.col("home_points")).otherwise(F.col("away_points"))
+    scored, allowed = F.col("points_for"), F.col("points_against")
+    odds_against = F.when(allowed >= 0, F.pow(ratio(allowed, scored), PYTHAGOREAN_EXPONENT))
+    return (
+        from_both_sides(decided, "season", "home_points", "away_points")
+        .groupBy("season", "team")
+        .agg(
+            F.count("*").alias("games"),
+            F.count_if("won").alias("wins"),
+            F.sum(own_points).alias("points_for"),
+            F.sum(own_points - F.col("margin")).alias("points_against"),
+        )
+        .withColumn("expected_wins", F.col("games") / (1 + odds_against))
+        .withColumn("luck", F.col("wins") - F.col("expected_wins"))
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from hoopledger.functions.rounding import round_half_away_sql as rounded
 from hoopledger.functions.rounding import rounded_mean_sql as mean
+from hoopledger.operators.joins import as_lookup
 
 CAREER_MIN_GAMES = 50
 # A stint is regular, and so fit for pay comparisons, from this many games and minutes per game.
@@ -18,6 +19,8 @@ REGULAR_MIN_MINUTES = 10
 
 # A stint is one player with one team in one season.
 STINT = ("player_name", "season", "team")
+PLAYER_SEASON = ["player_name", "season"]
+TEAM_SEASON = ["season", "team"]
 
 # The columns of a line that the season averages and the league trends read, for jobs that store nothing more.
 _COMMON_INPUTS = ("player_name", "season", "points", "rebounds", "assists", "fg_pct", "fg3_pct", "true_shooting_pct")
@@ -162,7 +165,9 @@ def league_trends(lines: DataFrame) -> DataFrame:
 
 def stats_with_salary(averages: DataFrame, salaries: DataFrame) -> DataFrame:
     """Each stint's averages against the player's nominal pay: cost per point and points per game per million."""
-    return averages.sparkSession.sql(STATS_WITH_SALARY_SQL, v_player_season_averages=averages, player_salaries=salaries)
+    return averages.sparkSession.sql(
+        STATS_WITH_SALARY_SQL, v_player_season_averages=averages, player_salaries=as_lookup(salaries)
+    )
 
 
 def regular_stints(
@@ -181,7 +186,7 @@ def paid_stints(
     return stats.sparkSession.sql(
         PAID_STINTS_SQL,
         player_season_stats=stats,
-        player_salaries=salaries,
+        player_salaries=as_lookup(salaries),
         regular_games=min_games,
         regular_minutes=min_minutes,
     )

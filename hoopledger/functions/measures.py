@@ -32,9 +32,19 @@ def is_home(matchup: Column) -> Column:
     return F.coalesce(matchup.contains("vs."), F.lit(False))
 
 
+def plays(fg_attempted: Column, ft_attempted: Column, turnovers: Column) -> Column:
+    """The estimated number of attacks ended by a shot, a trip to the free-throw line or a turnover."""
+    return fg_attempted + ft_attempted * (FREE_THROW_PERCENT / 100) + turnovers
+
+
+def band(value: Column, width: int) -> Column:
+    """A whole number rounded down to a multiple of ``width``."""
+    return F.try_subtract(value, F.pmod(value, F.lit(width)))
+
+
 def decade(season: Column) -> Column:
-    """The season rounded down to a multiple of ten."""
-    return F.try_subtract(season, F.pmod(season, F.lit(10)))
+    """The first season of the decade."""
+    return band(season, 10)
 
 
 def overpay_amount(actual: Column, predicted: Column) -> Column:

@@ -1,7 +1,7 @@
 """Readers for the text cells of an export. Unreadable text gives null, with or without ANSI mode.
 
-Each takes the SQL text of the cell, usually just its column name. An export has dozens of columns, and one SQL
-expression per column is much quicker to build than the same tree of ``Column`` calls.
+Each takes the name of the cell's column. An export has dozens of columns, and one SQL expression per column is much
+quicker to build than the same tree of ``Column`` calls.
 """
 
 from __future__ import annotations
@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also accept 'NaN', '5d' or '0x1p3', and reject junk by way of a costly exception,
-# so every cast is guarded by one of these patterns.
 NUMERAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 INTEGER_NUMERAL = r"\A *+[+-]?+[0-9]++ *+\z"
 _PLAIN_NUMERAL = r"\A *+[+-]?+[0-9]++\.?+[0-9]*+ *+\z"
@@ -22,25 +20,21 @@ _NAMED_MONTH_DAY = rf"(?i)\A(?:[a-z]{{3}}|{'|'.join(_MONTHS)}) [0-9]{{1,2}}, (?!
 
 def parse_double(cell: str) -> Column:
     """A finite decimal numeral, with optional sign, exponent and outer spaces."""
-    # A short numeral without exponent cannot overflow, which spares the usual cell a second cast.
-    value = f"try_cast({cell} AS double)"
-    return F.expr(f"""
-        CASE WHEN octet_length({cell}) < 300 AND {cell} RLIKE r'{_PLAIN_NUMERAL}' THEN {value}
-             WHEN {cell} RLIKE r'{NUMERAL}' AND abs({value}) < double('inf') THEN {value} END
-    """)
+    return F.expr(_number_sql(cell))
 
 
-def parse_integer(cell: str, sql_type: str = "int") -> Column:
-    """A decimal numeral cut toward zero; null if it does not fit ``sql_type``."""
-    return F.expr(f"""
-        CASE WHEN {cell} RLIKE r'{_PLAIN_NUMERAL}' THEN try_cast(substring_index({cell}, '.', 1) AS {sql_type})
-             WHEN {cell} RLIKE r'{NUMERAL}' THEN try_cast(try_cast({cell} AS decimal(38, 19)) AS {sql_type}) END
-    """)
+def parse_integer(cell: str) -> Column:
+    """:func:`parse_double` cut toward zero; null beyond 32 bits."""
+    return F.expr(f"try_cast({_number_sql(cell)} AS int)")
 
 
 def parse_dollars(cell: str) -> Column:
-    """Whole dollars from text such as ``$1,250,000`` or ``-$12.50``."""
-    return parse_integer(f"replace(replace({cell}, '$'), ',')", "bigint")
+    """Whole dollars from text such as ``$1,250,000`` or ``-$12.50``; exact up to 64 bits, and null beyond."""
+    amount = f"replace(replace({cell}, '$'), ',')"
+    return F.expr(f"""
+        CASE WHEN {amount} RLIKE r'{_PLAIN_NUMERAL}' THEN try_cast(substring_index({amount}, '.', 1) AS bigint)
+             WHEN {amount} RLIKE r'{NUMERAL}' THEN try_cast(try_cast({amount} AS decimal(38, 19)) AS bigint) END
+    """)
 
 
 def parse_date(cell: str) -> Column:
@@ -55,3 +49,13 @@ def parse_date(cell: str) -> Column:
         try_cast(CASE WHEN {cell} RLIKE r'{_NAMED_MONTH_DAY}' THEN concat_ws('-', right({cell}, 4), {month}, {day})
                       WHEN {cell} RLIKE r'{_ISO_DAY}' THEN {cell} END AS date)
     """)
+
+
+def _number_sql(cell: str) -> str:
+    # Spark's cast also accepts 'NaN', '5d' and '0x1p3', but not with an exponent appended. That spares the usual
+    # cell, which starts with a sign, point or digit, a regular expression that costs several times the cast.
+    usual = f"if({cell} >= '+' AND {cell} < ':', try_cast(concat({cell}, 'e0') AS double), NULL)"
+    value = f"coalesce({usual}, if({cell} RLIKE r'{NUMERAL}', try_cast({cell} AS double), NULL))"
+    # Zero times an overflow is NaN. Naming the value twice also makes Spark compute it in a method of its own;
+    # inlined for every column, the generated code would be too long for the JVM to compile.
+    return f"nanvl({value} + 0 * {value}, NULL)"

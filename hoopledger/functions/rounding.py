@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # and any other quotient of numbers with up to 14 digits.
 _PAST_THE_HALF = 1 + 2.0**-50
 
-# Values are added as whole billionths, which doubles add exactly and so in any order.
+# Values are added as whole billionths. Doubles add those exactly, and so in any order, up to a sum of 2 ** 53;
+# beyond it they still keep about 15 digits.
 _UNITS = 1e9
 
 

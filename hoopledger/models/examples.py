@@ -28,7 +28,8 @@ def in_fixed_order(df: DataFrame, key: Sequence[str], count: int) -> DataFrame:
 
 def feature_vector(means: Mapping[str, float]) -> Column:
     """The features named in ``means`` as an MLlib vector, a null taking its mean."""
-    return array_to_vector(F.expr(f"array({', '.join(f'coalesce({name}, {mean!r}D)' for name, mean in means.items())})"))
+    filled = ", ".join(f"coalesce({name}, {mean!r}D)" for name, mean in means.items())
+    return array_to_vector(F.expr(f"array({filled})"))
 
 
 @dataclass(frozen=True)

@@ -44,4 +44,6 @@ def feature_importance(rows: DataFrame, model: Model) -> DataFrame:
     total = sum(max(value, 0.0) for value in growth.values()) or 1.0
     ranked = sorted(growth, key=lambda name: (-growth[name], name))
     report = [(name, max(growth[name], 0.0) / total, growth[name], place) for place, name in enumerate(ranked, start=1)]
-    return small_frame(rows.sparkSession, report, "feature string, importance double, added_squared_error double, place int")
+    return small_frame(
+        rows.sparkSession, report, "feature string, importance double, added_squared_error double, place int"
+    )

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopledger.analytics.players import PLAYER_SEASON
 from hoopledger.analytics.teams import from_both_sides
-from hoopledger.analytics.views import REGULAR_MIN_GAMES
+from hoopledger.analytics.views import PLAYER_SEASON, REGULAR_MIN_GAMES
 from hoopledger.functions.nulls import all_known
 from hoopledger.functions.rounding import stable_mean_sql
-from hoopledger.models.examples import Examples, feature_vector
+from hoopledger.models.examples import Examples
 from hoopledger.models.linear import fit_linear
 from hoopledger.scratch import materialize
 
@@ -54,7 +52,10 @@ def next_season_scoring(lines: DataFrame, since: int = FIRST_FORECAST_SEASON) ->
     history = seasons.filter((F.col("season") < since) & all_known("next_ppg"))
     model = fit_linear(Examples.prepare(history, PLAYER_SEASON, _SCORING_FEATURES, "next_ppg"))
     recent = seasons.filter(F.col("season") >= since)
-    forecast = model.predict(recent, "forecast_ppg") if model.training_rows else recent.withColumn("forecast_ppg", F.col("ppg"))
+    if model.training_rows:
+        forecast = model.predict(recent, "forecast_ppg")
+    else:
+        forecast = recent.withColumn("forecast_ppg", F.col("ppg"))
     return forecast.select(*PLAYER_SEASON, "ppg", "next_ppg", "forecast_ppg")
 
 
@@ -75,8 +76,9 @@ def home_win_probabilities(games: DataFrame, since: int = FIRST_FORECAST_SEASON)
     upcoming = matchups.filter(F.col("season") >= since)
     if examples.label_deviation:
         model = LogisticRegression(regParam=1 / examples.count, tol=1e-5).fit(examples.frame)
-        upcoming = model.transform(upcoming.withColumn("features", feature_vector(examples.means)))
-        chance = vector_to_array(F.col("probability"))[1]
+        # The fitted model refers to its session, which tasks cannot always be sent, so it is applied as a formula.
+        terms = [weight * F.col(name) for name, weight in zip(_FORM_FEATURES, model.coefficients.toArray().tolist())]
+        chance = 1 / (1 + F.exp(-sum(terms, model.intercept)))
     else:
         chance = F.lit((examples.label_mean * examples.count + 1) / (examples.count + 2))
     uncertain = F.greatest(F.lit(_LEAST_PROBABILITY), F.least(F.lit(1 - _LEAST_PROBABILITY), chance))
@@ -97,7 +99,8 @@ def _form_before_each_day(games: DataFrame) -> DataFrame:
         )
     )
     # One row per team and day, so the calendar bounds these windows.
-    earlier = Window.partitionBy("team", "season").orderBy(F.unix_date("game_date")).rangeBetween(Window.unboundedPreceding, -1)
+    schedule = Window.partitionBy("team", "season").orderBy(F.unix_date("game_date"))
+    earlier = schedule.rangeBetween(Window.unboundedPreceding, -1)
     # Every day is entered in the following season as well, where it makes up the memory of last season.
     memories = days.select(
         "team",

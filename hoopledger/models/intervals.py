@@ -21,14 +21,14 @@ def salary_ranges(rows: DataFrame, low: float = 0.1, high: float = 0.9) -> DataF
     rooted = rows.withColumn("root", F.pow("salary", 0.25))
     training = rooted.filter(~F.col("held_out"))
     model = fit_linear(Examples.prepare(training, STINT, FEATURES, "root"))
-    residuals = model.predict(training, "expected").select("held_out", (F.col("root") - F.col("expected")).alias("residual"))
-    offsets = distribution(residuals, ["held_out"], "residual").agg(quantile("residual", low), quantile("residual", high))
+    misses = model.predict(training, "expected").withColumn("miss", F.col("root") - F.col("expected"))
+    offsets = distribution(misses, ["held_out"], "miss").agg(quantile("miss", low), quantile("miss", high))
 
     def bound(offset: float | None) -> Column:
         return F.round(F.pow(F.greatest(F.col("expected") + (offset or 0.0), F.lit(0.0)), 4), 2)
 
-    salary = F.col("salary")
-    verdict = F.when(salary < F.col("low_salary"), "under").when(salary > F.col("high_salary"), "over").otherwise("fair")
+    under, over = F.col("salary") < F.col("low_salary"), F.col("salary") > F.col("high_salary")
+    verdict = F.when(under, "under").when(over, "over").otherwise("fair")
     return (
         model.predict(rooted, "expected")
         .withColumns(dict(zip(("low_salary", "high_salary"), map(bound, offsets.first()))))

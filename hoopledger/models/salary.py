@@ -43,7 +43,8 @@ def model_rows(paid_stints: DataFrame) -> DataFrame:
     which share one salary, on the same side.
     """
     held_out = F.pmod(F.xxhash64("player_name", "season"), F.lit(100)) < HELD_OUT_PERCENT
-    return paid_stints.filter(all_known(*REQUIRED_FEATURES)).select(*STINT, *FEATURES, "salary", held_out.alias("held_out"))
+    complete = paid_stints.filter(all_known(*REQUIRED_FEATURES))
+    return complete.select(*STINT, *FEATURES, "salary", held_out.alias("held_out"))
 
 
 def train(rows: DataFrame, store: ModelStore, *names: str) -> None:

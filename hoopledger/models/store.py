@@ -43,7 +43,8 @@ class ModelStore:
         if "forests" not in fields:
             return LinearModel(**fields)
         paths = [f"{self.root}/{name}/{folder}" for folder in fields["forests"]]
-        return BoostedModel(**fields | {"forests": run_concurrently(self.spark, RandomForestRegressionModel.load, paths)})
+        fields["forests"] = run_concurrently(self.spark, RandomForestRegressionModel.load, paths)
+        return BoostedModel(**fields)
 
     def _description(self, name: str) -> str:
         return f"{self.root}/{name}/model.json"

@@ -34,11 +34,15 @@ class Change:
 
 
 def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that agree with a row of ``keys`` on all of its columns.
+    """The stored rows that agree with a row of ``keys`` on all of its columns. ``keys`` is read twice.
 
-    Spark broadcasts ``keys`` when their size allows, and the stored rows are then scanned without a shuffle.
+    The span of the first key column is pushed down to the scan, so that a delivery of recent games skips the files
+    of older ones. Spark broadcasts ``keys`` when their size allows, and the rest is then scanned without a shuffle.
     """
-    return null_safe_join(stored, keys, keys.columns, "semi")
+    leading = F.col(keys.columns[0])
+    lowest, highest, has_null = keys.agg(F.min(leading), F.max(leading), F.bool_or(leading.isNull())).first()
+    in_span = leading.between(lowest, highest) | (leading.isNull() & F.lit(bool(has_null)))
+    return null_safe_join(stored.filter(in_span), keys, keys.columns, "semi")
 
 
 def replacement(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> Change:
@@ -55,6 +59,8 @@ def earliest_wins(stored: DataFrame, delivered: DataFrame, keys: Sequence[str],
     only the key, order and partition columns are read.
     """
     delivered = write_scratch_table(delivered.select(*stored.columns))
+    if stored.isEmpty():
+        return Change(stored, leaving=delivered.limit(0), entering=delivered)
     held = write_scratch_table(matching(stored.select(*keys, order, partition), delivered.select(*keys)))
     contests = null_safe_join(held, delivered.select(*keys, F.col(order).alias("_challenger")), keys)
     displaced = F.coalesce(F.col("_challenger") < F.col(order), F.lit(False))

@@ -18,8 +18,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str], one_end: str, ot
     the lowest hash, or stays. That removes a constant share of the nodes whatever the shape of the graph, so even
     a long chain takes only logarithmically many steps.
     """
-    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("peer")) for a, b in ((one_end, other_end), (other_end, one_end))]
-    links = write_scratch_table(edges.select(*keys, F.inline(F.array(*ends))).distinct())
+    both_ways = F.stack(F.lit(2), one_end, other_end, other_end, one_end).alias("node", "peer")
+    links = write_scratch_table(edges.select(*keys, both_ways).distinct())
     merges = []
     while not merges or not links.isEmpty():
         merges.append(write_scratch_table(_choose_leaders(links, keys, seed=len(merges))))

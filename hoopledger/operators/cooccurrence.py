@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoopledger.operators.joins import as_lookup
 from hoopledger.scratch import write_scratch_table
 
 # Up to this many members, a group is held in one row and costs at most half as many pairs per member.
@@ -23,9 +24,8 @@ def shared_memberships(
     be non-null, and a member is listed once per group.
     """
     memberships = write_scratch_table(memberships)
-    frequent = memberships.groupBy(member).count().filter(F.col("count") >= min_shared)
     details = F.struct(member, *[name for name in memberships.columns if name not in (member, *group)])
-    rows = memberships.join(frequent, member, "semi").select(member, *group, details.alias("_row"))
+    rows = memberships.select(member, *group, details.alias("_row"))
 
     sizes = memberships.groupBy(*group).agg(F.count("*").alias("_size"))
     crowds = write_scratch_table(sizes.filter(F.col("_size") > max_plain_group))
@@ -64,7 +64,7 @@ def _look_up_in_crowds(candidates: DataFrame, crowded: DataFrame, member: str, g
     loads = crowded.groupBy(member).count()
     for side in ("_one", "_other"):
         load = loads.select(F.col(member).alias(side), F.struct("count", member).alias(f"{side}_load"))
-        candidates = candidates.join(load, side)
+        candidates = candidates.join(as_lookup(load), side)
     oriented = candidates.select(
         F.least("_one_load", "_other_load")[member].alias(member),
         F.greatest("_one_load", "_other_load")[member].alias("_partner"),

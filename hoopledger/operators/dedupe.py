@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from hoopledger.operators.joins import SALT, null_safe_join, with_salt
+from hoopledger.scratch import write_scratch_table
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -43,17 +43,7 @@ def first_wanted_per_key(
     return observed.filter(kept).select(*keys, "_row.*").select(*df.columns)
 
 
-def rows_of_repeated_keys(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The rows whose key occurs more than once, with the key's ``copies`` and its lowest ``order`` as ``first``.
-
-    Keys are counted in salted slices and joined back slice by slice, so no task gets all copies of a key.
-    """
-    salted = with_salt(df, order)
-    whole_key = Window.partitionBy(*keys)
-    repeated = (
-        salted.groupBy(*keys, SALT)
-        .agg(F.count("*").alias("copies"), F.min(order).alias("first"))
-        .withColumns({"copies": F.sum("copies").over(whole_key), "first": F.min("first").over(whole_key)})
-        .filter(F.col("copies") > 1)
-    )
-    return null_safe_join(salted, repeated, [*keys, SALT])
+def repeated_keys(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A scratch table of the keys that occur more than once, with their number of ``copies`` and any ``aggregates``."""
+    counted = df.groupBy(*keys).agg(F.count("*").alias("copies"), *aggregates)
+    return write_scratch_table(counted.filter(F.col("copies") > 1))

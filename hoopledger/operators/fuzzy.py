@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def within_one_edit(left: DataFrame, left_text: str, right: DataFrame, right_text: str, keys: Sequence[str]) -> DataFrame:
+def within_one_edit(
+    left: DataFrame, left_text: str, right: DataFrame, right_text: str, keys: Sequence[str]
+) -> DataFrame:
     """The distinct pairs of texts with equal ``keys`` whose Levenshtein ``distance`` is 0 or 1.
 
     Two such texts become equal when at most one character is deleted from each, so an equi-join on those

@@ -1,14 +1,17 @@
-"""Equi-joins in which null is a key value, and the salt that spreads a hot key over many tasks."""
+"""Equi-joins in which null is a key value, and many-to-one joins that withstand a hot key."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
+# A key with more rows than this is dealt out in slices of about this size.
+HOT_KEY_ROWS = 100_000
+# Only the heaviest keys are, which bounds their broadcast. No other key can hold more than one row in this many.
+MAX_HOT_KEYS = 50_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,13 +24,44 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*other.values())
 
 
-def with_salt(df: DataFrame, *spread_by: str) -> DataFrame:
-    """Add the column ``SALT``, with as many values as there are shuffle partitions, and at least 64.
+def as_lookup(one_row_per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregated or deduplicated frame for a join to many rows per key.
 
-    The salt is a hash of ``spread_by``, so a task that is run again deals its rows out the same way.
+    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle. A side that was
+    grouped by the join keys would be joined where it lies, and one task would get all of the hot key's rows.
     """
-    salts = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return df.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    return one_row_per_key.hint("rebalance")
+
+
+def salted_join(
+    many: DataFrame,
+    one: DataFrame,
+    keys: Sequence[str],
+    rows_per_key: str,
+    spread_by: str,
+    how: str = "inner",
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """An inner, left or semi :func:`null_safe_join` that spreads the rows of hot keys by a hash of ``spread_by``.
+
+    ``one`` has one row per key, whose column ``rows_per_key`` tells how many rows ``many`` has for it. Only the rows
+    of hot keys are copied. It is read more than once, so it should be stored.
+    """
+    weight = F.col(rows_per_key)
+    hot = one.filter(weight > hot_key_rows)
+    if hot.isEmpty():
+        return null_safe_join(many, one, keys, how)
+
+    heaviest = hot.orderBy(weight.desc(), *keys).limit(MAX_HOT_KEYS)
+    slicing = F.broadcast(heaviest.select(*keys, F.ceil(weight / hot_key_rows).alias("_slices")))
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return null_safe_join(side, slicing, keys, "left").withColumn("_salt", salt).drop("_slices")
+
+    dealt = salted(many, F.pmod(F.xxhash64(spread_by), slices))
+    copied = salted(one, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return null_safe_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -144,7 +144,8 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, k: int, cell_rows:
         # Both sides stem from the same points; naming the columns afresh keeps them apart in the cogroup.
         return copied.toDF(*copied.columns).groupBy("cell", "query_share", "candidate_share")
 
-    paired = tiles(queries, "query_share", "candidate_share").cogroup(tiles(candidates, "candidate_share", "query_share"))
+    query_tiles = tiles(queries, "query_share", "candidate_share")
+    paired = query_tiles.cogroup(tiles(candidates, "candidate_share", "query_share"))
     return paired.applyInPandas(
         lambda asking, offered: _search_tile(asking, offered, k), "id long, neighbour long, distance double"
     )

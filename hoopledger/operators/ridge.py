@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.operators.groups import MAX_TASK_ROWS, solve_groups
+from hoopledger.operators.joins import as_lookup
 from hoopledger.scratch import write_scratch_table
 
 _MAX_ITERATIONS = 10_000
@@ -78,9 +79,10 @@ def _solve_across_tasks(terms: DataFrame, keys: Sequence[str], penalty: float, t
     gradient = residual / F.col("diagonal")
 
     def with_gradient_image(vectors: DataFrame) -> DataFrame:
-        spread = weights.join(vectors.select(*unknown, gradient.alias("value")), unknown)
-        fitted = spread.groupBy(*equation).agg(F.sum(weight * F.col("value")).alias("value"))
-        gathered = weights.join(fitted, equation).groupBy(*unknown).agg(F.sum(weight * F.col("value")).alias("value"))
+        weighted_sum = F.sum(weight * F.col("value")).alias("value")
+        spread = weights.join(as_lookup(vectors.select(*unknown, gradient.alias("value"))), unknown)
+        fitted = spread.groupBy(*equation).agg(weighted_sum)
+        gathered = weights.join(as_lookup(fitted), equation).groupBy(*unknown).agg(weighted_sum)
         image = F.col("value") + penalty * gradient
         return write_scratch_table(vectors.join(gathered, unknown).withColumn("gradient_image", image).drop("value"))
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopledger.analytics import identity, quality, views
+from hoopledger.analytics import consistency, identity, quality, views
 from hoopledger.operators.joins import union_all
 from hoopledger.plans import inputs
 from hoopledger.session import run_concurrently
-from hoopledger.sources.layouts import BOX_SCORES, LAYOUTS, ROW_INDEX, Layout
+from hoopledger.sources.layouts import BOX_SCORES, LAYOUTS, ROW_INDEX, SEASON_STATS, Layout
 from hoopledger.sources.parquet import read_table
 from hoopledger.workspace import Workspace
 
@@ -49,7 +49,17 @@ def box_score_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_season_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether box scores and season statistics agree on each stint."""
     averages = views.season_averages(inputs.lines(spark, data_dir))
-    return quality.reconcile_sources(averages, inputs.stats(spark, data_dir))
+    return consistency.reconcile_sources(averages, inputs.stats(spark, data_dir))
+
+
+def check_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each traded player's stints add up to the total row that cleaning drops."""
+    return consistency.total_rows(inputs.raw(spark, data_dir, SEASON_STATS))
+
+
+def check_inflation_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salaries whose inflation-adjusted amount, the label of the salary models, is missing or out of line."""
+    return consistency.inflation_outliers(inputs.salaries(spark, data_dir))
 
 
 def salary_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

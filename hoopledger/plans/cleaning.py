@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hoopledger.analytics import cleaning
 from hoopledger.plans import inputs
 from hoopledger.session import run_concurrently
+from hoopledger.sources.catalog import row_counts
 from hoopledger.sources.csv_exports import find_export, read_export
 from hoopledger.sources.frames import small_frame
 from hoopledger.sources.layouts import BOX_SCORES, LAYOUTS, PAYROLL, SALARIES, SEASON_STATS, Layout
-from hoopledger.sources.parquet import write_dataset
+from hoopledger.sources.parquet import table_path, write_dataset
 from hoopledger.workspace import Workspace
 
 
@@ -19,17 +23,13 @@ def transform_exports(spark: SparkSession, raw_dir: str, processed_dir: str, **c
 
     All headers are checked before anything is replaced, and each export is scanned once.
     """
-
-    def read(layout: Layout) -> DataFrame:
-        return read_export(spark, find_export(spark, raw_dir, layout), layout, **csv_options)
-
-    exports = dict(zip(LAYOUTS, run_concurrently(spark, read, LAYOUTS)))
+    exports = _read_exports(spark, raw_dir, csv_options)
 
     def write(layout: Layout) -> tuple:
         tally = Observation()
-        write_dataset(cleaning.clean_and_count(exports[layout], layout, tally), processed_dir, layout.dataset)
+        written = write_dataset(cleaning.clean_and_count(exports[layout], layout, tally), processed_dir, layout.dataset)
         seen, wanted, kept = (tally.get.get(name) or 0 for name in ("seen", "wanted", "kept"))
-        return layout.dataset, seen, seen - wanted, wanted - kept, kept
+        return layout.dataset, seen, seen - wanted, wanted - kept, written.count()
 
     return small_frame(
         spark,
@@ -38,6 +38,19 @@ def transform_exports(spark: SparkSession, raw_dir: str, processed_dir: str, **c
     )
 
 
+def import_exports(spark: SparkSession, raw_dir: str, data_dir: str, **csv_options) -> DataFrame:
+    """Copy the four CSV exports, uncleaned, into the raw Parquet tables that the audits and streams read."""
+    exports = _read_exports(spark, raw_dir, csv_options)
+    now = F.lit(datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    exports[BOX_SCORES] = exports[BOX_SCORES].withColumn("filed_at", now)
+
+    def write(layout: Layout) -> tuple[str, DataFrame]:
+        exports[layout].write.mode("overwrite").parquet(table_path(data_dir, layout.raw_table))
+        return layout.raw_table, inputs.raw(spark, data_dir, layout)
+
+    return row_counts(dict(run_concurrently(spark, write, LAYOUTS)))
+
+
 def store_cleaned(workspace: Workspace, data_dir: str, layout: Layout) -> DataFrame:
     """Replace the cleaned dataset of one raw table and return a scan of it."""
     return workspace.write(inputs.cleaned(workspace.spark, data_dir, layout), layout.dataset)
@@ -61,3 +74,10 @@ def clean_salaries(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def clean_payroll(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every readable team payroll in whole dollars, repeats included."""
     return store_cleaned(Workspace(spark, out_dir), data_dir, PAYROLL)
+
+
+def _read_exports(spark: SparkSession, raw_dir: str, csv_options: dict) -> dict[Layout, DataFrame]:
+    def read(layout: Layout) -> DataFrame:
+        return read_export(spark, find_export(spark, raw_dir, layout), layout, **csv_options)
+
+    return dict(zip(LAYOUTS, run_concurrently(spark, read, LAYOUTS)))

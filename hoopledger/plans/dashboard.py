@@ -31,7 +31,9 @@ def dashboard_extracts(spark: SparkSession, data_dir: str, out_dir: str | None =
         return run_concurrently(spark, write, extracts)
 
     descriptive, predictive = run_concurrently(spark, publish, (_descriptive_extracts, _predictive_extracts))
-    return small_frame(spark, descriptive + predictive, "page string, table_name string, row_count bigint, column_count int")
+    return small_frame(
+        spark, descriptive + predictive, "page string, table_name string, row_count bigint, column_count int"
+    )
 
 
 def _descriptive_extracts(workspace: Workspace, data_dir: str) -> dict[tuple[str, str], DataFrame]:

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopledger.analytics import cleaning, pay, views
+from hoopledger.sources import files
 from hoopledger.sources.layouts import BOX_SCORES, PAYROLL, SALARIES, SEASON_STATS, Layout
-from hoopledger.sources.parquet import read_table
+from hoopledger.sources.parquet import read_table, table_path
 
 
 def raw(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
@@ -17,6 +18,10 @@ def raw(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    """The cleaned rows of an export. A processed folder, which has them in place of the raw table, is read as it is."""
+    dataset = f"{data_dir}/{layout.dataset}"
+    if files.exists(spark, dataset) and not files.exists(spark, table_path(data_dir, layout.raw_table)):
+        return spark.read.parquet(dataset)
     return cleaning.clean(raw(spark, data_dir, layout), layout)
 
 

@@ -98,7 +98,7 @@ def read_salary_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def upsert_salary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the delivered salary files into the stored salaries, the newest winning, and say what became of each row."""
+    """Merge delivered salary files into the stored salaries, the newest winning, and say what became of each row."""
     workspace = Workspace(spark, out_dir)
     salaries = workspace.seeded_table("salaries", inputs.salaries(spark, data_dir))
     outcomes = merge_salaries(salaries, _checked_salary_lines(workspace, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopledger.analytics import pay, teams, views
+from hoopledger.analytics import pay, rosters, teams, views
 from hoopledger.plans import inputs
 from hoopledger.plans.players import player_careers, player_season_averages
 from hoopledger.plans.teams import team_game_totals
@@ -62,5 +62,11 @@ def payroll_vs_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.payroll_vs_salaries(inputs.team_payrolls(spark, data_dir), prorated_stint_salaries(spark, data_dir))
 
 
+def pay_for_missed_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each team's salaries that paid for games its players did not play in."""
+    return rosters.idle_pay(inputs.lines(spark, data_dir), inputs.salaries(spark, data_dir))
+
+
 def _cost_of_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pay.cost_of_wins(inputs.team_payrolls(spark, data_dir), teams.team_records(team_game_totals(spark, data_dir)))
+    records = teams.team_records(team_game_totals(spark, data_dir))
+    return pay.cost_of_wins(inputs.team_payrolls(spark, data_dir), records)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopledger.analytics import players, ratings, teams, timelines, views
+from hoopledger.analytics import efficiency, players, ratings, teams, timelines, views
 from hoopledger.models import forecasts, similarity
 from hoopledger.plans import inputs
 from hoopledger.scratch import write_scratch_table
@@ -40,6 +40,16 @@ def era_adjusted_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.era_adjusted_scoring(inputs.lines(spark, data_dir))
 
 
+def player_usage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the team's plays each stint used and what they yielded, to tell volume from efficiency."""
+    return efficiency.usage_rates(inputs.lines(spark, data_dir))
+
+
+def best_single_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's ten best all-round performances in a single game."""
+    return efficiency.best_games(inputs.lines(spark, data_dir))
+
+
 def aging_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the same players' scoring and minutes change from each age to the next."""
     return players.aging_curve(inputs.stats(spark, data_dir))

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopledger.models import explain, intervals, salary, similarity, validation
+from hoopledger.models import explain, intervals, monitoring, salary, similarity, validation
 from hoopledger.models.store import Model, ModelStore
 from hoopledger.plans import inputs
 from hoopledger.scratch import materialize
@@ -115,6 +115,17 @@ def team_overpay(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return salary.team_overpay(salary.score(models.rows, models.get(salary.BOOSTED)))
 
 
+def salary_model_bias(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ages, decades and roles whose pay the boosted model misjudges as a rule, on held-out stints."""
+    models = SalaryModels(spark, data_dir, out_dir)
+    return monitoring.bias_by_segment(models.rows, models.get(salary.BOOSTED))
+
+
+def salary_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each season's features and salaries lie from all earlier seasons: a sign that models need retraining."""
+    return monitoring.feature_drift(salary_model_split(spark, data_dir))
+
+
 def salary_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A range of fair pay for every stint, and whether its salary lies under, within or over it."""
     return intervals.salary_ranges(materialize(salary_model_split(spark, data_dir)))

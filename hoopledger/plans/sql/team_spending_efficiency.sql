@@ -1,5 +1,7 @@
 -- uses: team_payrolls, team_standings
-SELECT *, if(cost_per_win IS NULL, NULL, rank() OVER (PARTITION BY season ORDER BY cost_per_win))::INT AS efficiency_rank
+SELECT
+    *,
+    if(cost_per_win IS NULL, NULL, rank() OVER (PARTITION BY season ORDER BY cost_per_win))::INT AS efficiency_rank
 FROM (
     SELECT
         team_payrolls.*, wins, win_pct,

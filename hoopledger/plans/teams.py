@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopledger.analytics import elo, ratings, teams
+from hoopledger.analytics import efficiency, elo, ratings, rosters, teams
 from hoopledger.models import forecasts
 from hoopledger.plans import inputs
 
@@ -42,3 +42,23 @@ def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home team's chance in every game from 2015 on, judged from earlier days only."""
     return forecasts.home_win_probabilities(game_results(spark, data_dir))
+
+
+def team_four_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each team won or lost: pace, points per 100 possessions, shooting, turnovers, rebounds and free throws."""
+    return efficiency.four_factors(inputs.lines(spark, data_dir))
+
+
+def team_expected_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wins that each team's points deserved, to tell good spending from good luck."""
+    return teams.expected_wins(game_results(spark, data_dir))
+
+
+def rest_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often teams win on no rest, and after one, two or more free days, decade by decade."""
+    return teams.rest_effects(team_game_totals(spark, data_dir))
+
+
+def roster_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each team's playing time went to players who were with it the season before."""
+    return rosters.continuity(inputs.lines(spark, data_dir))

@@ -47,14 +47,13 @@ def load_through_staging(spark: SparkSession, processed_dir: str, namespace: str
 
 def publish_views(spark: SparkSession, namespace: str) -> DataFrame:
     """Create or replace the five standard views over the loaded tables, and report the size of each."""
-    published = {
-        name: catalog.replace_view(spark, f"{namespace}.{name}", query)
-        for name, query in views.catalog_definitions(namespace).items()
-    }
-    return union_all(
-        view.agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count"), F.lit(len(view.columns)).alias("column_count"))
-        for name, view in published.items()
-    )
+
+    def publish(name: str, query: str) -> DataFrame:
+        view = catalog.replace_view(spark, f"{namespace}.{name}", query)
+        size = view.agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))
+        return size.withColumn("column_count", F.lit(len(view.columns)))
+
+    return union_all(publish(name, query) for name, query in views.catalog_definitions(namespace).items())
 
 
 def refresh(spark: SparkSession, raw_dir: str, processed_dir: str, namespace: str, **csv_options) -> DataFrame:

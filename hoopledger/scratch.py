@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopledger.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -24,14 +30,20 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_name(prefix: str) -> str:
-    """A name that no other run uses, valid as a folder and as a catalog namespace."""
-    return f"{prefix}_{uuid.uuid4().hex[:16]}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of a block of work into a new folder, which is removed once the block has succeeded."""
+    with files.temporary_folder(spark, shared_root(spark), "scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
-def fresh_folder(spark: SparkSession, prefix: str = "output") -> str:
+def fresh_folder(spark: SparkSession, prefix: str) -> str:
     """The path of a folder in the shared scratch space that does not exist yet."""
-    return f"{shared_root(spark)}/{fresh_name(prefix)}"
+    return files.unique_path(_scope_folder.get() or shared_root(spark), prefix)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -43,8 +55,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def write_scratch_table(df: DataFrame, *partition_columns: str) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table and read it back.
 
-    Loops of joins use this in place of :func:`materialize`: a checkpoint inherits the size estimate of its plan,
-    which multiplies with every join, while a table tells the optimizer its true size.
+    Inputs of joins use this in place of :func:`materialize`: a checkpoint inherits the size estimate of its plan,
+    while a table tells the optimizer its true size, and so whether it can be broadcast.
     """
     path = fresh_folder(df.sparkSession, "step")
     df.write.partitionBy(*partition_columns).parquet(path)

@@ -13,8 +13,8 @@ from hoopledger.sources import files
 
 def create_namespace(spark: SparkSession, namespace: str, description: str, location: str | None = None) -> None:
     """Create the namespace if it is absent. Without ``location`` its tables go to the session's warehouse folder."""
-    placement = f" LOCATION {_literal(location)}" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) COMMENT {_literal(description)}{placement}", {"name": namespace})
+    clauses = f"COMMENT {_literal(description)}" + (f" LOCATION {_literal(location)}" if location else "")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) {clauses}", {"name": namespace})
 
 
 def register_external(spark: SparkSession, table: str, path: str) -> None:

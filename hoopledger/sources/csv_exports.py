@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from fnmatch import fnmatchcase
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,11 @@ from hoopledger.sources.layouts import ROW_INDEX, Layout
 # Quotes within a quoted cell are doubled, as in RFC 4180; Spark's own default is a backslash.
 CSV_DIALECT = {"header": True, "escape": '"'}
 
-# What Spark calls a first column that has no heading, and what pandas calls it after one more round trip.
+# An export's index is headed like that of a raw table, or is a first column without a heading.
 _INDEX_HEADINGS = (ROW_INDEX, "_c0")
 _MAX_FILE_BYTES = 2**44
+# A row whose index is unreadable loses to every other copy.
+_LAST_INDEX = 2**63 - 1
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False, **options) -> DataFrame:
@@ -43,8 +47,9 @@ def read_export(spark: SparkSession, path: str, layout: Layout, **options) -> Da
     A column may bear its export heading or its raw name, in any position. ``options`` go to Spark's CSV reader;
     pass ``multiLine=True`` only if cells hold line breaks, since such files cannot be split between tasks.
     """
-    literal_path = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
-    columns = read_csv(spark, literal_path, **options).columns
+    literal_path = files.escape_pattern(path)
+    cells = read_csv(spark, literal_path, **options)
+    columns, parts = cells.columns, sorted(map(basename, cells.inputFiles()))
     if not columns:
         names = ", ".join(f"{field.raw} string" for field in layout.fields)
         return small_frame(spark, [], f"{ROW_INDEX} bigint, {names}")
@@ -53,23 +58,23 @@ def read_export(spark: SparkSession, path: str, layout: Layout, **options) -> Da
     if missing := [field.heading for field, heading in bound.items() if heading is None]:
         raise ValueError(f"{path} lacks the required columns {missing}.")
 
-    # With the headings as written for a schema, Spark refuses any part file whose own headings differ.
-    headings = StructType([StructField(name, StringType()) for name in columns])
-    cells = spark.read.schema(headings).options(**(CSV_DIALECT | options), enforceSchema=False).csv(literal_path)
-    return _with_row_index(cells).select(ROW_INDEX, *[F.col(f"`{h}`").alias(field.raw) for field, h in bound.items()])
+    if len(parts) > 1:
+        # Given the headings exactly as written, blank ones too, Spark refuses any part whose own headings differ.
+        written = StructType([StructField(re.sub(r"\A_c\d+\Z", "", name), StringType()) for name in columns])
+        reader = spark.read.schema(written).options(**(CSV_DIALECT | options), enforceSchema=False)
+        cells = reader.csv(literal_path).toDF(*columns)
+    raw_columns = [F.col(f"`{heading}`").alias(field.raw) for field, heading in bound.items()]
+    return _with_row_index(cells, parts).select(ROW_INDEX, *raw_columns)
 
 
-def _with_row_index(cells: DataFrame) -> DataFrame:
+def _with_row_index(cells: DataFrame, parts: Sequence[str]) -> DataFrame:
     """Take the export's own index or, where it has none, number the rows by their position in the files."""
     for heading in _INDEX_HEADINGS:
         if heading in cells.columns:
-            return cells.withColumn(ROW_INDEX, F.col(heading).try_cast("bigint"))
-    offsets = [(file, number * _MAX_FILE_BYTES) for number, file in enumerate(sorted(cells.inputFiles()))]
-    placed = cells.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_position": F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % 2**33,
-        }
-    )
-    located = placed.join(small_frame(cells.sparkSession, offsets, "_file string, _offset bigint"), "_file", "left")
-    return located.withColumn(ROW_INDEX, F.col("_offset") + F.col("_position"))
+            return cells.withColumn(ROW_INDEX, F.coalesce(F.col(heading).try_cast("bigint"), F.lit(_LAST_INDEX)))
+    starts = [(name, number * _MAX_FILE_BYTES) for number, name in enumerate(parts)]
+    # The low 33 bits of this id count a task's rows, of which a block has fewer than it has bytes.
+    position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % 2**33
+    placed = cells.withColumns({"_part": F.col("_metadata.file_name"), "_position": position})
+    located = placed.join(small_frame(cells.sparkSession, starts, "_part string, _start bigint"), "_part", "left")
+    return located.withColumn(ROW_INDEX, F.col("_start") + F.col("_position"))

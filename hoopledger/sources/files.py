@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-from hoopledger.scratch import fresh_name
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
@@ -42,10 +37,32 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same to the catalog as to a writer."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def escape_pattern(path: str) -> str:
+    """``path`` for a Spark reader, which would otherwise take brackets and stars in it for a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
+def unique_path(parent: str, prefix: str) -> str:
+    """A path in ``parent`` that no other run uses."""
+    return f"{parent}/{prefix}_{uuid.uuid4().hex}"
+
+
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """The name of a new folder in ``parent``. It is removed after success and kept for recovery after a failure."""
-    name = fresh_name("change")
-    yield name
-    file_system, location = _locate(spark, f"{parent}/{name}")
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder in ``parent``. It is removed after success, and kept for recovery after a failure."""
+    folder = unique_path(parent, prefix)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    yield folder
     file_system.delete(location, True)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

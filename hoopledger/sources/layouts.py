@@ -48,7 +48,8 @@ BOX_SCORES = Layout(
     dataset="player_box_scores",
     raw_table="raw_box_scores",
     file_pattern="*Box Score*.csv*",
-    key=("player_name", "game_id"),
+    # The game comes first because exports are nearly in that order already, which makes sorting by key cheaper.
+    key=("game_id", "player_name"),
     fields=(
         Field("Season", "season", "season", parse_integer),
         Field("Game_ID", "game_id", "game_id"),

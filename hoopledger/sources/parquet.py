@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a single file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, a single file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def write_dataset(df: DataFrame, folder: str, name: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from posixpath import basename
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,18 +22,26 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class StoredTable:
     """Plain Parquet under ``path``, partitioned by a calendar column of integers such as the season.
 
-    A change rewrites only the partitions that lose a row and appends to the others. A table has one writer at a time.
+    A change rewrites only the partitions that lose a row and appends to the others. Files are sorted by
+    ``sort_columns``, so that a search on them can skip most pages. A table has one writer at a time, and this is
+    the writer's handle; anyone else reads the folder as ordinary Parquet.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_column: str = "season"
+    sort_columns: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        """The current rows, after finishing a rewrite that was interrupted. A table never written is empty."""
+        """The current rows, after settling a write that was interrupted. A table never written is empty."""
+        no_rows = small_frame(self.spark, [], self.schema)
         if not self.exists():
-            return small_frame(self.spark, [], self.schema)
+            return no_rows
+        # Spark's next append would also publish the finished tasks of a killed one. An empty append publishes
+        # them now, so that they count as stored and are not added a second time.
+        if files.exists(self.spark, f"{self.path}/_temporary"):
+            self.append(no_rows)
         self._publish_pending()
         return self._scan(self.path)
 
@@ -65,6 +74,7 @@ class StoredTable:
         self.append(change.entering.filter(~rewritten))
 
     def partitions_of(self, rows: DataFrame) -> list[int | None]:
+        """The partitions that ``rows`` belong to. The calendar bounds this list."""
         return [value for (value,) in rows.select(self.partition_column).distinct().collect()]
 
     def in_partitions(self, values: Sequence[int | None]) -> Column:
@@ -73,11 +83,15 @@ class StoredTable:
         return F.when(F.col(self.partition_column).isNull(), None in values).otherwise(listed)
 
     def _rewrite(self, rows: DataFrame, partitions: Sequence[int | None]) -> None:
-        """Spark swaps partitions one by one, and a stop in between could lose one. So the new contents are first
-        staged in full and noted as pending; from then on the swap can be repeated until it has succeeded."""
-        with files.staging_folder(self.spark, self._staging) as staged:
-            self._writer(rows).parquet(f"{self._staging}/{staged}")
-            files.write_note(self.spark, self._pending, json.dumps({"staged": staged, "partitions": partitions}))
+        """Replace whole partitions.
+
+        Spark swaps them one by one, and a stop in between could lose one. So the new contents are first staged in
+        full and noted as pending; from then on the swap can be repeated until it has succeeded.
+        """
+        with files.temporary_folder(self.spark, self._staging, "change") as staged:
+            self._writer(rows).mode("append").parquet(staged)
+            note = json.dumps({"staged": basename(staged), "partitions": partitions})
+            files.write_note(self.spark, self._pending, note)
             self._publish_pending()
 
     def _publish_pending(self) -> None:
@@ -88,11 +102,11 @@ class StoredTable:
         pending = json.loads(note)
         staged = f"{self._staging}/{pending['staged']}"
         rows = self._scan(staged)
-        writer = rows.write.partitionBy(self.partition_column).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._sorted_writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
         # A dynamic overwrite passes over partitions that have lost their last row.
-        folders = {f"{self.partition_column}={_NULL_PARTITION if v is None else v}" for v in pending["partitions"]}
+        values = (_NULL_PARTITION if value is None else value for value in pending["partitions"])
+        folders = {f"{self.partition_column}={value}" for value in values}
         for folder in folders.difference(files.list_names(self.spark, staged)):
             rows.drop(self.partition_column).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
         files.write_note(self.spark, self._pending, "")
@@ -100,10 +114,13 @@ class StoredTable:
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_column)
-        return balanced.write.partitionBy(self.partition_column)
+        return self._sorted_writer(rows.select(*self.schema.names).hint("rebalance", self.partition_column))
+
+    def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
+        ordered = rows.sortWithinPartitions(self.partition_column, *self.sort_columns)
+        return ordered.write.partitionBy(self.partition_column)
 
     @property
     def _staging(self) -> str:

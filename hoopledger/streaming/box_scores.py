@@ -87,6 +87,9 @@ def _keep_lines(
     lines = workspace.table(name, lines_of(BOX_SCORE_FEED.no_rows(workspace.spark)))
 
     def merge(batch: DataFrame) -> None:
+        if not before_applying and not lines.exists():
+            lines.append(lines_of(batch))
+            return
         change = earliest_wins(lines.read(), lines_of(batch), BOX_SCORES.key, ROW_INDEX, "season")
         if before_applying:
             before_applying(lines, change)

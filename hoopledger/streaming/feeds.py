@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopledger.scratch import scratch_scope
 from hoopledger.sources.frames import small_frame
 from hoopledger.sources.layouts import BOX_SCORES, SEASON_STATS, Layout
 from hoopledger.workspace import Workspace
@@ -55,9 +56,14 @@ def follow(
     Without ``every`` this returns once all files that are present are done. With an interval such as ``"5 minutes"``
     it keeps looking for new ones. A stopped batch is run again, so ``on_batch`` must be safe to repeat.
     """
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(workspace.spark):
+            on_batch(batch)
+
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, _: on_batch(batch))
+        .foreachBatch(handle)
         .option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()

@@ -16,13 +16,14 @@ _REPORTED_STATS = ("minutes", "points", "rebounds", "assists")
 def standing_fixes(feed: DataFrame) -> DataFrame:
     """The latest fix of every line, with the number of distinct fixes seen. A removed line shows no statistics."""
     stats = [F.when(~F.col("removed"), F.col(name)).alias(name) for name in _REPORTED_STATS]
-    fixes = typed_fixes(feed).select(*LINE_KEY, "fix_id", F.struct(*FIX_ORDER, "removed", "season", *stats).alias("fix"))
+    fix = F.struct(*FIX_ORDER, "removed", "season", *stats)
+    fixes = typed_fixes(feed).select(*LINE_KEY, "fix_id", fix.alias("fix"))
     shown = [f"fix.{name}" for name in ("fix_id", "issued_at", "removed", *_REPORTED_STATS)]
     return (
         fixes.dropDuplicates(["fix_id"])
         .groupBy(*LINE_KEY)
         .agg(F.max("fix").alias("fix"), F.count("*").alias("fixes_seen"))
-        .select(*LINE_KEY, *shown, "fixes_seen", "fix.season")
+        .select("player_name", "game_id", *shown, "fixes_seen", "fix.season")
     )
 
 

@@ -21,7 +21,8 @@ MAX_PAUSE_DAYS = 21
 
 def filing_delays(raw_box_scores: DataFrame) -> DataFrame:
     """Per week of filing, Monday to Sunday: how many lines came in, were played, had no date, and were late."""
-    lines = raw_box_scores.select(F.to_date("filed_at").alias("filed_on"), *BOX_SCORES.typed_columns("game_date", "minutes"))
+    filed_on = F.to_date("filed_at").alias("filed_on")
+    lines = raw_box_scores.select(filed_on, *BOX_SCORES.typed_columns("game_date", "minutes"))
     delay = F.datediff("filed_on", "game_date")
     return lines.groupBy(F.date_sub("filed_on", F.weekday("filed_on")).alias("week_start")).agg(
         F.count("*").alias("filed_lines"),

@@ -29,11 +29,11 @@ def surviving_stints(raw_stats: DataFrame) -> DataFrame:
 def score_stints(stats: DataFrame, salaries: DataFrame, model: Model) -> DataFrame:
     """The predicted salary of every stint that the model can score, against the actual one where that is known."""
     scorable = views.regular_stints(stats).filter(all_known(*REQUIRED_FEATURES))
-    actual, predicted = F.col("salary_inflation_adj"), F.col(PREDICTION)
     return (
         model.predict(scorable, PREDICTION)
         .join(salaries, list(SALARIES.key), "left")
-        .select(*STINT, actual.alias("actual_salary"), predicted, overpay_amount(actual, predicted).alias("overpay_amount"))
+        .select(*STINT, F.col("salary_inflation_adj").alias("actual_salary"), PREDICTION)
+        .withColumn("overpay_amount", overpay_amount(F.col("actual_salary"), F.col(PREDICTION)))
     )
 
 

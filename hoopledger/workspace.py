@@ -19,7 +19,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
-        self.root = out_dir or fresh_folder(spark)
+        self.root = files.qualified(spark, out_dir) if out_dir else fresh_folder(spark, "output")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -29,8 +29,9 @@ class Workspace:
         return write_dataset(df, self.root, name)
 
     def table(self, name: str, like: DataFrame, partition_column: str = "season") -> StoredTable:
-        """The changeable table ``name``, which has the columns of ``like``."""
-        return StoredTable(self.spark, self.path(name), like.schema.toNullable(), partition_column)
+        """The changeable table ``name`` with the columns of ``like``. One that lists games is sorted by game."""
+        by_game = ["game_id"] if "game_id" in like.columns else []
+        return StoredTable(self.spark, self.path(name), like.schema.toNullable(), partition_column, by_game)
 
     def seeded_table(self, name: str, rows: DataFrame) -> StoredTable:
         """The changeable table ``name``, filled with ``rows`` unless an earlier run has finished filling it."""
