@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,9 @@ from pyspark.sql import functions as F
 def all_known(*columns: str) -> Column:
     """None of the columns is null. Unlike ``dropna``, each test can be pushed down to the scan on its own."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
+def one_of(column: str, values: Sequence) -> Column:
+    """The column has one of ``values``, which may include ``None``. Never null, so it can be negated."""
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return F.col(column).isNull() | listed if None in values else F.col(column).isNotNull() & listed

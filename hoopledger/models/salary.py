@@ -24,6 +24,7 @@ from hoopledger.sources.frames import small_frame
 FEATURES = ("age", "games_played", "mpg", "ppg", "rpg", "apg", "spg", "bpg", "fg_pct", "fg3_pct", "efg_pct")
 REQUIRED_FEATURES = ("fg_pct", "fg3_pct", "efg_pct")
 PREDICTION = "predicted_salary"
+PREDICTIONS_TABLE = "salary_predictions"
 
 LINEAR = "linear_salary"
 BOOSTED = "boosted_salary"

@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopledger.functions.nulls import one_of
 from hoopledger.operators.joins import null_safe_join
 from hoopledger.scratch import write_scratch_table
 
+# Up to this many keys are named to a scan one by one; of more, only the lowest and the highest are.
+_MAX_LISTED_KEYS = 200
+
 
 @dataclass(frozen=True)
 class Change:
@@ -34,15 +38,11 @@ class Change:
 
 
 def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that agree with a row of ``keys`` on all of its columns. ``keys`` is read twice.
+    """The stored rows that agree with a row of ``keys`` on all of its columns. ``keys`` is read more than once.
 
-    The span of the first key column is pushed down to the scan, so that a delivery of recent games skips the files
-    of older ones. Spark broadcasts ``keys`` when their size allows, and the rest is then scanned without a shuffle.
+    Spark broadcasts ``keys`` when their size allows, and the stored rows are then scanned without a shuffle.
     """
-    leading = F.col(keys.columns[0])
-    lowest, highest, has_null = keys.agg(F.min(leading), F.max(leading), F.bool_or(leading.isNull())).first()
-    in_span = leading.between(lowest, highest) | (leading.isNull() & F.lit(bool(has_null)))
-    return null_safe_join(stored.filter(in_span), keys, keys.columns, "semi")
+    return null_safe_join(stored.filter(_scan_filter(keys, keys.columns[0])), keys, keys.columns, "semi")
 
 
 def replacement(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> Change:
@@ -59,10 +59,9 @@ def earliest_wins(stored: DataFrame, delivered: DataFrame, keys: Sequence[str],
     only the key, order and partition columns are read.
     """
     delivered = write_scratch_table(delivered.select(*stored.columns))
-    if stored.isEmpty():
-        return Change(stored, leaving=delivered.limit(0), entering=delivered)
-    held = write_scratch_table(matching(stored.select(*keys, order, partition), delivered.select(*keys)))
-    contests = null_safe_join(held, delivered.select(*keys, F.col(order).alias("_challenger")), keys)
+    holders = stored.filter(_scan_filter(delivered, keys[0])).select(*keys, order, partition)
+    challengers = delivered.select(*keys, F.col(order).alias("_challenger"))
+    contests = write_scratch_table(null_safe_join(holders, challengers, keys))
     displaced = F.coalesce(F.col("_challenger") < F.col(order), F.lit(False))
     return Change(
         stored,
@@ -71,5 +70,17 @@ def earliest_wins(stored: DataFrame, delivered: DataFrame, keys: Sequence[str],
     )
 
 
+def _scan_filter(keys: DataFrame, column: str) -> Column:
+    """A test that every value of ``column`` in ``keys`` passes, and that can be pushed down to a scan.
+
+    With it a delivery of recent games skips the partitions and pages that hold only older ones.
+    """
+    values = [value for (value,) in keys.select(column).take(_MAX_LISTED_KEYS + 1)]
+    if len(values) <= _MAX_LISTED_KEYS:
+        return one_of(column, values)
+    lowest, highest, has_null = keys.agg(F.min(column), F.max(column), F.bool_or(F.isnull(column))).first()
+    return F.col(column).between(lowest, highest) | (F.isnull(column) & F.lit(has_null))
+
+
 def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
     return null_safe_join(rows, others, others.columns, "anti")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from hoopledger.operators.joins import null_safe_join
 
 # The most rows of one group that a single task is given: a few hundred megabytes for narrow rows.
-MAX_TASK_ROWS = 4_000_000
+MAX_TASK_ROWS = 2_000_000
 _BUNDLE_ROWS = 250_000
 
 
@@ -35,9 +35,13 @@ def solve_groups(
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     bundles = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / _BUNDLE_ROWS))
 
+    def solve_bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if bundle := list(batches):
+            yield in_task(pd.concat(bundle, ignore_index=True))
+
     def in_bundles(groups: DataFrame) -> DataFrame:
-        bundled = groups.withColumn("_bundle", F.pmod(F.xxhash64(*keys), F.lit(bundles)))
-        return bundled.groupBy("_bundle").applyInPandas(lambda bundle: in_task(bundle), schema)
+        # Ranges keep every group whole and, unlike hashing, give the bundles about equally many rows.
+        return groups.repartitionByRange(bundles, *keys).mapInPandas(solve_bundle, schema)
 
     if (largest or 0) <= max_task_rows:
         return in_bundles(df)

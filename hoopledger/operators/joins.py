@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopledger.scratch import write_scratch_table
+
 # A key with more rows than this is dealt out in slices of about this size.
 HOT_KEY_ROWS = 100_000
 # Only the heaviest keys are, which bounds their broadcast. No other key can hold more than one row in this many.
@@ -60,7 +62,7 @@ def salted_join(
         return null_safe_join(side, slicing, keys, "left").withColumn("_salt", salt).drop("_slices")
 
     dealt = salted(many, F.pmod(F.xxhash64(spread_by), slices))
-    copied = salted(one, F.explode(F.sequence(F.lit(0), slices - 1)))
+    copied = write_scratch_table(salted(one, F.explode(F.sequence(F.lit(0), slices - 1))))
     return null_safe_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 

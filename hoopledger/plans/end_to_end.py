@@ -31,9 +31,9 @@ def exports_to_rankings(
     models = {name: store.load(name) for name in salary.TITLES}
 
     reports = {
-        "salary_predictions": lambda: salary.predictions(rows, models[salary.BOOSTED]),
+        salary.PREDICTIONS_TABLE: lambda: salary.predictions(rows, models[salary.BOOSTED]),
         "salary_model_metrics": lambda: salary.evaluate(rows, models),
         "salary_model_weights": lambda: explain.linear_weights(spark, models[salary.LINEAR]),
     }
     run_concurrently(spark, lambda name: catalog.replace_table(reports[name](), namespace, name), reports)
-    return salary.both_rankings(spark.table(f"{namespace}.salary_predictions"))
+    return salary.both_rankings(spark.table(f"{namespace}.{salary.PREDICTIONS_TABLE}"))

@@ -46,7 +46,12 @@ class SalaryModels:
     def replace_predictions(self) -> DataFrame:
         """Create or replace the table ``salary_predictions`` from the boosted model, and return it."""
         predictions = salary.predictions(self.rows, self.get(salary.BOOSTED))
-        return catalog.replace_table(predictions, self.workspace.namespace(), "salary_predictions")
+        return catalog.replace_table(predictions, self.workspace.namespace(), salary.PREDICTIONS_TABLE)
+
+    def stored_predictions(self) -> DataFrame:
+        """The table ``salary_predictions``, which is created first only if the catalog lacks it."""
+        spark, table = self.workspace.spark, f"{self.workspace.namespace()}.{salary.PREDICTIONS_TABLE}"
+        return spark.table(table) if spark.catalog.tableExists(table) else self.replace_predictions()
 
 
 def salary_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +106,12 @@ def salary_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def most_overpaid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The twenty stints since 2015 whose pay exceeds the boosted prediction most."""
-    return salary.ranking(SalaryModels(spark, data_dir, out_dir).replace_predictions(), "most_overpaid")
+    return salary.ranking(SalaryModels(spark, data_dir, out_dir).stored_predictions(), "most_overpaid")
 
 
 def best_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The twenty stints since 2015 whose pay falls furthest short of the boosted prediction."""
-    return salary.ranking(SalaryModels(spark, data_dir, out_dir).replace_predictions(), "best_value")
+    return salary.ranking(SalaryModels(spark, data_dir, out_dir).stored_predictions(), "best_value")
 
 
 def team_overpay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from posixpath import basename
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from hoopledger.functions.nulls import one_of
 from hoopledger.operators.changes import Change, replacement
 from hoopledger.sources import files
 from hoopledger.sources.frames import small_frame
@@ -48,6 +48,15 @@ class StoredTable:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
+    def is_seeded(self) -> bool:
+        """Whether a call of :meth:`seed` has ever finished."""
+        return files.exists(self.spark, f"{self.path}/_SEEDED")
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give the table its first contents."""
+        self.overwrite(rows)
+        files.write_note(self.spark, f"{self.path}/_SEEDED", "")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path)
@@ -67,21 +76,16 @@ class StoredTable:
 
         After a stop, work the change out again and apply that: it will hold just what is still missing.
         """
-        shrinking = self.partitions_of(change.leaving)
-        rewritten = self.in_partitions(shrinking)
+        shrinking = self._partitions_of(change.leaving)
+        rewritten = one_of(self.partition_column, shrinking)
         if shrinking:
             self._rewrite(change.outcome().filter(rewritten), shrinking)
         self.append(change.entering.filter(~rewritten))
 
-    def partitions_of(self, rows: DataFrame) -> list[int | None]:
-        """The partitions that ``rows`` belong to. The calendar bounds this list."""
+    def _partitions_of(self, rows: DataFrame) -> list[int | None]:
+        """The calendar bounds this list."""
         return [value for (value,) in rows.select(self.partition_column).distinct().collect()]
 
-    def in_partitions(self, values: Sequence[int | None]) -> Column:
-        """A filter that prunes a scan to the given partitions."""
-        listed = F.col(self.partition_column).isin([value for value in values if value is not None])
-        return F.when(F.col(self.partition_column).isNull(), None in values).otherwise(listed)
-
     def _rewrite(self, rows: DataFrame, partitions: Sequence[int | None]) -> None:
         """Replace whole partitions.
 
@@ -89,7 +93,7 @@ class StoredTable:
         full and noted as pending; from then on the swap can be repeated until it has succeeded.
         """
         with files.temporary_folder(self.spark, self._staging, "change") as staged:
-            self._writer(rows).mode("append").parquet(staged)
+            rows.write.mode("append").parquet(staged)
             note = json.dumps({"staged": basename(staged), "partitions": partitions})
             files.write_note(self.spark, self._pending, note)
             self._publish_pending()
@@ -100,15 +104,13 @@ class StoredTable:
         if not note.endswith("}"):
             return
         pending = json.loads(note)
-        staged = f"{self._staging}/{pending['staged']}"
-        rows = self._scan(staged)
-        self._sorted_writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        rows = self._scan(f"{self._staging}/{pending['staged']}")
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
         # A dynamic overwrite passes over partitions that have lost their last row.
-        values = (_NULL_PARTITION if value is None else value for value in pending["partitions"])
-        folders = {f"{self.partition_column}={value}" for value in values}
-        for folder in folders.difference(files.list_names(self.spark, staged)):
-            rows.drop(self.partition_column).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        for value in set(pending["partitions"]).difference(self._partitions_of(rows)):
+            folder = f"{self.path}/{self.partition_column}={_NULL_PARTITION if value is None else value}"
+            rows.drop(self.partition_column).limit(0).write.mode("overwrite").parquet(folder)
         files.write_note(self.spark, self._pending, "")
 
     def _scan(self, path: str) -> DataFrame:
@@ -116,10 +118,8 @@ class StoredTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        return self._sorted_writer(rows.select(*self.schema.names).hint("rebalance", self.partition_column))
-
-    def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
-        ordered = rows.sortWithinPartitions(self.partition_column, *self.sort_columns)
+        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_column)
+        ordered = balanced.sortWithinPartitions(self.partition_column, *self.sort_columns)
         return ordered.write.partitionBy(self.partition_column)
 
     @property

@@ -1,13 +1,13 @@
 """Cleaned lines, league trends and game results, kept current while box scores arrive.
 
 A late line can displace one that has been counted, which a streaming aggregate cannot take back. So each job keeps
-the surviving lines in a table, with only the columns it needs, and recomputes what a batch touches. The summary is
-written before the lines: a batch that is run again then still sees everything that it has to touch.
+the surviving lines in a table, with only the columns it needs, and summarises again what a batch touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +16,30 @@ from hoopledger.analytics import cleaning, teams, views
 from hoopledger.functions.measures import decade
 from hoopledger.operators.changes import Change, earliest_wins, matching
 from hoopledger.scratch import write_scratch_table
-from hoopledger.sources.frames import small_frame
 from hoopledger.sources.layouts import BOX_SCORES, ROW_INDEX
 from hoopledger.sources.stored_table import StoredTable
 from hoopledger.streaming.feeds import BOX_SCORE_FEED, follow
 from hoopledger.workspace import Workspace
 
 
+@dataclass(frozen=True)
+class _Summary:
+    """A table with one row per ``key``, which ``summarise`` computes from the lines that have this key."""
+
+    table: StoredTable
+    key: str
+    summarise: Callable[[DataFrame], DataFrame]
+
+    def update(self, change: Change) -> None:
+        touched = write_scratch_table(change.touched(self.key))
+        self.table.upsert(self.summarise(matching(change.outcome(), touched)), keys=touched)
+
+
 def stream_clean_box_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of cleaned lines; of repeated lines the earliest in the export survives, whenever it arrives."""
-    columns = cleaning.clean(BOX_SCORE_FEED.no_rows(spark), BOX_SCORES).columns
+    columns = _no_lines(spark).columns
     return _keep_lines(Workspace(spark, out_dir), data_dir, "live_box_scores", columns, every).read().select(*columns)
 
 
@@ -35,20 +47,14 @@ def stream_league_trends(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of league trends, recomputing the seasons in which a batch changes a line."""
-    workspace = Workspace(spark, out_dir)
 
     def trends_of(lines: DataFrame) -> DataFrame:
         return views.league_trends(lines).withColumn("decade", decade(F.col("season")))
 
-    no_lines = cleaning.clean(BOX_SCORE_FEED.no_rows(spark), BOX_SCORES)
-    trends = workspace.table("live_league_trends", trends_of(no_lines), partition_column="decade")
-
-    def update_trends(lines: StoredTable, change: Change) -> None:
-        seasons = lines.partitions_of(change.touched("season"))
-        current = change.outcome().filter(lines.in_partitions(seasons))
-        trends.upsert(trends_of(current), keys=small_frame(spark, [(season,) for season in seasons], "season int"))
-
-    _keep_lines(workspace, data_dir, "league_trend_lines", views.LEAGUE_TREND_INPUTS, every, update_trends)
+    workspace = Workspace(spark, out_dir)
+    trends = workspace.table("live_league_trends", trends_of(_no_lines(spark)), partition_column="decade")
+    summary = _Summary(trends, "season", trends_of)
+    _keep_lines(workspace, data_dir, "league_trend_lines", views.LEAGUE_TREND_INPUTS, every, summary)
     return trends.read().drop("decade")
 
 
@@ -56,19 +62,18 @@ def stream_game_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of games that pairs the two teams' sheets however far apart they arrive."""
-    workspace = Workspace(spark, out_dir)
 
     def games_of(lines: DataFrame) -> DataFrame:
         return teams.paired_games(teams.team_games(lines))
 
-    games = workspace.table("live_games", games_of(cleaning.clean(BOX_SCORE_FEED.no_rows(spark), BOX_SCORES)))
+    workspace = Workspace(spark, out_dir)
+    games = workspace.table("live_games", games_of(_no_lines(spark)))
+    _keep_lines(workspace, data_dir, "game_lines", teams.LINE_COLUMNS, every, _Summary(games, "game_id", games_of))
+    return games.read().select("game_id", "sides", "status", "home_team", "away_team", "home_points", "away_points")
 
-    def update_games(_: StoredTable, change: Change) -> None:
-        touched = write_scratch_table(change.touched("game_id").dropna())
-        games.upsert(games_of(matching(change.outcome(), touched)), keys=touched)
 
-    _keep_lines(workspace, data_dir, "game_lines", teams.LINE_COLUMNS, every, update_games)
-    return games.read().select("game_id", "sides", "status", "home_team", "away_team", "home_points", "away_points")
+def _no_lines(spark: SparkSession) -> DataFrame:
+    return cleaning.clean(BOX_SCORE_FEED.no_rows(spark), BOX_SCORES)
 
 
 def _keep_lines(
@@ -77,9 +82,9 @@ def _keep_lines(
     name: str,
     columns: Sequence[str],
     every: str | None,
-    before_applying: Callable[[StoredTable, Change], None] | None = None,
+    summary: _Summary | None = None,
 ) -> StoredTable:
-    """Follow the box-score feed into the table ``name`` of surviving lines."""
+    """Follow the box-score feed into the table ``name`` of surviving lines, and keep their summary in step."""
 
     def lines_of(batch: DataFrame) -> DataFrame:
         return cleaning.clean_indexed(batch, BOX_SCORES).select(*dict.fromkeys([*columns, *BOX_SCORES.key, ROW_INDEX]))
@@ -87,13 +92,16 @@ def _keep_lines(
     lines = workspace.table(name, lines_of(BOX_SCORE_FEED.no_rows(workspace.spark)))
 
     def merge(batch: DataFrame) -> None:
-        if not before_applying and not lines.exists():
+        if lines.exists():
+            change = earliest_wins(lines.read(), lines_of(batch), BOX_SCORES.key, ROW_INDEX, "season")
+            # The summary goes first: a batch that is run again then still sees everything that it has to touch.
+            if summary and summary.table.is_seeded():
+                summary.update(change)
+            lines.apply(change)
+        else:
             lines.append(lines_of(batch))
-            return
-        change = earliest_wins(lines.read(), lines_of(batch), BOX_SCORES.key, ROW_INDEX, "season")
-        if before_applying:
-            before_applying(lines, change)
-        lines.apply(change)
+        if summary and not summary.table.is_seeded():
+            summary.table.seed(summary.summarise(lines.read()))
 
     follow(BOX_SCORE_FEED.read(workspace.spark, data_dir), "append", merge, workspace, name, every)
     return lines

@@ -35,10 +35,9 @@ class Workspace:
 
     def seeded_table(self, name: str, rows: DataFrame) -> StoredTable:
         """The changeable table ``name``, filled with ``rows`` unless an earlier run has finished filling it."""
-        table, marker = self.table(name, like=rows), self.path(f"{name}/_SEEDED")
-        if not files.exists(self.spark, marker):
-            table.overwrite(rows)
-            files.write_note(self.spark, marker, "")
+        table = self.table(name, like=rows)
+        if not table.is_seeded():
+            table.seed(rows)
         return table
 
     def namespace(self) -> str:

@@ -66,10 +66,13 @@ def test_tasks_left_over_from_a_killed_append_are_not_added_twice(spark, table):
     assert_same_rows(rows_of(table.read()), FIRST_ROWS + new_rows)
 
 
-def test_a_search_pushes_the_span_of_its_keys_into_the_scan(spark, table, capsys):
-    found = matching(table.read(), small_frame(spark, [("b",), ("c",)], "key string"))
+@pytest.mark.parametrize(
+    "copies, pushed", [(1, "In(key, [b,c])"), (500, "GreaterThanOrEqual(key,b), LessThanOrEqual(key,c)")]
+)
+def test_a_search_pushes_its_keys_or_their_span_into_the_scan(spark, table, capsys, copies, pushed):
+    found = matching(table.read(), small_frame(spark, [("b",), ("c",)] * copies, "key string"))
     found.explain("formatted")
-    assert "GreaterThanOrEqual(key,b), LessThanOrEqual(key,c)" in capsys.readouterr().out
+    assert pushed in capsys.readouterr().out
     assert_same_rows(rows_of(found), FIRST_ROWS[1:3])
 
 
