@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hoopledger.functions.names import fold_name
 from hoopledger.functions.nulls import all_known
 from hoopledger.operators.fuzzy import within_one_edit
+from hoopledger.operators.joins import as_lookup
 from hoopledger.scratch import materialize
 
 # Season minus age wavers by a year for one person, depending on the birthday.
@@ -68,7 +69,7 @@ def propose_names(stats: DataFrame, salaries: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("distance", "stats_name")).alias("best"), F.sum("spellings").alias("candidates"))
     )
     return (
-        orphans.join(proposals, ["season", "folded"], "left")
+        orphans.join(as_lookup(proposals), ["season", "folded"], "left")
         .select(F.col("player_name").alias("salary_name"), "season", "best.stats_name", "best.distance", "candidates")
         .fillna({"candidates": 0})
     )

@@ -9,6 +9,7 @@ from hoopledger.analytics.views import PLAYER_SEASON, REGULAR_MIN_GAMES
 from hoopledger.functions.measures import per36, ratio, true_shooting
 from hoopledger.functions.nulls import all_known
 from hoopledger.operators.cooccurrence import shared_memberships
+from hoopledger.operators.joins import as_lookup
 from hoopledger.operators.ranking import top_ranks, with_standing
 from hoopledger.scratch import materialize
 
@@ -84,7 +85,7 @@ def era_adjusted_scoring(lines: DataFrame, min_games: int = REGULAR_MIN_GAMES) -
     )
     return (
         with_standing(regulars, ["season"], "ppg")
-        .join(fields, "season")
+        .join(as_lookup(fields), "season")
         .select(
             *regulars.columns,
             F.try_divide(100 * ppg, "field_mean").alias("scoring_index"),

@@ -7,14 +7,14 @@ rows, steadies every stage, and MLlib grows them all in the same passes over the
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopledger.models.examples import Examples, feature_vector
-from hoopledger.scratch import materialize
 
 # Trees are grown on residuals counted in whole units of about this share of the mean label. Whole numbers add up
 # to the same sum in any order, so the order in which tasks finish cannot tip the choice between two splits.
@@ -36,35 +36,34 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Predicts ``label_mean`` plus ``step`` times the sum of the forests' predictions."""
+    """Predicts ``label_mean`` plus the correction that the ``ensemble`` of trees gives."""
 
     training_rows: int
     label_mean: float
     means: dict[str, float]
-    step: float
-    forests: list[RandomForestRegressionModel]
+    ensemble: GBTRegressionModel | None = None
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """``rows`` with the prediction added as ``output``. A model that had no training rows scores none."""
-        scored, total = rows.withColumn("features", feature_vector(self.means)), F.lit(0.0)
-        for forest in self.forests:
-            scored, total = forest.transform(scored), total + F.col(forest.getPredictionCol())
-        prediction = (self.label_mean + self.step * total).alias(output)
-        return scored.select(*rows.columns, prediction).filter(F.lit(self.training_rows > 0))
+        scored = self.predict_vectors(rows.withColumn("features", feature_vector(self.means)), output)
+        return scored.select(*rows.columns, output).filter(F.lit(self.training_rows > 0))
+
+    def predict_vectors(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the prediction to rows that have their ``features`` as a vector."""
+        if self.ensemble is None:
+            return rows.withColumn(output, F.lit(self.label_mean))
+        corrected = self.ensemble.transform(rows).withColumnRenamed("prediction", output)
+        return corrected.withColumn(output, self.label_mean + F.col(output))
 
 
 def fit_boosted(examples: Examples, settings: BoostingSettings = BoostingSettings()) -> BoostedModel:
     """Start from the mean of a positive label and fit each stage to what the stages before it left unexplained."""
     unit = 2.0 ** math.frexp(examples.label_mean * _RESIDUAL_RESOLUTION)[1]
-    step = settings.learning_rate * unit
-    residuals = examples.frame.select("features", (F.col("label") - examples.label_mean).alias("residual"))
-    forests = []
+    residual = F.rint((F.col("label") - F.col("explained")) / unit)
+    tree_weight = settings.learning_rate * unit / settings.trees_per_stage
+    model, trees = BoostedModel(examples.count, examples.label_mean, examples.means), []
     for stage in range(settings.stages if examples.count else 0):
-        if forests:
-            remaining = F.col("residual") - step * F.col(forests[-1].getPredictionCol())
-            residuals = materialize(forests[-1].transform(residuals).select("features", remaining.alias("residual")))
         learner = RandomForestRegressor(
-            predictionCol=f"_stage_{stage}",
             numTrees=settings.trees_per_stage,
             maxDepth=settings.max_depth,
             # A sample of so few rows could be empty, and they allow no split anyway.
@@ -74,5 +73,17 @@ def fit_boosted(examples: Examples, settings: BoostingSettings = BoostingSetting
             minInstancesPerNode=settings.min_leaf_rows,
             seed=settings.seed + 1_000_003 * stage,
         )
-        forests.append(learner.fit(residuals.withColumn("label", F.rint(F.col("residual") / unit))))
-    return BoostedModel(examples.count, examples.label_mean, examples.means, step, forests)
+        trees += learner.fit(model.predict_vectors(examples.frame, "explained").withColumn("label", residual)).trees
+        model = replace(model, ensemble=_ensemble(examples.frame.sparkSession, trees, tree_weight))
+    return model
+
+
+def _ensemble(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
+    """One MLlib model that adds up the weighted trees. Its public constructor has no Python wrapper."""
+    gateway = spark.sparkContext._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for position, tree in enumerate(trees):
+        members[position], weights[position] = tree._java_obj, weight
+    return GBTRegressionModel(regression.GBTRegressionModel("boosted_forests", members, weights))

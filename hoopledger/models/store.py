@@ -5,12 +5,11 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from hoopledger.models.boosting import BoostedModel
 from hoopledger.models.linear import LinearModel
-from hoopledger.session import run_concurrently
 from hoopledger.sources import files
 
 Model = LinearModel | BoostedModel
@@ -18,7 +17,7 @@ Model = LinearModel | BoostedModel
 
 @dataclass(frozen=True)
 class ModelStore:
-    """A folder per model under ``root``: a JSON description, and any forests in MLlib's own format."""
+    """A folder per model under ``root``: a JSON description, and any trees in MLlib's own format."""
 
     spark: SparkSession
     root: str
@@ -30,20 +29,19 @@ class ModelStore:
         """Store or replace a model. Its description comes last, so a half-written model counts as absent."""
         files.write_note(self.spark, self._description(name), "")
         fields = dict(vars(model))
-        if isinstance(model, BoostedModel):
-            fields["forests"] = [f"stage-{stage}" for stage in range(len(model.forests))]
-            writers = {folder: forest.write().overwrite() for folder, forest in zip(fields["forests"], model.forests)}
-            run_concurrently(self.spark, lambda folder: writers[folder].save(f"{self.root}/{name}/{folder}"), writers)
+        if fields.get("ensemble"):
+            fields["ensemble"] = "trees"
+            model.ensemble.write().overwrite().save(f"{self.root}/{name}/{fields['ensemble']}")
         files.write_note(self.spark, self._description(name), json.dumps(fields))
 
     def load(self, name: str) -> Model:
         if name not in self:
             raise KeyError(f"No model named {name!r} in {self.root}.")
         fields = json.loads(files.read_note(self.spark, self._description(name)))
-        if "forests" not in fields:
+        if "weights" in fields:
             return LinearModel(**fields)
-        paths = [f"{self.root}/{name}/{folder}" for folder in fields["forests"]]
-        fields["forests"] = run_concurrently(self.spark, RandomForestRegressionModel.load, paths)
+        if fields["ensemble"]:
+            fields["ensemble"] = GBTRegressionModel.load(f"{self.root}/{name}/{fields['ensemble']}")
         return BoostedModel(**fields)
 
     def _description(self, name: str) -> str:

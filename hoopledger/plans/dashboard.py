@@ -8,6 +8,7 @@ from hoopledger.analytics import pay, players, teams, views
 from hoopledger.models import explain, salary
 from hoopledger.plans.cleaning import store_cleaned
 from hoopledger.plans.salary_models import SalaryModels
+from hoopledger.scratch import write_scratch_table
 from hoopledger.session import run_concurrently
 from hoopledger.sources.frames import small_frame
 from hoopledger.sources.layouts import BOX_SCORES, PAYROLL, SALARIES
@@ -40,7 +41,7 @@ def _descriptive_extracts(workspace: Workspace, data_dir: str) -> dict[tuple[str
     lines, salaries, payroll = run_concurrently(
         workspace.spark, lambda layout: store_cleaned(workspace, data_dir, layout), (BOX_SCORES, SALARIES, PAYROLL)
     )
-    averages = views.season_averages(lines)
+    averages = write_scratch_table(views.season_averages(lines))
     with_salary = views.stats_with_salary(averages, salaries)
     records = teams.team_records(teams.team_games(lines))
     return {

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from posixpath import basename
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopledger.functions.nulls import one_of
@@ -16,6 +17,8 @@ from hoopledger.sources import files
 from hoopledger.sources.frames import small_frame
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A file below this size is worth merging with others.
+_SMALL_FILE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,7 @@ class StoredTable:
         """Make ``rows`` the only stored rows that match ``keys``. Repeating the call writes nothing."""
         if self.exists():
             self.apply(replacement(self.read(), rows, keys))
+            self.compact()
         else:
             self.append(rows)
 
@@ -82,6 +86,13 @@ class StoredTable:
             self._rewrite(change.outcome().filter(rewritten), shrinking)
         self.append(change.entering.filter(~rewritten))
 
+    def compact(self, max_small_files: int = 100) -> None:
+        """Rewrite the partitions in which appends have left many small files. Large files are not even opened."""
+        small = self.read().filter(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+        counts = small.groupBy(self.partition_column).agg(F.count_distinct("_metadata.file_path").alias("files"))
+        if littered := self._partitions_of(counts.filter(F.col("files") > max_small_files)):
+            self._rewrite(self.read().filter(one_of(self.partition_column, littered)), littered)
+
     def _partitions_of(self, rows: DataFrame) -> list[int | None]:
         """The calendar bounds this list."""
         return [value for (value,) in rows.select(self.partition_column).distinct().collect()]

@@ -1,40 +1,21 @@
-"""Cleaned lines, league trends and game results, kept current while box scores arrive.
-
-A late line can displace one that has been counted, which a streaming aggregate cannot take back. So each job keeps
-the surviving lines in a table, with only the columns it needs, and summarises again what a batch touches.
-"""
+"""Cleaned lines, league trends and game results, kept current while box scores arrive."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import cleaning, teams, views
 from hoopledger.functions.measures import decade
-from hoopledger.operators.changes import Change, earliest_wins, matching
-from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.layouts import BOX_SCORES, ROW_INDEX
 from hoopledger.sources.stored_table import StoredTable
 from hoopledger.streaming.feeds import BOX_SCORE_FEED, follow
+from hoopledger.streaming.upkeep import Summary, merge_batch
 from hoopledger.workspace import Workspace
 
 
-@dataclass(frozen=True)
-class _Summary:
-    """A table with one row per ``key``, which ``summarise`` computes from the lines that have this key."""
-
-    table: StoredTable
-    key: str
-    summarise: Callable[[DataFrame], DataFrame]
-
-    def update(self, change: Change) -> None:
-        touched = write_scratch_table(change.touched(self.key))
-        self.table.upsert(self.summarise(matching(change.outcome(), touched)), keys=touched)
-
-
 def stream_clean_box_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -53,7 +34,7 @@ def stream_league_trends(
 
     workspace = Workspace(spark, out_dir)
     trends = workspace.table("live_league_trends", trends_of(_no_lines(spark)), partition_column="decade")
-    summary = _Summary(trends, "season", trends_of)
+    summary = Summary(trends, ["season"], trends_of)
     _keep_lines(workspace, data_dir, "league_trend_lines", views.LEAGUE_TREND_INPUTS, every, summary)
     return trends.read().drop("decade")
 
@@ -68,7 +49,7 @@ def stream_game_results(
 
     workspace = Workspace(spark, out_dir)
     games = workspace.table("live_games", games_of(_no_lines(spark)))
-    _keep_lines(workspace, data_dir, "game_lines", teams.LINE_COLUMNS, every, _Summary(games, "game_id", games_of))
+    _keep_lines(workspace, data_dir, "game_lines", teams.LINE_COLUMNS, every, Summary(games, ["game_id"], games_of))
     return games.read().select("game_id", "sides", "status", "home_team", "away_team", "home_points", "away_points")
 
 
@@ -82,7 +63,7 @@ def _keep_lines(
     name: str,
     columns: Sequence[str],
     every: str | None,
-    summary: _Summary | None = None,
+    summary: Summary | None = None,
 ) -> StoredTable:
     """Follow the box-score feed into the table ``name`` of surviving lines, and keep their summary in step."""
 
@@ -92,16 +73,7 @@ def _keep_lines(
     lines = workspace.table(name, lines_of(BOX_SCORE_FEED.no_rows(workspace.spark)))
 
     def merge(batch: DataFrame) -> None:
-        if lines.exists():
-            change = earliest_wins(lines.read(), lines_of(batch), BOX_SCORES.key, ROW_INDEX, "season")
-            # The summary goes first: a batch that is run again then still sees everything that it has to touch.
-            if summary and summary.table.is_seeded():
-                summary.update(change)
-            lines.apply(change)
-        else:
-            lines.append(lines_of(batch))
-        if summary and not summary.table.is_seeded():
-            summary.table.seed(summary.summarise(lines.read()))
+        merge_batch(lines, lines_of(batch), BOX_SCORES.key, ROW_INDEX, summary)
 
     follow(BOX_SCORE_FEED.read(workspace.spark, data_dir), "append", merge, workspace, name, every)
     return lines

@@ -6,37 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopledger.analytics.corrections import FIX_ORDER, LINE_KEY, typed_fixes
-from hoopledger.scratch import write_scratch_table
 from hoopledger.streaming.feeds import FIX_FEED, follow
+from hoopledger.streaming.upkeep import Summary, merge_batch
 from hoopledger.workspace import Workspace
 
 _REPORTED_STATS = ("minutes", "points", "rebounds", "assists")
 
 
-def standing_fixes(feed: DataFrame) -> DataFrame:
-    """The latest fix of every line, with the number of distinct fixes seen. A removed line shows no statistics."""
+def distinct_fixes(feed: DataFrame) -> DataFrame:
+    """Every usable fix once. One that removes its line shows no statistics."""
     stats = [F.when(~F.col("removed"), F.col(name)).alias(name) for name in _REPORTED_STATS]
-    fix = F.struct(*FIX_ORDER, "removed", "season", *stats)
-    fixes = typed_fixes(feed).select(*LINE_KEY, "fix_id", fix.alias("fix"))
-    shown = [f"fix.{name}" for name in ("fix_id", "issued_at", "removed", *_REPORTED_STATS)]
+    return typed_fixes(feed).select(*LINE_KEY, *FIX_ORDER, "removed", *stats, "season").distinct()
+
+
+def standing_fixes(fixes: DataFrame) -> DataFrame:
+    """The latest of every line's :func:`distinct_fixes`, with their number."""
+    shown = ("fix_id", "issued_at", "removed", *_REPORTED_STATS, "season")
     return (
-        fixes.dropDuplicates(["fix_id"])
-        .groupBy(*LINE_KEY)
-        .agg(F.max("fix").alias("fix"), F.count("*").alias("fixes_seen"))
-        .select("player_name", "game_id", *shown, "fixes_seen", "fix.season")
+        fixes.groupBy("player_name", "game_id")
+        .agg(F.max_by(F.struct(*shown), F.struct(*FIX_ORDER)).alias("fix"), F.count("*").alias("fixes_seen"))
+        .select("player_name", "game_id", "fix.*", "fixes_seen")
     )
 
 
 def stream_box_score_fixes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a table of the correction that stands for each line. An older fix that arrives later overrides nothing."""
+    """Keep a table of the correction that stands for each line. An older fix that arrives later overrides nothing.
+
+    Redeliveries are recognised from a stored log of all fixes. Deduplicating in the stream's own state would send
+    every copy of a much-repeated fix to the same task.
+    """
     workspace, name = Workspace(spark, out_dir), "live_standing_fixes"
-    table = workspace.table(name, standing_fixes(FIX_FEED.no_rows(spark)))
+    no_fixes = distinct_fixes(FIX_FEED.no_rows(spark))
+    log = workspace.table("fix_log", no_fixes)
+    standing = Summary(workspace.table(name, standing_fixes(no_fixes)), LINE_KEY, standing_fixes)
 
-    def upsert(updated_lines: DataFrame) -> None:
-        fixes = write_scratch_table(updated_lines)
-        table.upsert(fixes, keys=fixes.select(*LINE_KEY))
+    def merge(batch: DataFrame) -> None:
+        merge_batch(log, distinct_fixes(batch), ["fix_id", *LINE_KEY], "issued_at", standing)
 
-    follow(standing_fixes(FIX_FEED.read(spark, data_dir)), "update", upsert, workspace, name, every)
-    return table.read().drop("season")
+    follow(FIX_FEED.read(spark, data_dir), "append", merge, workspace, name, every)
+    return standing.table.read().drop("season")

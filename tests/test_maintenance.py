@@ -50,6 +50,17 @@ def test_a_change_leaves_other_partitions_alone_and_may_empty_one(table, tmp_pat
     assert_same_rows(rows_of(table.read()), [*FIRST_ROWS[:3], (None, 2001, 2), ("d", 2002, 2)])
 
 
+def test_compaction_merges_only_the_partitions_with_many_small_files(spark, table, tmp_path):
+    appended = [(key, 2001, 1) for key in "de"]
+    for row in appended:
+        table.append(frame(spark, [row]))
+    before = data_files(tmp_path / "table")
+    table.compact(max_small_files=2)
+    after = data_files(tmp_path / "table")
+    assert (len(before), len(after), len(before & after)) == (5, 3, 2)
+    assert_same_rows(rows_of(table.read()), FIRST_ROWS + appended)
+
+
 def test_a_rewrite_that_lost_a_partition_is_finished_on_the_next_read(spark, table, monkeypatch):
     write_note = files.write_note
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
