@@ -52,12 +52,14 @@ def fix_change(stored: DataFrame, feed: DataFrame) -> Change:
     )
 
 
-def changed_averages(stored_averages: DataFrame, change: Change) -> DataFrame:
-    """The stints whose averages a change of lines alters, with their new measures and a ``change_kind``.
+def changed_averages(stored_averages: DataFrame, lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """The stints whose stored averages the correction feed alters, with their new measures and a ``change_kind``.
 
-    Only stints that lose or gain a line are averaged again.
+    Only stints that lose a line or that a fix names are averaged again. Overridden fixes count too, as an earlier
+    run may have applied them.
     """
-    touched = write_scratch_table(change.touched(*views.STINT))
+    change, stint = fix_change(lines, feed), ("season", "team", "player_name")
+    touched = write_scratch_table(change.leaving.select(*stint).union(typed_fixes(feed).select(*stint)).distinct())
     measures = F.struct(*[name for name in stored_averages.columns if name not in views.STINT])
     old = matching(stored_averages, touched).select(*views.STINT, measures.alias("old"))
     new = views.season_averages(matching(change.outcome(), touched)).select(*views.STINT, measures.alias("new"))

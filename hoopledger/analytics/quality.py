@@ -31,7 +31,7 @@ def column_types(raw: DataFrame) -> DataFrame:
         .when(cell.rlike(NUMERAL), "double")
         .otherwise("string")
     )
-    # Most columns repeat a few values, so equal cells are counted first and judged once.
+    # Most columns repeat a few values, so equal cells are counted first and classified once.
     counts = cells.groupBy("position", "cell").count().select("position", kind.alias("kind"), "count")
     # These placeholders keep the columns of an empty table in the report.
     positions = raw.sparkSession.range(0, len(names), 1, 1).select(F.col("id").cast("int").alias("position"))

@@ -43,13 +43,13 @@ def merge_fixes(lines: StoredTable, feed: DataFrame) -> None:
     lines.apply(corrections.fix_change(lines.read(), feed))
 
 
-def merge_averages(averages: StoredTable, change_of_lines: Change) -> DataFrame:
-    """Update the stored season averages for a change of lines, and return the stints that changed.
+def merge_averages(averages: StoredTable, lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """Update the stored averages of ``lines`` for the whole correction feed, and return the stints that changed.
 
-    Call this before the change is applied to the lines: a restart then still knows which stints it touches.
+    If the feed is also merged into stored lines, do this first: it has to see which stints the fixes take lines from.
     """
     stored = averages.read()
-    changed = write_scratch_table(corrections.changed_averages(stored, change_of_lines))
+    changed = write_scratch_table(corrections.changed_averages(stored, lines, feed))
     kind = F.col("change_kind")
     leaving = changed.filter(kind != "added").select(*views.STINT)
     averages.apply(Change(stored, leaving, entering=changed.filter(kind != "removed").drop("change_kind")))
@@ -89,7 +89,7 @@ def update_season_averages(spark: SparkSession, data_dir: str, out_dir: str | No
     cleaned = corrections.storable_lines(inputs.raw(spark, data_dir, BOX_SCORES))
     lines = write_scratch_table(cleaned.select("game_id", "fix_id", *views.SEASON_AVERAGE_INPUTS))
     averages = Workspace(spark, out_dir).seeded_table("season_averages", views.season_averages(lines))
-    return merge_averages(averages, corrections.fix_change(lines, read_table(spark, data_dir, "box_score_fixes")))
+    return merge_averages(averages, lines, read_table(spark, data_dir, "box_score_fixes"))
 
 
 def read_salary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

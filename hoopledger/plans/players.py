@@ -46,7 +46,7 @@ def player_usage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_single_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's ten best all-round performances in a single game."""
+    """Each season's ten best single games, counting all that a player did."""
     return efficiency.best_games(inputs.lines(spark, data_dir))
 
 

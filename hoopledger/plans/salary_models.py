@@ -1,4 +1,4 @@
-"""Jobs that train, judge and use the salary models.
+"""Jobs that train, evaluate and use the salary models.
 
 The two training jobs replace the stored model. The others look it up in the output folder, and train it first only
 if it is not there.

@@ -40,7 +40,7 @@ def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The home team's chance in every game from 2015 on, judged from earlier days only."""
+    """The home team's chance in every game from 2015 on, estimated from earlier days only."""
     return forecasts.home_win_probabilities(game_results(spark, data_dir))
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopledger.scratch import scratch_scope
+from hoopledger.scratch import fresh_folder, scratch_scope
 from hoopledger.sources.frames import small_frame
 from hoopledger.sources.layouts import BOX_SCORES, SEASON_STATS, Layout
 from hoopledger.workspace import Workspace
@@ -59,7 +59,7 @@ def follow(
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(workspace.spark):
-            on_batch(batch)
+            on_batch(batch if output_mode == "append" else _handed_over(batch, workspace.spark))
 
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -72,3 +72,14 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _handed_over(aggregates: DataFrame, spark: SparkSession) -> DataFrame:
+    """Write the batch of a stateful stream once, and read it back in the caller's session.
+
+    The stream's own session would update its state again on every action. It also runs without adaptive execution,
+    so it would not split hot keys, and each of its tasks would write a file into every partition.
+    """
+    path = fresh_folder(spark, "batch")
+    aggregates.write.parquet(path)
+    return spark.read.schema(aggregates.schema).parquet(path)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hoopledger.analytics import cleaning
 from hoopledger.functions.measures import decade
 from hoopledger.functions.nulls import all_known
-from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.layouts import BOX_SCORES
 from hoopledger.streaming.feeds import BOX_SCORE_FEED, follow
 from hoopledger.workspace import Workspace
@@ -80,8 +79,7 @@ def stream_playing_spells(
     spells = workspace.table(name, spells_of(playing_days(BOX_SCORE_FEED.no_rows(spark))), partition_column="last_year")
 
     def update_spells(updated_players: DataFrame) -> None:
-        players = write_scratch_table(updated_players)
-        spells.upsert(spells_of(players), keys=players.select("player_name"))
+        spells.upsert(spells_of(updated_players), keys=updated_players.select("player_name"))
 
     follow(playing_days(BOX_SCORE_FEED.read(spark, data_dir)), "update", update_spells, workspace, name, every)
     return spells.read().drop("last_year")

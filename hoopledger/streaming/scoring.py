@@ -50,8 +50,7 @@ def stream_salary_scoring(
     scores = workspace.table(name, score_stints(surviving_stints(SEASON_STATS_FEED.no_rows(spark)), salaries, model))
 
     def upsert(updated_stints: DataFrame) -> None:
-        stints = write_scratch_table(updated_stints)
-        scores.upsert(score_stints(stints, salaries, model), keys=stints.select(*STINT))
+        scores.upsert(score_stints(updated_stints, salaries, model), keys=updated_stints.select(*STINT))
 
     follow(surviving_stints(SEASON_STATS_FEED.read(spark, data_dir)), "update", upsert, workspace, name, every)
     return scores.read()

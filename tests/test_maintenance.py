@@ -133,17 +133,23 @@ def test_only_the_latest_fix_applies_and_applying_the_feed_again_writes_nothing(
     assert written[0] == written[1]
 
 
-def test_updated_averages_are_stored_and_need_no_second_update(spark, tmp_path):
+def test_stored_averages_follow_a_growing_feed(spark, tmp_path):
+    def changes() -> list[tuple]:
+        report = maintenance.update_season_averages(spark, str(tmp_path / "data"), str(tmp_path / "out"))
+        return sorted(rows_of(report.select("player_name", "team", "change_kind")))
+
     tables = {
         "raw_box_scores": [line(1), line(2, player_name="Bo"), line(3, player_name="Cy")],
         "box_score_fixes": [fix(1, "upsert", team="BBB"), fix(2, "upsert", player_name="Bo", pf="5")],
     }
-    data_dir, out_dir = write_tables(tmp_path / "data", tables), str(tmp_path / "out")
-    changes = maintenance.update_season_averages(spark, data_dir, out_dir).select("player_name", "team", "change_kind")
-    assert_same_rows(rows_of(changes), [("Ann", "AAA", "removed"), ("Ann", "BBB", "added")])
-    stored = spark.read.parquet(f"{out_dir}/season_averages").select("player_name", "team")
+    write_tables(tmp_path / "data", tables)
+    assert changes() == [("Ann", "AAA", "removed"), ("Ann", "BBB", "added")]
+    stored = spark.read.parquet(str(tmp_path / "out" / "season_averages")).select("player_name", "team")
     assert_same_rows(rows_of(stored), [("Ann", "BBB"), ("Bo", "AAA"), ("Cy", "AAA")])
-    assert maintenance.update_season_averages(spark, data_dir, out_dir).isEmpty()
+    assert changes() == []
+
+    write_tables(tmp_path / "data", {"box_score_fixes": [fix(3, "upsert", day=2, team="CCC")]}, "later")
+    assert changes() == [("Ann", "BBB", "removed"), ("Ann", "CCC", "added")]
 
 
 def test_delivering_salary_files_again_only_confirms(spark, odd_dir, tmp_path):

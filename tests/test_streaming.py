@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from hoopledger.sources.stored_table import StoredTable
 from hoopledger.streaming import box_scores, fixes, monitors
-from tests.support import assert_matches_statement, line, rows_of, write_tables
+from tests.support import assert_matches_statement, data_files, line, rows_of, write_tables
 
 STREAMS = (
     box_scores.stream_clean_box_scores,
@@ -48,6 +48,12 @@ def test_shuffled_deliveries_and_a_stop_change_nothing(spark, odd_tables, tmp_pa
     assert_matches_statement(stream(spark, data_dir, out_dir), stream.__name__, data_dir)
 
 
+def test_a_stateful_stream_writes_one_file_per_small_partition(spark, odd_dir, tmp_path):
+    monitors.stream_playing_spells(spark, odd_dir, str(tmp_path))
+    partitions = [name.split("/")[0] for name in data_files(tmp_path / "live_playing_spells")]
+    assert len(partitions) == len(set(partitions)) > 1
+
+
 def test_a_late_line_joins_two_spells_and_batches_leave_no_scratch_tables(spark, tmp_path):
     def spells_after(part: str, *days: str) -> list[tuple]:
         lines = [line(0, game_date=day) for day in days]
