@@ -36,6 +36,7 @@ _JOB_MODULES = (
 
 _ARGUMENT_HELP = {
     "raw_dir": "folder with the four CSV exports",
+    "delivery_dir": "folder with delivered salary CSV files",
     "processed_dir": "folder of the four cleaned Parquet datasets",
     "model_dir": "folder for the trained models",
     "namespace": "catalog namespace of the tables and views",

@@ -81,8 +81,8 @@ def _solve_across_tasks(terms: DataFrame, keys: Sequence[str], penalty: float, t
     def with_gradient_image(vectors: DataFrame) -> DataFrame:
         weighted_sum = F.sum(weight * F.col("value")).alias("value")
         spread = weights.join(as_lookup(vectors.select(*unknown, gradient.alias("value"))), unknown)
-        fitted = spread.groupBy(*equation).agg(weighted_sum)
-        gathered = weights.join(as_lookup(fitted), equation).groupBy(*unknown).agg(weighted_sum)
+        fitted = write_scratch_table(spread.groupBy(*equation).agg(weighted_sum))
+        gathered = weights.join(fitted, equation).groupBy(*unknown).agg(weighted_sum)
         image = F.col("value") + penalty * gradient
         return write_scratch_table(vectors.join(gathered, unknown).withColumn("gradient_image", image).drop("value"))
 

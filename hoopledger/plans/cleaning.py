@@ -14,7 +14,8 @@ from hoopledger.sources.catalog import row_counts
 from hoopledger.sources.csv_exports import find_export, read_export
 from hoopledger.sources.frames import small_frame
 from hoopledger.sources.layouts import BOX_SCORES, LAYOUTS, PAYROLL, SALARIES, SEASON_STATS, Layout
-from hoopledger.sources.parquet import table_path, write_dataset
+from hoopledger.sources.parquet import write_dataset, write_table
+from hoopledger.sources.salary_files import read_deliveries
 from hoopledger.workspace import Workspace
 
 
@@ -45,12 +46,16 @@ def import_exports(spark: SparkSession, raw_dir: str, data_dir: str, **csv_optio
     exports[BOX_SCORES] = exports[BOX_SCORES].withColumn("filed_at", now)
 
     def write(layout: Layout) -> tuple[str, DataFrame]:
-        exports[layout].write.mode("overwrite").parquet(table_path(data_dir, layout.raw_table))
-        return layout.raw_table, inputs.raw(spark, data_dir, layout)
+        return layout.raw_table, write_table(exports[layout], data_dir, layout.raw_table)
 
     return row_counts(dict(run_concurrently(spark, write, LAYOUTS)))
 
 
+def import_salary_files(spark: SparkSession, delivery_dir: str, data_dir: str) -> DataFrame:
+    """Copy a folder of delivered salary files into the table that the salary updates read, and list them."""
+    return write_table(read_deliveries(spark, delivery_dir), data_dir, "salary_files").drop("csv_text")
+
+
 def store_cleaned(workspace: Workspace, data_dir: str, layout: Layout) -> DataFrame:
     """Replace the cleaned dataset of one raw table and return a scan of it."""
     return workspace.write(inputs.cleaned(workspace.spark, data_dir, layout), layout.dataset)

@@ -14,8 +14,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Replace an input table by ``df`` and return a scan of what was written."""
+    return _replace(df, table_path(data_dir, name))
+
+
 def write_dataset(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the dataset ``<folder>/<name>`` by ``df`` and return a scan of what was written."""
-    path = f"{folder}/{name}"
+    return _replace(df, f"{folder}/{name}")
+
+
+def _replace(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

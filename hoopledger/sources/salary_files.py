@@ -6,9 +6,10 @@ file and a verdict per line, so they are split with built-in string functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopledger.sources.files import escape_pattern
 from hoopledger.sources.layouts import SALARIES
 
 # A field is wholly quoted, with inner quotes doubled, or holds no quote. Possessive loops keep long lines linear.
@@ -16,6 +17,16 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per CSV file in ``folder``: its name, the time in UTC when it was last changed, and its text."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(escape_pattern(folder))
+    return found.selectExpr(
+        "substring_index(path, '/', -1) AS file_name",
+        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS delivered_at",
+        "string(content) AS csv_text",
+    )
+
+
 def salary_lines(deliveries: DataFrame) -> DataFrame:
     """One row per non-empty data line of the files in ``deliveries`` (``file_name, delivered_at, csv_text``).
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import csv
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from hoopledger import cli
 from hoopledger.analytics import cleaning
-from hoopledger.plans import players, warehouse
-from hoopledger.plans.cleaning import import_exports, transform_exports
+from hoopledger.plans import maintenance, players, warehouse
+from hoopledger.plans.cleaning import import_exports, import_salary_files, transform_exports
 from hoopledger.sources import catalog
 from hoopledger.sources.csv_exports import read_csv, read_export
 from hoopledger.sources.layouts import BOX_SCORES, LAYOUTS, PAYROLL, SALARIES, SEASON_STATS
@@ -162,3 +164,12 @@ def test_salary_deliveries_get_a_verdict_per_line(spark):
             ("twice.csv", 2, "bad_header", *nothing),
         ],
     )
+
+
+def test_delivered_files_are_imported_with_their_name_and_time(spark, tmp_path):
+    delivery = tmp_path / "Alphas (late).csv"
+    delivery.write_text(f"{SALARY_HEADER}\nZoë,2019,$5,$6\n", encoding="utf-8")
+    os.utime(delivery, (86_400 * 20_000,) * 2)
+    data_dir = str(tmp_path / "data")
+    assert rows_of(import_salary_files(spark, str(tmp_path), data_dir)) == [(delivery.name, datetime(2024, 10, 4))]
+    assert rows_of(maintenance.read_salary_files(spark, data_dir)) == [(delivery.name, 2, "ok", "Zoë", 2019, 5, 6)]
