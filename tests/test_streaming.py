@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -65,3 +67,21 @@ def test_a_late_line_joins_two_spells_and_batches_leave_no_scratch_tables(spark,
     assert len(spells_after("early", "1969-12-01", "1970-01-12")) == 2
     assert spells_after("late", "1969-12-22", "DEC 01, 1969") == [("Ann", date(1969, 12, 1), date(1970, 1, 12), 3)]
     assert set(scratch.glob("*/*")) <= before
+
+
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", {"raw_box_scores": [line(0)]})
+    write_tables(tmp_path / "upload", {"raw_box_scores": [line(1), line(2)]}, "later")
+    later = "raw_box_scores.parquet/later.parquet"
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(monitors.stream_filing_delays, spark, data_dir, str(tmp_path / "out"), "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "data" / later).hardlink_to(tmp_path / "upload" / later)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert [week.filed_lines for week in job.result().collect()] == [3]
