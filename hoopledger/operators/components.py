@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopledger.operators.joins import as_lookup
 from hoopledger.scratch import write_scratch_table
 
 
@@ -15,19 +16,29 @@ def connected_components(edges: DataFrame, keys: Sequence[str], one_end: str, ot
     """Label every ``node`` with a ``component``, one of the nodes that it is linked to by any chain of edges.
 
     Each value of the non-null ``keys`` is a graph of its own. In every step a node merges into the neighbour with
-    the lowest hash, or stays. That removes a constant share of the nodes whatever the shape of the graph, so even
-    a long chain takes only logarithmically many steps.
+    the lowest draw, or stays. Random draws remove a constant share of the nodes whatever the shape of the graph, so
+    even a long chain takes only logarithmically many steps. Each draw serves two steps, which fold up any star, and
+    the first is the order of the nodes themselves.
     """
     both_ways = F.stack(F.lit(2), one_end, other_end, other_end, one_end).alias("node", "peer")
     links = write_scratch_table(edges.select(*keys, both_ways).distinct())
     merges = []
     while not merges or not links.isEmpty():
-        merges.append(write_scratch_table(_choose_leaders(links, keys, seed=len(merges))))
+        merges.append(write_scratch_table(_choose_leaders(links, keys, seed=len(merges) // 2)))
         links = write_scratch_table(_contract(links, merges[-1], keys))
     return reduce(lambda later, earlier: _follow(earlier, later, keys), reversed(merges))
 
 
+def smallest_reachable(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """Like :func:`connected_components` for one graph, with the smallest node of each ``component`` as its label."""
+    labelled = write_scratch_table(connected_components(edges, [], one_end, other_end))
+    smallest = labelled.groupBy("component").agg(F.min("node").alias("_smallest"))
+    return labelled.join(as_lookup(smallest), "component").select("node", F.col("_smallest").alias("component"))
+
+
 def _choose_leaders(links: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    if seed == 0:
+        return links.groupBy(*keys, "node").agg(F.min(F.least("node", "peer")).alias("component"))
     node, peer = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in ("node", "peer")
     )
