@@ -18,7 +18,7 @@ from hoopledger.llm.arrays import scramble
 
 # Up to this many customers the Stirling numbers are tabulated. A larger dish is drawn from its law's limiting mean
 # and variance, in constant time, so that a word pair may occur billions of times.
-TABULATED_CUSTOMERS = 32
+TABULATED_CUSTOMERS = 64
 _NEWTON_STEPS = 4
 
 

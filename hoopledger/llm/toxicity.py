@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopledger.llm.arrays import differs_from_previous, distinct_in_runs, expand_ranges, run_numbers
+from hoopledger.llm.arrays import distinct_in_runs, expand_ranges, run_numbers
 from hoopledger.llm.documents import texts_by_id
 from hoopledger.llm.staging import prompt_shuffle_cleanup
 from hoopledger.llm.words import LETTERS_AND_DIGITS, hash_words, small_batches, split_words, utf8
