@@ -7,7 +7,7 @@ import os
 import pytest
 
 from hoopledger.session import build_session
-from tests.support import Tables, read_tables, with_odd_rows, write_tables
+from tests.support import Tables, as_exported, read_tables, with_odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,15 +31,27 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample data folders sf0.001, sf0.01 and sf0.1.", 4)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Enough data for models to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Enough data to measure a model's accuracy or a search's recall."""
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +68,9 @@ def odd_dir(odd_tables, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job on raw tables that are given as lists of rows."""
+    return lambda job, **tables: job(spark, write_tables(tmp_path / "tables", as_exported(tables)))

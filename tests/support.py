@@ -6,7 +6,7 @@ import csv
 import random
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -61,6 +61,53 @@ def line(row_idx: int, **cells) -> dict:
     return {"row_idx": row_idx, "filed_at": datetime(2019, 11, 6), "mins": "30", "pts": "10", **usual, **cells}
 
 
+def played(count: int, start: int = 0, **cells) -> list[dict]:
+    """One player's lines in ``count`` games on successive days, the first ``start`` days after 1 November 2019."""
+    days = {f"g{number:03}": date(2019, 11, 1) + timedelta(number) for number in range(start, start + count)}
+    return [line(0, **{"game_id": game, "game_date": str(day), **cells}) for game, day in days.items()]
+
+
+def game(game_id: str, home: str, away: str, home_points: int, away_points: int, **cells) -> list[dict]:
+    """Both sheets of a game, each with one player who is named like the team."""
+    sides = [(home, f"{home} vs. {away}", home_points, away_points), (away, "@", away_points, home_points)]
+    return [
+        line(0, game_id=game_id, player_name=team, team=team, matchup=matchup, pts=own, wl="LW"[own > other]) | cells
+        for team, matchup, own, other in sides
+    ]
+
+
+def fix(fix_id: int, kind: str, day: int = 1, **cells) -> dict:
+    """A correction of :func:`line`, issued on that day of January 2020."""
+    return line(0, **cells) | {"fix_id": fix_id, "fix_kind": kind, "issued_at": datetime(2020, 1, day)}
+
+
+def stint(player: str | None, season: int | None = 2019, **cells) -> dict:
+    """A raw row of season statistics for a regular player."""
+    usual = {"tm": "AAA", "pos": "C", "age": 25, "g": 20, "mp": 10, "pts": 10, "fg_pct": 1, "fg3_pct": 1, "efg_pct": 1}
+    return {"player": player, "season": season, **usual, **cells}
+
+
+def salary(player: str | None, amount, adjusted=None, season: int | None = 2019) -> dict:
+    return {"player_name": player, "season_start_year": season, "salary": amount, "inflation_adj_salary": adjusted}
+
+
+def payroll(team: str | None, amount, adjusted=None, season: int | None = 2019) -> dict:
+    return {"team": team, "season_start_year": season, "payroll": amount, "inflation_adj_payroll": adjusted}
+
+
+def as_exported(tables: Mapping[str, Sequence[dict]]) -> Tables:
+    """The tables with their rows numbered in the given order, and with numbers in text columns written out."""
+
+    def written(row: dict, schema: pa.Schema) -> dict:
+        texts = [field.name for field in schema if field.type == pa.string()]
+        return row | {name: str(row[name]) for name in texts if row.get(name) is not None}
+
+    return {
+        name: [written(row, SCHEMAS[name]) | {"row_idx": number} for number, row in enumerate(rows)]
+        for name, rows in tables.items()
+    }
+
+
 def raw_frame(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
     """A raw table in memory. Cells that a row does not name are null."""
     table = pa.Table.from_pylist(list(rows), SCHEMAS[name])
@@ -148,7 +195,11 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
 
 def data_files(folder: Path | str) -> set[str]:
     """The Parquet files of a stored table, relative to its folder."""
-    return {str(path.relative_to(folder)) for path in Path(folder).glob("*=*/*.parquet")}
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
+def rows_in(folder: Path, names: Iterable[str]) -> int:
+    return sum(pq.read_metadata(folder / name).num_rows for name in names)
 
 
 def executed_plan(df: DataFrame) -> str:
