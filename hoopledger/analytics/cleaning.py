@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hoopledger.functions.measures import is_home, per36, true_shooting
-from hoopledger.functions.rounding import round_half_away
+from hoopledger.functions.measures import FREE_THROW_PERCENT, STANDARD_MINUTES, is_home
+from hoopledger.functions.rounding import rounded_quotient_sql
 from hoopledger.operators.dedupe import first_per_key, first_wanted_per_key
 from hoopledger.sources.layouts import BOX_SCORES, PAYROLL, ROW_INDEX, SALARIES, SEASON_STATS, Layout
 
@@ -44,14 +44,18 @@ def typed(raw: DataFrame, layout: Layout) -> DataFrame:
 
 def with_line_measures(lines: DataFrame) -> DataFrame:
     """Add per-36 rates, true shooting and the home flag to typed box-score lines."""
-    minutes = F.col("minutes")
-    shooting = true_shooting(F.col("points"), F.col("fg_attempted"), F.col("ft_attempted"))
+
+    def per36(stat: str) -> Column:
+        return F.expr(rounded_quotient_sql(f"{stat} * {STANDARD_MINUTES}L", "minutes", 1))
+
+    attempts_in_hundredths = f"fg_attempted * 100L + ft_attempted * {FREE_THROW_PERCENT}L"
+    true_shooting = rounded_quotient_sql("points * 50L", attempts_in_hundredths, 3, "bigint")
     return lines.withColumns(
         {
-            "pts_per36": round_half_away(per36(F.col("points"), minutes), 1),
-            "reb_per36": round_half_away(per36(F.col("rebounds"), minutes), 1),
-            "ast_per36": round_half_away(per36(F.col("assists"), minutes), 1),
-            "true_shooting_pct": round_half_away(shooting, 3),
+            "pts_per36": per36("points"),
+            "reb_per36": per36("rebounds"),
+            "ast_per36": per36("assists"),
+            "true_shooting_pct": F.expr(true_shooting),
             "is_home": is_home(F.col("matchup")),
         }
     )

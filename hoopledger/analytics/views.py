@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hoopledger.functions.rounding import round_half_away_sql as rounded
-from hoopledger.functions.rounding import rounded_mean_sql as mean
+from hoopledger.functions.rounding import rounded_mean_sql, rounded_quotient_sql
 from hoopledger.operators.joins import as_lookup
 
 CAREER_MIN_GAMES = 50
@@ -30,6 +29,23 @@ SEASON_AVERAGE_INPUTS = (
     *("team", "minutes", "steals", "blocks", "turnovers", "ft_pct", "pts_per36", "plus_minus"),
 )
 
+COUNTED_STATS = ("points", "rebounds", "assists", "steals", "blocks", "turnovers", "plus_minus", "fg3_attempted")
+# Each mean of the league trends, with its statistic and its number of decimals.
+LEAGUE_MEANS = {
+    "league_avg_ppg": ("points", 1),
+    "league_avg_rpg": ("rebounds", 1),
+    "league_avg_apg": ("assists", 1),
+    "league_avg_fg_pct": ("fg_pct", 3),
+    "league_avg_fg3_pct": ("fg3_pct", 3),
+    "league_avg_fg3a": ("fg3_attempted", 1),
+    "league_avg_ts_pct": ("true_shooting_pct", 3),
+}
+
+
+def _mean(stat: str, digits: int) -> str:
+    return rounded_mean_sql(stat, digits, whole=stat in COUNTED_STATS)
+
+
 # Shooting shares are means of the per-game shares, not ratios of totals.
 SEASON_AVERAGES_SQL = f"""
 SELECT
@@ -37,19 +53,19 @@ SELECT
     season,
     team,
     count(*) AS games_played,
-    {mean("minutes", 1)} AS mpg,
-    {mean("points", 1)} AS ppg,
-    {mean("rebounds", 1)} AS rpg,
-    {mean("assists", 1)} AS apg,
-    {mean("steals", 1)} AS spg,
-    {mean("blocks", 1)} AS bpg,
-    {mean("turnovers", 1)} AS tpg,
-    {mean("fg_pct", 3)} AS fg_pct,
-    {mean("fg3_pct", 3)} AS fg3_pct,
-    {mean("ft_pct", 3)} AS ft_pct,
-    {mean("true_shooting_pct", 3)} AS ts_pct,
-    {mean("pts_per36", 1)} AS pts_per36,
-    {mean("plus_minus", 1)} AS avg_plus_minus,
+    {_mean("minutes", 1)} AS mpg,
+    {_mean("points", 1)} AS ppg,
+    {_mean("rebounds", 1)} AS rpg,
+    {_mean("assists", 1)} AS apg,
+    {_mean("steals", 1)} AS spg,
+    {_mean("blocks", 1)} AS bpg,
+    {_mean("turnovers", 1)} AS tpg,
+    {_mean("fg_pct", 3)} AS fg_pct,
+    {_mean("fg3_pct", 3)} AS fg3_pct,
+    {_mean("ft_pct", 3)} AS ft_pct,
+    {_mean("true_shooting_pct", 3)} AS ts_pct,
+    {_mean("pts_per36", 1)} AS pts_per36,
+    {_mean("plus_minus", 1)} AS avg_plus_minus,
     sum(points) AS total_points,
     sum(rebounds) AS total_rebounds,
     sum(assists) AS total_assists
@@ -67,10 +83,10 @@ SELECT
     sum(points) AS career_points,
     sum(rebounds) AS career_rebounds,
     sum(assists) AS career_assists,
-    {mean("points", 1)} AS career_ppg,
-    {mean("rebounds", 1)} AS career_rpg,
-    {mean("assists", 1)} AS career_apg,
-    {mean("true_shooting_pct", 3)} AS career_ts_pct
+    {_mean("points", 1)} AS career_ppg,
+    {_mean("rebounds", 1)} AS career_rpg,
+    {_mean("assists", 1)} AS career_apg,
+    {_mean("true_shooting_pct", 3)} AS career_ts_pct
 FROM {{player_box_scores}}
 GROUP BY ALL
 HAVING career_games >= {{career_games}}
@@ -82,13 +98,7 @@ SELECT
     season,
     count(DISTINCT player_name) AS total_players,
     count(*) AS total_game_entries,
-    {mean("points", 1)} AS league_avg_ppg,
-    {mean("rebounds", 1)} AS league_avg_rpg,
-    {mean("assists", 1)} AS league_avg_apg,
-    {mean("fg_pct", 3)} AS league_avg_fg_pct,
-    {mean("fg3_pct", 3)} AS league_avg_fg3_pct,
-    {mean("fg3_attempted", 1)} AS league_avg_fg3a,
-    {mean("true_shooting_pct", 3)} AS league_avg_ts_pct
+    {", ".join(f"{_mean(*mean)} AS {name}" for name, mean in LEAGUE_MEANS.items())}
 FROM {{player_box_scores}}
 GROUP BY ALL
 ORDER BY season NULLS FIRST
@@ -99,8 +109,8 @@ STATS_WITH_SALARY_SQL = f"""
 SELECT
     player_name, season, team, games_played, mpg, ppg, rpg, apg, ts_pct, avg_plus_minus,
     salary, salary_inflation_adj,
-    if(total_points > 0, {rounded("salary / total_points", 0)}, NULL) AS cost_per_point,
-    if(salary > 0, {rounded("ppg * 1e6 / salary", 2)}, NULL) AS ppg_per_million
+    {rounded_quotient_sql("salary", "total_points", 0, "bigint")} AS cost_per_point,
+    {rounded_quotient_sql("bigint(rint(ppg * 1e6))", "salary", 2, "bigint")} AS ppg_per_million
 FROM {{v_player_season_averages}}
 JOIN {{player_salaries}} USING (player_name, season)
 """

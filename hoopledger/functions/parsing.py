@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 NUMERAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 INTEGER_NUMERAL = r"\A *+[+-]?+[0-9]++ *+\z"
 _PLAIN_NUMERAL = r"\A *+[+-]?+[0-9]++\.?+[0-9]*+ *+\z"
+_SURPLUS_DECIMALS = r"\A([ +.0-]*+[1-9](?:\.?[0-9]){14})(?<=\.[0-9]{1,400})[0-9]++"
 
 _MONTHS = "January February March April May June July August September October November December".split()
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -20,12 +21,14 @@ _NAMED_MONTH_DAY = rf"(?i)\A(?:[a-z]{{3}}|{'|'.join(_MONTHS)}) [0-9]{{1,2}}, (?!
 
 def parse_double(cell: str) -> Column:
     """A finite decimal numeral, with optional sign, exponent and outer spaces."""
-    return F.expr(_number_sql(cell))
+    return F.expr(_number_sql(cell, cell))
 
 
 def parse_integer(cell: str) -> Column:
-    """:func:`parse_double` cut toward zero; null beyond 32 bits."""
-    return F.expr(f"try_cast({_number_sql(cell)} AS int)")
+    """A numeral as in :func:`parse_double`, without its fraction; null beyond 32 bits."""
+    # A long numeral could round up on its way through a double, so it is cut after fifteen significant digits.
+    shortened = f"regexp_replace({cell}, r'{_SURPLUS_DECIMALS}', '$1')"
+    return F.expr(f"try_cast({_number_sql(cell, shortened)} AS int)")
 
 
 def parse_dollars(cell: str) -> Column:
@@ -51,11 +54,13 @@ def parse_date(cell: str) -> Column:
     """)
 
 
-def _number_sql(cell: str) -> str:
+def _number_sql(cell: str, if_unusual: str) -> str:
+    """The cell as a double. A numeral that is long, padded or has an exponent is read from ``if_unusual``."""
     # Spark's cast also accepts 'NaN', '5d' and '0x1p3', but not with an exponent appended. That spares the usual
     # cell, which starts with a sign, point or digit, a regular expression that costs several times the cast.
-    usual = f"if({cell} >= '+' AND {cell} < ':', try_cast(concat({cell}, 'e0') AS double), NULL)"
-    value = f"coalesce({usual}, if({cell} RLIKE r'{NUMERAL}', try_cast({cell} AS double), NULL))"
+    is_usual = f"{cell} >= '+' AND {cell} < ':' AND octet_length({cell}) < 16"
+    usual = f"if({is_usual}, try_cast(concat({cell}, 'e0') AS double), NULL)"
+    value = f"coalesce({usual}, if({cell} RLIKE r'{NUMERAL}', try_cast({if_unusual} AS double), NULL))"
     # Zero times an overflow is NaN. Naming the value twice also makes Spark compute it in a method of its own;
     # inlined for every column, the generated code would be too long for the JVM to compile.
     return f"nanvl({value} + 0 * {value}, NULL)"

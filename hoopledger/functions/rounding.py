@@ -1,41 +1,68 @@
-"""Decimal rounding, halves away from zero, at the speed of floating-point arithmetic.
+"""Quotients and means that are rounded from their exact decimal value, halves away from zero.
 
 A quotient that is exactly half-way in decimal can land one bit to either side of it as a double, and a sum of
-doubles drifts with the order of its terms. Both would make rounded reports depend on how the data is partitioned.
-The ``*_sql`` forms are text, for use in catalog views.
+doubles drifts with the order of its terms. Decimal arithmetic has neither fault but is many times slower, so it is
+kept for the values that need it. Everything here is SQL text, so that catalog views can use it too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# A double counts as the shortest numeral that reads back as it, to twenty decimals.
+_DECIMAL = "decimal(35, 20)"
+# From this size on, a value is added as a double, since the sum of many would not fit a decimal. A mean with such a
+# value in it may be off in its last digit.
+_HUGE = "1e12D"
+# Huge values are scaled down by this power of two while they are added, so that their sum stays finite.
+_HEADROOM = f"{2.0**64!r}D"
 
-# Four units in the last place: more than the error of one quotient, and less than the gap between a half
-# and any other quotient of numbers with up to 14 digits.
-_PAST_THE_HALF = 1 + 2.0**-50
 
-# Values are added as whole billionths. Doubles add those exactly, and so in any order, up to a sum of 2 ** 53;
-# beyond it they still keep about 15 digits.
-_UNITS = 1e9
+def rounded_quotient_sql(whole: str, divisor: str, digits: int, divisor_type: str = _DECIMAL) -> str:
+    """A whole number over a divisor, to ``digits`` decimals; null unless the divisor is above zero."""
+    scale = 10**digits
+    rough = f"(({whole}) * {scale}D / ({divisor}))"
+    near_a_half = f"abs({rough}) < 1e18D AND abs({rough} - rint({rough})) > 0.5D - abs({rough}) * 1e-15D"
+    exact = _nearest_whole(f"CAST({whole} AS decimal(19)) * {scale}", f"try_cast({divisor} AS {divisor_type})")
+    return f"if({divisor} > 0, if({near_a_half}, {exact}, rint({rough})) / {scale}D + 0D, NULL)"
 
 
-def round_half_away(value: Column, digits: int) -> Column:
-    """Round a quotient of decimal numbers to ``digits`` decimals. Never gives negative zero."""
-    scale = 10.0**digits
-    return F.rint(value * (scale * _PAST_THE_HALF)) / scale + 0.0
+def sum_parts_sql(column: str, whole: bool = False) -> dict[str, str]:
+    """What one value of a column adds to each of the sums from which :func:`mean_of_sums_sql` works.
 
+    Nearly all statistics are whole numbers, or have at most three decimals, and are added as integers.
+    """
+    counted = {"values": f"int({column} IS NOT NULL)"}
+    if whole:
+        return counted | {"units": f"bigint({column})"}
+    plain = f"abs({column}) < 1e3D AND rint({column} * 1e3D) / 1e3D = {column}"
+    return counted | {
+        "thousandths": f"if({plain}, bigint(rint({column} * 1e3D)), 0)",
+        "rest": f"if({plain} OR abs({column}) >= {_HUGE}, NULL, CAST({column} AS {_DECIMAL}))",
+        "huge": f"if(abs({column}) >= {_HUGE}, {column} / {_HEADROOM}, 0)",
+    }
 
-def round_half_away_sql(expression: str, digits: int) -> str:
-    """:func:`round_half_away` as SQL text."""
-    scale = 10.0**digits
-    return f"(rint(({expression}) * {scale * _PAST_THE_HALF!r}D) / {scale!r}D + 0D)"
+
+def mean_of_sums_sql(sums: dict[str, str], digits: int) -> str:
+    """The rounded mean, given the sum of each of :func:`sum_parts_sql`; null without a value."""
+    scale, count = 10**digits, f"nullif({sums['values']}, 0)"
+    if "units" in sums:
+        return rounded_quotient_sql(sums["units"], sums["values"], digits, "bigint")
+    thousandths = f"CAST({sums['thousandths']} * 0.001 AS decimal(37, 20))"
+    total = f"{thousandths} + try_cast(coalesce({sums['rest']}, 0) AS decimal(37, 20))"
+    exact = _nearest_whole(total, f"CAST({count} AS decimal(14)) * {1 / scale:.{digits}f}")
+    return f"({exact} / {scale}D + round({sums['huge']} / {count} * {_HEADROOM}, {digits}))"
+
+
+def rounded_mean_sql(column: str, digits: int, whole: bool = False) -> str:
+    """The mean of the non-null values of a column of doubles, or of ``whole`` numbers; null without any."""
+    return mean_of_sums_sql({name: f"sum({part})" for name, part in sum_parts_sql(column, whole).items()}, digits)
 
 
 def stable_mean_sql(column: str) -> str:
     """The mean of the non-null values, each taken to nine decimals, whatever order they are added in."""
-    return f"try_divide(sum(rint({column} * {_UNITS!r}D)), count({column}) * {_UNITS!r}D)"
+    return f"try_divide(sum(rint({column} * 1e9D)), count({column}) * 1e9D)"
 
 
-def rounded_mean_sql(column: str, digits: int) -> str:
-    """The mean of the non-null values, rounded from its decimal value; null without any."""
-    return round_half_away_sql(stable_mean_sql(column), digits)
+def _nearest_whole(dividend: str, divisor: str) -> str:
+    """The whole number nearest to a decimal over a positive one. Spark's ``/`` would round before we could."""
+    size, divisor = f"abs({dividend})", f"({divisor})"
+    return f"sign({dividend}) * ({size} DIV {divisor} + int({size} % {divisor} * 2 >= {divisor}))"

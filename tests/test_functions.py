@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hoopledger.functions import measures
 from hoopledger.functions.names import fold_name
 from hoopledger.functions.parsing import parse_date, parse_dollars, parse_double, parse_integer
-from hoopledger.functions.rounding import round_half_away, rounded_mean_sql
+from hoopledger.functions.rounding import rounded_mean_sql, rounded_quotient_sql
 from hoopledger.sources.frames import small_frame
 from tests.support import settings
 
@@ -72,14 +72,14 @@ def test_a_double_is_read_exactly_if_it_is_a_finite_numeral(spark, cells):
 
 def test_per36_rounds_exact_halves_away_from_zero(spark):
     cases = [(amount, tenths) for amount in range(-9, 61) for tenths in range(1, 530)]
-    rate = round_half_away(measures.per36(F.col("amount"), F.col("tenths") / 10), 1)
+    rate = F.expr(rounded_quotient_sql("amount * 36", "tenths / 10", 1))
     expected = [rounded(Fraction(360 * amount, tenths), 1) for amount, tenths in cases]
     assert evaluate(spark, rate, cases, "amount int, tenths int") == expected
 
 
 def test_true_shooting(spark):
     cases = {(20, 15, 5): 0.581, (3, 1, 0): 1.5, (9, 8, 0): 0.563, (0, 0, 0): None, (10, None, 2): None}
-    share = round_half_away(measures.true_shooting(F.col("points"), F.col("shots"), F.col("free_throws")), 3)
+    share = F.round(measures.true_shooting(F.col("points"), F.col("shots"), F.col("free_throws")), 3)
     assert evaluate(spark, share, cases, "points int, shots int, free_throws int") == list(cases.values())
 
 
@@ -107,6 +107,27 @@ def test_means_are_rounded_from_their_decimal_value(spark):
     assert dict(means.collect()) == {"half": 0.502, "negative": -0.502, "gap": 0.55, "none": None}
 
 
+def test_means_keep_every_decimal_and_stay_finite(spark):
+    groups = {0.499: [0.4994999999], 0.001: [0.0009999999999, 1e-13], 1e300: [1e300], 1.7e308: [1.7e308] * 2}
+    groups |= {12345678901.001: [12345678901.001, 12345678901.0] * 999, -0.0 + 0: [-0.0004]}
+    values = small_frame(spark, [(mean, v) for mean in groups for v in groups[mean]], "mean double, value double")
+    means = values.repartition(7).groupBy("mean").agg(F.expr(rounded_mean_sql("value", 3)))
+    assert all(repr(found) == repr(expected) for expected, found in means.collect())
+
+
+def test_quotients_of_large_amounts_are_exact(spark):
+    cases = {(10**15, 1): 1e15, (10**15 + 1, 2): 5e14 + 1, (-(10**15) - 1, 2): -5e14 - 1, (2**63 - 1, 1): 2.0**63}
+    cases |= {(10**18 - 1, 2 * 10**18): 0, (1, 0): None, (1, -1): None, (None, 1): None}
+    quotient = F.expr(rounded_quotient_sql("amount", "points", 0, "bigint"))
+    assert evaluate(spark, quotient, cases, "amount bigint, points bigint") == list(cases.values())
+
+
+def test_a_long_fraction_is_dropped_rather_than_rounded_up(spark):
+    cells = {"19.99999999999999999": 19, " -0.99999999999999999999": 0, "2147483647.9999999999": 2**31 - 1}
+    cells |= {"1.999999999999999999e1": 19, "0000000000000000000012": 12, "1234567890123456789": None}
+    assert parsed(spark, parse_integer, cells) == cells
+
+
 def test_folded_names_keep_only_plain_lower_case_letters(spark):
     names = {" José  O'Neal Jr.*": "joseonealjr", "JOSÉ": "jose", "Łukasz 李": "łukasz李", "23": "", None: None}
     assert evaluate(spark, fold_name(F.col("name")), [(name,) for name in names], "name string") == list(names.values())
