@@ -1,21 +1,18 @@
 """Elo ratings of teams through a season.
 
-Each day depends on the day before, but only within a league and season. A league of ordinary size is therefore
-followed within one task; an oversized one advances by one Spark job per playing day.
+A day's gains depend on the ratings before it, and those on the gains of all earlier days. Rather than run one job
+per day, all days are worked out together from a guess of the ratings, which gives a better guess. After n passes the
+first n days are exact. As a rating has little effect on the next gain, the error of the later days also shrinks
+faster than geometrically, and about twenty passes settle a season of any number of teams.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopledger.analytics.ratings import with_league
-from hoopledger.analytics.teams import from_both_sides
 from hoopledger.functions.nulls import all_known
-from hoopledger.operators.groups import MAX_TASK_ROWS, solve_groups
-from hoopledger.operators.joins import union_all
+from hoopledger.operators.joins import as_lookup
 from hoopledger.scratch import write_scratch_table
 
 START_RATING = 1500.0
@@ -23,63 +20,53 @@ START_RATING = 1500.0
 K_FACTOR = 20.0
 TENFOLD_LEAD = 400.0
 
-_SCHEMA = "season int, team string, game_date date, games bigint, rating_before double, rating_after double"
+_SETTLED = 1e-9
+_PASSES_PER_WRITE = 4
+_TEAM_DAY = ["season", "team", "game_date"]
+_MEETING = ["season", "game_date", "home_team", "away_team"]
 
 
-def elo_ratings(games: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
-    """Each team's rating before and after every day on which it played. A day's games all use the morning's ratings."""
-    decided = with_league(games.filter(all_known("season", "game_date", "home_won")), max_task_rows // 2)
-    sides = from_both_sides(decided, "season", "league", "game_date").select(
-        "season", "league", "game_date", "team", "opponent", F.col("won").cast("double").alias("result")
-    )
-    return solve_groups(sides, ["season", "league"], _follow_in_task, _follow_across_tasks, _SCHEMA, max_task_rows)
-
-
-def _gain(result, rating, opponent_rating):
-    """The points won or lost in one game; works on arrays and on columns alike."""
-    return K_FACTOR * (result - 1 / (1 + 10.0 ** ((opponent_rating - rating) / TENFOLD_LEAD)))
-
+def rated_games(games: DataFrame) -> DataFrame:
+    """The game results that count for ratings."""
+    return games.filter(all_known("season", "game_date", "home_won"))
 
-def _follow_in_task(sides: pd.DataFrame) -> pd.DataFrame:
-    """Advance all seasons of a bundle together, one playing day at a time."""
-    playing, opposing = (pd.MultiIndex.from_frame(sides[["season", side]]) for side in ("team", "opponent"))
-    teams = playing.unique()
-    team, opponent = teams.get_indexer(playing), teams.get_indexer(opposing)
-    day_no = sides.groupby(["season", "game_date"]).ngroup()
-    day_no -= day_no.groupby(sides["season"]).transform("min")
 
-    result = sides["result"].to_numpy()
-    rating = np.full(len(teams), START_RATING)
-    before, after = np.empty(len(sides)), np.empty(len(sides))
-    for _, today in sorted(sides.groupby(day_no).indices.items()):
-        before[today] = rating[team[today]]
-        np.add.at(rating, team[today], _gain(result[today], before[today], rating[opponent[today]]))
-        after[today] = rating[team[today]]
+def expected_result(lead: Column) -> Column:
+    """The chance of a win for a team that is rated ``lead`` points above its opponent."""
+    return 1 / (1 + F.pow(10.0, -lead / TENFOLD_LEAD))
 
-    days = sides.assign(before=before, after=after).groupby(["season", "team", "game_date"], as_index=False, sort=False)
-    return days.agg(games=("before", "size"), rating_before=("before", "first"), rating_after=("after", "first"))
 
-
-def _follow_across_tasks(sides: DataFrame) -> DataFrame:
-    """The same with the ratings as a DataFrame. Each step reads only that day's partition of the games."""
-    calendar = sides.select("season", "game_date").distinct()
-    calendar = calendar.withColumn("day_no", F.row_number().over(Window.partitionBy("season").orderBy("game_date")))
-    schedule = write_scratch_table(sides.join(calendar, ["season", "game_date"]).hint("rebalance", "day_no"), "day_no")
-
-    ratings = schedule.select("season", "team").distinct().withColumn("rating_before", F.lit(START_RATING))
-    days = []
-    for day_no in range(1, schedule.agg(F.max("day_no")).first()[0] + 1):
-        opponents = ratings.withColumnsRenamed({"team": "opponent", "rating_before": "opponent_rating"})
-        gain = _gain(F.col("result"), F.col("rating_before"), F.col("opponent_rating"))
-        moves = (
-            schedule.filter(F.col("day_no") == day_no)
-            .join(opponents, ["season", "opponent"])
-            .join(ratings, ["season", "team"])
-            .groupBy("season", "team", "game_date")
-            .agg(F.count("*").alias("games"), F.sum(gain).alias("gain"))
-        )
-        after = F.col("rating_before") + F.coalesce("gain", F.lit(0.0))
-        evening = write_scratch_table(ratings.join(moves, ["season", "team"], "left").withColumn("rating_after", after))
-        days.append(evening.filter(all_known("games")))
-        ratings = evening.select("season", "team", F.col("rating_after").alias("rating_before"))
-    return union_all(days).select("season", "team", "game_date", "games", "rating_before", "rating_after")
+def elo_ratings(games: DataFrame) -> DataFrame:
+    """Each team's rating before and after every day on which it played. A day's games all use the morning's ratings."""
+    tallies = F.count("*").alias("games"), F.count_if("home_won").alias("home_wins")
+    meetings = rated_games(games).groupBy(*_MEETING).agg(*tallies)
+    sides = write_scratch_table(meetings.withColumn("team", F.explode(F.array("home_team", "away_team"))))
+
+    days = _ratings_from(sides.withColumn("guess", F.lit(START_RATING)))
+    for _ in range(0, sides.select("game_date").distinct().count(), _PASSES_PER_WRITE):
+        for _ in range(_PASSES_PER_WRITE):
+            guesses = days.select(*_TEAM_DAY, F.col("rating_before").alias("guess"))
+            days = _ratings_from(sides.join(as_lookup(guesses), _TEAM_DAY))
+        days = write_scratch_table(days)
+        if days.filter(F.abs(F.col("rating_before") - F.col("guess")) > _SETTLED).isEmpty():
+            break
+    return days.select(*_TEAM_DAY, "games", "rating_before", "rating_after")
+
+
+def _ratings_from(sides: DataFrame) -> DataFrame:
+    """The ratings that follow if both sides of every meeting come to it rated as their ``guess`` says."""
+    at_home, guess, gain = F.col("team") == F.col("home_team"), F.col("guess"), F.col("gain")
+    home_guess, away_guess = F.max(F.when(at_home, guess)), F.max(F.when(~at_home, guess))
+    home_gain = K_FACTOR * (F.col("home_wins") - F.col("games") * expected_result(home_guess - away_guess))
+    both_teams = F.stack(F.lit(2), "home_team", "home_guess", gain, "away_team", "away_guess", -gain)
+    # One row per team and day, so the calendar bounds this window.
+    schedule = Window.partitionBy("season", "team").orderBy("game_date")
+    return (
+        sides.groupBy(*_MEETING, "games", "home_wins")
+        .agg(home_guess.alias("home_guess"), away_guess.alias("away_guess"), home_gain.alias("gain"))
+        .select("season", "game_date", "games", both_teams.alias("team", "guess", "gain"))
+        .groupBy(*_TEAM_DAY)
+        .agg(F.sum("games").alias("games"), F.max(guess).alias("guess"), F.sum(gain).alias("gain"))
+        .withColumn("rating_after", START_RATING + F.sum(gain).over(schedule))
+        .withColumn("rating_before", F.lag("rating_after", 1, START_RATING).over(schedule))
+    )

@@ -9,7 +9,6 @@ from hoopledger.analytics.teams import from_both_sides
 from hoopledger.functions.measures import GAME_MINUTES
 from hoopledger.functions.nulls import all_known
 from hoopledger.operators.components import connected_components
-from hoopledger.operators.groups import MAX_TASK_ROWS
 from hoopledger.operators.joins import as_lookup
 from hoopledger.operators.ridge import ridge_coefficients
 from hoopledger.scratch import materialize
@@ -18,6 +17,8 @@ AVERAGE_RATING = 100.0
 # How strongly ratings are pulled toward the average; a player's minutes say much less than a team's games.
 TEAM_PENALTY = 1.0
 PLAYER_PENALTY = 10.0
+# No rating is further than this from the exact solution.
+TOLERANCE = 0.001
 
 
 def _leagues(games: DataFrame) -> DataFrame:
@@ -26,18 +27,6 @@ def _leagues(games: DataFrame) -> DataFrame:
     return components.withColumnsRenamed({"node": "team", "component": "league"})
 
 
-def with_league(games: DataFrame, max_games: int) -> DataFrame:
-    """Checkpoint the games with a ``league``, such that no team plays in two leagues of a season.
-
-    Leagues can be rated separately. Finding them takes several passes, so they are looked for only once some season
-    has more than ``max_games`` games.
-    """
-    games = materialize(games)
-    if games.groupBy("season").count().filter(F.col("count") > max_games).isEmpty():
-        return games.withColumn("league", F.lit(""))
-    return materialize(games.join(_leagues(games).withColumnRenamed("team", "home_team"), ["season", "home_team"]))
-
-
 def team_groups(games: DataFrame) -> DataFrame:
     """Each team's group of teams linked by any chain of games in the season, named after its lowest team code."""
     pairings = materialize(games.filter(all_known("season")).groupBy("season", "home_team", "away_team").count())
@@ -50,15 +39,14 @@ def team_groups(games: DataFrame) -> DataFrame:
     return grouped.select("season", "team", "group_team", "group_teams", "group_games")
 
 
-def team_strength(games: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+def team_strength(games: DataFrame) -> DataFrame:
     """Ratings whose differences best explain the point margins, with the mean rating of each team's opponents."""
-    games = with_league(games.filter(all_known("season")), max_task_rows // 2)
-    sides = from_both_sides(games, "season", "league", "game_id")
+    sides = from_both_sides(materialize(games.filter(all_known("season"))), "season", "game_id")
     sign = F.when(F.col("is_home"), 1.0).otherwise(-1.0)
     home_margin = sign * F.col("margin")
     terms = sides.withColumns({"weight": sign, "target": home_margin})
     terms = terms.withColumnsRenamed({"game_id": "equation", "team": "unknown"})
-    strengths = ridge_coefficients(terms, ["season", "league"], TEAM_PENALTY, max_task_rows=max_task_rows)
+    strengths = ridge_coefficients(terms, "season", TEAM_PENALTY, TOLERANCE)
     rating = AVERAGE_RATING + F.col("coefficient")
     ratings = materialize(strengths.select("season", F.col("unknown").alias("team"), rating.alias("rating")))
     meetings = sides.groupBy("season", "team", "opponent").agg(
@@ -77,7 +65,7 @@ def team_strength(games: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataF
     return rated.select("season", "team", "games", "total_margin", "rating", "schedule_rating")
 
 
-def player_impact(lines: DataFrame, games: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+def player_impact(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Regularised adjusted plus-minus: each player's effect on the margin per full game, given who else played."""
     results = games.filter(all_known("season")).select("game_id", "season", "home_team", "margin")
     side = F.when(F.col("team") == F.col("home_team"), 1).otherwise(-1)
@@ -94,7 +82,7 @@ def player_impact(lines: DataFrame, games: DataFrame, max_task_rows: int = MAX_T
             F.col("margin").alias("target"),
         )
     )
-    effects = ridge_coefficients(terms, ["season"], PLAYER_PENALTY, max_task_rows=max_task_rows)
+    effects = ridge_coefficients(terms, "season", PLAYER_PENALTY, TOLERANCE)
     played = terms.groupBy("season", "unknown").agg(F.count("*").alias("games"), F.sum("minutes").alias("minutes"))
     return played.join(effects, ["season", "unknown"]).select(
         "season",

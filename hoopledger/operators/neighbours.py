@@ -1,199 +1,90 @@
-"""An exact k-nearest-neighbour self-join.
+"""Approximate nearest neighbours by neighbour descent (Dong, Charikar and Li, WWW 2011), in Spark SQL alone.
 
-Space is cut into cells of about equal population. Every point first searches its own cell, which tells how far
-away its k-th neighbour can be at most. It is then sent only to the other cells within that distance. A task treats
-its own cell in the same way, so a point is compared with a small share of the others.
+Points that lie next to each other in a few locality-preserving orders are the first guesses. In every round a point
+then tries the neighbours of its neighbours. Both steps compare a point with a fixed number of others, however many
+points there are and however they crowd, and the number of rounds grows only about as their logarithm.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+import random
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
-
-from hoopledger.scratch import materialize
-
-CELL_ROWS = 100_000
-_LEAF_ROWS = 256
-_QUERY_CHUNK = 8192
-# These bound what is collected and broadcast: a sample of 2**20 points and 2**15 cells, however large the input.
-_MAX_DEPTH = 15
-_SAMPLE_PER_CELL = 32
-
-
-@dataclass(frozen=True)
-class Cells:
-    """The boxes of a balanced k-d tree in heap order: node ``i`` is split into ``2i`` and ``2i + 1``."""
-
-    depth: int
-    axis: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    @classmethod
-    def fit(cls, points: np.ndarray, depth: int) -> Cells:
-        """Halve the points ``depth`` times, each time along the axis on which they spread most."""
-        leaves = 2**depth
-        axis = np.zeros(leaves, dtype=int)
-        high = np.full((2 * leaves, points.shape[1]), np.inf)
-        low = -high
-        members = {1: points}
-        for node in range(1, leaves):
-            inside, left, right = members.pop(node), 2 * node, 2 * node + 1
-            axis[node] = inside.var(axis=0).argmax() if len(inside) else 0
-            values = inside[:, axis[node]]
-            cut = np.median(values) if len(inside) else high[node, 0]
-            low[[left, right]], high[[left, right]] = low[node], high[node]
-            high[left, axis[node]] = low[right, axis[node]] = cut
-            members[left], members[right] = inside[values <= cut], inside[values > cut]
-        return cls(depth, axis, low, high)
-
-    def home(self, points: np.ndarray) -> np.ndarray:
-        """The cell that holds each point."""
-        row, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        for _ in range(self.depth):
-            node = 2 * node + (points[row, self.axis[node]] > self.high[2 * node, self.axis[node]])
-        return node
-
-    def others_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Point numbers, ascending, paired with the cells other than their own that are nearer than ``radius``."""
-        row, node = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        for _ in range(self.depth):
-            row, node = np.repeat(row, 2), (2 * node[:, None] + [0, 1]).ravel()
-            gap = points[row] - np.clip(points[row], self.low[node], self.high[node])
-            near = np.einsum("ij,ij->i", gap, gap) < radius[row] ** 2
-            row, node = row[near], node[near]
-        away = node != self.home(points)[row]
-        return row[away], node[away]
-
-
-def nearest_neighbours(points: DataFrame, k: int, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """The ``k`` nearest points of another owner for every point, as ``id, place, neighbour, distance``.
-
-    ``points`` has a unique long ``id``, a non-null ``owner`` and a ``vector`` of doubles. It is read more than
-    once, so it should be stored or checkpointed.
-    """
-    candidates = materialize(_without_surplus_copies(points, k))
-    cells = _fit_cells(candidates, cell_rows)
-
-    @F.pandas_udf(LongType())
-    def home_cell(vector: pd.Series) -> pd.Series:
-        return pd.Series(cells.home(np.stack(vector)))
-
-    @F.pandas_udf(ArrayType(LongType()))
-    def other_cells(vector: pd.Series, radius: pd.Series) -> pd.Series:
-        row, cell = cells.others_within(np.stack(vector), radius.to_numpy())
-        return pd.Series(np.split(cell, np.searchsorted(row, np.arange(1, len(vector)))))
-
-    candidates = materialize(candidates.withColumn("cell", home_cell("vector")))
-    at_home = points.withColumns({"radius": F.lit(math.inf), "cell": home_cell("vector")})
-    found_at_home = materialize(_closest(_search_cells(materialize(at_home), candidates, k, cell_rows), k))
-
-    radii = found_at_home.filter(F.col("place") == k).select("id", F.col("distance").alias("radius"))
-    reach = points.join(radii, "id", "left").fillna({"radius": math.inf})
-    abroad = reach.withColumn("cell", F.explode_outer(other_cells("vector", "radius"))).dropna(subset="cell")
-    found_abroad = _search_cells(materialize(abroad), candidates, k, cell_rows)
-    return _closest(found_at_home.drop("place").unionByName(found_abroad), k)
-
-
-def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
-    """Among equal vectors, ``k`` per owner and ``2k`` in all leave every point its ``k`` of other owners."""
-    for keys, needed in ((["vector", "owner"], k), (["vector"], 2 * k)):
-        copy = F.row_number().over(Window.partitionBy(*keys).orderBy("id"))
-        points = points.withColumn("_copy", copy).filter(F.col("_copy") <= needed).drop("_copy")
-    return points
-
 
-def _fit_cells(candidates: DataFrame, cell_rows: int) -> Cells:
-    """Only the borders of the cells come from a sample; they affect the speed of the search, not its result."""
-    count = candidates.count()
-    workers = candidates.sparkSession.sparkContext.defaultParallelism
-    depth = min(_MAX_DEPTH, _halvings(max(count / cell_rows, min(workers, count / _LEAF_ROWS))))
-    wanted = _SAMPLE_PER_CELL * 2**depth
-    sample = candidates.select("vector").sample(min(1.0, wanted / max(count, 1)), seed=0).toArrow()["vector"]
-    return Cells.fit(np.stack(sample.to_pandas()), depth) if len(sample) else Cells.fit(np.empty((0, 1)), 0)
+from hoopledger.operators.ordered import OrderedBlocks
+from hoopledger.scratch import write_scratch_table
 
+_ORDERS = 4
+_PLANES_PER_ORDER = 40
+_ADJACENT = 8
+# The search ends with the first round that shortens the total distance by less than this share.
+_SETTLED = 0.005
 
-def _halvings(parts: float) -> int:
-    return math.ceil(math.log2(max(parts, 1)))
 
+def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
+    """For every point, ``k`` near points of other owners, or all if fewer: ``id, place, neighbour, distance``.
 
-def _closest(found: DataFrame, k: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour"))
-    return found.withColumn("place", place).filter(F.col("place") <= k)
-
-
-def _search_cells(queries: DataFrame, candidates: DataFrame, k: int, cell_rows: int) -> DataFrame:
-    """Search cell by cell. An overfull cell is cut into tiles, each a share of its queries and of its candidates."""
-
-    def shares(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_rows)).alias(name))
+    ``points`` has a unique long ``id``, a non-null ``owner`` and a ``vector`` of standardised doubles. It is read more
+    than once, so it should be stored or checkpointed. The distances are exact.
+    """
+    dimensions = points.agg(F.max(F.size("vector"))).first()[0] or 1
+    links, previous = _first_guesses(points, k, dimensions), None
+    while True:
+        links = write_scratch_table(_closest(_measured(links, dimensions), 2 * k))
+        found, length = links.agg(F.count("*"), F.coalesce(F.sum("distance"), F.lit(0.0))).first()
+        if previous and found == previous[0] and length >= (1 - _SETTLED) * previous[1]:
+            return links.filter(F.col("place") <= k).selectExpr("id", "place", "other.id AS neighbour", "distance")
+        links, previous = _onward_guesses(links, 2 * k), (found, length)
+
+
+def _first_guesses(points: DataFrame, k: int, dimensions: int) -> DataFrame:
+    """Pairs of a ``point`` and an ``other``. An order sorts the points by their sides of random planes."""
+    chance = random.Random(0)
+
+    def plane() -> str:
+        normal = ", ".join(f"{chance.gauss(0, dimensions**-0.5):.3f}" for _ in range(dimensions))
+        return f'{{"normal": [{normal}], "shift": {chance.gauss(0, 0.5):.3f}}}'
+
+    orders = ", ".join(f"[{', '.join(plane() for _ in range(_PLANES_PER_ORDER))}]" for _ in range(_ORDERS))
+    planes = F.from_json(F.lit(f"[{orders}]"), "array<array<struct<normal: array<double>, shift: double>>>")
+    height = " + ".join(f"plane.normal[{axis}] * point.vector[{axis}]" for axis in range(dimensions))
+    code = F.expr(f"aggregate(planes, 0L, (code, plane) -> 2 * code + int({height} > plane.shift))")
+    packed = points.select(F.struct("id", "owner", "vector").alias("point"), F.xxhash64("id").alias("draw"))
+    coded = packed.select("*", F.posexplode(planes).alias("order", "planes")).withColumn("code", code).drop("planes")
+    adjacent = OrderedBlocks.cut(write_scratch_table(coded), ["order"], ["code", "draw"]).with_neighbours(
+        lambda order: {"others": F.collect_list("point").over(order.rowsBetween(-_ADJACENT, _ADJACENT))},
+        before=_ADJACENT,
+        after=_ADJACENT,
+    )
 
-    # One row per cell, of which there are at most 2 ** _MAX_DEPTH.
-    tiling = F.broadcast(shares(queries, "query_share").join(shares(candidates, "candidate_share"), "cell"))
+    # Up to k per owner and 2k in all leave every point k of other owners, even if its own owner surrounds it.
+    of_owner = F.row_number().over(Window.partitionBy("point.owner").orderBy("draw"))
+    reserve = packed.withColumn("number", of_owner).filter(F.col("number") <= k).orderBy("draw").limit(2 * k)
+    others = F.concat("others", reserve.agg(F.collect_list("point")).scalar())
+    guesses = adjacent.rows().withColumn("others", others)
+    return guesses.select("point", F.explode("others").alias("other"), F.lit(float("inf")).alias("radius"))
 
-    def tiles(side: DataFrame, own: str, opposite: str):
-        dealt = side.join(tiling, "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)) + 1)
-        copied = dealt.withColumn(opposite, F.explode(F.sequence(F.lit(1), F.col(opposite))))
-        # Both sides stem from the same points; naming the columns afresh keeps them apart in the cogroup.
-        return copied.toDF(*copied.columns).groupBy("cell", "query_share", "candidate_share")
 
-    query_tiles = tiles(queries, "query_share", "candidate_share")
-    paired = query_tiles.cogroup(tiles(candidates, "candidate_share", "query_share"))
-    return paired.applyInPandas(
-        lambda asking, offered: _search_tile(asking, offered, k), "id long, neighbour long, distance double"
-    )
+def _onward_guesses(links: DataFrame, kept: int) -> DataFrame:
+    """Every link in both directions, and each link's ``point`` with what is closest around its ``other``."""
+    both_ways = links.selectExpr("stack(2, point, other, other, point) AS (point, other)", "distance")
+    around = _closest(both_ways, 2 * kept).groupBy(F.col("id").alias("hub")).agg(F.collect_list("other").alias("next"))
+    onward = links.join(around.hint("rebalance"), F.col("other.id") == F.col("hub"))
+    known = both_ways.select("point", "other", F.col("distance").alias("radius"))
+    return onward.select("point", F.explode("next").alias("other"), "radius").unionByName(known)
 
 
-def _search_tile(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
-    asking, offered = np.stack(queries["vector"]), np.stack(candidates["vector"])
-    asker, owner = np.split(pd.concat([queries["owner"], candidates["owner"]]).factorize()[0], [len(queries)])
-    leaves = Cells.fit(offered, _halvings(len(offered) / _LEAF_ROWS))
-    residents = dict(_grouped(np.arange(len(offered)), leaves.home(offered)))
-    squared = np.full((len(asking), k), np.inf)
-    best = np.zeros((len(asking), k), dtype=int)
-
-    def visit(rows: np.ndarray, leaf_of_row: np.ndarray) -> None:
-        for leaf, visitors in _grouped(rows, leaf_of_row):
-            hosts = residents.get(leaf)
-            if hosts is None:
-                continue
-            here, there = asking[visitors], offered[hosts]
-            apart = (here * here).sum(axis=1)[:, None] + (there * there).sum(axis=1) - 2 * here @ there.T
-            apart[asker[visitors][:, None] == owner[hosts]] = np.inf
-            improved = apart.min(axis=1) < squared[visitors].max(axis=1)
-            visitors, apart = visitors[improved], apart[improved]
-            pooled = np.hstack([squared[visitors], apart])
-            pool = np.hstack([best[visitors], np.broadcast_to(hosts, apart.shape)])
-            kept = np.argpartition(pooled, k - 1, axis=1)[:, :k]
-            squared[visitors] = np.take_along_axis(pooled, kept, axis=1)
-            best[visitors] = np.take_along_axis(pool, kept, axis=1)
-
-    homes = leaves.home(asking)
-    for chunk in np.array_split(np.argsort(homes), math.ceil(len(asking) / _QUERY_CHUNK)):
-        visit(chunk, homes[chunk])
-        radius = np.minimum(queries["radius"].to_numpy()[chunk], np.sqrt(squared[chunk].max(axis=1).clip(0)))
-        row, leaf = leaves.others_within(asking[chunk], radius)
-        visit(chunk[row], leaf)
-
-    row, column = np.nonzero(np.isfinite(squared))
-    chosen = best[row, column]
-    return pd.DataFrame(
-        {
-            "id": queries["id"].to_numpy()[row],
-            "neighbour": candidates["id"].to_numpy()[chosen],
-            "distance": np.linalg.norm(asking[row] - offered[chosen], axis=1),
-        }
-    )
+def _measured(guesses: DataFrame, dimensions: int) -> DataFrame:
+    squares = " + ".join(f"pow(point.vector[{axis}] - other.vector[{axis}], 2)" for axis in range(dimensions))
+    measured = guesses.filter("point.owner != other.owner").withColumn("distance", F.expr(f"sqrt({squares})"))
+    return measured.filter("distance <= radius").drop("radius")
 
 
-def _grouped(values: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(labels, kind="stable")
-    distinct, starts = np.unique(labels[order], return_index=True)
-    return zip(distinct, np.split(values[order], starts[1:]))
+def _closest(pairs: DataFrame, count: int) -> DataFrame:
+    """Each point's ``count`` nearest distinct others by ``place``, and the ``radius`` that holds any better one."""
+    of_point = Window.partitionBy("id")
+    place = F.dense_rank().over(of_point.orderBy("distance", "other.id"))
+    radius = F.max(F.when(F.col("place") == count, F.col("distance"))).over(of_point)
+    ranked = pairs.withColumn("id", F.col("point.id")).withColumn("place", place).filter(F.col("place") <= count)
+    return ranked.dropDuplicates(["id", "place"]).withColumn("radius", F.coalesce(radius, F.lit(float("inf"))))

@@ -2,112 +2,118 @@
 
 MLlib holds a model's coefficients on one machine, but ratings have one coefficient per team or player and season,
 so here the coefficients stay a DataFrame. The normal equations are solved by conjugate gradients with diagonal
-preconditioning. No eigenvalue is below the penalty, so no coefficient is off by more than ``|residual| / penalty``.
+preconditioning, arranged after Chronopoulos and Gear (1989) so that a step writes its vectors just once. No eigenvalue
+is below the penalty, so no coefficient is off by more than ``|residual| / penalty``.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopledger.operators.groups import MAX_TASK_ROWS, solve_groups
-from hoopledger.operators.joins import as_lookup
+from hoopledger.operators.joins import HOT_KEY_ROWS, union_all
 from hoopledger.scratch import write_scratch_table
 
-_MAX_ITERATIONS = 10_000
-# Iterations within a task are so cheap that they may as well go much further than asked.
-_IN_TASK_SHARPENING = 1e-6
+_MAX_STEPS = 10_000
 
 
 def ridge_coefficients(
-    terms: DataFrame, keys: Sequence[str], penalty: float, tolerance: float = 1e-3, max_task_rows: int = MAX_TASK_ROWS
+    terms: DataFrame, problem: str, penalty: float, tolerance: float, slice_terms: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Minimise ``sum((target - sum(weight * coefficient)) ** 2) + penalty * sum(coefficient ** 2)`` per problem.
 
-    ``terms`` has the non-null ``keys`` of the problem and one row per ``equation`` and ``unknown``, with its
-    ``weight`` and the equation's ``target``. It is read more than once, so it should be stored or checkpointed.
-    The result has the keys, ``unknown`` and its ``coefficient``, within ``tolerance`` of the exact one.
+    ``terms`` has one row per ``problem``, ``equation`` and ``unknown``, none of them null, with its ``weight`` and the
+    equation's ``target``. It is read more than once, so it should be stored or checkpointed. The result has the
+    problem, ``unknown`` and its ``coefficient``, within ``tolerance`` of the exact one.
+
+    The terms are partitioned once by unknown and once by equation, a key with many of them in slices of about
+    ``slice_terms``. After that only vectors move. Each problem takes steps of its own size, and leaves when solved.
     """
-    return solve_groups(
-        terms.select(*keys, "equation", "unknown", "weight", "target"),
-        keys,
-        in_task=partial(_solve_in_task, keys=keys, penalty=penalty, tolerance=tolerance * _IN_TASK_SHARPENING),
-        across_tasks=partial(_solve_across_tasks, keys=keys, penalty=penalty, tolerance=tolerance),
-        schema=terms.select(*keys, "unknown", F.lit(0.0).alias("coefficient")).schema,
-        max_task_rows=max_task_rows,
+    weight = F.col("weight")
+    diagonal, residual = F.sum(weight * weight) + penalty, F.sum(weight * F.col("target"))
+    unknowns = _numbered(terms, problem, "unknown", slice_terms, diagonal.alias("diagonal"), residual.alias("residual"))
+    equations = _numbered(terms, problem, "equation", slice_terms)
+    matrix = write_scratch_table(
+        terms.join(unknowns, [problem, "unknown"])
+        .join(equations, [problem, "equation"])
+        .select("unknown_no", "unknown_slices", "equation_no", "equation_slices", "weight")
     )
 
-
-def _solve_in_task(terms: pd.DataFrame, keys: Sequence[str], penalty: float, tolerance: float) -> pd.DataFrame:
-    """Solve a bundle of problems as one block-diagonal system."""
-    equation = terms.groupby([*keys, "equation"], sort=False).ngroup().to_numpy()
-    unknown = terms.groupby([*keys, "unknown"], sort=False).ngroup().to_numpy()
-    weight = terms["weight"].to_numpy()
-    diagonal = np.bincount(unknown, weight * weight) + penalty
-    residual = np.bincount(unknown, weight * terms["target"].to_numpy())
-    coefficient = np.zeros_like(residual)
-    direction = residual / diagonal
-    energy = np.sum(residual * direction)
-    for _ in range(_MAX_ITERATIONS):
-        if math.sqrt(np.sum(residual * residual)) <= tolerance * penalty:
-            return terms[[*keys, "unknown"]].drop_duplicates().assign(coefficient=coefficient)
-        fitted = np.bincount(equation, weight * direction[unknown])
-        image = np.bincount(unknown, weight * fitted[equation]) + penalty * direction
-        step = energy / np.sum(direction * image)
-        coefficient += step * direction
-        residual -= step * image
-        energy, previous_energy = np.sum(residual * residual / diagonal), energy
-        direction = residual / diagonal + energy / previous_energy * direction
+    state = unknowns.selectExpr(
+        *(f"`{problem}` AS problem", "unknown_no", "unknown_slices", "diagonal", "residual"),
+        *("0D AS coefficient", "0D AS direction", "0D AS image", "double('inf') AS last_energy", "1D AS last_step"),
+    )
+    solved = []
+    with _partitioned(matrix, "unknown") as by_unknown, _partitioned(matrix, "equation") as by_equation:
+        for _ in range(_MAX_STEPS):
+            state = write_scratch_table(_with_gradient_image(state, by_unknown, by_equation, penalty))
+            steps = write_scratch_table(_step_sizes(state, tolerance * penalty))
+            solved.append(state.join(steps.filter("solved"), "problem", "semi"))
+            if steps.filter("NOT solved").isEmpty():
+                coefficients = union_all(solved).select("unknown_no", "coefficient")
+                return unknowns.join(coefficients, "unknown_no").select(problem, "unknown", "coefficient")
+            state = _advance(state.join(steps.filter("NOT solved"), "problem"))
     raise ArithmeticError("Ridge regression did not converge.")
 
 
-def _solve_across_tasks(terms: DataFrame, keys: Sequence[str], penalty: float, tolerance: float) -> DataFrame:
-    """The same iteration with vectors as DataFrames; only three sums per step leave the executors.
+def _numbered(terms: DataFrame, problem: str, side: str, slice_terms: int, *aggregates: Column) -> DataFrame:
+    """The unknowns or the equations, each with a number and the count of slices that its terms need."""
+    slices = F.ceil(F.count("*") / slice_terms).alias(f"{side}_slices")
+    distinct = terms.groupBy(problem, side).agg(slices, *aggregates)
+    return write_scratch_table(distinct.withColumn(f"{side}_no", F.monotonically_increasing_id()))
+
+
+@contextmanager
+def _partitioned(matrix: DataFrame, side: str) -> Iterator[DataFrame]:
+    """The stored ``matrix``, cached by number and slice of one side. A lost partition is rebuilt from the table."""
+    sliced = matrix.withColumn("slice", F.pmod(F.xxhash64("unknown_no", "equation_no"), F.col(f"{side}_slices")))
+    cached = sliced.repartition(f"{side}_no", "slice").persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _multiply(matrix: DataFrame, vector: DataFrame, side: str, other: str) -> DataFrame:
+    """Turn a ``value`` per number of one side into weighted sums per number of the other."""
+    copies = vector.selectExpr(f"{side}_no", "value", f"explode(sequence(0L, {side}_slices - 1)) AS slice")
+    return (
+        matrix.join(copies.hint("shuffle_hash"), [f"{side}_no", "slice"])
+        .groupBy(f"{other}_no", f"{other}_slices")
+        .agg(F.expr("sum(weight * value) AS value"))
+    )
 
-    The steps are arranged after Chronopoulos and Gear (1989), so that each writes its vectors just once.
-    """
-    unknown, equation = [*keys, "unknown"], [*keys, "equation"]
-    terms = write_scratch_table(terms)
-    weights = terms.drop("target")
-    weight, residual = F.col("weight"), F.col("residual")
-    gradient = residual / F.col("diagonal")
-
-    def with_gradient_image(vectors: DataFrame) -> DataFrame:
-        weighted_sum = F.sum(weight * F.col("value")).alias("value")
-        spread = weights.join(as_lookup(vectors.select(*unknown, gradient.alias("value"))), unknown)
-        fitted = write_scratch_table(spread.groupBy(*equation).agg(weighted_sum))
-        gathered = weights.join(fitted, equation).groupBy(*unknown).agg(weighted_sum)
-        image = F.col("value") + penalty * gradient
-        return write_scratch_table(vectors.join(gathered, unknown).withColumn("gradient_image", image).drop("value"))
-
-    state = terms.groupBy(*unknown).agg(
-        (F.sum(weight * weight) + penalty).alias("diagonal"), F.sum(weight * F.col("target")).alias("residual")
+
+def _with_gradient_image(state: DataFrame, by_unknown: DataFrame, by_equation: DataFrame, penalty: float) -> DataFrame:
+    state = state.withColumn("gradient", F.expr("residual / diagonal"))
+    fitted = _multiply(by_unknown, state.withColumnRenamed("gradient", "value"), "unknown", "equation")
+    gathered = _multiply(by_equation, fitted, "equation", "unknown")
+    joined = state.join(gathered.hint("shuffle_hash"), ["unknown_no", "unknown_slices"])
+    return joined.withColumn("gradient_image", F.col("value") + penalty * F.col("gradient")).drop("value")
+
+
+def _step_sizes(state: DataFrame, small_residual: float) -> DataFrame:
+    sums = state.groupBy("problem", "last_energy", "last_step").agg(
+        F.expr(f"sqrt(sum(residual * residual)) <= {small_residual!r}D AS solved"),
+        F.expr("sum(residual * gradient) AS energy"),
+        F.expr("sum(gradient_image * gradient) AS curvature"),
+    )
+    return sums.selectExpr(
+        *("problem", "solved", "energy", "energy / last_energy AS momentum"),
+        "try_divide(energy, curvature - momentum * energy / last_step) AS step",
+    )
+
+
+def _advance(state: DataFrame) -> DataFrame:
+    turned = state.withColumns(
+        {"direction": F.expr("gradient + momentum * direction"), "image": F.expr("gradient_image + momentum * image")}
+    )
+    return turned.selectExpr(
+        *("problem", "unknown_no", "unknown_slices", "diagonal", "residual - step * image AS residual"),
+        *("coefficient + step * direction AS coefficient", "direction", "image"),
+        *("energy AS last_energy", "step AS last_step"),
     )
-    state = state.withColumns({name: F.lit(0.0) for name in ("coefficient", "direction", "image")})
-    previous_energy, step = math.inf, 1.0
-    for _ in range(_MAX_ITERATIONS):
-        state = with_gradient_image(state)
-        squares, energy, curvature = state.agg(
-            F.sum(residual * residual), F.sum(residual * gradient), F.sum(F.col("gradient_image") * gradient)
-        ).first()
-        if math.sqrt(squares) <= tolerance * penalty:
-            return state.select(*unknown, "coefficient")
-        momentum = energy / previous_energy
-        previous_energy, step = energy, energy / (curvature - momentum * energy / step)
-        direction = gradient + momentum * F.col("direction")
-        image = F.col("gradient_image") + momentum * F.col("image")
-        state = state.withColumns(
-            {
-                "coefficient": F.col("coefficient") + step * direction,
-                "residual": residual - step * image,
-                "direction": direction,
-                "image": image,
-            }
-        )
-    raise ArithmeticError("Ridge regression did not converge.")

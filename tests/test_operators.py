@@ -151,25 +151,27 @@ def test_every_text_within_one_edit_is_found(spark):
     assert_same_rows(rows_of(within_one_edit(left, "one", right, "other", ["key"])), expected)
 
 
-@pytest.mark.parametrize("count, cell_rows", [(900, 60), (1500, 100_000), (4, 100_000)])
-def test_nearest_neighbours_are_exact_despite_copies_and_a_dominant_owner(spark, count, cell_rows):
+@pytest.mark.parametrize("count, shift", [(900, 9), (1500, 0), (4, 0)])
+def test_nearest_neighbours_are_found_despite_copies_and_a_dominant_owner(spark, count, shift):
     chance = np.random.default_rng(3)
     vectors = chance.normal(size=(count, 4))
     vectors[: count // 3] = vectors[0]
     owners = np.where(np.arange(count) % 3, np.arange(count), 0)
+    vectors[owners == 0] += shift
     records = zip(range(count), map(str, owners), vectors.tolist())
     points = small_frame(spark, records, "id long, owner string, vector array<double>")
-    found = nearest_neighbours(points, 5, cell_rows).toPandas().sort_values(["id", "place"])
+    found = nearest_neighbours(points, 5).toPandas().sort_values(["id", "place"])
 
     apart = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     apart[owners[:, None] == owners] = np.inf
     nearest = np.sort(apart)[:, :5]
     assert not found.duplicated(["id", "neighbour"]).any()
-    np.testing.assert_allclose(found["distance"], nearest[np.isfinite(nearest)], atol=1e-9)
+    assert np.bincount(found["id"]).tolist() == np.isfinite(nearest).sum(axis=1).tolist()
+    assert np.mean(found["distance"] <= nearest[found["id"], -1] + 1e-9) > 0.95
     np.testing.assert_allclose(found["distance"], apart[found["id"], found["neighbour"]], atol=1e-9)
 
 
-def test_ridge_gives_the_exact_solution_within_a_task_and_across_tasks(spark):
+def test_ridge_gives_the_exact_solution_also_when_keys_are_sliced(spark):
     chance, terms, expected = np.random.default_rng(4), [], []
     for problem, equations in (("small", 2), ("oversized", 30)):
         weights, targets = chance.normal(size=(equations, 3)), chance.normal(size=equations) * 10
@@ -177,4 +179,4 @@ def test_ridge_gives_the_exact_solution_within_a_task_and_across_tasks(spark):
         solution = np.linalg.solve(weights.T @ weights + 2 * np.eye(3), weights.T @ targets)
         expected += [(problem, unknown, value) for unknown, value in enumerate(solution.tolist())]
     frame = small_frame(spark, terms, "problem string, equation int, unknown int, weight double, target double")
-    assert_same_rows(rows_of(ridge_coefficients(frame, ["problem"], 2.0, max_task_rows=10)), expected, tolerance=1e-3)
+    assert_same_rows(rows_of(ridge_coefficients(frame, "problem", 2.0, 1e-9, slice_terms=2)), expected)

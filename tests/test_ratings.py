@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import groupby
@@ -12,6 +14,7 @@ import pytest
 
 from hoopledger.analytics import elo, ratings
 from hoopledger.plans import inputs, players, teams
+from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.frames import small_frame
 from tests.support import assert_same_rows, rows_of
 
@@ -80,11 +83,11 @@ def expected_elo(games) -> list[tuple]:
 
 
 def test_team_strength(spark, odd_dir, games):
-    assert_same_rows(rows_of(teams.team_strength_ratings(spark, odd_dir)), expected_strengths(games))
+    assert_same_rows(rows_of(teams.team_strength_ratings(spark, odd_dir)), expected_strengths(games), tolerance=1e-5)
 
 
-def test_team_strength_of_a_league_too_large_for_one_task(two_leagues):
-    result = ratings.team_strength(two_leagues, max_task_rows=4)
+def test_team_strength_in_leagues_that_never_meet(two_leagues):
+    result = ratings.team_strength(two_leagues)
     assert_same_rows(rows_of(result), expected_strengths(two_leagues.collect()), tolerance=1e-5)
 
 
@@ -92,8 +95,32 @@ def test_elo(spark, odd_dir, games):
     assert_same_rows(rows_of(teams.team_elo_ratings(spark, odd_dir)), expected_elo(games))
 
 
-def test_elo_of_a_league_too_large_for_one_task(two_leagues):
-    assert_same_rows(rows_of(elo.elo_ratings(two_leagues, max_task_rows=4)), expected_elo(two_leagues.collect()))
+def test_elo_with_a_double_header(two_leagues):
+    assert_same_rows(rows_of(elo.elo_ratings(two_leagues)), expected_elo(two_leagues.collect()))
+
+
+def test_a_season_that_holds_a_third_of_all_games(spark, two_leagues):
+    chance, results = random.Random(1), []
+    for number in range(900):
+        season, margin = 2000 if number % 3 == 0 else 2001 + number % 20, chance.randint(-20, 20)
+        day = date(season, 12, chance.randint(1, 31))
+        results.append((str(number), season, day, *chance.sample("ABCDEFGHIJKL", 2), margin, margin > 0))
+    games = small_frame(spark, results, two_leagues.schema)
+    assert_same_rows(rows_of(ratings.team_strength(games)), expected_strengths(games.collect()), tolerance=1e-5)
+    assert_same_rows(rows_of(elo.elo_ratings(games)), expected_elo(games.collect()))
+
+
+def test_a_solver_step_does_not_shuffle_the_terms(spark, two_leagues, monkeypatch):
+    def write_and_inspect(df):
+        if "gradient_image" in df.columns:
+            raise InterruptedError(df._jdf.queryExecution().executedPlan().toString())
+        return write_scratch_table(df)
+
+    monkeypatch.setattr("hoopledger.operators.ridge.write_scratch_table", write_and_inspect)
+    with pytest.raises(InterruptedError) as stopped:
+        ratings.team_strength(two_leagues)
+    nodes = re.findall(r"- (\w+)", str(stopped.value))
+    assert " ".join(node for node in nodes if node != "Filter").count("ShuffledHashJoin InMemoryTableScan") == 2
 
 
 def test_player_impact(spark, odd_dir, games):
