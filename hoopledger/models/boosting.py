@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopledger.models.examples import Examples, feature_vector
+from hoopledger.scratch import materialize
 
 # Trees are grown on residuals counted in whole units of about this share of the mean label. Whole numbers add up
 # to the same sum in any order, so the order in which tasks finish cannot tip the choice between two splits.
@@ -23,10 +24,10 @@ _RESIDUAL_RESOLUTION = 2**-12
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """By default boosting stops about where the held-out error on salaries stops falling."""
+    """Each of a stage's trees sees its own ``subsample`` of the rows. A tree whose sample is empty corrects nothing."""
 
-    stages: int = 6
-    learning_rate: float = 0.4
+    stages: int = 20
+    learning_rate: float = 0.3
     trees_per_stage: int = 5
     max_depth: int = 6
     subsample: float = 0.8
@@ -59,23 +60,26 @@ class BoostedModel:
 def fit_boosted(examples: Examples, settings: BoostingSettings = BoostingSettings()) -> BoostedModel:
     """Start from the mean of a positive label and fit each stage to what the stages before it left unexplained."""
     unit = 2.0 ** math.frexp(examples.label_mean * _RESIDUAL_RESOLUTION)[1]
-    residual = F.rint((F.col("label") - F.col("explained")) / unit)
-    tree_weight = settings.learning_rate * unit / settings.trees_per_stage
-    model, trees = BoostedModel(examples.count, examples.label_mean, examples.means), []
+    explained, stage_weight = F.col("explained"), settings.learning_rate * unit
+    rows, trees = examples.frame.withColumn("explained", F.lit(examples.label_mean)), []
     for stage in range(settings.stages if examples.count else 0):
         learner = RandomForestRegressor(
+            labelCol="residual",
             numTrees=settings.trees_per_stage,
             maxDepth=settings.max_depth,
-            # A sample of so few rows could be empty, and they allow no split anyway.
-            subsamplingRate=settings.subsample if examples.count >= 2 * settings.min_leaf_rows else 1.0,
+            subsamplingRate=settings.subsample,
             bootstrap=False,
             featureSubsetStrategy="all",
             minInstancesPerNode=settings.min_leaf_rows,
             seed=settings.seed + 1_000_003 * stage,
         )
-        trees += learner.fit(model.predict_vectors(examples.frame, "explained").withColumn("label", residual)).trees
-        model = replace(model, ensemble=_ensemble(examples.frame.sparkSession, trees, tree_weight))
-    return model
+        # The running prediction is stored with the rows, so no stage scores the trees of earlier ones.
+        rows = materialize(rows.withColumn("residual", F.rint((F.col("label") - explained) / unit)))
+        forest = learner.fit(rows)
+        rows = forest.transform(rows).withColumn("explained", explained + stage_weight * F.col("prediction"))
+        rows, trees = rows.drop("prediction"), trees + forest.trees
+    ensemble = _ensemble(rows.sparkSession, trees, stage_weight / settings.trees_per_stage) if trees else None
+    return BoostedModel(examples.count, examples.label_mean, examples.means, ensemble)
 
 
 def _ensemble(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:

@@ -1,7 +1,7 @@
 """Jobs that train, evaluate and use the salary models.
 
-The two training jobs replace the stored model. The others look it up in the output folder, and train it first only
-if it is not there.
+The two training jobs replace the stored model, and drop the predictions made with the old one. The others look it up in
+the output folder, and train it first only if it is not there.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ class SalaryModels:
         return materialize(salary_model_split(self.workspace.spark, self.data_dir))
 
     def retrain(self, name: str) -> Model:
+        if name == salary.BOOSTED:
+            catalog.drop_table(self.workspace.spark, f"{self.workspace.namespace()}.{salary.PREDICTIONS_TABLE}")
         salary.train(self.rows, self.store, name)
         return self.store.load(name)
 
