@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hoopledger.analytics.views import PLAYER_SEASON, STINT, TEAM_SEASON
 from hoopledger.functions.measures import ratio
 from hoopledger.functions.nulls import all_known
+from hoopledger.operators.joins import as_lookup
 from hoopledger.scratch import write_scratch_table
 
 
@@ -43,33 +44,28 @@ def continuity(lines: DataFrame) -> DataFrame:
 def idle_pay(lines: DataFrame, salaries: DataFrame) -> DataFrame:
     """Per season and team, the salary that falls on games in which its players did not appear.
 
-    A salary is spread evenly over the team's games. Traded players are left out, as the exports do not say for
-    which of its games a team was paying them.
+    A traded player's salary is split over the teams by games played. Each part is idle as far as the player's games
+    for all teams fall short of that team's. Pay without any line, misspelt names included, is wholly idle and stands
+    under a null team, so a season's rows add up to its positive salaries.
     """
     appearances = write_scratch_table(lines.filter(all_known(*TEAM_SEASON, "game_id")).select(*STINT, "game_id"))
     schedules = appearances.groupBy(*TEAM_SEASON).agg(F.count_distinct("game_id").alias("team_games"))
-    salary = F.col("salary").cast("double")
-    squads = (
-        appearances.groupBy(*PLAYER_SEASON)
-        .agg(F.count("*").alias("games"), F.min("team").alias("team"), F.max("team").alias("last_team"))
-        .filter(F.col("team") == F.col("last_team"))
-        .join(salaries.filter(salary > 0), PLAYER_SEASON)
-        .groupBy(*TEAM_SEASON)
+    stints = appearances.groupBy(*STINT).agg(F.count("*").alias("games"))
+    seasons = appearances.groupBy(*PLAYER_SEASON).agg(F.count("*").alias("season_games"))
+
+    share = F.coalesce(F.col("games") / F.col("season_games"), F.lit(1.0))
+    missed = F.greatest(F.col("team_games") - F.col("season_games"), F.lit(0))
+    pay = F.col("salary") * share
+    return (
+        salaries.filter(F.col("salary") > 0)
+        .join(stints.join(as_lookup(seasons), PLAYER_SEASON), PLAYER_SEASON, "left")
+        .join(as_lookup(schedules), TEAM_SEASON, "left")
+        .groupBy(*TEAM_SEASON, "team_games")
         .agg(
             F.count("*").alias("paid_players"),
-            F.sum("games").alias("appearances"),
-            F.sum(salary).alias("salary_total"),
-            F.sum(salary * F.col("games")).alias("salary_by_games"),
+            F.sum(F.when(all_known("team"), missed * share)).alias("missed_games"),
+            F.sum(pay).alias("salary_total"),
+            F.sum(pay * F.coalesce(missed / F.col("team_games"), F.lit(1.0))).alias("idle_salary"),
         )
-    )
-    team_games, salary_total = F.col("team_games"), F.col("salary_total")
-    idle_salary = salary_total - F.col("salary_by_games") / team_games
-    return squads.join(schedules, TEAM_SEASON).select(
-        *TEAM_SEASON,
-        team_games,
-        "paid_players",
-        (F.col("paid_players") * team_games - F.col("appearances")).alias("missed_games"),
-        salary_total,
-        idle_salary.alias("idle_salary"),
-        (idle_salary / salary_total).alias("idle_share"),
+        .withColumn("idle_share", F.col("idle_salary") / F.col("salary_total"))
     )
