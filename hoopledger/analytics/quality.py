@@ -13,6 +13,7 @@ from hoopledger.functions.nulls import all_known
 from hoopledger.functions.parsing import INTEGER_NUMERAL, NUMERAL, parse_double, parse_integer
 from hoopledger.operators.dedupe import repeated_keys
 from hoopledger.operators.joins import salted_join
+from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.layouts import BOX_SCORES, ROW_INDEX, Layout
 
 _STAT_FIELDS = [f for f in BOX_SCORES.fields if f.parser in (parse_integer, parse_double) and f.name != "season"]
@@ -56,18 +57,17 @@ def column_types(raw: DataFrame) -> DataFrame:
 def dropped_rows(raw: DataFrame, layout: Layout) -> DataFrame:
     """Every raw row that cleaning drops, with its ``reason`` and, for a duplicate, the ``kept_row_idx``."""
     rows = raw.select(F.struct("*").alias("cells"), *layout.typed_columns(), ROW_INDEX)
-    contender = F.when(cleaning.accepted(layout), F.col(ROW_INDEX))
-    if layout.key:
-        repeats = repeated_keys(rows, layout.key, F.min(contender).alias("survivor"))
-        rows = salted_join(rows, repeats, layout.key, rows_per_key="copies", spread_by=ROW_INDEX, how="left")
-    else:
-        rows = rows.withColumn("survivor", contender)
-    beaten = contender > F.col("survivor")
-    return rows.select(
-        "cells.*",
-        F.when(beaten, "duplicate").otherwise(cleaning.drop_reason(layout)).alias("reason"),
-        F.when(beaten, F.col("survivor")).alias("kept_row_idx"),
-    ).filter(all_known("reason"))
+    no_survivor = F.lit(None).cast("bigint").alias("kept_row_idx")
+    judged = rows.select("cells.*", cleaning.drop_reason(layout).alias("reason"), no_survivor)
+    refused = judged.filter(all_known("reason"))
+    if not layout.key:
+        return refused
+    contenders = rows.filter(cleaning.accepted(layout)).select(*layout.key, ROW_INDEX)
+    repeats = repeated_keys(contenders, layout.key, F.min(ROW_INDEX).alias("kept_row_idx"))
+    copies = salted_join(contenders, repeats, layout.key, rows_per_key="copies", spread_by=ROW_INDEX)
+    beaten = copies.filter(F.col(ROW_INDEX) > F.col("kept_row_idx"))
+    verdicts = write_scratch_table(beaten.select(ROW_INDEX, F.lit("duplicate").alias("reason"), "kept_row_idx"))
+    return refused.unionByName(raw.join(verdicts, ROW_INDEX))
 
 
 def stat_coverage(raw_box_scores: DataFrame) -> DataFrame:

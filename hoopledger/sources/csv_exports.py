@@ -20,7 +20,6 @@ CSV_DIALECT = {"header": True, "escape": '"'}
 
 # An export's index is headed like that of a raw table, or is a first column without a heading.
 _INDEX_HEADINGS = (ROW_INDEX, "_c0")
-_MAX_FILE_BYTES = 2**44
 # A row whose index is unreadable loses to every other copy.
 _LAST_INDEX = 2**63 - 1
 
@@ -72,7 +71,8 @@ def _with_row_index(cells: DataFrame, parts: Sequence[str]) -> DataFrame:
     for heading in _INDEX_HEADINGS:
         if heading in cells.columns:
             return cells.withColumn(ROW_INDEX, F.coalesce(F.col(heading).try_cast("bigint"), F.lit(_LAST_INDEX)))
-    starts = [(name, number * _MAX_FILE_BYTES) for number, name in enumerate(parts)]
+    # Every file gets an equal share of the 63 bits: nine terabytes each if there are a million files.
+    starts = [(name, number * (_LAST_INDEX // len(parts))) for number, name in enumerate(parts)]
     # The low 33 bits of this id count a task's rows, of which a block has fewer than it has bytes.
     position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % 2**33
     placed = cells.withColumns({"_part": F.col("_metadata.file_name"), "_position": position})
