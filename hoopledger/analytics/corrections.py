@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import cleaning, views
 from hoopledger.functions.nulls import all_known
-from hoopledger.operators.changes import Change, earliest_wins, matching
+from hoopledger.operators.changes import Change, highest_wins, matching
 from hoopledger.operators.dedupe import first_per_key
-from hoopledger.operators.joins import null_safe_join
+from hoopledger.operators.joins import null_safe_join, union_all
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.layouts import BOX_SCORES, ROW_INDEX, SALARIES
 
@@ -20,13 +20,30 @@ _AMOUNTS = ("salary", "salary_inflation_adj")
 
 
 def storable_lines(raw_box_scores: DataFrame) -> DataFrame:
-    """Cleaned lines with their origin: a stored line has either the ``row_idx`` of its export or a ``fix_id``."""
-    return cleaning.clean_indexed(raw_box_scores, BOX_SCORES).withColumn("fix_id", F.lit(None).cast("bigint"))
+    """Cleaned lines with their origin: the ``row_idx`` of an export, or the ``issued_at`` and ``fix_id`` of a fix.
+
+    A fix that deletes a line is stored too, marked ``removed``, so that nothing older can bring the line back.
+    """
+    no_fix = {"issued_at": F.lit(None).cast("timestamp_ntz"), "fix_id": F.lit(None).cast("bigint")}
+    return cleaning.clean_indexed(raw_box_scores, BOX_SCORES).withColumns({**no_fix, "removed": F.lit(False)})
+
+
+def storable_fixes(feed: DataFrame) -> DataFrame:
+    """The latest fix of each line in the feed, in the form of :func:`storable_lines`."""
+    latest = first_per_key(typed_fixes(feed), LINE_KEY, *map(F.desc, FIX_ORDER))
+    return cleaning.with_line_measures(latest).withColumn(ROW_INDEX, F.lit(None).cast("bigint"))
 
 
-def delivery_change(stored: DataFrame, raw_delivery: DataFrame) -> Change:
-    """What newly filed lines change: the earliest played line of a key wins, but never against a correction."""
-    return earliest_wins(stored, storable_lines(raw_delivery), LINE_KEY, ROW_INDEX, "season")
+def standing_lines(stored: DataFrame) -> DataFrame:
+    """The stored lines that are not removed, with the ``fix_id`` that they come from, if any."""
+    return stored.filter(~F.col("removed")).drop(ROW_INDEX, "issued_at", "removed")
+
+
+def line_change(stored: DataFrame, *deliveries: DataFrame) -> Change:
+    """What storable lines and fixes change: the latest fix wins, and without one the earliest line in the export."""
+    rank = F.struct(*FIX_ORDER, F.bitwise_not(ROW_INDEX))
+    delivered = first_per_key(union_all(deliveries), LINE_KEY, rank.desc()) if deliveries[1:] else deliveries[0]
+    return highest_wins(stored, delivered, LINE_KEY, rank)
 
 
 def typed_fixes(feed: DataFrame) -> DataFrame:
@@ -37,28 +54,13 @@ def typed_fixes(feed: DataFrame) -> DataFrame:
     return fixes.withColumn("removed", ~F.coalesce(stays, F.lit(False))).drop("fix_kind")
 
 
-def fix_change(stored: DataFrame, feed: DataFrame) -> Change:
-    """What the whole correction feed changes in the stored lines. Fixes that are applied already change nothing."""
-    latest = first_per_key(typed_fixes(feed), LINE_KEY, *map(F.desc, FIX_ORDER))
-    no_index = F.lit(None).cast("bigint")
-    standing = write_scratch_table(cleaning.with_line_measures(latest).withColumn(ROW_INDEX, no_index))
-    placed = stored.select(*LINE_KEY, "season", "team", "fix_id")
-    held = write_scratch_table(matching(placed, standing.select(*LINE_KEY)))
-    applied = [*LINE_KEY, "fix_id"]
-    return Change(
-        stored,
-        leaving=held.join(standing, applied, "anti"),
-        entering=standing.filter(~F.col("removed")).join(held, applied, "anti").select(*stored.columns),
-    )
-
-
 def changed_averages(stored_averages: DataFrame, lines: DataFrame, feed: DataFrame) -> DataFrame:
     """The stints whose stored averages the correction feed alters, with their new measures and a ``change_kind``.
 
     Only stints that lose a line or that a fix names are averaged again. Overridden fixes count too, as an earlier
     run may have applied them.
     """
-    change, stint = fix_change(lines, feed), ("season", "team", "player_name")
+    change, stint = line_change(lines, storable_fixes(feed)), ("season", "team", "player_name")
     touched = write_scratch_table(change.leaving.select(*stint).union(typed_fixes(feed).select(*stint)).distinct())
     measures = F.struct(*[name for name in stored_averages.columns if name not in views.STINT])
     old = matching(stored_averages, touched).select(*views.STINT, measures.alias("old"))
@@ -68,16 +70,41 @@ def changed_averages(stored_averages: DataFrame, lines: DataFrame, feed: DataFra
     return differing.select(*views.STINT, "new.*", kind.alias("change_kind"))
 
 
-def salary_outcomes(stored_salaries: DataFrame, delivered_lines: DataFrame) -> DataFrame:
-    """The newest delivered salary per player and season, as ``inserted``, ``updated`` or ``confirmed``.
+def storable_salaries(exported: DataFrame) -> DataFrame:
+    """Cleaned salaries with their origin: the ``row_idx`` of the export, or the place in a delivered file."""
+    no_file = {"delivered_at": "timestamp_ntz", "file_name": "string", "line_no": "bigint"}
+    return exported.withColumns({name: F.lit(None).cast(kind) for name, kind in no_file.items()})
 
-    Between files delivered together the higher file name wins, and within a file the earlier line.
-    """
+
+def delivered_salaries(delivered_lines: DataFrame) -> DataFrame:
+    """The newest usable salary per player and season, in the form of :func:`storable_salaries`."""
+    usable = delivered_lines.filter((F.col("status") == "ok") & all_known(*SALARIES.key, "salary"))
+    origin = {ROW_INDEX: F.lit(None).cast("bigint"), "line_no": F.col("line_no").cast("bigint")}
+    rows = usable.select(*SALARIES.key, *_AMOUNTS, "delivered_at", "file_name", "line_no").withColumns(origin)
+    return first_per_key(rows, SALARIES.key, _salary_rank().desc())
+
+
+def salary_change(stored: DataFrame, *deliveries: DataFrame) -> Change:
+    """What storable salaries change. A file beats the export, and the latest file wins."""
+    delivered = first_per_key(union_all(deliveries), SALARIES.key, _salary_rank().desc())
+    return highest_wins(stored, delivered, SALARIES.key, _salary_rank())
+
+
+def salary_outcomes(change: Change, delivered: DataFrame) -> DataFrame:
+    """Every salary after the change, as ``kept`` or else ``inserted``, ``updated`` or ``confirmed`` by a file."""
     key = list(SALARIES.key)
-    usable = delivered_lines.filter((F.col("status") == "ok") & all_known(*key, "salary"))
-    newest = first_per_key(usable, key, F.desc("delivered_at"), F.desc("file_name"), "line_no")
-    held = stored_salaries.select(*key, F.struct(*_AMOUNTS).alias("held"))
-    outcome = F.when(F.col("held").isNull(), "inserted").when(F.col("held") == F.struct(*_AMOUNTS), "confirmed")
-    return newest.join(held, key, "left").select(
-        *key, *_AMOUNTS, outcome.otherwise("updated").alias("outcome"), F.col("file_name").alias("source_file")
+    held = change.stored.select(*key, F.struct(*_AMOUNTS).alias("held"))
+    winners = delivered.select(*key, "file_name", F.col("file_name").alias("source_file"))
+    outcome = (
+        F.when(F.col("source_file").isNull(), "kept")
+        .when(F.col("held").isNull(), "inserted")
+        .when(F.col("held") == F.struct(*_AMOUNTS), "confirmed")
+        .otherwise("updated")
     )
+    salaries = change.outcome().join(held, key, "left").join(winners, [*key, "file_name"], "left")
+    return salaries.select(*key, *_AMOUNTS, outcome.alias("outcome"), "source_file")
+
+
+def _salary_rank() -> Column:
+    """Between files delivered together the higher name wins, and within a file or the export the earlier line."""
+    return F.struct("delivered_at", "file_name", F.bitwise_not("line_no"), F.bitwise_not(ROW_INDEX))

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,8 @@ from hoopledger.plans import (
     salary_models,
     teams,
     warehouse,
+    warehouse_models,
+    warehouse_updates,
 )
 from hoopledger.scratch import scratch_scope
 from hoopledger.session import build_session
@@ -29,7 +32,7 @@ from hoopledger.streaming import box_scores, fixes, monitors, scoring
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(cleaning, warehouse, end_to_end, audits, maintenance),
+    *(cleaning, warehouse, warehouse_updates, warehouse_models, end_to_end, audits, maintenance),
     *(players, teams, league, pay, salary_models, dashboard),
     *(box_scores, fixes, monitors, scoring),
 )
@@ -38,28 +41,35 @@ _ARGUMENT_HELP = {
     "raw_dir": "folder with the four CSV exports",
     "delivery_dir": "folder with delivered salary CSV files",
     "processed_dir": "folder of the four cleaned Parquet datasets",
-    "model_dir": "folder for the trained models",
+    "model_dir": "folder for the trained models; by default they lie with the namespace",
     "namespace": "catalog namespace of the tables and views",
     "data_dir": "folder of the raw Parquet tables, or a processed folder",
     "out_dir": "folder for what the job stores; without it nothing is kept",
     "filed_since": "start of the delivery, as 'YYYY-MM-DD hh:mm:ss' in UTC",
+    "moment": "a time in UTC, as 'YYYY-MM-DD hh:mm:ss'",
+    "update_dir": "folder with one delivery: any of raw_box_scores, box_score_fixes, raw_salaries and salary_files",
+    "team_directory": "Parquet table that maps payroll names to team codes",
     "every": "keep running, and look for new files at this interval, such as '5 minutes'",
 }
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules that takes a session and returns a DataFrame, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+    description: str = "Basketball performance and pay analytics.",
+) -> None:
     """Run one job, and print or save its result."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(_parser(modules, description).parse_args(argv))
     job, save, rows = (arguments.pop(name) for name in ("job", "save", "rows"))
     csv_options = dict(arguments.pop("csv_options", []))
 
@@ -80,10 +90,10 @@ def _is_job(function: Callable) -> bool:
     return takes_session and signature.return_annotation == "DataFrame" and not function.__name__.startswith("_")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hoopledger", description="Basketball performance and pay analytics.")
+def _parser(modules: Sequence[ModuleType], purpose: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="hoopledger", description=purpose)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

@@ -88,7 +88,7 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
     return means.join(medians, "model").select(*means.columns[:-2], "median_absolute_error", *means.columns[-2:])
 
 
-def predictions(rows: DataFrame, model: Model) -> DataFrame:
+def predictions(rows: DataFrame, model: Model, *kept: str) -> DataFrame:
     """Every model row's predicted salary, and how far the actual one lies above it in dollars and in percent."""
     actual, predicted = F.col("salary"), F.col(PREDICTION)
     return model.predict(rows, PREDICTION).select(
@@ -97,6 +97,7 @@ def predictions(rows: DataFrame, model: Model) -> DataFrame:
         predicted,
         overpay_amount(actual, predicted).alias("overpay_amount"),
         overpay_pct(actual, predicted).alias("overpay_pct"),
+        *kept,
     )
 
 

@@ -18,18 +18,14 @@ _MAX_LISTED_KEYS = 200
 
 @dataclass(frozen=True)
 class Change:
-    """The rows ``leaving`` and ``entering`` the ``stored`` rows.
-
-    ``leaving`` may have just enough columns to identify a row and its partition. Neither it nor ``entering`` reads
-    the table again, so both stay valid while the table is rewritten.
-    """
+    """The rows ``leaving`` and ``entering`` the ``stored`` rows. Of those that leave, the keys are enough."""
 
     stored: DataFrame
     leaving: DataFrame
     entering: DataFrame
 
     def outcome(self) -> DataFrame:
-        """The rows that the table will hold; valid until the change is applied."""
+        """The rows that the table will hold."""
         return _without(self.stored, self.leaving).unionByName(self.entering)
 
     def touched(self, *columns: str) -> DataFrame:
@@ -52,20 +48,19 @@ def replacement(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> Change:
     return Change(stored, leaving=_without(held, rows), entering=_without(rows, held))
 
 
-def earliest_wins(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], order: str, partition: str) -> Change:
-    """Let a delivered row in if its key is new, or if it comes before the stored row in ``order``.
+def highest_wins(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], rank: Column) -> Change:
+    """Let a delivered row in if its key is new, or if its ``rank`` is higher than that of the stored row.
 
-    ``delivered`` has one row per key. A stored row whose ``order`` is null is never displaced. Of the stored table
-    only the key, order and partition columns are read.
+    ``delivered`` has one row per key. The outcome is the same however the rows are cut into deliveries, in whatever
+    order those come, and however often.
     """
     delivered = write_scratch_table(delivered.select(*stored.columns))
-    holders = stored.filter(_scan_filter(delivered, keys[0])).select(*keys, order, partition)
-    challengers = delivered.select(*keys, F.col(order).alias("_challenger"))
-    contests = write_scratch_table(null_safe_join(holders, challengers, keys))
-    displaced = F.coalesce(F.col("_challenger") < F.col(order), F.lit(False))
+    challengers = delivered.select(*keys, rank.alias("_challenger"))
+    contests = write_scratch_table(null_safe_join(stored.filter(_scan_filter(delivered, keys[0])), challengers, keys))
+    displaced = F.col("_challenger") > rank
     return Change(
         stored,
-        leaving=contests.filter(displaced).select(*keys, partition),
+        leaving=contests.filter(displaced).select(*stored.columns),
         entering=_without(delivered, contests.filter(~displaced).select(*keys)),
     )
 

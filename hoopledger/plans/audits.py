@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopledger.analytics import consistency, identity, quality, views
+from hoopledger.analytics import consistency, identity, people, quality, views
 from hoopledger.operators.joins import union_all
 from hoopledger.plans import inputs
 from hoopledger.session import run_concurrently
@@ -77,5 +77,11 @@ def find_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.namesakes(inputs.stats(spark, data_dir), read_table(spark, data_dir, "player_roster"))
 
 
+def resolve_player_identities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a person id for every stint and salary, which joins spellings and separates namesakes."""
+    sources = (read(spark, data_dir) for read in (inputs.lines, inputs.stats, inputs.salaries))
+    return Workspace(spark, out_dir).write(people.person_ids(*sources), "player_identities")
+
+
 def _labelled(report: DataFrame, layout: Layout) -> DataFrame:
     return report.select(F.lit(layout.raw_table).alias("table_name"), "*")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopledger.analytics import pay, players, teams, views
+from hoopledger.analytics import pay, players, spending, teams, views
 from hoopledger.models import explain, salary
 from hoopledger.plans.cleaning import store_cleaned
 from hoopledger.plans.salary_models import SalaryModels
@@ -12,6 +12,7 @@ from hoopledger.scratch import write_scratch_table
 from hoopledger.session import run_concurrently
 from hoopledger.sources.frames import small_frame
 from hoopledger.sources.layouts import BOX_SCORES, PAYROLL, SALARIES
+from hoopledger.sources.parquet import read_table
 from hoopledger.workspace import Workspace
 
 
@@ -44,6 +45,8 @@ def _descriptive_extracts(workspace: Workspace, data_dir: str) -> dict[tuple[str
     averages = write_scratch_table(views.season_averages(lines))
     with_salary = views.stats_with_salary(averages, salaries)
     records = teams.team_records(teams.team_games(lines))
+    directory = read_table(workspace.spark, data_dir, "team_directory")
+    by_team = spending.team_spending(payroll, directory, records, pay.prorated_salaries(averages, salaries))
     return {
         ("league", "trends"): views.league_trends(lines),
         ("league", "leaders"): players.season_leaders(lines),
@@ -51,7 +54,7 @@ def _descriptive_extracts(workspace: Workspace, data_dir: str) -> dict[tuple[str
         ("players", "careers"): views.careers(lines),
         ("value", "stats_with_salary"): with_salary,
         ("value", "leaders"): pay.value_leaders(with_salary),
-        ("spending", "payroll"): payroll,
+        ("spending", "team_spending"): by_team,
         ("spending", "team_records"): records,
         ("spending", "salary_distribution"): pay.salary_distribution(salaries),
     }

@@ -4,14 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopledger.analytics import views
-from hoopledger.models import explain, salary
-from hoopledger.models.store import ModelStore
 from hoopledger.plans import warehouse
-from hoopledger.scratch import materialize
-from hoopledger.session import run_concurrently
-from hoopledger.sources import catalog
-from hoopledger.sources.layouts import SALARIES, SEASON_STATS
+from hoopledger.plans.warehouse_models import WarehouseModels, rank_warehouse_players
 
 
 def exports_to_rankings(
@@ -23,17 +17,5 @@ def exports_to_rankings(
     """
     warehouse.refresh(spark, raw_dir, processed_dir, namespace, **csv_options)
     warehouse.publish_views(spark, namespace)
-
-    stats, salaries = (spark.table(f"{namespace}.{layout.dataset}") for layout in (SEASON_STATS, SALARIES))
-    rows = materialize(salary.model_rows(views.paid_stints(stats, salaries)))
-    store = ModelStore(spark, model_dir)
-    salary.train(rows, store, *salary.TITLES)
-    models = {name: store.load(name) for name in salary.TITLES}
-
-    reports = {
-        salary.PREDICTIONS_TABLE: lambda: salary.predictions(rows, models[salary.BOOSTED]),
-        "salary_model_metrics": lambda: salary.evaluate(rows, models),
-        "salary_model_weights": lambda: explain.linear_weights(spark, models[salary.LINEAR]),
-    }
-    run_concurrently(spark, lambda name: catalog.replace_table(reports[name](), namespace, name), reports)
-    return salary.both_rankings(spark.table(f"{namespace}.{salary.PREDICTIONS_TABLE}"))
+    WarehouseModels(spark, namespace, model_dir).rebuild()
+    return rank_warehouse_players(spark, namespace).drop("team")

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopledger.analytics import cleaning, pay, views
+from hoopledger.analytics import cleaning, pay, spending, views
+from hoopledger.functions.nulls import all_known
 from hoopledger.sources import files
-from hoopledger.sources.layouts import BOX_SCORES, PAYROLL, SALARIES, SEASON_STATS, Layout
+from hoopledger.sources.frames import small_frame
+from hoopledger.sources.layouts import BOX_SCORES, PAYROLL, ROW_INDEX, SALARIES, SEASON_STATS, Layout
 from hoopledger.sources.parquet import read_table, table_path
 
 
@@ -17,11 +19,22 @@ def raw(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return read_table(spark, data_dir, layout.raw_table)
 
 
+def no_raw_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    """An empty raw table, from which a job can derive the columns of what it stores."""
+    cells = ", ".join(f"{field.raw} string" for field in layout.fields)
+    return small_frame(spark, [], f"{ROW_INDEX} bigint, {cells}")
+
+
+def is_processed(spark: SparkSession, data_dir: str, layout: Layout) -> bool:
+    """Whether the folder has the cleaned dataset in place of the raw table."""
+    has_raw = files.exists(spark, table_path(data_dir, layout.raw_table))
+    return not has_raw and files.exists(spark, f"{data_dir}/{layout.dataset}")
+
+
 def cleaned(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """The cleaned rows of an export. A processed folder, which has them in place of the raw table, is read as it is."""
-    dataset = f"{data_dir}/{layout.dataset}"
-    if files.exists(spark, dataset) and not files.exists(spark, table_path(data_dir, layout.raw_table)):
-        return spark.read.parquet(dataset)
+    """The cleaned rows of an export. A processed folder is read as it is."""
+    if is_processed(spark, data_dir, layout):
+        return spark.read.parquet(f"{data_dir}/{layout.dataset}")
     return cleaning.clean(raw(spark, data_dir, layout), layout)
 
 
@@ -42,5 +55,8 @@ def paid_stints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_payrolls(spark: SparkSession, data_dir: str) -> DataFrame:
-    payroll = cleaning.clean_indexed(raw(spark, data_dir, PAYROLL), PAYROLL)
-    return pay.team_payrolls(payroll, read_table(spark, data_dir, "team_directory"))
+    """One payroll per season and team: the earliest report, or in a processed folder the highest."""
+    directory = read_table(spark, data_dir, "team_directory")
+    if is_processed(spark, data_dir, PAYROLL):
+        return spending.highest_payrolls(cleaned(spark, data_dir, PAYROLL), directory).filter(all_known("team"))
+    return pay.team_payrolls(cleaning.clean_indexed(raw(spark, data_dir, PAYROLL), PAYROLL), directory)

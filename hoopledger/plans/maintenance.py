@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopledger.analytics import corrections, views
+from hoopledger.analytics import cleaning, corrections, history, views
 from hoopledger.operators.changes import Change
 from hoopledger.operators.joins import union_all
 from hoopledger.plans import inputs
@@ -20,16 +20,20 @@ from hoopledger.sources.salary_files import salary_lines
 from hoopledger.sources.stored_table import StoredTable
 from hoopledger.workspace import Workspace
 
+FIXES_TABLE = "box_score_fixes"
 LINES_TABLE = "box_score_lines"
+SALARIES_TABLE = "salaries"
+HISTORY_TABLE = "box_score_history"
 FIRST_LOAD_CUTOFF = "2016-01-01 00:00:00"
 
 
 def merge_delivery(lines: StoredTable, raw_delivery: DataFrame) -> DataFrame:
     """Merge newly filed box scores into the stored lines, and count per season what came and went."""
-    change = corrections.delivery_change(lines.read(), raw_delivery)
+    change = corrections.line_change(lines.read(), corrections.storable_lines(raw_delivery))
     parts = {"rows_before": change.stored, "rows_added": change.entering, "rows_removed": change.leaving}
     report = write_scratch_table(
-        union_all(rows.select("season", F.lit(name).alias("part")) for name, rows in parts.items())
+        union_all(rows.select("season", "removed", F.lit(name).alias("part")) for name, rows in parts.items())
+        .filter(~F.col("removed"))
         .groupBy("season")
         .agg(*[F.count_if(F.col("part") == name).alias(name) for name in parts])
         .withColumn("rows_after", F.col("rows_before") + F.col("rows_added") - F.col("rows_removed"))
@@ -39,8 +43,8 @@ def merge_delivery(lines: StoredTable, raw_delivery: DataFrame) -> DataFrame:
 
 
 def merge_fixes(lines: StoredTable, feed: DataFrame) -> None:
-    """Apply the whole correction feed to the stored lines."""
-    lines.apply(corrections.fix_change(lines.read(), feed))
+    """Apply corrections to the stored lines. The feed may come in any pieces and in any order."""
+    lines.apply(corrections.line_change(lines.read(), corrections.storable_fixes(feed)))
 
 
 def merge_averages(averages: StoredTable, lines: DataFrame, feed: DataFrame) -> DataFrame:
@@ -57,39 +61,58 @@ def merge_averages(averages: StoredTable, lines: DataFrame, feed: DataFrame) ->
 
 
 def merge_salaries(salaries: StoredTable, delivered_lines: DataFrame) -> DataFrame:
-    """Upsert delivered salaries into the stored ones, and return the outcome for every delivered player-season."""
-    stored = salaries.read()
-    outcomes = write_scratch_table(corrections.salary_outcomes(stored, delivered_lines))
-    outcome = F.col("outcome")
-    leaving = outcomes.filter(outcome == "updated").select(*SALARIES.key)
-    salaries.apply(Change(stored, leaving, entering=outcomes.filter(outcome != "confirmed").select(*stored.columns)))
-    return outcomes
+    """Upsert delivered salaries into the stored ones, and return all salaries with what became of each."""
+    delivered = corrections.delivered_salaries(delivered_lines)
+    change = corrections.salary_change(salaries.read(), delivered)
+    salaries.apply(change)
+    return corrections.salary_outcomes(change, delivered)
 
 
 def incremental_box_score_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, filed_since: str = FIRST_LOAD_CUTOFF
 ) -> DataFrame:
-    """Merge the lines filed since a cutoff into the table of earlier ones, writing only the seasons that change."""
+    """Merge the lines filed since a cutoff into the table of earlier ones, writing only the lines that change."""
     raw = inputs.raw(spark, data_dir, BOX_SCORES)
     is_new = F.col("filed_at") >= F.lit(filed_since).cast("timestamp_ntz")
-    lines = Workspace(spark, out_dir).seeded_table(LINES_TABLE, corrections.storable_lines(raw.filter(~is_new)))
+    first_load = corrections.storable_lines(raw.filter(~is_new))
+    lines = Workspace(spark, out_dir).seeded_table(LINES_TABLE, first_load, BOX_SCORES.key)
     return merge_delivery(lines, raw.filter(is_new))
 
 
 def merge_box_score_fixes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace, insert and delete stored lines as the correction feed says, and return the corrected table."""
     cleaned = corrections.storable_lines(inputs.raw(spark, data_dir, BOX_SCORES))
-    lines = Workspace(spark, out_dir).seeded_table(LINES_TABLE, cleaned)
-    merge_fixes(lines, read_table(spark, data_dir, "box_score_fixes"))
-    return lines.read().drop(ROW_INDEX)
+    lines = Workspace(spark, out_dir).seeded_table(LINES_TABLE, cleaned, BOX_SCORES.key)
+    merge_fixes(lines, read_table(spark, data_dir, FIXES_TABLE))
+    return corrections.standing_lines(lines.read())
+
+
+def compact_box_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Fold the deliveries and fixes merged so far into the stored lines, to speed up reading, and count the lines."""
+    no_lines = corrections.storable_lines(inputs.no_raw_rows(spark, BOX_SCORES))
+    lines = Workspace(spark, out_dir).table(LINES_TABLE, no_lines, BOX_SCORES.key)
+    lines.compact()
+    return corrections.standing_lines(lines.read()).groupBy("season").count()
+
+
+def box_score_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every version of each box-score line with the period in which it stood."""
+    versions = history.line_versions(inputs.raw(spark, data_dir, BOX_SCORES), read_table(spark, data_dir, FIXES_TABLE))
+    return Workspace(spark, out_dir).write(versions, HISTORY_TABLE)
+
+
+def box_scores_as_of(spark: SparkSession, out_dir: str, moment: str) -> DataFrame:
+    """The lines as they stood at a past moment, from the history that is stored in the output folder."""
+    return history.lines_as_of(spark.read.parquet(Workspace(spark, out_dir).path(HISTORY_TABLE)), moment)
 
 
 def update_season_averages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Average again just the stints that corrections touch, update the stored averages, and list what changed."""
     cleaned = corrections.storable_lines(inputs.raw(spark, data_dir, BOX_SCORES))
-    lines = write_scratch_table(cleaned.select("game_id", "fix_id", *views.SEASON_AVERAGE_INPUTS))
-    averages = Workspace(spark, out_dir).seeded_table("season_averages", views.season_averages(lines))
-    return merge_averages(averages, lines, read_table(spark, data_dir, "box_score_fixes"))
+    origin = ("game_id", ROW_INDEX, *corrections.FIX_ORDER, "removed")
+    lines = write_scratch_table(cleaned.select(*origin, *views.SEASON_AVERAGE_INPUTS))
+    averages = Workspace(spark, out_dir).seeded_table("season_averages", views.season_averages(lines), views.STINT)
+    return merge_averages(averages, lines, read_table(spark, data_dir, FIXES_TABLE))
 
 
 def read_salary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,10 +123,9 @@ def read_salary_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def upsert_salary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge delivered salary files into the stored salaries, the newest winning, and say what became of each row."""
     workspace = Workspace(spark, out_dir)
-    salaries = workspace.seeded_table("salaries", inputs.salaries(spark, data_dir))
-    outcomes = merge_salaries(salaries, _checked_salary_lines(workspace, data_dir))
-    notes = outcomes.select(*SALARIES.key, "outcome", "source_file")
-    return salaries.read().join(notes, list(SALARIES.key), "left").fillna({"outcome": "kept"})
+    exported = cleaning.clean_indexed(inputs.raw(spark, data_dir, SALARIES), SALARIES)
+    salaries = workspace.seeded_table(SALARIES_TABLE, corrections.storable_salaries(exported), SALARIES.key)
+    return merge_salaries(salaries, _checked_salary_lines(workspace, data_dir))
 
 
 def _checked_salary_lines(workspace: Workspace, data_dir: str) -> DataFrame:

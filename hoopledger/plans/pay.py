@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopledger.analytics import pay, rosters, teams, views
+from hoopledger.analytics import lineups, pay, rosters, spending, teams, views
 from hoopledger.plans import inputs
 from hoopledger.plans.players import player_careers, player_season_averages
 from hoopledger.plans.teams import team_game_totals
+from hoopledger.sources.layouts import BOX_SCORES, PAYROLL, SALARIES
 from hoopledger.sources.parquet import read_table
+from hoopledger.workspace import Workspace
 
 
 def player_stats_with_salary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +69,23 @@ def pay_for_missed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return rosters.idle_pay(inputs.lines(spark, data_dir), inputs.salaries(spark, data_dir))
 
 
+def best_lineups_for_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each season and every budget, the five players, one per position, who together score most."""
+    return lineups.unbeaten_lineups(inputs.paid_stints(spark, data_dir))
+
+
+def publish_spending(spark: SparkSession, processed_dir: str, team_directory: str, out_dir: str) -> DataFrame:
+    """From the cleaned datasets, store ``team_spending`` and ``payroll_wins_correlation``, and return the first."""
+    layouts = (BOX_SCORES, SALARIES, PAYROLL)
+    lines, salaries, payroll = (spark.read.parquet(f"{processed_dir}/{layout.dataset}") for layout in layouts)
+    records = teams.team_records(teams.team_games(lines))
+    prorated = pay.prorated_salaries(views.season_averages(lines), salaries)
+    workspace, directory = Workspace(spark, out_dir), spark.read.parquet(team_directory)
+    by_team = workspace.write(spending.team_spending(payroll, directory, records, prorated), "team_spending")
+    workspace.write(pay.payroll_wins_correlation(by_team), "payroll_wins_correlation")
+    return by_team
+
+
 def _cost_of_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     records = teams.team_records(team_game_totals(spark, data_dir))
     return pay.cost_of_wins(inputs.team_payrolls(spark, data_dir), records)

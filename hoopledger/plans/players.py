@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopledger.analytics import efficiency, players, ratings, teams, timelines, views
-from hoopledger.models import forecasts, similarity
+from hoopledger.models import forecasts, similarity, unrecorded
 from hoopledger.plans import inputs
 from hoopledger.scratch import write_scratch_table
 
@@ -89,3 +89,8 @@ def player_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_season_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of each regular player's points per game in the following season, from 2015 on."""
     return forecasts.next_season_scoring(inputs.lines(spark, data_dir))
+
+
+def estimate_unrecorded_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of each line's offensive rebounds, steals, blocks and turnovers, which early seasons lack."""
+    return unrecorded.estimates(inputs.lines(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopledger.analytics import efficiency, elo, ratings, rosters, teams
-from hoopledger.models import forecasts
+from hoopledger.models import forecasts, outlook
 from hoopledger.plans import inputs
 
 
@@ -39,6 +39,11 @@ def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return elo.elo_ratings(game_results(spark, data_dir))
 
 
+def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At the turn of the year, every team's expected wins and its chance of finishing first in its league."""
+    return outlook.season_outlook(game_results(spark, data_dir))
+
+
 def game_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home team's chance in every game from 2015 on, estimated from earlier days only."""
     return forecasts.home_win_probabilities(game_results(spark, data_dir))

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,14 @@ from hoopledger.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+@dataclass(frozen=True)
+class _Scope:
+    folder: str
+    checkpoints: list[str] = field(default_factory=list)
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,24 +40,31 @@ def shared_root(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Put the scratch tables of a block of work into a new folder, which is removed once the block has succeeded."""
+    """Remove the scratch tables and checkpoints that a block of work makes, once the block has succeeded."""
     with files.temporary_folder(spark, shared_root(spark), "scope") as folder:
-        outer = _scope_folder.set(folder)
+        outer = _scope.set(scope := _Scope(folder))
         try:
             yield
         finally:
-            _scope_folder.reset(outer)
+            _scope.reset(outer)
+        for checkpoint in scope.checkpoints:
+            files.remove_own_folder(spark, checkpoint)
 
 
 def fresh_folder(spark: SparkSession, prefix: str) -> str:
     """The path of a folder in the shared scratch space that does not exist yet."""
-    return files.unique_path(_scope_folder.get() or shared_root(spark), prefix)
+    scope = _scope.get()
+    return files.unique_path(scope.folder if scope else shared_root(spark), prefix)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared scratch space, fixing its partitions and cutting its lineage."""
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if scope := _scope.get():
+        # Spark chooses a checkpoint's folder itself, and tells it only to the RDD beneath the DataFrame.
+        scope.checkpoints.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def write_scratch_table(df: DataFrame, *partition_columns: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoopledger.operators.joins import union_all
 from hoopledger.sources import files
@@ -17,10 +18,10 @@ def create_namespace(spark: SparkSession, namespace: str, description: str, loca
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) {clauses}", {"name": namespace})
 
 
-def register_external(spark: SparkSession, table: str, path: str) -> None:
+def register_external(spark: SparkSession, table: str, path: str, schema: StructType | None = None) -> None:
     """Create or replace a table over Parquet files that it does not own."""
     drop_table(spark, table)
-    spark.catalog.createTable(table, path=path, source="parquet")
+    spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
@@ -32,15 +33,16 @@ def replace_table(df: DataFrame, namespace: str, name: str) -> DataFrame:
     """Create or replace the managed table ``namespace.name`` from ``df``, and return it.
 
     A stopped run, or a catalog that lasts only one session, can leave the table's folder without a managed table.
-    Spark will not create one there, so the folder is then overwritten and registered by its path.
+    Spark creates one only in an empty folder, so the old contents are then first overwritten with no rows.
     """
     spark, table = df.sparkSession, f"{namespace}.{name}"
-    writer = df.write.format("parquet").mode("overwrite")
     managed = spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED"
     folder = f"{spark.catalog.getDatabase(namespace).locationUri}/{name}"
     if not managed and files.exists(spark, folder):
-        writer = writer.option("path", folder)
-    writer.saveAsTable(table)
+        # Partitioned and without a success marker, no rows make no files.
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        spark.range(0).withColumn("part", F.lit(0)).write.options(**options).parquet(folder, "overwrite", "part")
+    df.write.format("parquet").mode("overwrite").saveAsTable(table)
     return spark.table(table)
 
 

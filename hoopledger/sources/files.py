@@ -21,6 +21,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def bytes_and_files(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The total size and the number of the files anywhere within ``folder``."""
+    file_system, location = _locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength(), summary.getFileCount()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if there is no such file."""
     file_system, location = _locate(spark, path)
@@ -60,6 +67,12 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     yield folder
+    remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run has made. Never give it a path that came from outside."""
+    file_system, location = _locate(spark, folder)
     file_system.delete(location, True)
 
 

@@ -1,142 +1,151 @@
-"""A partitioned Parquet table that takes row-level changes and survives a stop at any point."""
+"""A Parquet table that takes row-level changes at the cost of the change, and survives a stop at any point."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from posixpath import basename
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopledger.functions.nulls import one_of
 from hoopledger.operators.changes import Change, replacement
-from hoopledger.sources import files
+from hoopledger.sources import catalog, files
 from hoopledger.sources.frames import small_frame
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# A file below this size is worth merging with others.
-_SMALL_FILE_BYTES = 2**20
+# Opening a file costs a reader about as much as reading this many bytes.
+_BYTES_PER_OPEN = 2**20
+# A table may always have about fifty small changes, however small it is itself.
+_ALLOWANCE_BYTES = 100 * _BYTES_PER_OPEN
+
+_CURRENT_ROWS_SQL = """
+SELECT {columns} FROM {{snapshot}} AS kept ANTI JOIN {{changes}} AS changed ON {same_key}
+UNION ALL
+SELECT {columns}
+FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY version DESC, leaves) AS recency FROM {{changes}})
+WHERE recency = 1 AND NOT leaves
+"""
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Plain Parquet under ``path``, partitioned by a calendar column of integers such as the season.
+    """One row per value of ``keys``: a snapshot, partitioned by a calendar column, and the changes made since.
 
-    A change rewrites only the partitions that lose a row and appends to the others. Files are sorted by
-    ``sort_columns``, so that a search on them can skip most pages. A table has one writer at a time, and this is
-    the writer's handle; anyone else reads the folder as ordinary Parquet.
+    Every write goes to a folder that no reader uses yet, and counts once an empty file in ``versions`` names it.
+    Snapshots take turns between two folders, so the one before stays readable. A table has one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    keys: Sequence[str]
     partition_column: str = "season"
-    sort_columns: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        """The current rows, after settling a write that was interrupted. A table never written is empty."""
-        no_rows = small_frame(self.spark, [], self.schema)
-        if not self.exists():
-            return no_rows
-        # Spark's next append would also publish the finished tasks of a killed one. An empty append publishes
-        # them now, so that they count as stored and are not added a second time.
-        if files.exists(self.spark, f"{self.path}/_temporary"):
-            self.append(no_rows)
-        self._publish_pending()
-        return self._scan(self.path)
+        """The current rows; none if the table was never written. Later changes do not affect the result.
 
-    def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+        While the changed keys are few enough to be broadcast, the snapshot is scanned without a shuffle.
+        """
+        scans = {name: self.spark.read.schema(schema).parquet(path) for name, (path, schema) in self._parts().items()}
+        if "changes" not in scans:
+            return scans["snapshot"].select(*self.schema.names) if scans else small_frame(self.spark, [], self.schema)
+        scans["changes"] = scans["changes"].filter(F.col("version") <= self.version)
+        return self.spark.sql(self._current_rows_sql(), **scans)
+
+    def publish(self, view: str, columns: Sequence[str], condition: str = "true") -> None:
+        """Make the catalog's ``view`` show these columns of the current rows, through external tables beside it."""
+        parts = self._parts()
+        for name, (path, schema) in parts.items():
+            catalog.register_external(self.spark, f"{view}_{name}", path, schema)
+        rows = f"{view}_snapshot"
+        if "changes" in parts:
+            changes = f"(SELECT * FROM {view}_changes WHERE version <= {self.version})"
+            rows = f"({self._current_rows_sql().format(snapshot=rows, changes=changes)})"
+        catalog.replace_view(self.spark, view, f"SELECT {', '.join(columns)} FROM {rows} WHERE {condition}")
 
-    def is_seeded(self) -> bool:
-        """Whether a call of :meth:`seed` has ever finished."""
-        return files.exists(self.spark, f"{self.path}/_SEEDED")
+    @property
+    def version(self) -> int:
+        """The number of finished writes."""
+        return self._head()[0]
 
-    def seed(self, rows: DataFrame) -> None:
-        """Give the table its first contents."""
-        self.overwrite(rows)
-        files.write_note(self.spark, f"{self.path}/_SEEDED", "")
+    def exists(self) -> bool:
+        return self.version > 0
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.path)
+        """Replace the whole table by a new snapshot. ``rows`` may come from :meth:`read`."""
+        version, folder = self._head()
+        other = "b" if folder == "a" else "a"
+        arranged = self._arranged(rows.select(*self.schema.names), self.partition_column)
+        writer = arranged.write.partitionBy(self.partition_column).option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/{other}", "overwrite")
+        self._finish(version + 1, other)
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+    def apply(self, change: Change) -> None:
+        """Write the rows that enter and the keys that leave, all or nothing. An empty change writes nothing."""
+        leaving = change.leaving.select(*self.keys, F.lit(True).alias("leaves"))
+        entering = change.entering.select(*self.schema.names, F.lit(False).alias("leaves"))
+        rows = entering.unionByName(leaving, allowMissingColumns=True)
+        version, folder = self._head()
+        if not version:
+            self.overwrite(entering)
+        elif not rows.isEmpty():
+            self._arranged(rows).write.parquet(f"{self._changes(folder)}/version={version + 1}", "overwrite")
+            self._finish(version + 1, folder)
 
     def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
         """Make ``rows`` the only stored rows that match ``keys``. Repeating the call writes nothing."""
         if self.exists():
             self.apply(replacement(self.read(), rows, keys))
-            self.compact()
+            self.compact_if_due()
         else:
-            self.append(rows)
+            self.overwrite(rows)
 
-    def apply(self, change: Change) -> None:
-        """Carry out a change that was worked out from :meth:`read`.
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot, which writes every row once."""
+        if "changes" in self._parts():
+            self.overwrite(self.read())
 
-        After a stop, work the change out again and apply that: it will hold just what is still missing.
-        """
-        shrinking = self._partitions_of(change.leaving)
-        rewritten = one_of(self.partition_column, shrinking)
-        if shrinking:
-            self._rewrite(change.outcome().filter(rewritten), shrinking)
-        self.append(change.entering.filter(~rewritten))
-
-    def compact(self, max_small_files: int = 100) -> None:
-        """Rewrite the partitions in which appends have left many small files. Large files are not even opened."""
-        small = self.read().filter(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
-        counts = small.groupBy(self.partition_column).agg(F.count_distinct("_metadata.file_path").alias("files"))
-        if littered := self._partitions_of(counts.filter(F.col("files") > max_small_files)):
-            self._rewrite(self.read().filter(one_of(self.partition_column, littered)), littered)
-
-    def _partitions_of(self, rows: DataFrame) -> list[int | None]:
-        """The calendar bounds this list."""
-        return [value for (value,) in rows.select(self.partition_column).distinct().collect()]
-
-    def _rewrite(self, rows: DataFrame, partitions: Sequence[int | None]) -> None:
-        """Replace whole partitions.
-
-        Spark swaps them one by one, and a stop in between could lose one. So the new contents are first staged in
-        full and noted as pending; from then on the swap can be repeated until it has succeeded.
-        """
-        with files.temporary_folder(self.spark, self._staging, "change") as staged:
-            rows.write.mode("append").parquet(staged)
-            note = json.dumps({"staged": basename(staged), "partitions": partitions})
-            files.write_note(self.spark, self._pending, note)
-            self._publish_pending()
-
-    def _publish_pending(self) -> None:
-        note = files.read_note(self.spark, self._pending)
-        # A note that was cut short means that the swap had not begun.
-        if not note.endswith("}"):
-            return
-        pending = json.loads(note)
-        rows = self._scan(f"{self._staging}/{pending['staged']}")
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
-
-        # A dynamic overwrite passes over partitions that have lost their last row.
-        for value in set(pending["partitions"]).difference(self._partitions_of(rows)):
-            folder = f"{self.path}/{self.partition_column}={_NULL_PARTITION if value is None else value}"
-            rows.drop(self.partition_column).limit(0).write.mode("overwrite").parquet(folder)
-        files.write_note(self.spark, self._pending, "")
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_column)
-        ordered = balanced.sortWithinPartitions(self.partition_column, *self.sort_columns)
-        return ordered.write.partitionBy(self.partition_column)
+    def compact_if_due(self) -> None:
+        """Compact once the changes cost a reader half as much as the snapshot, so that writing stays in proportion."""
 
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_staging"
+        def cost(folder: str) -> int:
+            size, count = files.bytes_and_files(self.spark, folder)
+            return size + count * _BYTES_PER_OPEN
 
-    @property
-    def _pending(self) -> str:
-        return f"{self._staging}/pending.json"
+        parts = self._parts()
+        if "changes" in parts and cost(parts["changes"][0]) > cost(parts["snapshot"][0]) / 3 + _ALLOWANCE_BYTES:
+            self.compact()
+
+    def _versions(self) -> list[tuple[int, str]]:
+        """The number of each finished write, in order, with the snapshot folder that it belongs to."""
+        folder = f"{self.path}/versions"
+        names = files.list_names(self.spark, folder) if files.exists(self.spark, folder) else []
+        return [(int(number), snapshot) for number, snapshot in (name.split("_") for name in names)]
+
+    def _head(self) -> tuple[int, str]:
+        return max(self._versions(), default=(0, ""))
+
+    def _finish(self, version: int, folder: str) -> None:
+        files.write_note(self.spark, f"{self.path}/versions/{version:012}_{folder}", "")
+
+    def _parts(self) -> dict[str, tuple[str, StructType]]:
+        """The path and schema of the ``snapshot`` and of its ``changes``, as far as there are any."""
+        folders = [folder for _, folder in self._versions()[-2:]]
+        parts = {"snapshot": (f"{self.path}/{folders[-1]}", self.schema)} if folders else {}
+        if len(folders) == 2 and folders[0] == folders[1]:
+            schema = StructType([*self.schema, *StructType().add("leaves", "boolean").add("version", "long")])
+            parts["changes"] = self._changes(folders[-1]), schema
+        return parts
+
+    def _changes(self, folder: str) -> str:
+        """Within the snapshot's folder, so that they go when it is overwritten, but hidden from a scan of it."""
+        return f"{self.path}/{folder}/_since/changes"
+
+    def _current_rows_sql(self) -> str:
+        same_key = " AND ".join(f"kept.{key} <=> changed.{key}" for key in self.keys)
+        columns, keys = ", ".join(self.schema.names), ", ".join(self.keys)
+        return _CURRENT_ROWS_SQL.format(columns=columns, keys=keys, same_key=same_key)
+
+    def _arranged(self, rows: DataFrame, *partition: str) -> DataFrame:
+        """In files of even size that are sorted by key, so that a search for keys can skip most pages."""
+        return rows.hint("rebalance", *partition).sortWithinPartitions(*partition, *self.keys)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import cleaning, teams, views
-from hoopledger.functions.measures import decade
 from hoopledger.sources.layouts import BOX_SCORES, ROW_INDEX
 from hoopledger.sources.stored_table import StoredTable
 from hoopledger.streaming.feeds import BOX_SCORE_FEED, follow
-from hoopledger.streaming.upkeep import Summary, merge_batch
+from hoopledger.streaming.trends import RunningTrends
+from hoopledger.streaming.upkeep import SmallGroups, Summary, merge_batch
 from hoopledger.workspace import Workspace
 
 
@@ -27,16 +27,11 @@ def stream_clean_box_scores(
 def stream_league_trends(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a table of league trends, recomputing the seasons in which a batch changes a line."""
-
-    def trends_of(lines: DataFrame) -> DataFrame:
-        return views.league_trends(lines).withColumn("decade", decade(F.col("season")))
-
+    """Keep a table of league trends, by adding the lines that a batch brings and subtracting those it displaces."""
     workspace = Workspace(spark, out_dir)
-    trends = workspace.table("live_league_trends", trends_of(_no_lines(spark)), partition_column="decade")
-    summary = Summary(trends, ["season"], trends_of)
-    _keep_lines(workspace, data_dir, "league_trend_lines", views.LEAGUE_TREND_INPUTS, every, summary)
-    return trends.read().drop("decade")
+    trends = RunningTrends.open(workspace, "live_league_trends", _no_lines(spark))
+    _keep_lines(workspace, data_dir, "league_trend_lines", views.LEAGUE_TREND_INPUTS, every, trends)
+    return trends.read()
 
 
 def stream_game_results(
@@ -48,8 +43,8 @@ def stream_game_results(
         return teams.paired_games(teams.team_games(lines))
 
     workspace = Workspace(spark, out_dir)
-    games = workspace.table("live_games", games_of(_no_lines(spark)))
-    _keep_lines(workspace, data_dir, "game_lines", teams.LINE_COLUMNS, every, Summary(games, ["game_id"], games_of))
+    games = workspace.table("live_games", games_of(_no_lines(spark)), ["game_id"])
+    _keep_lines(workspace, data_dir, "game_lines", teams.LINE_COLUMNS, every, SmallGroups(games, games_of))
     return games.read().select("game_id", "sides", "status", "home_team", "away_team", "home_points", "away_points")
 
 
@@ -70,10 +65,10 @@ def _keep_lines(
     def lines_of(batch: DataFrame) -> DataFrame:
         return cleaning.clean_indexed(batch, BOX_SCORES).select(*dict.fromkeys([*columns, *BOX_SCORES.key, ROW_INDEX]))
 
-    lines = workspace.table(name, lines_of(BOX_SCORE_FEED.no_rows(workspace.spark)))
+    lines = workspace.table(name, lines_of(BOX_SCORE_FEED.no_rows(workspace.spark)), BOX_SCORES.key)
 
     def merge(batch: DataFrame) -> None:
-        merge_batch(lines, lines_of(batch), BOX_SCORES.key, ROW_INDEX, summary)
+        merge_batch(lines, lines_of(batch), F.bitwise_not(ROW_INDEX), summary)
 
     follow(BOX_SCORE_FEED.read(workspace.spark, data_dir), "append", merge, workspace, name, every)
     return lines

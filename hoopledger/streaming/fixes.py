@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoopledger.analytics.corrections import FIX_ORDER, LINE_KEY, typed_fixes
 from hoopledger.streaming.feeds import FIX_FEED, follow
-from hoopledger.streaming.upkeep import Summary, merge_batch
+from hoopledger.streaming.upkeep import SmallGroups, merge_batch
 from hoopledger.workspace import Workspace
 
 _REPORTED_STATS = ("minutes", "points", "rebounds", "assists")
@@ -39,11 +39,11 @@ def stream_box_score_fixes(
     """
     workspace, name = Workspace(spark, out_dir), "live_standing_fixes"
     no_fixes = distinct_fixes(FIX_FEED.no_rows(spark))
-    log = workspace.table("fix_log", no_fixes)
-    standing = Summary(workspace.table(name, standing_fixes(no_fixes)), LINE_KEY, standing_fixes)
+    log = workspace.table("fix_log", no_fixes, ["fix_id", *LINE_KEY])
+    standing = SmallGroups(workspace.table(name, standing_fixes(no_fixes), LINE_KEY), standing_fixes)
 
     def merge(batch: DataFrame) -> None:
-        merge_batch(log, distinct_fixes(batch), ["fix_id", *LINE_KEY], "issued_at", standing)
+        merge_batch(log, distinct_fixes(batch), F.col("issued_at"), standing)
 
     follow(FIX_FEED.read(spark, data_dir), "append", merge, workspace, name, every)
     return standing.table.read().drop("season")

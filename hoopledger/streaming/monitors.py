@@ -61,7 +61,7 @@ def stream_filing_delays(
     def weeks_of(raw: DataFrame) -> DataFrame:
         return filing_delays(raw).withColumn("decade", decade(F.year("week_start")))
 
-    weeks = workspace.table(name, weeks_of(BOX_SCORE_FEED.no_rows(spark)), partition_column="decade")
+    weeks = workspace.table(name, weeks_of(BOX_SCORE_FEED.no_rows(spark)), ["week_start"], "decade")
     # One row per calendar week is little enough to write in full after every batch.
     follow(weeks_of(BOX_SCORE_FEED.read(spark, data_dir)), "complete", weeks.overwrite, workspace, name, every)
     return weeks.read().drop("decade")
@@ -76,7 +76,8 @@ def stream_playing_spells(
     def spells_of(days_by_player: DataFrame) -> DataFrame:
         return playing_spells(days_by_player).withColumn("last_year", F.year("last_day"))
 
-    spells = workspace.table(name, spells_of(playing_days(BOX_SCORE_FEED.no_rows(spark))), partition_column="last_year")
+    no_spells = spells_of(playing_days(BOX_SCORE_FEED.no_rows(spark)))
+    spells = workspace.table(name, no_spells, ["player_name", "last_day"], "last_year")
 
     def update_spells(updated_players: DataFrame) -> None:
         spells.upsert(spells_of(updated_players), keys=updated_players.select("player_name"))

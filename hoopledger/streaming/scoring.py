@@ -47,7 +47,8 @@ def stream_salary_scoring(
     workspace, name = Workspace(spark, out_dir), "live_salary_scores"
     model = SalaryModels(spark, data_dir, workspace.root).get(BOOSTED)
     salaries = write_scratch_table(inputs.salaries(spark, data_dir))
-    scores = workspace.table(name, score_stints(surviving_stints(SEASON_STATS_FEED.no_rows(spark)), salaries, model))
+    no_scores = score_stints(surviving_stints(SEASON_STATS_FEED.no_rows(spark)), salaries, model)
+    scores = workspace.table(name, no_scores, STINT)
 
     def upsert(updated_stints: DataFrame) -> None:
         scores.upsert(score_stints(updated_stints, salaries, model), keys=updated_stints.select(*STINT))

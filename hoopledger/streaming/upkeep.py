@@ -1,49 +1,57 @@
 """Merging batches into a table with one row per key, and keeping a summary of that table in step.
 
 A late row can displace one that has been counted, which a streaming aggregate cannot take back. So the surviving
-rows are stored, with only the columns needed, and what a batch touches is summarised again.
+rows are stored, with only the columns needed, and the summary is told which of them leave and enter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from hoopledger.operators.changes import Change, earliest_wins, matching
+from hoopledger.operators.changes import Change, highest_wins, matching
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.stored_table import StoredTable
 
 
+class Summary(Protocol):
+    table: StoredTable
+
+    def seed(self, rows: DataFrame) -> None:
+        """Summarise all rows from scratch."""
+
+    def update(self, change: Change, version: int) -> None:
+        """Follow a change to this version of the rows. After a stop it may be given the same change again."""
+
+
 @dataclass(frozen=True)
-class Summary:
-    """A table with one row per value of ``keys``, which ``summarise`` computes from the rows with that value."""
+class SmallGroups:
+    """A summary whose groups, the keys of its table, are small enough to be summarised again whenever they change."""
 
     table: StoredTable
-    keys: Sequence[str]
     summarise: Callable[[DataFrame], DataFrame]
 
-    def update(self, change: Change) -> None:
-        touched = write_scratch_table(change.touched(*self.keys))
-        self.table.upsert(self.summarise(matching(change.outcome(), touched)), keys=touched)
+    def seed(self, rows: DataFrame) -> None:
+        self.table.overwrite(self.summarise(rows))
 
+    def update(self, change: Change, version: int) -> None:
+        touched = write_scratch_table(change.touched(*self.table.keys))
+        self.table.upsert(self.summarise(matching(change.outcome(), touched)), keys=touched)
 
-def merge_batch(
-    table: StoredTable, arrived: DataFrame, keys: Sequence[str], order: str, summary: Summary | None = None
-) -> None:
-    """Merge rows with distinct ``keys`` into ``table``, the lowest ``order`` winning. Safe to repeat after a stop.
 
-    A summary's keys must be among ``keys`` and the table's partition column.
-    """
+def merge_batch(table: StoredTable, arrived: DataFrame, rank: Column, summary: Summary | None = None) -> None:
+    """Merge rows with distinct keys into ``table``, the highest ``rank`` winning. Safe to repeat after a stop."""
     if table.exists():
-        change = earliest_wins(table.read(), arrived, keys, order, table.partition_column)
+        change = highest_wins(table.read(), arrived, table.keys, rank)
         # The summary goes first: a batch that is run again then still sees everything that it has to touch.
-        if summary and summary.table.is_seeded():
-            summary.update(change)
+        if summary and summary.table.exists():
+            summary.update(change, table.version)
         table.apply(change)
-        table.compact()
+        table.compact_if_due()
     else:
-        table.append(arrived)
-    if summary and not summary.table.is_seeded():
-        summary.table.seed(summary.summarise(table.read()))
+        table.overwrite(arrived)
+    if summary and not summary.table.exists():
+        summary.seed(table.read())

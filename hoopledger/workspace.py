@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,16 +29,15 @@ class Workspace:
         """Replace the Parquet dataset ``name`` and return a scan of it."""
         return write_dataset(df, self.root, name)
 
-    def table(self, name: str, like: DataFrame, partition_column: str = "season") -> StoredTable:
-        """The changeable table ``name`` with the columns of ``like``. One that lists games is sorted by game."""
-        by_game = ["game_id"] if "game_id" in like.columns else []
-        return StoredTable(self.spark, self.path(name), like.schema.toNullable(), partition_column, by_game)
+    def table(self, name: str, like: DataFrame, keys: Sequence[str], partition_column: str = "season") -> StoredTable:
+        """The changeable table ``name``, with the columns of ``like`` and one row per value of ``keys``."""
+        return StoredTable(self.spark, self.path(name), like.schema.toNullable(), keys, partition_column)
 
-    def seeded_table(self, name: str, rows: DataFrame) -> StoredTable:
+    def seeded_table(self, name: str, rows: DataFrame, keys: Sequence[str]) -> StoredTable:
         """The changeable table ``name``, filled with ``rows`` unless an earlier run has finished filling it."""
-        table = self.table(name, like=rows)
-        if not table.is_seeded():
-            table.seed(rows)
+        table = self.table(name, rows, keys)
+        if not table.exists():
+            table.overwrite(rows)
         return table
 
     def namespace(self) -> str:

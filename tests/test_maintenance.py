@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from hoopledger.analytics import corrections
+from hoopledger.analytics.views import STINT
 from hoopledger.operators.changes import matching
 from hoopledger.plans import maintenance
+from hoopledger.scratch import materialize, scratch_scope
 from hoopledger.sources import files
 from hoopledger.sources.frames import small_frame
 from hoopledger.sources.stored_table import StoredTable
 from hoopledger.workspace import Workspace
-from tests.support import assert_matches_statement, assert_same_rows, data_files, line, rows_of, write_tables
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    data_files,
+    fix,
+    line,
+    raw_frame,
+    rows_in,
+    rows_of,
+    write_tables,
+)
 
 LONG_AGO = datetime(2001, 1, 1)
 FIRST_ROWS = [("a", 2000, 1), ("b", 2000, 1), ("c", 2001, 1), (None, None, 1)]
 
 
+def stored_lines(spark, out_dir):
+    no_lines = corrections.storable_lines(raw_frame(spark, "raw_box_scores", []))
+    return Workspace(spark, out_dir).table(maintenance.LINES_TABLE, no_lines, corrections.LINE_KEY)
+
+
 def stop(*_):
     raise InterruptedError
 
@@ -33,48 +50,53 @@ def upsert(table, rows):
     table.upsert(changed, keys=changed.select("key"))
 
 
-def fix(fix_id, kind, day=1, **cells):
-    return line(0, **cells) | {"fix_id": fix_id, "fix_kind": kind, "issued_at": datetime(2020, 1, day)}
-
-
 @pytest.fixture
 def table(spark, tmp_path):
-    return Workspace(spark, str(tmp_path)).seeded_table("table", frame(spark, FIRST_ROWS))
+    return Workspace(spark, str(tmp_path)).seeded_table("table", frame(spark, FIRST_ROWS), ["key"])
 
 
-def test_a_change_leaves_other_partitions_alone_and_may_empty_one(table, tmp_path):
-    before = data_files(tmp_path / "table")
+def test_a_change_writes_only_its_own_rows_and_may_empty_a_partition(table, tmp_path):
+    before, earlier_reader = data_files(tmp_path), table.read()
     upsert(table, [("a", 2000, 1), (None, 2001, 2), ("d", 2002, 2)])
-    after = data_files(tmp_path / "table")
-    assert {name.split("/")[0] for name in before - after} == {"season=__HIVE_DEFAULT_PARTITION__"}
+    assert before < data_files(tmp_path) and rows_in(tmp_path, data_files(tmp_path) - before) == 3
     assert_same_rows(rows_of(table.read()), [*FIRST_ROWS[:3], (None, 2001, 2), ("d", 2002, 2)])
+    assert_same_rows(rows_of(earlier_reader), FIRST_ROWS)
 
 
-def test_compaction_merges_only_the_partitions_with_many_small_files(spark, table, tmp_path):
-    appended = [(key, 2001, 1) for key in "de"]
-    for row in appended:
-        table.append(frame(spark, [row]))
-    before = data_files(tmp_path / "table")
-    table.compact(max_small_files=2)
-    after = data_files(tmp_path / "table")
-    assert (len(before), len(after), len(before & after)) == (5, 3, 2)
-    assert_same_rows(rows_of(table.read()), FIRST_ROWS + appended)
+def test_compaction_writes_each_row_once_and_old_changes_do_not_return(table, tmp_path):
+    for value in (2, 3):
+        upsert(table, [("a", 2000, value)])
+        before = data_files(tmp_path)
+        table.compact()
+        assert rows_in(tmp_path, data_files(tmp_path) - before) == 4
+    upsert(table, [("d", 2000, 1)])
+    assert_same_rows(rows_of(table.read()), [("a", 2000, 3), *FIRST_ROWS[1:], ("d", 2000, 1)])
 
 
-def test_a_rewrite_that_lost_a_partition_is_finished_on_the_next_read(spark, table, monkeypatch):
-    write_note = files.write_note
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "write_note", lambda *arguments: stop(write_note(*arguments)))
-        upsert(table, [("a", 2000, 2)])
-    frame(spark, []).drop("season").write.mode("overwrite").parquet(f"{table.path}/season=2000")
-    assert_same_rows(rows_of(table.read()), [("a", 2000, 2), *FIRST_ROWS[1:]])
+def test_changes_are_compacted_once_they_weigh_on_readers(table, tmp_path, monkeypatch):
+    monkeypatch.setattr("hoopledger.sources.stored_table._ALLOWANCE_BYTES", 0)
+    upsert(table, [("a", 2000, 2)])
+    assert rows_in(tmp_path / "table" / "b", data_files(tmp_path / "table" / "b")) == 4
 
 
-def test_tasks_left_over_from_a_killed_append_are_not_added_twice(spark, table):
-    new_rows = [("d", 2000, 1), ("e", 2002, 1)]
-    replace(table, path=f"{table.path}/_temporary/0/task_202001010000_0001_m_000000").append(frame(spark, new_rows[:1]))
-    upsert(table, new_rows)
-    assert_same_rows(rows_of(table.read()), FIRST_ROWS + new_rows)
+def test_writes_that_were_stopped_before_their_end_count_for_nothing(spark, table, monkeypatch):
+    upsert(table, [("d", 2000, 1)])
+    for write in (lambda: upsert(table, [("a", 2000, 2), ("x", 2002, 2)]), lambda: table.overwrite(frame(spark, []))):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "write_note", stop)
+            write()
+        assert_same_rows(rows_of(table.read()), [*FIRST_ROWS, ("d", 2000, 1)])
+    upsert(table, [("e", 2002, 1)])
+    assert_same_rows(rows_of(table.read()), [*FIRST_ROWS, ("d", 2000, 1), ("e", 2002, 1)])
+
+
+def test_a_scope_removes_its_checkpoints_too(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    outside = materialize(spark.range(3))
+    before = set(scratch.glob("*/*"))
+    with scratch_scope(spark):
+        assert materialize(outside).count() == 3
+    assert set(scratch.glob("*/*")) <= before and outside.count() == 3
 
 
 @pytest.mark.parametrize(
@@ -97,16 +119,30 @@ def test_a_delivery_displaces_later_copies_also_after_a_stop(spark, tmp_path, mo
     data_dir, out_dir = write_tables(tmp_path / "data", {"raw_box_scores": stored + delivered}), str(tmp_path / "out")
     folder = Path(out_dir, maintenance.LINES_TABLE)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "append", stop)
+        patch.setattr(StoredTable, "apply", stop)
         maintenance.incremental_box_score_load(spark, data_dir, out_dir)
-    untouched = {name for name in data_files(folder) if name.startswith("season=1999")}
+    untouched = data_files(folder)
 
     maintenance.incremental_box_score_load(spark, data_dir, out_dir)
     merged = data_files(folder)
     again = maintenance.incremental_box_score_load(spark, data_dir, out_dir)
     assert_same_rows(rows_of(again), [(1999, 1, 0, 0, 1), (2000, 1, 0, 0, 1), (2019, 2, 0, 0, 2)])
     assert untouched < merged == data_files(folder)
-    assert sorted(row.row_idx for row in spark.read.parquet(str(folder)).collect()) == [1, 4, 6, 9]
+    assert sorted(row.row_idx for row in stored_lines(spark, out_dir).read().collect()) == [1, 4, 6, 9]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 1, 0), (1, 2, 0, 1)])
+def test_corrections_are_final_in_whatever_pieces_and_order_they_come(spark, tmp_path, order):
+    lines = stored_lines(spark, str(tmp_path))
+    steps = [
+        (maintenance.merge_delivery, "raw_box_scores", [line(1), line(2, game_id="g2"), line(3, game_id="g3")]),
+        (maintenance.merge_fixes, "box_score_fixes", [fix(1, "upsert", 2, pts="40"), fix(4, "delete", game_id="g2")]),
+        (maintenance.merge_fixes, "box_score_fixes", [fix(2, "upsert", 1, pts="7"), fix(3, "upsert", game_id="g2")]),
+    ]
+    for merge, name, rows in (steps[step] for step in order):
+        merge(lines, raw_frame(spark, name, rows))
+    standing = corrections.standing_lines(lines.read()).select("game_id", "points", "fix_id")
+    assert_same_rows(rows_of(standing), [("g1", 40, 1), ("g3", 10, None)])
 
 
 def test_only_the_latest_fix_applies_and_applying_the_feed_again_writes_nothing(spark, tmp_path):
@@ -131,6 +167,7 @@ def test_only_the_latest_fix_applies_and_applying_the_feed_again_writes_nothing(
         )
         written.append(data_files(tmp_path / "out" / maintenance.LINES_TABLE))
     assert written[0] == written[1]
+    assert_same_rows(rows_of(maintenance.compact_box_scores(spark, str(tmp_path / "out"))), [(2018, 1), (2019, 2)])
 
 
 def test_stored_averages_follow_a_growing_feed(spark, tmp_path):
@@ -144,7 +181,8 @@ def test_stored_averages_follow_a_growing_feed(spark, tmp_path):
     }
     write_tables(tmp_path / "data", tables)
     assert changes() == [("Ann", "AAA", "removed"), ("Ann", "BBB", "added")]
-    stored = spark.read.parquet(str(tmp_path / "out" / "season_averages")).select("player_name", "team")
+    stints = small_frame(spark, [], "player_name string, season int, team string")
+    stored = Workspace(spark, str(tmp_path / "out")).table("season_averages", stints, STINT).read().drop("season")
     assert_same_rows(rows_of(stored), [("Ann", "BBB"), ("Bo", "AAA"), ("Cy", "AAA")])
     assert changes() == []
 

@@ -11,8 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hoopledger.sources.stored_table import StoredTable
-from hoopledger.streaming import box_scores, fixes, monitors
-from tests.support import assert_matches_statement, data_files, line, rows_of, write_tables
+from hoopledger.streaming import box_scores, fixes, monitors, trends
+from tests.support import assert_matches_statement, data_files, line, rows_in, rows_of, write_tables
 
 STREAMS = (
     box_scores.stream_clean_box_scores,
@@ -32,7 +32,7 @@ def stop_after_the_first_write(patch):
 
         return write_and_stop
 
-    for name in ("append", "overwrite"):
+    for name in ("apply", "overwrite"):
         patch.setattr(StoredTable, name, stopping(getattr(StoredTable, name)))
 
 
@@ -50,9 +50,36 @@ def test_shuffled_deliveries_and_a_stop_change_nothing(spark, odd_tables, tmp_pa
     assert_matches_statement(stream(spark, data_dir, out_dir), stream.__name__, data_dir)
 
 
+@pytest.mark.parametrize("stop_at", ["live_league_trends_players", "league_trend_lines"])
+def test_trends_follow_a_line_into_another_season_without_reading_the_rest(spark, tmp_path, monkeypatch, stop_at):
+    def apply_and_stop(table, change):
+        apply(table, change)
+        if table.path.endswith(stop_at):
+            raise InterruptedError
+
+    def counting_sums(lines):
+        summed.append(lines.count())
+        return season_sums(lines)
+
+    apply, season_sums, summed, out = StoredTable.apply, trends._season_sums, [], tmp_path / "out"
+    first = [line(number, player_name=f"P{number}", fg_pct="0.4994999") for number in range(5, 50)]
+    data_dir = write_tables(tmp_path / "data", {"raw_box_scores": [*first, line(3, season="1999", fg_pct="1e300")]})
+    box_scores.stream_league_trends(spark, data_dir, str(out))
+    before = data_files(out)
+
+    write_tables(tmp_path / "data", {"raw_box_scores": [line(1, pts="56", fg_pct="0.4995045")]}, "later")
+    monkeypatch.setattr(trends, "_season_sums", counting_sums)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(StoredTable, "apply", apply_and_stop)
+        box_scores.stream_league_trends(spark, data_dir, str(out))
+    result = box_scores.stream_league_trends(spark, data_dir, str(out))
+    assert rows_of(result) == [(2019, 46, 46, 11.0, None, None, 0.5, None, None, None)]
+    assert max(summed) == 1 and rows_in(out, data_files(out) - before) == 6
+
+
 def test_a_stateful_stream_writes_one_file_per_small_partition(spark, odd_dir, tmp_path):
     monitors.stream_playing_spells(spark, odd_dir, str(tmp_path))
-    partitions = [name.split("/")[0] for name in data_files(tmp_path / "live_playing_spells")]
+    partitions = [name.split("/")[1] for name in data_files(tmp_path / "live_playing_spells")]
     assert len(partitions) == len(set(partitions)) > 1
 
 
