@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +13,23 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+_PIECE = 1 << 14
 
+
+def cache_sized(function: Callable[..., np.ndarray]) -> Callable[..., np.ndarray]:
+    """Apply an element-wise function of long arrays piece by piece, so that its temporaries stay in the cache."""
+
+    @wraps(function)
+    def in_pieces(*arrays: np.ndarray) -> np.ndarray:
+        if len(arrays[0]) <= _PIECE:
+            return function(*arrays)
+        starts = range(0, len(arrays[0]), _PIECE)
+        return np.concatenate([function(*[array[start : start + _PIECE] for array in arrays]) for start in starts])
+
+    return in_pieces
+
+
+@cache_sized
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of unsigned 64-bit values in which every output bit depends on every input bit."""
     mixed = values + GOLDEN

@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.llm import parcels
-from hoopledger.llm.arrays import GOLDEN, bounds_of, scramble
+from hoopledger.llm.arrays import GOLDEN, bounds_of, cache_sized, differs_from_previous, scramble, sum_runs
 from hoopledger.llm.documents import one_row_per_id
 from hoopledger.llm.seating import Restaurant, gamma
 from hoopledger.llm.staging import staged
 from hoopledger.llm.words import small_batches, split_words, utf8
 from hoopledger.operators.joins import union_all
-from hoopledger.scratch import write_scratch_table
+from hoopledger.scratch import scratch_scope, write_scratch_table
+from hoopledger.workspace import Workspace
 
 BLOCK_BYTES = 8 << 20
 
@@ -37,7 +38,7 @@ BLOCK_BYTES = 8 << 20
 _END = np.uint64(0)
 _BYTES_PER_ROW = 64
 
-_DISH_SCHEMA = "block long, words binary, fixed binary, dishes binary"
+_DISH_SCHEMA = "block int, words binary, fixed binary, dishes binary"
 _SCORE_SCHEMA = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -78,16 +79,18 @@ def score_texts(docs: DataFrame, model: PitmanYorModel = PitmanYorModel(), block
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text"), training.alias("training")))
     corpus_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
     shards = corpus_bytes // block_bytes + 1
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
 
-    asked = blocks.groupBy("block").applyInArrow(lambda rows: _ask_for_pairs(rows, shards), parcels.REQUEST_SCHEMA)
-    pair_counts = write_scratch_table(parcels.sum_by_key(asked))
-    dishes = write_scratch_table(_by_block(blocks, pair_counts, _own_dishes, _DISH_SCHEMA))
-    sweeps, seatings = _sample(dishes, model, shards)
+    asked = _by_block(lambda rows: _ask_for_pairs(rows, shards), parcels.REQUEST_SCHEMA, shards, blocks)
+    pair_counts = write_scratch_table(parcels.sum_by_key(asked, shards))
+    kept = Workspace(docs.sparkSession)
+    with scratch_scope(docs.sparkSession):
+        dishes = write_scratch_table(_by_block(_own_dishes, _DISH_SCHEMA, shards, blocks, pair_counts))
+        sweeps, seatings = _sample(dishes, model, shards, kept)
 
     replies = [rows.withColumn("sweep", F.lit(sweep.number)) for sweep, rows in zip(sweeps, seatings)]
     replies = union_all([pair_counts.withColumn("sweep", F.lit(None)), *replies])
-    scores = _by_block(blocks, replies, lambda rows, known: _score_block(rows, known, sweeps), _SCORE_SCHEMA)
+    scores = _by_block(lambda rows, known: _score_block(rows, known, sweeps), _SCORE_SCHEMA, shards, blocks, replies)
     return scores.select(
         *("doc_id", "training", "n_tokens", "n_known"),
         F.lit(sweeps[0].totals.tokens).cast("long").alias("train_tokens"),
@@ -116,8 +119,11 @@ class _Sweep:
         """The next number of tables for each pair of ``context`` and ``word``, which are positions in ``words``."""
         # The parent's probabilities are Dirichlet: Gamma variates, whose sum over all words is close to its mean.
         mass = self.model.parent.strength + self.totals.parent_customers
-        in_parent = gamma(mass * self.parent_probabilities(counts), self._keys(words, 0)) / mass
-        appetites = self.model.contexts.draw_appetites(counts.context_tables, self._keys(words, 1))
+        served, serving = np.flatnonzero(np.bincount(word)), np.flatnonzero(np.bincount(context))
+        in_parent, appetites = np.zeros(len(words)), np.zeros(len(words))
+        in_parent[served] = gamma(mass * self.parent_probabilities(counts)[served], self._keys(words[served], 0)) / mass
+        tables = counts.context_tables[serving]
+        appetites[serving] = self.model.contexts.draw_appetites(tables, self._keys(words[serving], 1))
         keys = self._keys(_pair_keys(words[context], words[word]), 2)
         return self.model.contexts.draw_tables(customers, appetites[context] * in_parent[word], keys)
 
@@ -132,78 +138,94 @@ class _Sweep:
         return hashes ^ np.random.SeedSequence([self.model.seed, self.number, use]).generate_state(1, np.uint64)
 
 
-def _sample(dishes: DataFrame, model: PitmanYorModel, shards: int) -> tuple[list[_Sweep], list[DataFrame]]:
-    """The seating after the burn-in and after each later sweep. The chain starts with one table per dish."""
+def _sample(
+    dishes: DataFrame, model: PitmanYorModel, shards: int, kept: Workspace
+) -> tuple[list[_Sweep], list[DataFrame]]:
+    """Keep the seating after the burn-in and after each later sweep. The chain starts with one table per dish."""
 
     def one_table_each(_: np.ndarray, sums: np.ndarray) -> np.ndarray:
         return np.column_stack([sums, np.minimum(sums[:, -1], 1)])
 
-    def totals(seating: DataFrame) -> _Counts:
-        return _Counts(*parcels.grand_totals(seating, len(_Counts._fields)))
-
     def following(sweep: _Sweep, seating: DataFrame) -> DataFrame:
-        asked = _by_block(dishes, seating, lambda own, known: _seat(own, shards, sweep, known), parcels.REQUEST_SCHEMA)
-        return write_scratch_table(parcels.sum_by_key(asked, sweep.reseat_parent))
-
-    first = dishes.groupBy("block").applyInArrow(lambda own: _seat(own, shards), parcels.REQUEST_SCHEMA)
-    seatings = [write_scratch_table(parcels.sum_by_key(first, one_table_each))]
-    start = totals(seatings[0])
-    sweeps = [_Sweep(model, 0, start.parent_tables, start)]
-    for number in range(1, model.burn_in + model.samples + 1):
-        seatings.append(following(sweeps[-1], seatings[-1]))
-        sweeps.append(_Sweep(model, number, start.parent_tables, totals(seatings[-1])))
+        asked = _by_block(lambda own, known: _seat(own, shards, sweep, known), schema, shards, dishes, seating)
+        return parcels.sum_by_key(asked, shards, sweep.reseat_parent)
+
+    sweeps, seatings, schema = [], [], parcels.REQUEST_SCHEMA
+    first = _by_block(lambda own: _seat(own, shards), schema, shards, dishes)
+    for number in range(model.burn_in + model.samples + 1):
+        seating = following(sweeps[-1], seatings[-1]) if number else parcels.sum_by_key(first, shards, one_table_each)
+        seatings.append(write_scratch_table(seating) if number < model.burn_in else kept.write(seating, str(number)))
+        totals = _Counts(*parcels.grand_totals(seatings[-1], len(_Counts._fields)))
+        sweeps.append(_Sweep(model, number, sweeps[0].vocabulary if number else totals.parent_tables, totals))
     return sweeps[model.burn_in :], seatings[model.burn_in :]
 
 
-def _by_block(own: DataFrame, replies: DataFrame, step: Callable, schema: str) -> DataFrame:
-    return own.groupBy("block").cogroup(replies.drop("subtotals").groupBy("block")).applyInArrow(step, schema)
+def _by_block(step: Callable, schema: str, blocks: int, own: DataFrame, replies: DataFrame | None = None) -> DataFrame:
+    """Apply ``step`` to each block's own rows, and to its replies if there are any."""
+    groups = parcels.grouped_by_number(own, "block", blocks)
+    if replies is not None:
+        groups = groups.cogroup(parcels.grouped_by_number(replies.drop("subtotals"), "block", blocks))
+    return groups.applyInArrow(step, schema)
 
 
+@cache_sized
 def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return scramble(contexts * GOLDEN + words)
+    """Hashes of word pairs. Their lowest bit is clear, so that a mark can be sorted along with them."""
+    return scramble(contexts * GOLDEN + words) << 1
+
+
+def _tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts end to end, and the number in each."""
+    tokens, token_counts = [], []
+    for batch in small_batches(rows.to_batches()):
+        words = split_words(utf8(batch["text"]))
+        tokens.append(np.insert(words.hashes, words.bounds[1:], _END))
+        token_counts.append(words.counts + 1)
+    return np.concatenate(tokens), np.concatenate(token_counts)
 
 
 @dataclass(frozen=True)
 class _Block:
-    """A block's distinct words and word pairs in order of their hashes, and the pair that each token ends."""
+    """A block's distinct ``words`` and word pairs in order of their hashes, and the pair that each token ends.
 
-    token_counts: np.ndarray
+    A pair is given by the positions of its ``context`` and its ``word`` among the words.
+    """
+
+    words: np.ndarray
+    context: np.ndarray
+    word: np.ndarray
     pair_of_token: np.ndarray
-    pairs: np.ndarray
-    context_hashes: np.ndarray
-    word_hashes: np.ndarray
+    token_counts: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> _Block:
-        tokens, token_counts = [], []
-        for batch in small_batches(rows.to_batches()):
-            words = split_words(utf8(batch["text"]))
-            tokens.append(np.insert(words.hashes, words.bounds[1:], _END))
-            token_counts.append(words.counts + 1)
-        tokens = np.concatenate(tokens)
-        pairs, pair_of_token = np.unique(_pair_keys(np.roll(tokens, 1), tokens), return_inverse=True)
-        example = np.empty(len(pairs), np.int64)
-        example[pair_of_token] = np.arange(len(tokens))
-        return cls(np.concatenate(token_counts), pair_of_token, pairs, tokens[example - 1], tokens[example])
-
-    def vocabulary(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct words, and the position among them of each pair's context and word."""
-        words = pd.Index(np.sort(pd.unique(self.word_hashes)))
-        return words.to_numpy(), words.get_indexer(self.context_hashes), words.get_indexer(self.word_hashes)
+        tokens, token_counts = _tokens(rows)
+        word_of_token, words = pd.factorize(tokens, sort=True, size_hint=len(tokens) // 8)
+        keys = _pair_keys(np.roll(tokens, 1), tokens)
+        order = np.argsort(keys)
+        is_new = differs_from_previous(keys[order])
+        pair_of_token = np.empty(len(tokens), np.int32)
+        pair_of_token[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        word_of_token, examples = word_of_token.astype(np.int32), order[np.flatnonzero(is_new)]
+        context, word = (word_of_token[place].astype(np.int64) for place in (examples - 1, examples))
+        return cls(words, context, word, pair_of_token, token_counts)
 
 
 def _ask_for_pairs(rows: pa.Table, shards: int) -> pa.Table:
-    block = _Block.of(rows)
-    in_training = np.repeat(rows["training"].to_numpy(), block.token_counts)
-    counts = np.bincount(block.pair_of_token[in_training], minlength=len(block.pairs))
-    return parcels.requests(rows["block"][0].as_py(), block.pairs, counts[:, None], shards)
+    tokens, token_counts = _tokens(rows)
+    marked = np.sort(_pair_keys(np.roll(tokens, 1), tokens) | np.repeat(rows["training"].to_numpy(), token_counts))
+    in_training = marked & 1
+    keys = marked - in_training
+    starts = np.flatnonzero(differs_from_previous(keys))
+    counts = sum_runs(in_training.view(np.int64), np.append(starts, len(keys)))
+    return parcels.requests(rows["block"][0].as_py(), keys[starts], counts[:, None], shards)
 
 
 def _own_dishes(rows: pa.Table, replies: pa.Table) -> pa.Table:
     """What the sweeps need of a block: the counts of its pairs' first tables, and the pairs that can have more."""
     block = _Block.of(rows)
-    words, context, word = block.vocabulary()
-    (customers,), owned = parcels.read_replies(replies, len(block.pairs))
+    words, context, word = block.words, block.context, block.word
+    (customers,), owned = parcels.read_replies(replies, len(word))
     seated = np.flatnonzero(owned & (customers > 0))
     context, word, customers = context[seated], word[seated], customers[seated]
     fixed = [_sum_at(word, customers, len(words)), _sum_at(context, 1, len(words)), _sum_at(word, 1, len(words))]
@@ -233,21 +255,24 @@ def _seat(own: pa.Table, shards: int, sweep: _Sweep | None = None, replies: pa.T
 
 def _score_block(rows: pa.Table, replies: pa.Table, sweeps: Sequence[_Sweep]) -> pa.Table:
     block, contexts = _Block.of(rows), sweeps[0].model.contexts
-    words, context, word = block.vocabulary()
-    (customers,), _ = parcels.read_replies(replies.filter(pc.field("sweep").is_null()), len(block.pairs))
-    tables, repeated = np.minimum(customers, 1), np.flatnonzero(customers > 1)
+    words, context, word = block.words, block.context, block.word
+    (customers,), _ = parcels.read_replies(replies.filter(pc.field("sweep").is_null()), len(word))
+    repeated = np.flatnonzero(customers > 1)
+    dishes = context[repeated], word[repeated], customers[repeated]
 
     def counts_after(sweep: _Sweep) -> _Counts:
         return _Counts(*parcels.read_replies(replies.filter(pc.field("sweep") == sweep.number), len(words))[0])
 
-    counts, summed = counts_after(sweeps[0]), np.zeros(len(block.pairs))
+    counts, drawn, through_parent = counts_after(sweeps[0]), [], np.zeros(len(word))
     for before, sweep in zip(sweeps, sweeps[1:]):
         # The same draws that the pairs' owners made in this sweep, which is cheaper than asking for them.
-        tables[repeated] = before.reseat_pairs(words, counts, context[repeated], word[repeated], customers[repeated])
+        drawn.append(before.reseat_pairs(words, counts, *dishes))
         counts = counts_after(sweep)
         to_parent = contexts.parent_share(counts.context_tables, counts.tokens)
-        summed += contexts.own_share(customers, tables, counts.tokens[context])
-        summed += to_parent[context] * sweep.parent_probabilities(counts)[word]
+        through_parent += to_parent[context] * sweep.parent_probabilities(counts)[word]
+    mean_tables = np.minimum(customers, 1.0)
+    mean_tables[repeated] = sum(drawn) / len(drawn)
+    predictive = contexts.own_share(customers, mean_tables, counts.tokens[context]) + through_parent / len(drawn)
 
     def per_text(per_pair: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_pair[block.pair_of_token], bounds_of(block.token_counts)[:-1])
@@ -260,7 +285,7 @@ def _score_block(rows: pa.Table, replies: pa.Table, sweeps: Sequence[_Sweep]) ->
             "n_tokens": block.token_counts,
             "n_known": per_text(np.minimum(counts.tokens, 1)[word]),
             "base_score": per_text(np.log10(unigrams)[word]),
-            "score": per_text(np.log10(summed / (len(sweeps) - 1))),
+            "score": per_text(np.log10(predictive)),
         }
     )
 

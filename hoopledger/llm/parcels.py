@@ -12,13 +12,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hoopledger.llm.arrays import bounds_of, differs_from_previous
 
-REQUEST_SCHEMA = "block long, shard long, keys binary, counts binary"
-REPLY_SCHEMA = "block long, shard long, counts binary, subtotals array<long>"
+REQUEST_SCHEMA = "block int, shard int, keys binary, counts binary"
+REPLY_SCHEMA = "block int, shard int, counts binary, subtotals array<long>"
+
+_GROUPS_PER_TASK = 3
 
 # From a shard's distinct keys and their totals, one row per key, to the columns that the blocks get back.
 Finish = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -26,20 +28,26 @@ Finish = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 def requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
     """A block's parcels, for distinct uniform 64-bit ``keys`` in ascending order with a row of ``counts`` each."""
-    shard_of = ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
+    shard_of = (keys >> 32) * np.uint64(shards) >> 32
     starts = np.flatnonzero(differs_from_previous(shard_of))
     bounds = np.append(starts, len(keys))
     return pa.table(
         {
-            "block": np.full(len(starts), block),
-            "shard": shard_of[starts],
+            "block": np.full(len(starts), block, np.int32),
+            "shard": shard_of[starts].astype(np.int32),
             "keys": _binary(keys, bounds * keys.itemsize),
             "counts": pack_counts(counts, bounds),
         }
     )
 
 
-def sum_by_key(parcels: DataFrame, finish: Finish | None = None) -> DataFrame:
+def grouped_by_number(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """Group by a ``column`` of numbers below ``count``, with the same few groups in each task at any corpus size."""
+    tasks = max(-(-count // _GROUPS_PER_TASK), min(count, rows.sparkSession.sparkContext.defaultParallelism))
+    return rows.repartitionById(tasks, column).groupBy(column)
+
+
+def sum_by_key(parcels: DataFrame, shards: int, finish: Finish | None = None) -> DataFrame:
     """Answer all :func:`requests`. Each block then gives its replies to :func:`read_replies`."""
 
     def answer(shard: pa.Table) -> pa.Table:
@@ -49,12 +57,13 @@ def sum_by_key(parcels: DataFrame, finish: Finish | None = None) -> DataFrame:
         order = np.argsort(keys)
         is_new = differs_from_previous(keys[order])
         starts = np.flatnonzero(is_new)
-        totals = np.add.reduceat(unpack_counts(shard["counts"]).reshape(len(keys), -1)[order], starts)
+        totals = np.add.reduceat(unpack_counts(shard["counts"]).reshape(len(keys), -1).take(order, axis=0), starts)
         if finish:
             totals = finish(keys[order[starts]], totals)
 
-        replies = np.empty((len(keys), totals.shape[1]), np.int64)
-        replies[order] = totals[np.cumsum(is_new) - 1]
+        key_numbers = np.empty(len(keys), np.int64)
+        key_numbers[order] = np.cumsum(is_new) - 1
+        replies = totals.take(key_numbers, axis=0)
         # The lowest bit of the first column tells one of the blocks that it owns the key.
         replies[:, 0] <<= 1
         replies[np.minimum.reduceat(order, starts), 0] |= 1
@@ -62,7 +71,7 @@ def sum_by_key(parcels: DataFrame, finish: Finish | None = None) -> DataFrame:
         counts = pack_counts(replies, byte_bounds // keys.itemsize)
         return pa.table({"block": shard["block"], "shard": shard["shard"], "counts": counts, "subtotals": subtotals})
 
-    return parcels.groupBy("shard").applyInArrow(answer, REPLY_SCHEMA)
+    return grouped_by_number(parcels, "shard", shards).applyInArrow(answer, REPLY_SCHEMA)
 
 
 def read_replies(replies: pa.Table, key_count: int) -> tuple[np.ndarray, np.ndarray]:

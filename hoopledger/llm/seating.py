@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from hoopledger.llm.arrays import scramble
+from hoopledger.llm.arrays import cache_sized, scramble
 
 # Up to this many customers the Stirling numbers are tabulated. A larger dish is drawn from its law's limiting mean
 # and variance, in constant time, so that a word pair may occur billions of times.
@@ -53,12 +53,15 @@ class Restaurant:
             stirling = np.append(joining, 0) + np.append(0, stirling)
             tables[dishes] += _draw_power_series(stirling, log_odds[dishes], keys[dishes])
 
-        mean, variance = self.further_tables(customers[large], log_odds[large])
-        drawn = variance / mean * gamma(mean * mean / variance, keys[large]) + uniform(keys[large])
-        tables[large] += np.minimum(drawn, customers[large] - 1).astype(np.int64)
+        tables[large] += cache_sized(self._draw_further_tables)(customers[large], log_odds[large], keys[large])
         return tables
 
-    def further_tables(self, customers: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _draw_further_tables(self, customers: np.ndarray, log_odds: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        mean, variance = self._saddle_point(customers, log_odds)
+        drawn = variance / mean * gamma(mean * mean / variance, keys) + uniform(keys)
+        return np.minimum(drawn, customers - 1).astype(np.int64)
+
+    def _saddle_point(self, customers: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The mean and variance of a large dish's tables beyond the first, at the saddle point of their law.
 
         That is the z with ``odds * z * (1 - z)^(d - 1) = customers - 1``. It is found as ``log(z / (1 - z))``.
@@ -79,6 +82,7 @@ def uniform(keys: np.ndarray) -> np.ndarray:
     return ((scramble(keys) >> 12).view(np.int64) + 0.5) * 2.0**-52
 
 
+@cache_sized
 def gamma(shapes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """A Gamma variate for each key, independent of its :func:`uniform` (Marsaglia and Tsang, 2000)."""
     keys = scramble(~keys)
@@ -99,8 +103,11 @@ def gamma(shapes: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _draw_power_series(coefficients: np.ndarray, log_x: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """For each x, an index i drawn with odds ``coefficients[i] * x^i``."""
-    powers = np.arange(len(coefficients))[:, None]
-    weights = np.exp(powers * log_x - powers[-1] * np.maximum(log_x, 0))
-    weights *= coefficients[:, None]
-    np.cumsum(weights, axis=0, out=weights)
-    return np.count_nonzero(weights < uniform(keys) * weights[-1], axis=0)
+    # Beyond these bounds the first or the last index is all but certain. Within them, no scaled power overflows.
+    log_x = np.clip(log_x, -15, 20)
+    x, power = np.exp(log_x), np.exp(-len(coefficients) / 2 * log_x)
+    running = np.zeros((len(coefficients) + 1, len(x)))
+    for index, coefficient in enumerate(coefficients / coefficients[0] ** 0.5):
+        np.add(running[index], coefficient * power, out=running[index + 1])
+        power *= x
+    return (running[1:] < uniform(keys) * running[-1]).sum(axis=0, dtype=np.uint8)

@@ -66,7 +66,11 @@ def hash_words(data: bytes | np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     """Hash words eight bytes at a time. ``data`` must go on for seven bytes after the last word."""
     eight_bytes_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     lengths = ends - starts
-    pieces = (lengths + 7) >> 3
-    piece_starts = np.repeat(starts, pieces) + 8 * expand_ranges(0, pieces)
-    within_word = _LOW_BYTES[np.minimum(np.repeat(ends, pieces) - piece_starts, 8)]
-    return scramble(hash_runs(eight_bytes_from[piece_starts] & within_word, pieces) + lengths.view(np.uint64))
+    folded = scramble(eight_bytes_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+
+    long = np.flatnonzero(lengths > 8)
+    pieces = (lengths[long] - 1) >> 3
+    piece_starts = np.repeat(starts[long], pieces) + 8 * expand_ranges(1, pieces)
+    within_word = _LOW_BYTES[np.minimum(np.repeat(ends[long], pieces) - piece_starts, 8)]
+    folded[long] ^= scramble(hash_runs(eight_bytes_from[piece_starts] & within_word, pieces))
+    return scramble(folded)
