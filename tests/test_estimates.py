@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hoopledger.analytics.sketches import PERCENTILES, QUANTILE_STATS
 from hoopledger.analytics.views import STINT
-from hoopledger.models import forecasts, similarity
+from hoopledger.models import forecasts, similarity, unrecorded
 from hoopledger.models.salary import FEATURES
 from hoopledger.plans import inputs, league, players, salary_models, teams
 from hoopledger.sources.frames import small_frame
@@ -105,6 +105,23 @@ def test_nearly_all_comparable_players_are_among_the_true_nearest(spark, large_d
     assert list(found["other_salary"]) == list(stints["salary"].iloc[other])
 
 
+def test_estimates_beat_the_rate_per_minute_on_odd_seasons_without_seeing_them(lines):
+    key = ["player_name", "game_id"]
+    found = unrecorded.estimates(lines).toPandas().merge(lines.select(*key, "minutes").toPandas(), validate="1:1")
+    ratios = []
+    for stat in unrecorded.UNRECORDED:
+        even, odd = (found[found[stat].notna() & (found["season"] % 2 == parity)] for parity in (0, 1))
+        baseline = odd["minutes"] * even[stat].sum() / even["minutes"].sum()
+        ratios.append(((odd[f"est_{stat}"] - odd[stat]) ** 2).sum() / ((baseline - odd[stat]) ** 2).sum())
+    assert np.mean(ratios) < 0.85 and max(ratios) < 1
+    assert len(found) == lines.count() and (found.filter(like="est_") >= 0).all(axis=None)
+
+    hidden = {stat: F.when(F.col("season") % 2 == 0, F.col(stat)) for stat in unrecorded.UNRECORDED}
+    blind = unrecorded.estimates(lines.repartition(5).withColumns(hidden | {"blocks": F.lit(None).cast("int")}))
+    blind = found[key].merge(blind.toPandas())
+    assert blind["est_steals"].equals(found["est_steals"]) and blind["est_blocks"].isna().all()
+
+
 def test_archetypes_are_tight_settled_and_repeatable(spark, medium_dir):
     stats = inputs.stats(spark, medium_dir)
     found = players.player_archetypes(spark, medium_dir)
