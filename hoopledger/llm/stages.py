@@ -19,6 +19,8 @@ from hoopledger.sources.parquet import read_table
 
 TOXIC_FROM = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
+# About 100 MB as a hash table.
+MAX_BROADCAST_DECISIONS = 2_000_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give each document as many rows, from none to three, as :func:`training_mix` takes copies of it."""
     docs = one_row_per_id(docs)
-    copies = training_mix(docs).documents.select("doc_id", "copies")
+    copies = _to_join(training_mix(docs).documents.filter(F.col("copies") > 0).select("doc_id", "copies"))
     wrapped = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
     return wrapped.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
@@ -69,4 +71,9 @@ def training_mix(docs: DataFrame) -> Mix:
 
 
 def _only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    return docs.join(decisions.filter(~F.col("kept")).select("doc_id"), "doc_id", "anti").to(docs.schema)
+    return docs.join(_to_join(decisions.filter(~F.col("kept")).select("doc_id")), "doc_id", "anti").to(docs.schema)
+
+
+def _to_join(decisions: DataFrame) -> DataFrame:
+    """Stored rows of one or two integers, broadcast if they are few enough. Otherwise the join shuffles the texts."""
+    return F.broadcast(decisions) if decisions.count() <= MAX_BROADCAST_DECISIONS else decisions

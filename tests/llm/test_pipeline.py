@@ -9,11 +9,12 @@ import pytest
 
 import corpus_pipeline
 from hoopledger import cli
-from hoopledger.llm import jobs
+from hoopledger.llm import jobs, stages
 from hoopledger.llm.staging import SHUFFLE_CLEANUP_SETTING
 from hoopledger.sources.frames import small_frame
 from hoopledger.sources.parquet import write_table
-from tests.llm.support import ODD_ROWS, prose, with_clashing_columns, words_of
+from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns, words_of
+from tests.support import executed_plan, settings
 
 SCHEMAS = {
     "documents": "text string, doc_id long, source string",
@@ -59,6 +60,14 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert set(scratch.glob("*/*")) <= scratch_before and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == cleanup_before
 
 
+@pytest.mark.parametrize("limit, join", [(1, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_decisions_are_broadcast_only_up_to_their_limit(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(stages, "MAX_BROADCAST_DECISIONS", limit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = stages.drop_exact_duplicates(spark, documents(spark, enumerate("aAb")), "")
+        assert join in executed_plan(kept) and sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 @pytest.mark.parametrize("job", [*cli.jobs([jobs]).values(), corpus_pipeline.run])
 def test_empty_tables_give_an_empty_result(spark, no_rows_dir, job):
     assert job(spark, no_rows_dir).collect() == []
