@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.llm.staging import staged
@@ -20,7 +20,8 @@ from hoopledger.scratch import write_scratch_table
 
 SHARD_PIECES = 8192
 
-_PIECE_ORDER = [("length", "descending"), *[(name, "ascending") for name in ("doc_id", "copy", "start")]]
+_PIECE_KEY = ("doc_id", "copy", "start", "source", "cluster")
+_PIECE_ORDER = [("length", "descending"), *[(name, "ascending") for name in _PIECE_KEY]]
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def pack_documents(
     Returns one row per piece: ``doc_id``, ``copy``, ``source``, ``cluster``, its ``start`` and ``length`` in the
     document, and its ``bin_id`` and ``bin_offset``. Sizes may count words or any tokenizer's tokens.
 
-    Every row is packed, also one without an id. Rows that share an id are repeats that a mix asked for, numbered by
+    Every row is packed, also one without an id. Identical rows are repeats that a mix asked for, numbered by
     ``copy``. Null is a source like any other, and a null cluster conflicts with none. A row of null or zero size gives
     one piece of length 0 in no bin. Ties go to the smaller id, and to the bin that was opened first.
     """
@@ -70,7 +71,7 @@ def pack_documents(
         bin_ids = [number * shards + key[0].as_py() for number in bins]
         return shard.append_column("bin_id", pa.array(bin_ids)).append_column("bin_offset", pa.array(offsets))
 
-    dealt = to_place.withColumn("shard", F.pmod(F.xxhash64("doc_id", "copy", "start"), F.lit(shards)))
+    dealt = to_place.withColumn("shard", F.pmod(F.xxhash64(*_PIECE_KEY, "length"), F.lit(shards)))
     return dealt.groupBy("shard").applyInArrow(pack_shard, empty.schema).unionByName(empty)
 
 
@@ -94,13 +95,14 @@ def best_fit(pieces: Iterable[Piece], rules: PackingRules) -> Iterator[tuple[int
 
 
 def _cut_into_pieces(docs: DataFrame, capacity: int) -> DataFrame:
-    size, repeats = F.col("size"), F.col("count")
-    copies_so_far = F.sum(repeats).over(Window.partitionBy("doc_id").orderBy("size", "source", "cluster"))
+    """Identical rows are counted, and then numbered in runs, so that a much-repeated one is spread over tasks."""
+    size, copy, last_copy = F.col("size"), F.col("copy"), F.col("count") - 1
     return (
         docs.groupBy("doc_id", "source", "cluster", F.greatest(size.cast("long"), F.lit(0)).alias("size"))
         .count()
-        .withColumn("copy", copies_so_far)
-        .withColumn("copy", F.explode(F.sequence(F.col("copy") - repeats, F.col("copy") - 1)))
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy, F.lit(SHARD_PIECES))))
+        .hint("rebalance")
+        .withColumn("copy", F.explode(F.sequence(copy, F.least(copy + SHARD_PIECES - 1, last_copy))))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(capacity))))
         .withColumn("length", F.least(size - F.col("start"), F.lit(capacity)))
         .select("doc_id", "copy", "source", "cluster", "start", "length")

@@ -69,6 +69,12 @@ def test_a_hot_source_a_hot_cluster_and_repeated_rows_over_several_shards(spark)
     assert_same_rows(rows_of(pack_documents(sized(spark, rows[::-1]).repartition(5), rules, shard_pieces=200)), pieces)
 
 
+def test_every_copy_of_a_much_repeated_row_gets_its_own_number_and_bin(spark):
+    pieces = pack_documents(sized(spark, [(1, "a", "x", 2000)] * 10_000)).collect()
+    assert sorted(piece.copy for piece in pieces) == list(range(10_000))
+    assert len({piece.bin_id for piece in pieces}) == 10_000
+
+
 def test_the_sample_documents_fill_their_sequences(spark, medium_dir):
     pieces = jobs.packed_sequences(spark, medium_dir).collect()
     words = sum(len(words_of(text)) for (text,) in read_rows(medium_dir, "documents", "text"))
