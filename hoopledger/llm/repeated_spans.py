@@ -30,12 +30,12 @@ _RESULT_SCHEMA = "doc_id long, text string, removed_sentences long, removed_word
 class SpanRule:
     """Which runs of sentences are compared.
 
-    A run of ``sentences`` starts at every sentence, and takes in more of them until it has ``min_words``, since a
-    few very short ones repeat by chance. A shorter run counts as well if it has ``long_words``.
+    A run needs this many ``sentences``, and also ``min_words``, so that stock phrases are left alone. A run of
+    fewer sentences counts as well if it has ``long_words``.
     """
 
     sentences: int = 3
-    min_words: int = 12
+    min_words: int = 20
     long_words: int = 40
 
 
@@ -78,14 +78,19 @@ def _sentence_bounds(words: Words) -> np.ndarray:
 
 def _runs(sentence_bounds: np.ndarray, text_ends: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """The first sentence and the length of each span. ``text_ends`` tells for each sentence where its text ends."""
-    first = np.arange(len(text_ends))
-    end = np.maximum(first + rule.sentences, np.searchsorted(sentence_bounds, sentence_bounds[:-1] + rule.min_words))
-    firsts, lengths = [first[end <= text_ends]], [(end - first)[end <= text_ends]]
+    cuts = np.arange(len(sentence_bounds))
+    # The shortest runs that start or end at each cut cover every longer one, so only they need a hash.
+    after = np.maximum(cuts + rule.sentences, np.searchsorted(sentence_bounds, sentence_bounds + rule.min_words))
+    before = np.searchsorted(sentence_bounds, sentence_bounds - rule.min_words, "right") - 1
+    before = np.minimum(cuts - rule.sentences, before)
+    only_backward = (before >= 0) & (after[np.maximum(before, 0)] != cuts)
+    firsts, ends = [cuts[:-1], before[only_backward]], [after[:-1], cuts[only_backward]]
     for length in range(1, rule.sentences):
-        fitting = first[first + length <= text_ends]
-        firsts.append(fitting[sentence_bounds[fitting + length] - sentence_bounds[fitting] >= rule.long_words])
-        lengths.append(np.full(len(firsts[-1]), length))
-    return np.concatenate(firsts), np.concatenate(lengths)
+        firsts.append(np.flatnonzero(sentence_bounds[length:] - sentence_bounds[:-length] >= rule.long_words))
+        ends.append(firsts[-1] + length)
+    first, end = np.concatenate(firsts), np.concatenate(ends)
+    within_text = end <= text_ends[first]
+    return first[within_text], (end - first)[within_text]
 
 
 def _hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:

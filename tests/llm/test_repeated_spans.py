@@ -23,15 +23,13 @@ def sentences_of(text):
 
 
 def spans_of(sentences, rule):
+    """Every run that the rule accepts, up to a length at which all do."""
     for start in range(len(sentences)):
         words = 0
-        for end in range(start + 1, len(sentences) + 1):
+        for end in range(start + 1, min(start + rule.min_words, len(sentences)) + 1):
             words += len(sentences[end - 1])
-            if end - start < rule.sentences and words >= rule.long_words:
+            if words >= (rule.long_words if end - start < rule.sentences else rule.min_words):
                 yield start, end
-            elif end - start >= rule.sentences and words >= rule.min_words:
-                yield start, end
-                break
 
 
 def assert_matches_plain_python(result, texts, rule):
