@@ -67,6 +67,7 @@ def _merge_lines(workspace: Workspace, namespace: str, delivery: Delivery) -> No
     else:
         lines.overwrite(filed)
         lines.apply(corrections.line_change(lines.read(), filed.limit(0), *fixes))
+    lines.compact_if_due()
     columns = corrections.standing_lines(filed).drop("fix_id").columns
     lines.publish(f"{namespace}.{BOX_SCORES.dataset}", columns, "NOT removed")
 
@@ -78,6 +79,7 @@ def _merge_salaries(workspace: Workspace, namespace: str, delivery: Delivery) ->
         delivered.append(corrections.delivered_salaries(salary_lines(delivery.salary_files)))
     salaries = workspace.table(SALARIES_TABLE, delivered[0], SALARIES.key)
     salaries.apply(corrections.salary_change(salaries.read(), *delivered))
+    salaries.compact_if_due()
     salaries.publish(f"{namespace}.{SALARIES.dataset}", [field.name for field in SALARIES.fields])
 
 

@@ -106,7 +106,7 @@ class StoredTable:
             self.overwrite(self.read())
 
     def compact_if_due(self) -> None:
-        """Compact once the changes cost a reader half as much as the snapshot, so that writing stays in proportion."""
+        """Compact once the changes cost a reader a third of what the snapshot does, so writing stays in proportion."""
 
         def cost(folder: str) -> int:
             size, count = files.bytes_and_files(self.spark, folder)
