@@ -46,7 +46,9 @@ def with_line_measures(lines: DataFrame) -> DataFrame:
     """Add per-36 rates, true shooting and the home flag to typed box-score lines."""
 
     def per36(stat: str) -> Column:
-        return F.expr(rounded_quotient_sql(f"{stat} * {STANDARD_MINUTES}L", "minutes", 1))
+        rate = F.expr(rounded_quotient_sql(f"{stat} * {STANDARD_MINUTES}L", "minutes", 1))
+        # Named twice, it gets a generated method of its own. Inlined, the code is too long for the JVM to compile.
+        return F.least(rate, rate)
 
     attempts_in_hundredths = f"fg_attempted * 100L + ft_attempted * {FREE_THROW_PERCENT}L"
     true_shooting = rounded_quotient_sql("points * 50L", attempts_in_hundredths, 3, "bigint")

@@ -21,7 +21,7 @@ def rounded_quotient_sql(whole: str, divisor: str, digits: int, divisor_type: st
     scale = 10**digits
     rough = f"(({whole}) * {scale}D / ({divisor}))"
     near_a_half = f"abs({rough}) < 1e18D AND abs({rough} - rint({rough})) > 0.5D - abs({rough}) * 1e-15D"
-    exact = _nearest_whole(f"CAST({whole} AS decimal(19)) * {scale}", f"try_cast({divisor} AS {divisor_type})")
+    exact = _nearest_whole(f"CAST({whole} AS decimal(19)) * {2 * scale} DIV CAST({divisor} AS {divisor_type})")
     return f"if({divisor} > 0, if({near_a_half}, {exact}, rint({rough})) / {scale}D + 0D, NULL)"
 
 
@@ -43,13 +43,14 @@ def sum_parts_sql(column: str, whole: bool = False) -> dict[str, str]:
 
 def mean_of_sums_sql(sums: dict[str, str], digits: int) -> str:
     """The rounded mean, given the sum of each of :func:`sum_parts_sql`; null without a value."""
-    scale, count = 10**digits, f"nullif({sums['values']}, 0)"
+    scale, count = 10**digits, sums["values"]
     if "units" in sums:
-        return rounded_quotient_sql(sums["units"], sums["values"], digits, "bigint")
-    thousandths = f"CAST({sums['thousandths']} * 0.001 AS decimal(37, 20))"
+        exact = _nearest_whole(f"{sums['units']} * {2 * scale} DIV {count}")
+        return f"if({count} > 0, {exact} / {scale}D, NULL)"
+    thousandths = f"CAST({sums['thousandths']} * 0.001 AS decimal(19, 3))"
     total = f"{thousandths} + try_cast(coalesce({sums['rest']}, 0) AS decimal(37, 20))"
-    exact = _nearest_whole(total, f"CAST({count} AS decimal(14)) * {1 / scale:.{digits}f}")
-    return f"({exact} / {scale}D + round({sums['huge']} / {count} * {_HEADROOM}, {digits}))"
+    exact = _nearest_whole(f"({total}) DIV ({count} * {0.5 / scale:.{digits + 1}f})")
+    return f"if({count} > 0, {exact} / {scale}D + round({sums['huge']} / {count} * {_HEADROOM}, {digits}), NULL)"
 
 
 def rounded_mean_sql(column: str, digits: int, whole: bool = False) -> str:
@@ -62,7 +63,6 @@ def stable_mean_sql(column: str) -> str:
     return f"try_divide(sum(rint({column} * 1e9D)), count({column}) * 1e9D)"
 
 
-def _nearest_whole(dividend: str, divisor: str) -> str:
-    """The whole number nearest to a decimal over a positive one. Spark's ``/`` would round before we could."""
-    size, divisor = f"abs({dividend})", f"({divisor})"
-    return f"sign({dividend}) * ({size} DIV {divisor} + int({size} % {divisor} * 2 >= {divisor}))"
+def _nearest_whole(halves: str) -> str:
+    """Round a quotient, given the number of whole halves in it. Spark's ``DIV`` is exact, whereas ``/`` rounds."""
+    return f"round({halves} * 0.5D)"

@@ -8,14 +8,11 @@ is below the penalty, so no coefficient is off by more than ``|residual| / penal
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.operators.joins import HOT_KEY_ROWS, union_all
-from hoopledger.scratch import write_scratch_table
+from hoopledger.scratch import cached, write_scratch_table
 
 _MAX_STEPS = 10_000
 
@@ -45,17 +42,17 @@ def ridge_coefficients(
     state = unknowns.selectExpr(
         *(f"`{problem}` AS problem", "unknown_no", "unknown_slices", "diagonal", "residual"),
         *("0D AS coefficient", "0D AS direction", "0D AS image", "double('inf') AS last_energy", "1D AS last_step"),
+        "false AS solved",
     )
     solved = []
-    with _partitioned(matrix, "unknown") as by_unknown, _partitioned(matrix, "equation") as by_equation:
+    with cached(_dealt(matrix, "unknown")) as by_unknown, cached(_dealt(matrix, "equation")) as by_equation:
         for _ in range(_MAX_STEPS):
             state = write_scratch_table(_with_gradient_image(state, by_unknown, by_equation, penalty))
-            steps = write_scratch_table(_step_sizes(state, tolerance * penalty))
-            solved.append(state.join(steps.filter("solved"), "problem", "semi"))
-            if steps.filter("NOT solved").isEmpty():
-                coefficients = union_all(solved).select("unknown_no", "coefficient")
-                return unknowns.join(coefficients, "unknown_no").select(problem, "unknown", "coefficient")
-            state = _advance(state.join(steps.filter("NOT solved"), "problem"))
+            solved.append(state.filter("solved").select("unknown_no", "coefficient"))
+            state = state.filter("NOT solved").drop("solved")
+            if state.isEmpty():
+                return unknowns.join(union_all(solved), "unknown_no").select(problem, "unknown", "coefficient")
+            state = _advance(state.join(_step_sizes(state, tolerance * penalty), "problem"))
     raise ArithmeticError("Ridge regression did not converge.")
 
 
@@ -66,16 +63,9 @@ def _numbered(terms: DataFrame, problem: str, side: str, slice_terms: int, *aggr
     return write_scratch_table(distinct.withColumn(f"{side}_no", F.monotonically_increasing_id()))
 
 
-@contextmanager
-def _partitioned(matrix: DataFrame, side: str) -> Iterator[DataFrame]:
-    """The stored ``matrix``, cached by number and slice of one side. A lost partition is rebuilt from the table."""
+def _dealt(matrix: DataFrame, side: str) -> DataFrame:
     sliced = matrix.withColumn("slice", F.pmod(F.xxhash64("unknown_no", "equation_no"), F.col(f"{side}_slices")))
-    cached = sliced.repartition(f"{side}_no", "slice").persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+    return sliced.repartition(f"{side}_no", "slice")
 
 
 def _multiply(matrix: DataFrame, vector: DataFrame, side: str, other: str) -> DataFrame:
@@ -90,9 +80,10 @@ def _multiply(matrix: DataFrame, vector: DataFrame, side: str, other: str) -> Da
 
 def _with_gradient_image(state: DataFrame, by_unknown: DataFrame, by_equation: DataFrame, penalty: float) -> DataFrame:
     state = state.withColumn("gradient", F.expr("residual / diagonal"))
-    fitted = _multiply(by_unknown, state.withColumnRenamed("gradient", "value"), "unknown", "equation")
+    unsolved = state.filter("NOT solved").withColumnRenamed("gradient", "value")
+    fitted = _multiply(by_unknown, unsolved, "unknown", "equation")
     gathered = _multiply(by_equation, fitted, "equation", "unknown")
-    joined = state.join(gathered.hint("shuffle_hash"), ["unknown_no", "unknown_slices"])
+    joined = state.join(gathered.hint("shuffle_hash"), ["unknown_no", "unknown_slices"], "left")
     return joined.withColumn("gradient_image", F.col("value") + penalty * F.col("gradient")).drop("value")
 
 
@@ -104,7 +95,7 @@ def _step_sizes(state: DataFrame, small_residual: float) -> DataFrame:
     )
     return sums.selectExpr(
         *("problem", "solved", "energy", "energy / last_energy AS momentum"),
-        "try_divide(energy, curvature - momentum * energy / last_step) AS step",
+        "if(solved, 0, energy / (curvature - momentum * energy / last_step)) AS step",
     )
 
 
@@ -115,5 +106,5 @@ def _advance(state: DataFrame) -> DataFrame:
     return turned.selectExpr(
         *("problem", "unknown_no", "unknown_slices", "diagonal", "residual - step * image AS residual"),
         *("coefficient + step * direction AS coefficient", "direction", "image"),
-        *("energy AS last_energy", "step AS last_step"),
+        *("energy AS last_energy", "step AS last_step", "solved"),
     )

@@ -32,26 +32,25 @@ class Delivery:
     raw_salaries: DataFrame | None = None
     salary_files: DataFrame | None = None
 
+    def merge_into(self, spark: SparkSession, namespace: str) -> DataFrame:
+        """Bring ``player_box_scores``, ``player_salaries`` and their views up to date, and sum up each season.
+
+        Only rows that change are written. Every stored row keeps its origin, so the tables come out the same however
+        the deliveries are cut, ordered or repeated. The namespace must not also be one that a full refresh loads.
+        """
+        catalog.create_namespace(spark, namespace, NAMESPACE_DESCRIPTION)
+        workspace = Workspace(spark, spark.catalog.getDatabase(namespace).locationUri)
+        run_concurrently(spark, lambda merge: merge(workspace, namespace, self), (_merge_lines, _merge_salaries))
+        definitions = views.catalog_definitions(namespace)
+        for name in _VIEWS:
+            catalog.replace_view(spark, f"{namespace}.{name}", definitions[name])
+        return write_scratch_table(_season_totals(spark, namespace))
+
 
 def update_warehouse(spark: SparkSession, update_dir: str, namespace: str) -> DataFrame:
     """Merge one delivery of box scores, corrections and salaries into the namespace, and sum up each season."""
     present = [part.name for part in fields(Delivery) if files.exists(spark, table_path(update_dir, part.name))]
-    return merge_into(namespace, Delivery(**{name: read_table(spark, update_dir, name) for name in present}), spark)
-
-
-def merge_into(namespace: str, delivery: Delivery, spark: SparkSession) -> DataFrame:
-    """Bring ``player_box_scores``, ``player_salaries`` and their views up to date, and sum up each season.
-
-    Only rows that change are written. Every stored row keeps its origin, so the tables come out the same however the
-    deliveries are cut, ordered or repeated. The namespace must not also be one that a full refresh loads.
-    """
-    catalog.create_namespace(spark, namespace, NAMESPACE_DESCRIPTION)
-    workspace = Workspace(spark, spark.catalog.getDatabase(namespace).locationUri)
-    run_concurrently(spark, lambda merge: merge(workspace, namespace, delivery), (_merge_lines, _merge_salaries))
-    definitions = views.catalog_definitions(namespace)
-    for name in _VIEWS:
-        catalog.replace_view(spark, f"{namespace}.{name}", definitions[name])
-    return write_scratch_table(_season_totals(spark, namespace))
+    return Delivery(**{name: read_table(spark, update_dir, name) for name in present}).merge_into(spark, namespace)
 
 
 def _or_empty(raw: DataFrame | None, workspace: Workspace, layout: Layout) -> DataFrame:
@@ -62,11 +61,11 @@ def _merge_lines(workspace: Workspace, namespace: str, delivery: Delivery) -> No
     filed = corrections.storable_lines(_or_empty(delivery.raw_box_scores, workspace, BOX_SCORES))
     fixes = [] if delivery.box_score_fixes is None else [corrections.storable_fixes(delivery.box_score_fixes)]
     lines = workspace.table(LINES_TABLE, filed, BOX_SCORES.key)
-    if lines.exists():
-        lines.apply(corrections.line_change(lines.read(), filed, *fixes))
-    else:
+    if not lines.exists():
+        # A first load has nothing to be compared with.
         lines.overwrite(filed)
-        lines.apply(corrections.line_change(lines.read(), filed.limit(0), *fixes))
+        filed = filed.limit(0)
+    lines.apply(corrections.line_change(lines.read(), filed, *fixes))
     lines.compact_if_due()
     columns = corrections.standing_lines(filed).drop("fix_id").columns
     lines.publish(f"{namespace}.{BOX_SCORES.dataset}", columns, "NOT removed")
@@ -76,7 +75,7 @@ def _merge_salaries(workspace: Workspace, namespace: str, delivery: Delivery) ->
     exported = cleaning.clean_indexed(_or_empty(delivery.raw_salaries, workspace, SALARIES), SALARIES)
     delivered = [corrections.storable_salaries(exported)]
     if delivery.salary_files is not None:
-        delivered.append(corrections.delivered_salaries(salary_lines(delivery.salary_files)))
+        delivered.append(corrections.delivered_salaries(write_scratch_table(salary_lines(delivery.salary_files))))
     salaries = workspace.table(SALARIES_TABLE, delivered[0], SALARIES.key)
     salaries.apply(corrections.salary_change(salaries.read(), *delivered))
     salaries.compact_if_due()

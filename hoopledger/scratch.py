@@ -67,6 +67,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a repartitioned table on the executors for repeated joins. A lost partition is rebuilt from the table."""
+    df.persist()
+    try:
+        # Until the cache is filled, the planner does not know its partitioning.
+        df.count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 def write_scratch_table(df: DataFrame, *partition_columns: str) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table and read it back.
 
