@@ -29,7 +29,7 @@ from hoopledger.llm.seating import Restaurant, gamma
 from hoopledger.llm.staging import staged
 from hoopledger.llm.words import small_batches, split_words, utf8
 from hoopledger.operators.joins import union_all
-from hoopledger.scratch import scratch_scope, write_scratch_table
+from hoopledger.scratch import cached, scratch_scope, write_scratch_table
 from hoopledger.workspace import Workspace
 
 BLOCK_BYTES = 8 << 20
@@ -79,14 +79,16 @@ def score_texts(docs: DataFrame, model: PitmanYorModel = PitmanYorModel(), block
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text"), training.alias("training")))
     corpus_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
     shards = corpus_bytes // block_bytes + 1
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
+    blocks = parcels.dealt_by_number(texts.withColumn("block", block), "block", shards)
 
     asked = _by_block(lambda rows: _ask_for_pairs(rows, shards), parcels.REQUEST_SCHEMA, shards, blocks)
     pair_counts = write_scratch_table(parcels.sum_by_key(asked, shards))
     kept = Workspace(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         dishes = write_scratch_table(_by_block(_own_dishes, _DISH_SCHEMA, shards, blocks, pair_counts))
-        sweeps, seatings = _sample(dishes, model, shards, kept)
+        with cached(parcels.dealt_by_number(dishes, "block", shards)) as dishes:
+            sweeps, seatings = _sample(dishes, model, shards, kept)
 
     replies = [rows.withColumn("sweep", F.lit(sweep.number)) for sweep, rows in zip(sweeps, seatings)]
     replies = union_all([pair_counts.withColumn("sweep", F.lit(None)), *replies])
@@ -161,10 +163,10 @@ def _sample(
 
 
 def _by_block(step: Callable, schema: str, blocks: int, own: DataFrame, replies: DataFrame | None = None) -> DataFrame:
-    """Apply ``step`` to each block's own rows, and to its replies if there are any."""
-    groups = parcels.grouped_by_number(own, "block", blocks)
+    """Apply ``step`` to each block's ``own`` rows, which are dealt already, and to its replies if there are any."""
+    groups = own.groupBy("block")
     if replies is not None:
-        groups = groups.cogroup(parcels.grouped_by_number(replies.drop("subtotals"), "block", blocks))
+        groups = groups.cogroup(parcels.dealt_by_number(replies.drop("subtotals"), "block", blocks).groupBy("block"))
     return groups.applyInArrow(step, schema)
 
 

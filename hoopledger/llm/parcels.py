@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.llm.arrays import bounds_of, differs_from_previous
@@ -41,10 +41,10 @@ def requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> p
     )
 
 
-def grouped_by_number(rows: DataFrame, column: str, count: int) -> GroupedData:
-    """Group by a ``column`` of numbers below ``count``, with the same few groups in each task at any corpus size."""
+def dealt_by_number(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """Partition by a ``column`` of numbers below ``count``, with the same few of them in a task at any corpus size."""
     tasks = max(-(-count // _GROUPS_PER_TASK), min(count, rows.sparkSession.sparkContext.defaultParallelism))
-    return rows.repartitionById(tasks, column).groupBy(column)
+    return rows.repartitionById(tasks, column)
 
 
 def sum_by_key(parcels: DataFrame, shards: int, finish: Finish | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def sum_by_key(parcels: DataFrame, shards: int, finish: Finish | None = None) ->
         counts = pack_counts(replies, byte_bounds // keys.itemsize)
         return pa.table({"block": shard["block"], "shard": shard["shard"], "counts": counts, "subtotals": subtotals})
 
-    return grouped_by_number(parcels, "shard", shards).applyInArrow(answer, REPLY_SCHEMA)
+    return dealt_by_number(parcels, "shard", shards).groupBy("shard").applyInArrow(answer, REPLY_SCHEMA)
 
 
 def read_replies(replies: pa.Table, key_count: int) -> tuple[np.ndarray, np.ndarray]:
