@@ -32,7 +32,7 @@ from hoopledger.scratch import write_scratch_table
 CELL_BYTES = 8 << 20
 
 # A document weighs this much in a cell besides its text, which bounds the number of short ones that are compared.
-_BASE_WEIGHT = 8 << 10
+_BASE_WEIGHT = 32 << 10
 # A pair is verified unless its estimate falls short of the threshold by this many standard errors.
 _STANDARD_ERRORS = 5
 

@@ -76,14 +76,14 @@ def test_a_group_that_fills_many_cells_loses_no_link(spark):
     texts = [original] * 50 + [edited(original, seed, seed % 9) for seed in range(100, 250)] + stragglers
     texts += [edited(text, seed, 6) for seed, text in enumerate(stragglers, 300)]
     rows = list(enumerate(random.Random(7).sample(texts, len(texts))))
-    result = find_near_duplicates(documents(spark, rows), Similarity(shingle_words=2), cell_bytes=100_000)
+    result = find_near_duplicates(documents(spark, rows), Similarity(shingle_words=2), cell_bytes=400_000)
     assert_same_rows(rows_of(result), every_pair(rows, 2))
 
 
 def test_pairs_that_fall_into_different_cells_are_still_linked(spark):
     originals = [prose(seed, 100) for seed in range(20)]
     rows = list(enumerate(originals + [edited(text, 0, 1) for text in originals]))
-    assert_same_rows(rows_of(find_near_duplicates(documents(spark, rows), cell_bytes=5000)), every_pair(rows, 5))
+    assert_same_rows(rows_of(find_near_duplicates(documents(spark, rows), cell_bytes=20_000)), every_pair(rows, 5))
 
 
 def test_the_sample_documents(spark, medium_dir):
