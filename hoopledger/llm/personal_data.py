@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hoopledger.llm.documents import texts_by_id
 from hoopledger.llm.staging import staged
-from hoopledger.operators.joins import salted_join
+from hoopledger.operators.joins import as_lookup, salted_join
 from hoopledger.scratch import write_scratch_table
 
 
@@ -73,6 +73,9 @@ _PATTERN_SHAPES = ((1, 0), (2, 0), (1, 1), (0, 2))
 _CONTEXT_CHARS = 60
 # Every pattern counts as having this many more fillers that are no identifiers, so a few lucky ones prove nothing.
 _DOUBT = 2
+# A pattern must also hold this many times the identifiers that would stand beside its rarest word by chance. Otherwise
+# "the <code>" would be trusted wherever most codes happen to be e-mail addresses.
+_MIN_LIFT = 3
 
 
 @staged
@@ -89,13 +92,14 @@ def find_personal_data(
     A null or empty text has no span. Where two kinds are equally likely the later in the alphabet wins. Rows without
     an id are left out, and rows that share an id count once, with the greatest of their texts.
     """
-    mentions = write_scratch_table(_mentions(texts_by_id(docs)))
+    texts = texts_by_id(docs)
+    mentions = write_scratch_table(_mentions(texts))
     recognised, unknown = mentions.filter(F.col("kind").isNotNull()), mentions.filter(F.col("kind").isNull())
     seeds = recognised.select("instance", "kind")
     if known is not None:
         seeds = seeds.unionByName(known.select(F.lower("value").alias("instance"), "kind").dropna())
 
-    identifiers = _bootstrap(mentions, seeds, min_confidence, max_steps)
+    identifiers = _bootstrap(mentions, seeds, _word_shares(texts), min_confidence, max_steps)
     discovered = salted_join(unknown.drop("kind"), identifiers, ["instance"], "mentions", "doc_id")
     span = ["doc_id", "kind", "start", "end", "value"]
     return recognised.select(*span, F.lit(1.0).alias("confidence"), F.lit(True).alias("recognised")).unionByName(
@@ -129,10 +133,18 @@ def _matches(texts: DataFrame) -> DataFrame:
     return matches.repartition("doc_id").withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
+def _word_shares(texts: DataFrame) -> DataFrame:
+    counts = write_scratch_table(texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").count())
+    return counts.select("word", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
+
+
 def _patterns() -> Column:
     """The lexical patterns around a ``value``, from the text ``before`` and ``after`` it."""
-    near_before, near_after = F.right("before", F.lit(_CONTEXT_CHARS)), F.left("after", F.lit(_CONTEXT_CHARS))
-    before, after = (F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in (near_before, near_after))
+    before, after = _words(F.right("before", F.lit(_CONTEXT_CHARS))), _words(F.left("after", F.lit(_CONTEXT_CHARS)))
     slot = F.when(F.col("value").rlike(r"\p{L}"), "<code>").otherwise("<number>")
     patterns = [
         F.when(
@@ -161,7 +173,9 @@ def _mentions(texts: DataFrame) -> DataFrame:
     )
 
 
-def _bootstrap(mentions: DataFrame, seeds: DataFrame, min_confidence: float, max_steps: int) -> DataFrame:
+def _bootstrap(
+    mentions: DataFrame, seeds: DataFrame, word_shares: DataFrame, min_confidence: float, max_steps: int
+) -> DataFrame:
     """The seeds and what they lead to: ``instance``, ``kind``, ``confidence`` and the number of ``mentions``."""
     edges = write_scratch_table(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
     frequencies = mentions.groupBy("instance").agg(F.count("*").alias("mentions"))
@@ -173,7 +187,8 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame, min_confidence: float, max
 
     identifiers = likeliest_kinds(certain)
     for _ in range(max_steps):
-        trusted = write_scratch_table(_score_patterns(edges, identifiers).filter(F.col("confidence") >= min_confidence))
+        precise = write_scratch_table(_score_patterns(edges, identifiers).filter(F.col("confidence") >= min_confidence))
+        trusted = write_scratch_table(_beyond_chance(precise, identifiers, word_shares))
         known_before = identifiers.count()
         identifiers = likeliest_kinds(certain.unionByName(_score_instances(edges, trusted)))
         if identifiers.count() == known_before:
@@ -190,7 +205,15 @@ def _score_patterns(edges: DataFrame, identifiers: DataFrame) -> DataFrame:
         .withColumn("fillers", F.sum("fillers").over(Window.partitionBy("pattern")))
     )
     confidence = F.col("support") / (F.col("fillers") + _DOUBT)
-    return support.select("pattern", "kind", "fillers", F.round(confidence, 9).alias("confidence"))
+    return support.select("pattern", "kind", "support", "fillers", F.round(confidence, 9).alias("confidence"))
+
+
+def _beyond_chance(patterns: DataFrame, identifiers: DataFrame, word_shares: DataFrame) -> DataFrame:
+    words = patterns.select("pattern", F.explode(F.split("pattern", " ")).alias("word"))
+    rarest = words.join(word_shares, "word").groupBy("pattern").agg(F.min("share").alias("share"))
+    kinds = identifiers.groupBy("kind").agg(F.count("*").alias("known"))
+    compared = patterns.join(rarest, "pattern").join(as_lookup(kinds), "kind")
+    return compared.filter(F.col("support") >= _MIN_LIFT * F.col("known") * F.col("share")).select(*patterns.columns)
 
 
 def _score_instances(edges: DataFrame, trusted: DataFrame) -> DataFrame:

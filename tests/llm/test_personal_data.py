@@ -89,6 +89,11 @@ def test_discoveries_lead_to_new_patterns_and_those_to_new_discoveries(phone_boo
     assert found.filter("value = '555-0100'").count() == 3
 
 
+def test_a_word_that_stands_everywhere_is_no_pattern(spark):
+    texts = [f"the cat and the user{number}@mail.example the" for number in range(50)] + ["see the X86-64bit"]
+    assert discoveries(find_personal_data(documents(spark, enumerate(texts)))) == set()
+
+
 def test_given_seeds_may_be_of_a_new_kind(spark):
     docs = documents(spark, [(number, f"my passport no. is XK{number:06}.") for number in range(12)])
     seeds = small_frame(spark, [(f"XK{number:06}", "passport") for number in range(10)], "value string, kind string")
