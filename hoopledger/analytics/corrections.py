@@ -64,7 +64,8 @@ def changed_averages(stored_averages: DataFrame, lines: DataFrame, feed: DataFra
     touched = write_scratch_table(change.leaving.select(*stint).union(typed_fixes(feed).select(*stint)).distinct())
     measures = F.struct(*[name for name in stored_averages.columns if name not in views.STINT])
     old = matching(stored_averages, touched).select(*views.STINT, measures.alias("old"))
-    new = views.season_averages(matching(change.outcome(), touched)).select(*views.STINT, measures.alias("new"))
+    corrected = matching(standing_lines(change.outcome()), touched)
+    new = views.season_averages(corrected).select(*views.STINT, measures.alias("new"))
     kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     differing = null_safe_join(old, new, views.STINT, "full").filter(~F.col("old").eqNullSafe(F.col("new")))
     return differing.select(*views.STINT, "new.*", kind.alias("change_kind"))

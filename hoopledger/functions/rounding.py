@@ -7,8 +7,8 @@ kept for the values that need it. Everything here is SQL text, so that catalog v
 
 from __future__ import annotations
 
-# A double counts as the shortest numeral that reads back as it, to twenty decimals.
-_DECIMAL = "decimal(35, 20)"
+# A double counts as the shortest numeral that reads back as it, to eighteen decimals.
+_DECIMAL = "decimal(33, 18)"
 # From this size on, a value is added as a double, since the sum of many would not fit a decimal. A mean with such a
 # value in it may be off in its last digit.
 _HUGE = "1e12D"
@@ -34,9 +34,10 @@ def sum_parts_sql(column: str, whole: bool = False) -> dict[str, str]:
     if whole:
         return counted | {"units": f"bigint({column})"}
     plain = f"abs({column}) < 1e3D AND rint({column} * 1e3D) / 1e3D = {column}"
+    in_decimal = f"CAST(CAST({column} AS {_DECIMAL}) * 1000 AS decimal(31, 16))"
     return counted | {
         "thousandths": f"if({plain}, bigint(rint({column} * 1e3D)), 0)",
-        "rest": f"if({plain} OR abs({column}) >= {_HUGE}, NULL, CAST({column} AS {_DECIMAL}))",
+        "fine_thousandths": f"if({plain} OR abs({column}) >= {_HUGE}, NULL, {in_decimal})",
         "huge": f"if(abs({column}) >= {_HUGE}, {column} / {_HEADROOM}, 0)",
     }
 
@@ -45,11 +46,10 @@ def mean_of_sums_sql(sums: dict[str, str], digits: int) -> str:
     """The rounded mean, given the sum of each of :func:`sum_parts_sql`; null without a value."""
     scale, count = 10**digits, sums["values"]
     if "units" in sums:
-        exact = _nearest_whole(f"{sums['units']} * {2 * scale} DIV {count}")
-        return f"if({count} > 0, {exact} / {scale}D, NULL)"
-    thousandths = f"CAST({sums['thousandths']} * 0.001 AS decimal(19, 3))"
-    total = f"{thousandths} + try_cast(coalesce({sums['rest']}, 0) AS decimal(37, 20))"
-    exact = _nearest_whole(f"({total}) DIV ({count} * {0.5 / scale:.{digits + 1}f})")
+        # Spark rounds a double's shortest numeral. For sums of up to 14 digits, that is a half only if the mean is.
+        return f"round(try_divide({sums['units']}, {count}), {digits})"
+    thousandths = f"{sums['thousandths']} + coalesce({sums['fine_thousandths']}, 0)"
+    exact = _nearest_whole(f"({thousandths}) DIV ({count} * {500 / scale:g})")
     return f"if({count} > 0, {exact} / {scale}D + round({sums['huge']} / {count} * {_HEADROOM}, {digits}), NULL)"
 
 

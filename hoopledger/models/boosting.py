@@ -46,15 +46,10 @@ class BoostedModel:
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """``rows`` with the prediction added as ``output``. A model that had no training rows scores none."""
-        scored = self.predict_vectors(rows.withColumn("features", feature_vector(self.means)), output)
-        return scored.select(*rows.columns, output).filter(F.lit(self.training_rows > 0))
-
-    def predict_vectors(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction to rows that have their ``features`` as a vector."""
         if self.ensemble is None:
-            return rows.withColumn(output, F.lit(self.label_mean))
-        corrected = self.ensemble.transform(rows).withColumnRenamed("prediction", output)
-        return corrected.withColumn(output, self.label_mean + F.col(output))
+            return rows.withColumn(output, F.lit(self.label_mean)).filter(F.lit(self.training_rows > 0))
+        corrected = self.ensemble.transform(rows.withColumn("features", feature_vector(self.means)))
+        return corrected.select(*rows.columns, (self.label_mean + F.col("prediction")).alias(output))
 
 
 def fit_boosted(examples: Examples, settings: BoostingSettings = BoostingSettings()) -> BoostedModel:
@@ -76,6 +71,9 @@ def fit_boosted(examples: Examples, settings: BoostingSettings = BoostingSetting
         # The running prediction is stored with the rows, so no stage scores the trees of earlier ones.
         rows = materialize(rows.withColumn("residual", F.rint((F.col("label") - explained) / unit)))
         forest = learner.fit(rows)
+        if forest.totalNumNodes == settings.trees_per_stage:
+            # No tree found a split, so this stage and all later ones would add nothing but the noise of sampling.
+            break
         rows = forest.transform(rows).withColumn("explained", explained + stage_weight * F.col("prediction"))
         rows, trees = rows.drop("prediction"), trees + forest.trees
     ensemble = _ensemble(rows.sparkSession, trees, stage_weight / settings.trees_per_stage) if trees else None

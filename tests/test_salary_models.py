@@ -85,10 +85,11 @@ def test_every_stage_has_five_shallow_trees_and_an_empty_sample_does_no_harm(spa
     trees = salary_models.SalaryModels(spark, medium_dir, out_dir).get(salary.BOOSTED).ensemble.trees
     assert len(trees) == 20 * 5 and max(tree.depth for tree in trees) == 6
 
-    # Of twenty trees on 80% of one row, some see nothing.
+    # Of the twenty trees that these seeds grow on 80% of one row, some see nothing.
     frame = small_frame(spark, [(1, 1, 100)], "id int, x int, pay int")
-    model = fit_boosted(Examples.prepare(frame, ["id"], ["x"], "pay"), BoostingSettings(stages=4))
-    assert model.predict(frame, "guess").first().guess == 100
+    examples = Examples.prepare(frame, ["id"], ["x"], "pay")
+    for seed in range(4):
+        assert fit_boosted(examples, BoostingSettings(seed=seed)).predict(frame, "guess").first().guess == 100
 
 
 def test_weights_and_contributions_add_up_to_the_prediction(spark, medium_dir, out_dir, rows, linear):

@@ -7,7 +7,7 @@ from itertools import product
 
 from hoopledger.analytics.lineups import POSITIONS
 from hoopledger.plans import pay, salary_models
-from tests.support import assert_same_rows, game, payroll, played, rows_of, salary, stint
+from tests.support import assert_same_rows, game, line, payroll, played, rows_of, salary, stint
 
 DIRECTORY = [{"team_name": name, "team": name[0]} for name in ("Ants", "Aces", "Bees", "Cats", "Dogs")]
 TRADED = {
@@ -139,3 +139,15 @@ def test_no_unbeaten_lineup_is_missed(run):
     found = sorted(rows_of(run(pay.best_lineups_for_budget, raw_season_stats=stats, raw_salaries=salaries)))
     assert [row[:3] for row in found] == [(2019, cost, (tenths + 5) / 10) for cost, tenths in sorted(unbeaten)]
     assert [tuple(map(sum, zip(*map(dict.get, squads, row[3:])))) for row in found] == sorted(unbeaten)
+
+
+def test_extreme_cells_are_cut_and_rounded_exactly_from_the_export_to_the_report(run):
+    lines = [line(0, pts="1.99999999999999999", mins="12.3499999999"), line(0, player_name="Bo", mins="1e300")]
+    lines += [line(0, player_name="Cy", mins="1e-300")]
+    salaries = [salary("Ann", 10**15), salary("Bo", 25), salary("Cy", 16 * 10**6)]
+    result = run(pay.player_stats_with_salary, raw_box_scores=lines, raw_salaries=salaries)
+    assert sorted(rows_of(result.select("player_name", "mpg", "ppg", "cost_per_point", "ppg_per_million"))) == [
+        ("Ann", 12.3, 1.0, 1e15, 0.0),
+        ("Bo", 1e300, 10.0, 3.0, 400_000.0),
+        ("Cy", 0.0, 10.0, 1_600_000.0, 0.63),
+    ]
