@@ -5,8 +5,9 @@
    *canopy*, so a group of copies is met a few times rather than once per band.
 3. A canopy is cut into *cells* of bounded size. A task compares sketches within a cell, verifies the promising pairs,
    and returns only which groups merge. Pairs that are already connected are skipped, and no pair becomes a row.
-4. If a canopy has several cells, its documents outside its main group are compared with all its other cells. So no
-   candidate is lost, and a huge group of near copies costs time only in proportion to its stragglers.
+4. If a canopy has several cells, its documents outside its main group are compared with all its other cells, so that
+   no candidate is lost. Those with too many shingles of their own to be linked with anything are spared that. This
+   leaves few even in a huge group of near copies, or of pages on one template.
 """
 
 from __future__ import annotations
@@ -94,6 +95,15 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         )
 
 
+def _shingle_holders(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each batch, with the id of the document that has them, or null if several do."""
+    for batch in small_batches(batches):
+        sets = ShingleSets.of(utf8(batch["text"]), similarity.shingle_words)
+        shingles, places, holders = np.unique(sets.hashes, return_index=True, return_counts=True)
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), sets.sizes)[places]
+        yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": pa.array(doc_ids, mask=holders > 1)})
+
+
 def _with_smallest_id(keyed: DataFrame) -> DataFrame:
     """The rows that share their ``key`` with another, with the smallest of those ids as ``pivot`` in its place."""
     groups = keyed.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
@@ -128,7 +138,31 @@ class _Linker:
         divided = cell_counts.filter(F.col("cells") > 1)
         if not divided.isEmpty():
             labelled = write_scratch_table(_relabel(members.join(divided, "pivot", "semi"), within))
-            yield self._link(self._across_cells(labelled))
+            yield self._link(self._across_cells(write_scratch_table(self._linkable(labelled))))
+
+    def _linkable(self, members: DataFrame) -> DataFrame:
+        """The members that could reach the threshold with another, if the two had all that both share with anyone."""
+        texts = self.suspects.select("doc_id", "text").join(members, "doc_id", "semi")
+        own_counts = (
+            texts.mapInArrow(partial(_shingle_holders, similarity=self.similarity), "shingle long, doc_id long")
+            .groupBy("shingle")
+            .agg(F.when(F.count("*") == 1, F.min("doc_id")).alias("doc_id"))
+            .groupBy("doc_id")
+            .agg(F.count("*").alias("own"))
+        )
+        size, shared, percent = F.col("n_shingles"), F.col("shared"), self.similarity.percent
+        sizes = self.suspects.select("doc_id", "n_shingles").join(own_counts, "doc_id", "left").fillna({"own": 0})
+        profiles = write_scratch_table(members.join(sizes.withColumn("shared", size - F.col("own")), "doc_id"))
+        # One entry per set size, so the longest text bounds this list.
+        best_of_size = profiles.groupBy("pivot", size).agg(F.max(shared).alias("shared"))
+        partners = best_of_size.groupBy("pivot").agg(F.collect_list(F.struct(size, shared)).alias("partners"))
+
+        def within_reach(other: Column) -> Column:
+            most = F.least(shared, other.shared)
+            return 100 * most >= percent * (size + other.n_shingles - most)
+
+        linkable = profiles.join(as_lookup(partners), "pivot").filter(F.exists("partners", within_reach))
+        return linkable.select(*members.columns)
 
     def _cells_for(self, weight: Column) -> Column:
         return F.ceil(weight / self.cell_bytes)

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from hoopledger.llm import hyperminhash, jobs
+from hoopledger.llm import hyperminhash, jobs, near_duplicates
 from hoopledger.llm.near_duplicates import Similarity, find_near_duplicates
 from hoopledger.llm.shingles import ShingleSets
 from tests.llm.support import ODD_ROWS, assert_matches_statement, by_id, documents, prose, words_of
@@ -86,5 +86,18 @@ def test_pairs_that_fall_into_different_cells_are_still_linked(spark):
     assert_same_rows(rows_of(find_near_duplicates(documents(spark, rows), cell_bytes=20_000)), every_pair(rows, 5))
 
 
+def test_pages_on_one_template_do_not_meet_across_cells(spark, monkeypatch):
+    def counting(linker, members):
+        compared.update(row.doc_id for row in members.collect())
+        return across_cells(linker, members)
+
+    across_cells, compared = near_duplicates._Linker._across_cells, set()
+    monkeypatch.setattr(near_duplicates._Linker, "_across_cells", counting)
+    pages = [f"{prose(0, 100)} {prose(seed, 16)}" for seed in range(1, 200)]
+    rows = list(enumerate([*pages, pages[7] + " again"]))
+    assert_same_rows(rows_of(find_near_duplicates(documents(spark, rows), cell_bytes=400_000)), every_pair(rows, 5))
+    assert compared == {7, 199}
+
+
 def test_the_sample_documents(spark, medium_dir):
     assert_matches_statement(jobs.near_duplicate_groups(spark, medium_dir), "near_duplicate_groups", medium_dir)
