@@ -7,7 +7,7 @@ its sources, repeating as little as it can. Whole documents are then drawn from
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate, cycle
 
@@ -93,7 +93,7 @@ def _draw_documents(
     sized: DataFrame, pools: Mapping[Pattern, int], flow: Mapping[Pattern, Mapping[Source, int]], seed: int
 ) -> DataFrame:
     """Lay each pool's documents end to end in a seeded order, and go round them until its flow is drawn."""
-    plan: Sequence[tuple] = [
+    plan = [
         (list(pool), number, max(pools[pool], 1), sum(given.values()), list(given), list(accumulate(given.values())))
         for number, (pool, given) in enumerate(flow.items())
     ]
@@ -121,6 +121,7 @@ def _draw_documents(
 def _gap_fillers(laid: DataFrame) -> DataFrame:
     """The later documents that fit, first come first served, where a pool's last pass stopped short of its end."""
     size, room = F.col("size"), F.col("room")
+    # One document per pool at most straddles the end, which bounds the broadcast.
     gaps = laid.filter((room > 0) & (room < size)).select("pool", room.alias("gap"))
     trials = (
         laid.join(F.broadcast(gaps), "pool")
