@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by neighbour descent (Dong, Charikar and Li, WWW 2011), in Spark SQL alone.
 
-Points that lie next to each other in a few locality-preserving orders are the first guesses. In every round a point
+Points that lie next to each other in a few locality-preserving orders are the first guesses. In every pass a point
 then tries the neighbours of its neighbours. Both steps compare a point with a fixed number of others, however many
-points there are and however they crowd, and the number of rounds grows only about as their logarithm.
+points there are and however they crowd, and the number of passes grows only about as their logarithm.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from hoopledger.scratch import write_scratch_table
 _ORDERS = 4
 _PLANES_PER_ORDER = 40
 _ADJACENT = 8
-# The search ends with the first round that shortens the total distance by less than this share.
+# The search ends with the first pass that shortens the total distance by less than this share.
 _SETTLED = 0.005
 
 

@@ -26,7 +26,9 @@ candidates AS (
     JOIN anchors AS anchor ON own.season = anchor.season AND abs(len(own.folded) - len(anchor.folded)) <= 1
     WHERE list_bool_or([
         own.folded[:cut] = anchor.folded[:cut]
-        AND list_has_any([own.folded[cut + 1:], own.folded[cut + 2:]], [anchor.folded[cut + 1:], anchor.folded[cut + 2:]])
+        AND list_has_any(
+            [own.folded[cut + 1:], own.folded[cut + 2:]], [anchor.folded[cut + 1:], anchor.folded[cut + 2:]]
+        )
         FOR cut IN range(len(own.folded) + 1)
     ])
 ),
@@ -34,7 +36,9 @@ chosen AS (
     SELECT own, min(anchor.person_id) AS person_id, count(DISTINCT anchor.person_id) > 1 AS ambiguous
     FROM (
         FROM candidates
-        QUALIFY rank() OVER (PARTITION BY own ORDER BY abs(own.season - anchor.season), (own.team = anchor.team) IS NOT TRUE) = 1
+        QUALIFY rank() OVER (
+            PARTITION BY own ORDER BY abs(own.season - anchor.season), (own.team = anchor.team) IS NOT TRUE
+        ) = 1
     )
     GROUP BY own
 )

@@ -66,7 +66,6 @@ def _merge_lines(workspace: Workspace, namespace: str, delivery: Delivery) -> No
         lines.overwrite(filed)
         filed = filed.limit(0)
     lines.apply(corrections.line_change(lines.read(), filed, *fixes))
-    lines.compact_if_due()
     columns = corrections.standing_lines(filed).drop("fix_id").columns
     lines.publish(f"{namespace}.{BOX_SCORES.dataset}", columns, "NOT removed")
 
