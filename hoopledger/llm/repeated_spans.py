@@ -1,4 +1,9 @@
-"""Remove repeated passages by hashing sliding runs of sentences (after Raffel et al., JMLR 2020)."""
+"""Remove repeated passages by hashing sliding runs of sentences (after Raffel et al., JMLR 2020).
+
+A long passage may hold no such run, because it lacks punctuation or begins and ends within sentences. It is then
+represented by a stretch of its words, which winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003) picks alike in
+every copy.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopledger.llm.arrays import expand_ranges, hash_runs, run_numbers, sum_runs
+from hoopledger.llm.arrays import cache_sized, expand_ranges, hash_runs, sum_runs
 from hoopledger.llm.documents import texts_by_id
 from hoopledger.llm.staging import staged
 from hoopledger.llm.words import Words, small_batches, split_words, utf8
@@ -22,7 +27,7 @@ from hoopledger.scratch import write_scratch_table
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 _CLOSES_QUOTE = np.isin(np.arange(256), list(b"\"')]"))
 
-_SPAN_SCHEMA = "doc_id long, span long, words int, first int, sentences int, said_before boolean"
+_SPAN_SCHEMA = "doc_id long, span long, words int, first int, said_before boolean"
 _RESULT_SCHEMA = "doc_id long, text string, removed_sentences long, removed_words long"
 
 
@@ -31,12 +36,18 @@ class SpanRule:
     """Which runs of sentences are compared.
 
     A run needs this many ``sentences``, and also ``min_words``, so that stock phrases are left alone. A run of
-    fewer sentences counts as well if it has ``long_words``.
+    fewer sentences counts as well if it has ``long_words``. Where ``passage_words`` in a row enclose no run, a
+    stretch of ``long_words`` of them is compared, so that no verbatim repeat of that length is missed.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 40
+    passage_words: int = 50
+
+    def __post_init__(self) -> None:
+        if self.passage_words < self.long_words:
+            raise ValueError("passage_words must be at least long_words.")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -44,7 +55,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     Returns ``doc_id``, the remaining ``text``, ``removed_sentences`` and ``removed_words`` for every document, also
     when nothing of it remains. A sentence ends at a line feed, and with a word that ends in ``.``, ``!`` or ``?``.
-    Spans are compared by their length and a 64-bit hash, ignoring white space and the case of A to Z.
+    Spans are compared by their length and a 64-bit hash, ignoring white space and the case of A to Z. A repeated
+    stretch takes only its own words out of a sentence, and ``removed_sentences`` counts those that go whole.
 
     A text without repeats comes back unchanged, and a null text as empty. Rows without an id are left out, and rows
     that share an id count once, with the greatest of their texts.
@@ -55,7 +67,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 @staged
 def _repeats(texts: DataFrame, rule: SpanRule) -> DataFrame:
-    """For each document that has any, the ``first`` sentence and the length of its spans that are not the first."""
+    """For each document that has any, the ``first`` word and the length of its spans that are not the first."""
     key = ["span", "words"]
     spans = write_scratch_table(texts.mapInArrow(partial(_hash_spans, rule=rule), _SPAN_SCHEMA))
     counted = spans.groupBy(*key).agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("occurrences"))
@@ -64,7 +76,7 @@ def _repeats(texts: DataFrame, rule: SpanRule) -> DataFrame:
         salted_join(spans, repeated, key, "occurrences", "doc_id")
         .filter(F.col("said_before") | (F.col("doc_id") > F.col("first_doc")))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "sentences")).alias("repeats"))
+        .agg(F.collect_list(F.struct("first", "words")).alias("repeats"))
     )
 
 
@@ -93,21 +105,53 @@ def _runs(sentence_bounds: np.ndarray, text_ends: np.ndarray, rule: SpanRule) ->
     return first[within_text], (end - first)[within_text]
 
 
+def _sentence_spans(words: Words, rule: SpanRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word, the number of words and the hash of each run of sentences."""
+    sentence_bounds = _sentence_bounds(words)
+    text_bounds = np.searchsorted(sentence_bounds, words.bounds)
+    first, length = _runs(sentence_bounds, np.repeat(text_bounds[1:], np.diff(text_bounds)), rule)
+    sentence_hashes = hash_runs(words.hashes, np.diff(sentence_bounds))
+    hashes = hash_runs(sentence_hashes[expand_ranges(first, length)], length)
+    return sentence_bounds[first], sentence_bounds[first + length] - sentence_bounds[first], hashes
+
+
+def _stretches(
+    words: Words, run_starts: np.ndarray, run_lengths: np.ndarray, rule: SpanRule
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`_sentence_spans`, for the stretches that stand for the passages that enclose no run."""
+    passage_ends = np.arange(len(words.hashes)) + rule.passage_words
+    run_ends = np.full(len(words.hashes) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(run_ends, run_starts, run_starts + run_lengths)
+    # A run that touches the edge of a passage does not count: in another copy, no sentence may begin or end there.
+    encloses_run = np.minimum.accumulate(run_ends[:0:-1])[::-1] < passage_ends
+    within_text = passage_ends <= np.repeat(words.bounds[1:], words.counts)
+
+    @cache_sized
+    def least_word(passages: np.ndarray) -> np.ndarray:
+        choices = passages[:, None] + np.arange(rule.passage_words - rule.long_words + 1)
+        return passages + words.hashes[choices].argmin(axis=1)
+
+    @cache_sized
+    def hashes(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return hash_runs(words.hashes[expand_ranges(starts, lengths)], lengths)
+
+    starts = np.unique(least_word(np.flatnonzero(within_text & ~encloses_run)))
+    lengths = np.full(len(starts), rule.long_words)
+    return starts, lengths, hashes(starts, lengths)
+
+
 def _hash_spans(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = split_words(utf8(batch["text"]))
-        sentence_bounds = _sentence_bounds(words)
-        text_bounds = np.searchsorted(sentence_bounds, words.bounds)
-        text_of = run_numbers(np.diff(text_bounds))
-        first, length = _runs(sentence_bounds, text_bounds[text_of + 1], rule)
-        sentence_hashes = hash_runs(words.hashes, np.diff(sentence_bounds))
+        runs = _sentence_spans(words, rule)
+        first, length, hashes = map(np.concatenate, zip(runs, _stretches(words, *runs[:2], rule)))
+        text = np.searchsorted(words.bounds, first, "right") - 1
         spans = pd.DataFrame(
             {
-                "doc_id": batch["doc_id"].to_numpy()[text_of[first]],
-                "span": hash_runs(sentence_hashes[expand_ranges(first, length)], length).view(np.int64),
-                "words": (sentence_bounds[first + length] - sentence_bounds[first]).astype(np.int32),
-                "first": (first - text_bounds[text_of[first]]).astype(np.int32),
-                "sentences": length.astype(np.int32),
+                "doc_id": batch["doc_id"].to_numpy()[text],
+                "span": hashes.view(np.int64),
+                "words": length.astype(np.int32),
+                "first": (first - words.bounds[text]).astype(np.int32),
             }
         )
         yield pa.RecordBatch.from_pandas(spans.assign(said_before=spans.duplicated(["doc_id", "span"])), nthreads=1)
@@ -118,29 +162,33 @@ def _cut_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = utf8(batch["text"])
         repeat_counts = batch["repeats"].value_lengths().fill_null(0).to_numpy()
         words = split_words([text if count else b"" for text, count in zip(texts, repeat_counts)])
-        sentence_bounds = _sentence_bounds(words)
-        text_bounds = np.searchsorted(sentence_bounds, words.bounds)
-
         first, length = (field.to_numpy() for field in batch["repeats"].flatten().flatten())
-        removed = np.zeros(len(sentence_bounds) - 1, np.int64)
-        removed[expand_ranges(first + np.repeat(text_bounds[:-1], repeat_counts), length)] = 1
+        removed = _covered(first + np.repeat(words.bounds[:-1], repeat_counts), length, len(words.hashes))
 
-        extents = np.column_stack([words.starts[sentence_bounds[:-1]], words.ends[sentence_bounds[1:] - 1]])
+        extents = np.column_stack([words.starts, words.ends])
         for row in np.flatnonzero(repeat_counts):
-            own = slice(text_bounds[row], text_bounds[row + 1])
+            own = slice(words.bounds[row], words.bounds[row + 1])
             texts[row] = _remainder(texts[row], extents[own] - words.text_starts[row], removed[own])
+        sentence_bounds = _sentence_bounds(words)
+        gone_whole = (sum_runs(removed, sentence_bounds) == np.diff(sentence_bounds)).astype(np.int64)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "text": pa.array(texts, pa.binary()).view(pa.string()),
-                "removed_sentences": sum_runs(removed, text_bounds),
-                "removed_words": sum_runs(removed * np.diff(sentence_bounds), text_bounds),
+                "removed_sentences": sum_runs(gone_whole, np.searchsorted(sentence_bounds, words.bounds)),
+                "removed_words": sum_runs(removed, words.bounds),
             }
         )
 
 
+def _covered(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places, 1 if it lies in any of the ranges and otherwise 0."""
+    opened, closed = (np.bincount(edges, minlength=size + 1) for edges in (starts, starts + lengths))
+    return np.minimum(np.cumsum(opened - closed)[:size], 1)
+
+
 def _remainder(text: bytes, extents: np.ndarray, removed: np.ndarray) -> bytes:
-    """The stretches of kept sentences, joined by a line feed where one was cut out, and otherwise by a space."""
+    """The kept parts of a text, joined by a line feed where one was cut out, and otherwise by a space."""
     edges = np.flatnonzero(np.diff(removed, prepend=1, append=1))
     pieces, previous_end = [], 0
     for start, end in zip(extents[edges[::2], 0].tolist(), extents[edges[1::2] - 1, 1].tolist()):

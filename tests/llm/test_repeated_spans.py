@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import accumulate, pairwise
+
+import pytest
 
 from hoopledger.llm import jobs
 from hoopledger.llm.repeated_spans import SpanRule, remove_repeated_spans
+from hoopledger.llm.words import split_words
 from tests.llm.support import ODD_ROWS, by_id, documents, keyed, prose, read_rows, words_of
 from tests.support import rows_of
 
@@ -32,18 +36,33 @@ def spans_of(sentences, rule):
                 yield start, end
 
 
+def stretches_of(text, runs, rule):
+    """For each passage that encloses none of the runs, the stretch that begins with the word of the least hash."""
+    hashes = split_words([text.encode()]).hashes.tolist()
+    enclosing = {passage for start, end in runs for passage in range(end - rule.passage_words + 1, start)}
+    starts = {
+        min(range(passage, passage + rule.passage_words - rule.long_words + 1), key=hashes.__getitem__)
+        for passage in range(len(hashes) - rule.passage_words + 1)
+        if passage not in enclosing
+    }
+    return [(start, start + rule.long_words) for start in sorted(starts)]
+
+
 def assert_matches_plain_python(result, texts, rule):
     found, seen = keyed(result), set()
     assert found.keys() == texts.keys()
     for doc_id, text in texts.items():
-        sentences, removed = sentences_of(text), set()
-        for start, end in spans_of(sentences, rule):
-            if tuple(sentences[start:end]) in seen:
+        sentences, words, removed = sentences_of(text), words_of(text), set()
+        bounds = [0, *accumulate(map(len, sentences))]
+        spans = [(bounds[start], bounds[end], tuple(sentences[start:end])) for start, end in spans_of(sentences, rule)]
+        stretches = stretches_of(text, [span[:2] for span in spans], rule)
+        for start, end, content in spans + [(start, end, tuple(words[start:end])) for start, end in stretches]:
+            if content in seen:
                 removed.update(range(start, end))
-            seen.add(tuple(sentences[start:end]))
-        kept = [word for number, sentence in enumerate(sentences) if number not in removed for word in sentence]
-        assert found[doc_id][2:] == (len(removed), len(words_of(text)) - len(kept))
-        assert words_of(found[doc_id].text) == kept
+            seen.add(content)
+        gone_whole = sum(removed.issuperset(range(start, end)) for start, end in pairwise(bounds))
+        assert found[doc_id][2:] == (gone_whole, len(removed))
+        assert words_of(found[doc_id].text) == [word for place, word in enumerate(words) if place not in removed]
         assert removed or found[doc_id].text == text
 
 
@@ -72,6 +91,23 @@ def test_odd_rows_long_texts_and_a_passage_that_most_documents_share(spark):
     assert_matches_plain_python(remove_repeated_spans(documents(spark, rows)), by_id(rows), SpanRule())
 
 
+@pytest.mark.parametrize("sentence_words", [7, 17, 30, 1000])
+def test_no_passage_of_fifty_words_survives_twice_wherever_it_begins(spark, sentence_words):
+    original = [f"shared{n}" + "." * (n % sentence_words == sentence_words - 1) for n in range(120)]
+    own = {n: (prose(2 * n, 60), prose(2 * n + 1, 60)) for n in range(1, 70)}
+    rows = [(n, " ".join([before, *original[n : n + 50], after])) for n, (before, after) in own.items()]
+    found = keyed(remove_repeated_spans(documents(spark, [(0, " ".join(original)), *rows])))
+    assert found[0].text == " ".join(original)
+    for n, (before, after) in own.items():
+        assert 20 <= found[n].removed_words <= 50
+        assert found[n].text.startswith(before) and found[n].text.endswith(after)
+
+
+def test_a_stretch_must_fit_into_its_passage():
+    with pytest.raises(ValueError, match="passage_words"):
+        SpanRule(long_words=60)
+
+
 def test_the_sample_documents(spark, small_dir):
     texts = by_id(read_rows(small_dir, "documents", "doc_id", "text"))
     assert_matches_plain_python(jobs.texts_without_repeats(spark, small_dir), texts, SpanRule())
