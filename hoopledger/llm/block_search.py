@@ -1,8 +1,8 @@
 """Exact top-k inner-product search by block-max pruning (Mallia, Suel and Tonellotto, SIGIR 2024).
 
 The vectors are dealt into shards and the queries into batches, and one task searches one shard for one batch. Within
-a shard, vectors with consecutive ids form blocks. Each query visits the blocks in order of the most that they could
-score, and stops at the first that cannot reach its k-th best score so far.
+a shard, the vectors are renumbered so that similar ones are neighbours, and each range of numbers is a block. Each
+query visits the blocks in order of the most that they could score, until they cannot reach its k-th best score so far.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from hoopledger.scratch import write_scratch_table
 _NO_SCORE = np.iinfo(np.int64).min + 1
 # Below this squared length, no inner product of two vectors overflows a long.
 _MAX_SQUARED_LENGTH = 9.2e18
+_POWER_STEPS = 3
 
 
 @dataclass(frozen=True)
@@ -92,10 +93,13 @@ class BlockIndex:
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, block_rows: int) -> BlockIndex:
+        """Cut the vectors into blocks as they come or after renumbering, whichever gives the tighter extremes."""
         places = np.arange(0, len(ids), block_rows)[:, None] + np.arange(block_rows)
-        rows = np.minimum(places, len(ids) - 1)
+        given, padded = np.arange(len(ids)), np.minimum(places, len(ids) - 1)
+        choices = [order[padded] for order in (given, _similar_together(vectors, given, block_rows))]
+        rows = min(choices, key=lambda rows: np.ptp(vectors[rows], axis=1).sum())
         forward = vectors[rows]
-        return cls(ids[rows], places == rows, forward, forward.max(axis=1), forward.min(axis=1))
+        return cls(ids[rows], places == padded, forward, forward.max(axis=1), forward.min(axis=1))
 
     def upper_bounds(self, queries: np.ndarray) -> np.ndarray:
         """The most that each query can score in each block. A negative weight does best on the term's minimum."""
@@ -105,29 +109,69 @@ class BlockIndex:
         return bounds + rounding_error
 
     def search(self, queries: np.ndarray, k: int, excluded: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ``k`` best scores and their ids for each query, and how many blocks had to be scored in all."""
+        """The ``k`` best scores and their ids for each query, and how many blocks had to be scored in all.
+
+        The queries go down their orders together, in waves of 1, 1, 2, 4, ... blocks. Those that come to the same
+        block in a wave share one matrix product.
+        """
         bounds = self.upper_bounds(queries)
+        order = np.argsort(-bounds, axis=1)
         best_scores, best_ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
-        live, blocks_scored = np.arange(len(queries)), 0
-        for next_block in np.argsort(-bounds, axis=1).T:
-            live = live[bounds[live, next_block[live]] >= best_scores[live, -1]]
-            if not len(live):
-                break
-            blocks = next_block[live]
-            blocks_scored += len(blocks)
-            ids = self.ids[blocks]
-            allowed = self.filled[blocks] if excluded is None else self.filled[blocks] & (ids != excluded[live, None])
-            products = (self.forward[blocks] @ queries[live, :, None])[:, :, 0]
-            scores = np.where(allowed, products.astype(np.int64), _NO_SCORE)
-
-            improves = scores.max(axis=1) >= best_scores[live, -1]
-            rows = live[improves]
-            scores, ids = np.hstack([best_scores[rows], scores[improves]]), np.hstack([best_ids[rows], ids[improves]])
-            best = np.lexsort((ids, -scores))[:, :k]
-            best_scores[rows], best_ids[rows] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
+        blocks_scored = 0
+        for wave in np.split(order, 1 << np.arange(len(self.ids).bit_length()), axis=1):
+            due = np.zeros(bounds.shape, bool, order="F")
+            np.put_along_axis(due, wave, np.take_along_axis(bounds, wave, 1) >= best_scores[:, -1:], 1)
+            for block in np.flatnonzero(due.any(axis=0)):
+                rows = np.flatnonzero(due[:, block])
+                rows = rows[bounds[rows, block] >= best_scores[rows, -1]]
+                blocks_scored += len(rows)
+                ids = self.ids[block, self.filled[block]]
+                products = self.forward[block, : len(ids)] @ queries[rows].T
+                improves = products.max(axis=0) >= best_scores[rows, -1]
+                rows, scores = rows[improves], products.T[improves].astype(np.int64)
+                if excluded is not None:
+                    scores[ids == excluded[rows, None]] = _NO_SCORE
+                best_scores[rows], best_ids[rows] = _merged(best_scores[rows], best_ids[rows], scores, ids)
         return best_scores, best_ids, blocks_scored
 
 
+def _merged(
+    best_scores: np.ndarray, best_ids: np.ndarray, block_scores: np.ndarray, block_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best scores and ids once it has seen one more block."""
+    scores = np.hstack([best_scores, block_scores])
+    ids = np.hstack([best_ids, np.broadcast_to(block_ids, block_scores.shape)])
+    best = np.lexsort((ids, -scores))[:, : best_scores.shape[1]]
+    return np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
+
+
+def _similar_together(vectors: np.ndarray, rows: np.ndarray, block_rows: int) -> np.ndarray:
+    """Order ``rows`` by recursive bisection, so that the blocks have tight bounds whatever their ids are.
+
+    A part is sorted along the direction in which it spreads most, and cut at the block boundary that best separates
+    the two sides. Either side gets at least an eighth, which keeps the recursion shallow.
+    """
+    if len(rows) <= block_rows:
+        return rows
+    heights = _along_widest_spread(vectors[rows])
+    order = np.argsort(heights, kind="stable")
+    cuts = np.arange(block_rows, len(rows), block_rows)
+    cuts = cuts[len(cuts) // 8 : len(cuts) - len(cuts) // 8]
+    separation = np.cumsum(heights[order])[cuts - 1] ** 2 / (cuts * (len(rows) - cuts))
+    sides = np.split(rows[order], [cuts[separation.argmax()]])
+    return np.concatenate([_similar_together(vectors, side, block_rows) for side in sides])
+
+
+def _along_widest_spread(vectors: np.ndarray) -> np.ndarray:
+    """The centred vectors' coordinates on about their first principal axis, found by power iteration."""
+    centred = vectors - vectors.mean(axis=0, dtype=np.float64)
+    axis = centred[np.einsum("ij,ij->i", centred, centred).argmax()]
+    for _ in range(_POWER_STEPS):
+        axis = (centred @ axis) @ centred
+        axis /= np.linalg.norm(axis) or 1.0
+    return centred @ axis
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     stored = write_scratch_table(rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")))
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)

@@ -54,5 +54,22 @@ def test_blocks_that_cannot_reach_the_kth_score_are_not_scored():
     assert blocks_scored <= 2 * 40
 
 
+def test_topics_are_pruned_also_when_their_ids_are_scattered():
+    chance = np.random.default_rng(7)
+    topics = chance.integers(-50, 51, (40, 64))[chance.integers(0, 40, 8000)] + chance.integers(-5, 6, (8000, 64))
+    scores, ids, blocks_scored = BlockIndex.build(np.arange(8000), topics, 16).search(topics[::100], 5, None)
+    products = topics[::100] @ topics.T
+    assert (ids == np.argsort(-products, kind="stable")[:, :5]).all()
+    assert (scores == np.take_along_axis(products, ids, 1)).all()
+    assert blocks_scored <= 0.15 * 80 * 500
+
+
+def test_identical_and_empty_vectors_tie_by_id(spark):
+    for vector in ([], [3, -4]):
+        rows = [(n, vector) for n in range(60)]
+        result = top_k_search(vectors(spark, rows), vectors(spark, rows[::9]), 5, layout=SearchLayout(4, 40, 5))
+        assert_same_rows(rows_of(result), every_pair(rows, rows[::9], 5))
+
+
 def test_the_sample_embeddings(spark, small_dir):
     assert_matches_statement(jobs.nearest_embeddings(spark, small_dir), "nearest_embeddings", small_dir)
