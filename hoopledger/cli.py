@@ -113,7 +113,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             default=[],
             nargs=2,
             metavar=("NAME", "VALUE"),
-            help="an option of Spark's CSV reader, such as: multiLine true",
+            help="an option of Spark's CSV reader, for all exports (multiLine true) or one (team_payroll.sep ';')",
         )
     else:
         command.add_argument(

@@ -11,7 +11,7 @@ from hoopledger.analytics import cleaning
 from hoopledger.plans import inputs
 from hoopledger.session import run_concurrently
 from hoopledger.sources.catalog import row_counts
-from hoopledger.sources.csv_exports import find_export, read_export
+from hoopledger.sources.csv_exports import find_export, options_for, read_export
 from hoopledger.sources.frames import small_frame
 from hoopledger.sources.layouts import BOX_SCORES, LAYOUTS, PAYROLL, SALARIES, SEASON_STATS, Layout
 from hoopledger.sources.parquet import write_dataset, write_table
@@ -83,6 +83,6 @@ def clean_payroll(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def _read_exports(spark: SparkSession, raw_dir: str, csv_options: dict) -> dict[Layout, DataFrame]:
     def read(layout: Layout) -> DataFrame:
-        return read_export(spark, find_export(spark, raw_dir, layout), layout, **csv_options)
+        return read_export(spark, find_export(spark, raw_dir, layout), layout, **options_for(layout, csv_options))
 
     return dict(zip(LAYOUTS, run_concurrently(spark, read, LAYOUTS)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fnmatch import fnmatchcase
 from posixpath import basename
 
@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hoopledger.sources import files
 from hoopledger.sources.frames import small_frame
-from hoopledger.sources.layouts import ROW_INDEX, Layout
+from hoopledger.sources.layouts import LAYOUTS, ROW_INDEX, Layout
 
 # Quotes within a quoted cell are doubled, as in RFC 4180; Spark's own default is a backslash.
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -40,6 +40,17 @@ def find_export(spark: SparkSession, raw_dir: str, layout: Layout) -> str:
     return f"{raw_dir}/{found[0]}"
 
 
+def options_for(layout: Layout, options: Mapping[str, object]) -> dict[str, object]:
+    """The reader options of one export. ``player_salaries.multiLine`` overrides ``multiLine`` for that one alone."""
+    by_dataset = {"": {}} | {other.dataset: {} for other in LAYOUTS}
+    for key, value in options.items():
+        dataset, _, name = key.rpartition(".")
+        if dataset not in by_dataset:
+            raise ValueError(f"The CSV option {key!r} names no dataset.")
+        by_dataset[dataset][name] = value
+    return by_dataset[""] | by_dataset[layout.dataset]
+
+
 def read_export(spark: SparkSession, path: str, layout: Layout, **options) -> DataFrame:
     """An export as a raw table: ``row_idx`` and the layout's columns as text. Other columns are dropped.
 

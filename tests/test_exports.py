@@ -14,7 +14,7 @@ from hoopledger.analytics import cleaning
 from hoopledger.plans import maintenance, players, warehouse
 from hoopledger.plans.cleaning import import_exports, import_salary_files, transform_exports
 from hoopledger.sources import catalog
-from hoopledger.sources.csv_exports import read_csv, read_export
+from hoopledger.sources.csv_exports import options_for, read_csv, read_export
 from hoopledger.sources.layouts import BOX_SCORES, LAYOUTS, PAYROLL, SALARIES, SEASON_STATS
 from hoopledger.sources.salary_files import salary_lines
 from tests.support import assert_matches_statement, assert_same_rows, raw_frame, rows_of, settings, write_exports
@@ -85,6 +85,19 @@ def test_a_missing_column_stops_the_job_before_anything_is_written(spark, tmp_pa
     assert not (tmp_path / "processed").exists()
 
 
+def test_reader_options_can_be_given_for_one_export(spark, tmp_path):
+    raw_dir = write_exports(tmp_path / "raw", {})
+    (salaries,) = Path(raw_dir).glob("*Salaries*")
+    salaries.write_text(SALARY_HEADER.replace(",", ";") + '\n"Ann\nAmes";2019;$1,000;$1,200\n')
+    options = {"player_salaries.multiLine": True, "player_salaries.sep": ";", "sep": ","}
+    transform_exports(spark, raw_dir, str(tmp_path / "processed"), **options)
+    stored = spark.read.parquet(f"{tmp_path}/processed/player_salaries")
+    assert rows_of(stored.select("player_name", "salary")) == [("Ann\nAmes", 1000)]
+    assert options_for(BOX_SCORES, options) == {"sep": ","}
+    with pytest.raises(ValueError, match="names no dataset"):
+        options_for(BOX_SCORES, {"salaries.sep": ";"})
+
+
 def test_empty_exports_give_zeros(spark, tmp_path):
     report = transform_exports(spark, write_exports(tmp_path / "raw", {}), str(tmp_path / "processed"))
     assert_same_rows(rows_of(report), [(layout.dataset, 0, 0, 0, 0) for layout in LAYOUTS])
