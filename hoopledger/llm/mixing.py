@@ -1,7 +1,8 @@
 """Mix overlapping sources to target weights.
 
 Documents with the same set of sources form a pool. A min-cost flow decides how many words each pool gives to each of
-its sources, repeating as little as it can. Whole documents are then drawn from each pool in a seeded order.
+its sources, repeating as little as it can. Whole documents are then drawn from each pool in a seeded order. Where
+a long document leaves a gap, further rounds fill it with shorter ones, the least repeated first.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, floa
 
 # The flow network has one node per pool. It is solved in one place and broadcast, so a larger one is refused.
 MAX_POOLS = 200_000
-# After a pool's draw has stopped at a document that does not fit, so many more are tried in the gap that is left.
+# A pool gets further rounds while it lacks more than this share of its words.
+MAX_SHORTFALL = 0.01
+# A round tries so many documents after the first that does not fit. The others have their turn in the next.
 _GAP_TRIALS = 256
 
 _POOL_SCHEMA = "sources array<string>, pool long, pool_size long, drawn long, takers array<string>, ends array<long>"
@@ -49,8 +52,9 @@ def mix_sources(docs: DataFrame, weights: Weights, share: float = 1.0, max_passe
     """Choose copies of rows of ``doc_id``, ``sources`` and ``size`` that add up to ``share`` of all sizes.
 
     Each copy counts for one of its document's sources, and no document has more than ``max_passes`` copies. A source
-    gets less than its target only if its documents are used up by sources that share them. The result depends on
-    ``seed``, but not on the order or partitioning of the rows.
+    is routed less than its target only if its documents are used up by sources that share them. No pool gives more
+    than is routed from it, nor over :data:`MAX_SHORTFALL` less while another copy of any of its documents would fit.
+    The result depends on ``seed``, but not on the order or partitioning of the rows.
 
     Null is a source like any other, and a source without a weight gets nothing. A document with no sources, or of
     null or zero size, has no copies. Rows without an id are left out, and of rows that share one the largest counts.
@@ -74,7 +78,8 @@ def mix_sources(docs: DataFrame, weights: Weights, share: float = 1.0, max_passe
         routed.update(given)
     report = [(source, source_sizes[source], targets[source], routed[source]) for source in sources]
     report_schema = "source string, source_size long, target double, routed long"
-    return Mix(_draw_documents(sized, pools, flow, seed), small_frame(docs.sparkSession, report, report_schema))
+    documents = _draw_documents(sized, pools, flow, max_passes, seed)
+    return Mix(documents, small_frame(docs.sparkSession, report, report_schema))
 
 
 def _source_order(source: Source) -> tuple:
@@ -90,36 +95,62 @@ def _pool_sizes(sized: DataFrame) -> dict[Pattern, int]:
 
 @staged
 def _draw_documents(
-    sized: DataFrame, pools: Mapping[Pattern, int], flow: Mapping[Pattern, Mapping[Source, int]], seed: int
+    sized: DataFrame,
+    pools: Mapping[Pattern, int],
+    flow: Mapping[Pattern, Mapping[Source, int]],
+    max_passes: int,
+    seed: int,
 ) -> DataFrame:
     """Lay each pool's documents end to end in a seeded order, and go round them until its flow is drawn."""
     plan = [
         (list(pool), number, max(pools[pool], 1), sum(given.values()), list(given), list(accumulate(given.values())))
         for number, (pool, given) in enumerate(flow.items())
     ]
-    planned = sized.join(F.broadcast(small_frame(sized.sparkSession, plan, _POOL_SCHEMA)), "sources")
     size, offset, drawn, pool_size = map(F.col, ("size", "offset", "drawn", "pool_size"))
-    laid = (
-        OrderedBlocks.cut(planned.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")), ["pool"], ["draw", "doc_id"])
-        .with_running(sums_before={"offset": size})
-        .rows()
-        .withColumn("room", drawn % pool_size - offset)
+    whole_passes = F.when(size > 0, F.floor(drawn / pool_size)).otherwise(0).cast("int")
+    planned = sized.join(F.broadcast(small_frame(sized.sparkSession, plan, _POOL_SCHEMA)), "sources").withColumns(
+        {"draw": F.xxhash64(F.lit(seed), "doc_id"), "copies": whole_passes, "wanted": drawn % pool_size}
     )
-    in_last_pass = (size <= F.col("room")) | F.col("fills_gap").isNotNull()
-    copies = F.when(size > 0, F.floor(drawn / pool_size) + in_last_pass.cast("int")).otherwise(0).cast("int")
+    laid = _laid_out(planned)
+    chosen = _with_one_more_copy(laid, _first_fit(laid))
+    while not (spare := _spare_documents(chosen, max_passes)).isEmpty():
+        chosen = _with_one_more_copy(chosen, _first_fit(_laid_out(spare)))
 
     def taker(middle: Column, copy: Column) -> Column:
         position = F.least(copy * pool_size + middle, drawn - 1)
         return F.get("takers", F.size(F.filter("ends", lambda end: end <= position)))
 
-    counted_for = F.transform(F.array_repeat(offset + F.floor(size / 2), copies), taker)
-    return laid.join(_gap_fillers(laid), "doc_id", "left").select(
-        "doc_id", "sources", "size", copies.alias("copies"), counted_for.alias("counted_for")
-    )
+    counted_for = F.transform(F.array_repeat(offset + F.floor(size / 2), F.col("copies")), taker)
+    return chosen.select("doc_id", "sources", "size", "copies", counted_for.alias("counted_for"))
+
+
+def _laid_out(candidates: DataFrame) -> DataFrame:
+    """Add each document's ``offset`` in its pool's order, and the ``room`` that is left there of the words wanted."""
+    blocks = OrderedBlocks.cut(candidates, ["pool"], ["copies", "draw", "doc_id"])
+    laid = blocks.with_running(sums_before={"offset": F.col("size")}).rows()
+    return laid.withColumn("room", F.col("wanted") - F.col("offset")).drop("wanted")
+
+
+def _first_fit(laid: DataFrame) -> DataFrame:
+    return laid.filter(F.col("size").between(1, F.col("room"))).select("doc_id").unionByName(_gap_fillers(laid))
+
+
+def _with_one_more_copy(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    marked = documents.join(ids.withColumn("more", F.lit(1)), "doc_id", "left")
+    return write_scratch_table(marked.withColumn("copies", F.col("copies") + F.coalesce("more", F.lit(0))).drop("more"))
+
+
+def _spare_documents(chosen: DataFrame, max_passes: int) -> DataFrame:
+    """In the pools that have fallen short, the documents that may be copied again and fit the words ``wanted``."""
+    size, copies, drawn, wanted = map(F.col, ("size", "copies", "drawn", "wanted"))
+    totals = chosen.groupBy("pool", "drawn").agg((drawn - F.sum(size * copies)).alias("wanted"))
+    short = totals.filter(wanted > MAX_SHORTFALL * drawn).select("pool", "wanted")
+    spare = chosen.join(F.broadcast(short), "pool").filter((copies < max_passes) & size.between(1, wanted))
+    return spare.select("doc_id", "pool", "size", "copies", "draw", "wanted")
 
 
 def _gap_fillers(laid: DataFrame) -> DataFrame:
-    """The later documents that fit, first come first served, where a pool's last pass stopped short of its end."""
+    """The later documents that fit, first come first served, where a pool's round stopped short of its end."""
     size, room = F.col("size"), F.col("room")
     # One document per pool at most straddles the end, which bounds the broadcast.
     gaps = laid.filter((room > 0) & (room < size)).select("pool", room.alias("gap"))
@@ -137,4 +168,4 @@ def _gap_fillers(laid: DataFrame) -> DataFrame:
         return F.when(trial.size <= state.gap, filled).otherwise(state)
 
     outcome = F.aggregate("trials", F.struct("gap", F.slice("trials", 1, 0).alias("taken")), try_next)
-    return trials.select(F.explode(outcome.taken.doc_id).alias("doc_id"), F.lit(True).alias("fills_gap"))
+    return trials.select(F.explode(outcome.taken.doc_id).alias("doc_id"))

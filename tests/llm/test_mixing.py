@@ -57,6 +57,18 @@ def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
     assert sorted(mix_sources(sized(spark, rows), {"web": 7, "books": 3}, seed=1).documents.collect()) != sorted(chosen)
 
 
+def test_short_documents_fill_the_gap_that_a_very_long_one_leaves(spark):
+    targets = {"a": 280_000, "b": 450_000, "c": 950_000}
+    rows = [(n, ["abc"[n % 3]], 1_000_000 if n < 3 else 100) for n in range(3 * 3001)]
+    mix = mix_sources(sized(spark, rows), targets, share=sum(targets.values()) / 3_900_000)
+    assert Counter((*row.sources, row.copies) for row in mix.documents.collect() if row.copies) == {
+        ("a", 1): 2800,
+        ("b", 1): 1500,
+        ("b", 2): 1500,
+        ("c", 3): 3000,
+    }
+
+
 def test_odd_rows(spark):
     rows = [(1, ["é"], 1), (2, [None], 14), (2, [None], 3), (3, ["Z"], 1), (4, ["Z"], None), (5, None, 4)]
     mix = mix_sources(sized(spark, [*rows, (None, ["Z"], 9)]), repeating_weights(5, 2, 1))
