@@ -10,7 +10,7 @@ from hoopledger.analytics.views import STINT
 from hoopledger.functions.names import fold_name
 from hoopledger.functions.nulls import all_known
 from hoopledger.operators.fuzzy import within_one_edit
-from hoopledger.operators.joins import as_lookup, null_safe_join
+from hoopledger.operators.joins import as_lookup, never_broadcast, null_safe_join
 from hoopledger.scratch import write_scratch_table
 
 
@@ -28,7 +28,7 @@ def person_ids(lines: DataFrame, stats: DataFrame, salaries: DataFrame) -> DataF
     anchors = write_scratch_table(_with_people(rows.filter(is_anchor)))
     others = rows.filter(~is_anchor)
     choices = _choices(others.filter(all_known("folded")), anchors)
-    placed = null_safe_join(others, as_lookup(choices), ["folded", "season", "team"], "left")
+    placed = null_safe_join(others, never_broadcast(as_lookup(choices)), ["folded", "season", "team"], "left")
     everyone = anchors.unionByName(placed, allowMissingColumns=True).fillna({"ambiguous": False})
     return everyone.select("source", *STINT, F.coalesce("person_id", "folded").alias("person_id"), "ambiguous")
 
@@ -53,7 +53,7 @@ def _with_people(anchors: DataFrame) -> DataFrame:
         .withColumn("first_year", F.when(continues, None).otherwise(born))
         .select("folded", "born", F.concat_ws(":", "folded", F.max("first_year").over(by_year)).alias("person_id"))
     )
-    return anchors.join(as_lookup(people), ["folded", "born"])
+    return anchors.join(never_broadcast(as_lookup(people)), ["folded", "born"])
 
 
 def _choices(others: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -67,10 +67,11 @@ def _choices(others: DataFrame, anchors: DataFrame) -> DataFrame:
     lowest = F.coalesce(F.min("own_team.lowest"), F.min("lowest"))
     highest = F.coalesce(F.max("own_team.highest"), F.max("highest"))
     nearest = _nearest_places(others.select("folded", "season").distinct(), by_season.select(*place))
+    stints = others.select("folded", "season", "team").distinct()
     return (
-        null_safe_join(others.select("folded", "season", "team").distinct(), nearest, ["folded", "season"])
-        .join(as_lookup(by_season), place)
-        .join(by_team, [*place, "team"], "left")
+        null_safe_join(stints, never_broadcast(nearest), ["folded", "season"])
+        .join(never_broadcast(as_lookup(by_season)), place)
+        .join(never_broadcast(by_team), [*place, "team"], "left")
         .groupBy("folded", "season", "team")
         .agg(lowest.alias("person_id"), (lowest != highest).alias("ambiguous"))
     )
@@ -84,11 +85,11 @@ def _nearest_places(wanted: DataFrame, places: DataFrame) -> DataFrame:
 
     seasons = places.groupBy(F.col("anchor_name").alias("folded")).agg(F.collect_list("anchor_season").alias("seasons"))
     same_name = (
-        wanted.join(seasons, "folded")
+        wanted.join(never_broadcast(seasons), "folded")
         .withColumn("least_gap", F.array_min(F.transform("seasons", gap)))
         .withColumn("anchor_season", F.explode(F.filter("seasons", lambda season: gap(season) == F.col("least_gap"))))
         .select("folded", "season", F.col("folded").alias("anchor_name"), "anchor_season")
     )
-    unknown = wanted.join(seasons, "folded", "anti").withColumnRenamed("season", "anchor_season")
+    unknown = wanted.join(never_broadcast(seasons), "folded", "anti").withColumnRenamed("season", "anchor_season")
     misspelt = within_one_edit(unknown, "folded", places, "anchor_name", ["anchor_season"])
     return same_name.unionByName(misspelt.withColumn("season", F.col("anchor_season")).drop("distance"))

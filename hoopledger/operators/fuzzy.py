@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopledger.operators.joins import never_broadcast
+
 
 def within_one_edit(
     left: DataFrame, left_text: str, right: DataFrame, right_text: str, keys: Sequence[str]
@@ -16,7 +18,8 @@ def within_one_edit(
     Two such texts become equal when at most one character is deleted from each, so an equi-join on those
     variants finds them all. Few texts can share a variant, however common a first or last name is.
     """
-    pairs = _variants(left, keys, left_text).join(_variants(right, keys, right_text), [*keys, "_variant"])
+    others = never_broadcast(_variants(right, keys, right_text))
+    pairs = _variants(left, keys, left_text).join(others, [*keys, "_variant"])
     distance = F.levenshtein(left_text, right_text, threshold=1)
     return pairs.drop("_variant").distinct().withColumn("distance", distance).filter(F.col("distance") >= 0)
 
