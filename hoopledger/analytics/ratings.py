@@ -10,8 +10,8 @@ from hoopledger.functions.measures import GAME_MINUTES
 from hoopledger.functions.nulls import all_known
 from hoopledger.operators.components import connected_components
 from hoopledger.operators.joins import as_lookup
-from hoopledger.operators.ridge import ridge_coefficients
-from hoopledger.scratch import materialize
+from hoopledger.operators.ridge import TASK_TERMS, ridge_coefficients
+from hoopledger.scratch import materialize, write_scratch_table
 
 AVERAGE_RATING = 100.0
 # How strongly ratings are pulled toward the average; a player's minutes say much less than a team's games.
@@ -21,7 +21,7 @@ PLAYER_PENALTY = 10.0
 TOLERANCE = 0.001
 
 
-def _leagues(games: DataFrame) -> DataFrame:
+def leagues(games: DataFrame) -> DataFrame:
     """``season, team, league``, where a league is a set of teams that are linked by games."""
     components = connected_components(games, ["season"], "home_team", "away_team")
     return components.withColumnsRenamed({"node": "team", "component": "league"})
@@ -31,7 +31,7 @@ def team_groups(games: DataFrame) -> DataFrame:
     """Each team's group of teams linked by any chain of games in the season, named after its lowest team code."""
     pairings = materialize(games.filter(all_known("season")).groupBy("season", "home_team", "away_team").count())
     hosted = pairings.groupBy("season", F.col("home_team").alias("team")).agg(F.sum("count").alias("hosted"))
-    teams = materialize(_leagues(pairings).join(hosted, ["season", "team"], "left"))
+    teams = materialize(leagues(pairings).join(hosted, ["season", "team"], "left"))
     groups = teams.groupBy("season", "league").agg(
         F.min("team").alias("group_team"), F.count("*").alias("group_teams"), F.sum("hosted").alias("group_games")
     )
@@ -69,7 +69,7 @@ def player_impact(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Regularised adjusted plus-minus: each player's effect on the margin per full game, given who else played."""
     results = games.filter(all_known("season")).select("game_id", "season", "home_team", "margin")
     side = F.when(F.col("team") == F.col("home_team"), 1).otherwise(-1)
-    terms = materialize(
+    terms = write_scratch_table(
         lines.filter(all_known("player_name", "team"))
         .select("game_id", "player_name", "team", "minutes")
         .join(as_lookup(results), "game_id")
@@ -82,7 +82,7 @@ def player_impact(lines: DataFrame, games: DataFrame) -> DataFrame:
             F.col("margin").alias("target"),
         )
     )
-    effects = ridge_coefficients(terms, "season", PLAYER_PENALTY, TOLERANCE)
+    effects = ridge_coefficients(terms, "season", PLAYER_PENALTY, TOLERANCE, task_terms=TASK_TERMS)
     played = terms.groupBy("season", "unknown").agg(F.count("*").alias("games"), F.sum("minutes").alias("minutes"))
     return played.join(effects, ["season", "unknown"]).select(
         "season",

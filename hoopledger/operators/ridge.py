@@ -4,21 +4,38 @@ MLlib holds a model's coefficients on one machine, but ratings have one coeffici
 so here the coefficients stay a DataFrame. The normal equations are solved by conjugate gradients with diagonal
 preconditioning, arranged after Chronopoulos and Gear (1989) so that a step writes its vectors just once. No eigenvalue
 is below the penalty, so no coefficient is off by more than ``|residual| / penalty``.
+
+Every such step shuffles partial sums, up to one per term. Problems of bounded size can instead be dealt out to the
+tasks, which take the same steps in memory: their terms are then shuffled once, however many steps they need.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoopledger.operators.joins import HOT_KEY_ROWS, union_all
 from hoopledger.scratch import cached, write_scratch_table
 
+# A task holds a problem of this many terms in about half a gigabyte.
+TASK_TERMS = 12_000_000
+
 _MAX_STEPS = 10_000
+_TERMS_AT_ONCE = 2**20
 
 
 def ridge_coefficients(
-    terms: DataFrame, problem: str, penalty: float, tolerance: float, slice_terms: int = HOT_KEY_ROWS
+    terms: DataFrame,
+    problem: str,
+    penalty: float,
+    tolerance: float,
+    slice_terms: int = HOT_KEY_ROWS,
+    task_terms: int = 0,
 ) -> DataFrame:
     """Minimise ``sum((target - sum(weight * coefficient)) ** 2) + penalty * sum(coefficient ** 2)`` per problem.
 
@@ -26,9 +43,81 @@ def ridge_coefficients(
     equation's ``target``. It is read more than once, so it should be stored or checkpointed. The result has the
     problem, ``unknown`` and its ``coefficient``, within ``tolerance`` of the exact one.
 
-    The terms are partitioned once by unknown and once by equation, a key with many of them in slices of about
-    ``slice_terms``. After that only vectors move. Each problem takes steps of its own size, and leaves when solved.
+    A problem of up to ``task_terms`` terms is solved within a task. The terms of the others are partitioned once by
+    unknown and once by equation, a key with many of them in slices of about ``slice_terms``. After that only vectors
+    move. Each problem takes steps of its own size, and leaves when solved.
     """
+    if not task_terms:
+        return _solved_across_tasks(terms, problem, penalty, tolerance, slice_terms)
+    large = write_scratch_table(terms.groupBy(problem).count().filter(F.col("count") > task_terms))
+    if large.isEmpty():
+        return _solved_within_tasks(terms, problem, penalty, tolerance)
+    small_terms, large_terms = (terms.join(F.broadcast(large), problem, how) for how in ("anti", "semi"))
+    solved = _solved_across_tasks(large_terms, problem, penalty, tolerance, slice_terms)
+    return solved.unionByName(_solved_within_tasks(small_terms, problem, penalty, tolerance))
+
+
+def _solved_within_tasks(terms: DataFrame, problem: str, penalty: float, tolerance: float) -> DataFrame:
+    def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        equations, unknowns, parts, residual = {}, {}, [], np.zeros(0)
+        for part in _gathered(batches):
+            rows, columns = _positions(part["equation"], equations), _positions(part["unknown"], unknowns)
+            weights, name_type = np.array(part["weight"]), part["unknown"].type
+            parts.append((rows, columns, weights))
+            residual = np.pad(residual, (0, len(unknowns) - len(residual)))
+            residual += np.bincount(columns, weights * np.asarray(part["target"]), len(unknowns))
+        coefficients = _conjugate_gradients(parts, len(equations), residual, penalty, tolerance)
+        result = [pa.repeat(key[0], len(unknowns)), pa.array(list(unknowns), name_type), pa.array(coefficients)]
+        yield pa.record_batch(result, names=[problem, "unknown", "coefficient"])
+
+    schema = StructType([terms.schema[problem], terms.schema["unknown"]]).add("coefficient", "double").toNullable()
+    numbers = [F.col(name).cast("double") for name in ("weight", "target")]
+    return terms.select(problem, "equation", "unknown", *numbers).groupBy(problem).applyInArrow(solve, schema)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of about ``_TERMS_AT_ONCE`` rows, so that the names of all terms are never in memory together."""
+    held, rows = [], 0
+    for batch in batches:
+        if rows >= _TERMS_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+        held.append(batch)
+        rows += len(batch)
+    yield pa.Table.from_batches(held)
+
+
+def _positions(names: pa.ChunkedArray, known: dict) -> np.ndarray:
+    """The position of each name in ``known``, to which new names are added."""
+    coded = names.combine_chunks().dictionary_encode()
+    positions = [known.setdefault(name, len(known)) for name in np.asarray(coded.dictionary).tolist()]
+    return np.array(positions, np.int32)[np.asarray(coded.indices)]
+
+
+def _conjugate_gradients(
+    parts: list[tuple[np.ndarray, ...]], equations: int, residual: np.ndarray, penalty: float, tolerance: float
+) -> np.ndarray:
+    """Solve one problem, whose terms come in ``parts`` of equation positions, unknown positions and weights."""
+    size = len(residual)
+    diagonal = penalty + sum(np.bincount(columns, weights**2, size) for _, columns, weights in parts)
+    coefficients, direction, last_energy = np.zeros(size), np.zeros(size), np.inf
+    for _ in range(_MAX_STEPS):
+        if np.linalg.norm(residual) <= tolerance * penalty:
+            return coefficients
+        gradient = residual / diagonal
+        energy = residual @ gradient
+        direction = gradient + energy / last_energy * direction
+        fitted = sum(np.bincount(rows, weights * direction[columns], equations) for rows, columns, weights in parts)
+        image = sum(np.bincount(columns, weights * fitted[rows], size) for rows, columns, weights in parts)
+        image += penalty * direction
+        step = energy / (direction @ image)
+        coefficients, residual, last_energy = coefficients + step * direction, residual - step * image, energy
+    raise ArithmeticError("Ridge regression did not converge.")
+
+
+def _solved_across_tasks(
+    terms: DataFrame, problem: str, penalty: float, tolerance: float, slice_terms: int
+) -> DataFrame:
     weight = F.col("weight")
     diagonal, residual = F.sum(weight * weight) + penalty, F.sum(weight * F.col("target"))
     unknowns = _numbered(terms, problem, "unknown", slice_terms, diagonal.alias("diagonal"), residual.alias("residual"))

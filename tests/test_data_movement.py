@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import random
+from contextlib import suppress
+from datetime import datetime
+from pathlib import Path
+from threading import Event, Thread
+
+import pytest
+
 from hoopledger.analytics import people
+from hoopledger.operators.ridge import ridge_coefficients
+from hoopledger.operators.sieve import sift
+from hoopledger.plans import players
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.frames import small_frame
-from tests.support import executed_plan
+from tests.support import assert_same_rows, executed_plan, fix, game, line, rows_of, settings, write_tables
 
 
 def test_person_ids_send_no_names_through_the_driver(spark):
@@ -14,3 +25,72 @@ def test_person_ids_send_no_names_through_the_driver(spark):
     found = people.person_ids(stats, stats, stats)
     assert "Broadcast" not in executed_plan(found)
     assert [row.person_id for row in found.collect()] == ["annlee:1994"] * 6
+
+
+@pytest.fixture
+def shuffled(spark):
+    """Tells how many bytes have been shuffled since the test began."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    folders, sizes, done = list(map(Path, folders)), {}, Event()
+
+    def total() -> int:
+        for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sum(sizes.copy().values())
+
+    def watch() -> None:
+        # Spark removes the files of a finished shuffle whenever it collects garbage.
+        while not done.wait(0.2):
+            total()
+
+    before = total()
+    Thread(target=watch).start()
+    yield lambda: total() - before
+    done.set()
+
+
+@pytest.fixture(scope="module")
+def bulky_lines():
+    """1,001 lines, of which one is a repeat. Their game ids are made up for the test, to weigh a megabyte together."""
+    chance = random.Random(0)
+    lines = [line(n, game_id=chance.randbytes(500).hex(), filed_at=datetime(2001, 1, 1)) for n in range(1000)]
+    return [*lines, line(1000, game_id=lines[0]["game_id"], pts="11")]
+
+
+@pytest.fixture(scope="module")
+def bulky_dir(bulky_lines, tmp_path_factory):
+    fixes = [fix(1, "upsert", game_id=bulky_lines[1]["game_id"], player_name="Bo")]
+    return write_tables(tmp_path_factory.mktemp("bulky"), {"raw_box_scores": bulky_lines, "box_score_fixes": fixes})
+
+
+@pytest.fixture
+def with_little_shuffle(spark, bulky_dir, shuffled):
+    """Run a job as if no table fitted a broadcast, and check that it shuffles under a fifth of the bulky lines."""
+
+    def run_job(job) -> list[tuple]:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            rows = rows_of(job(spark, bulky_dir))
+        assert shuffled() < 200_000
+        return rows
+
+    return run_job
+
+
+def test_sifting_finds_every_key_also_null_or_of_another_type_and_clears_the_rest(spark):
+    rows = small_frame(spark, [(None,), *[(number,) for number in range(1000)]], "key long")
+    suspects, cleared = sift(rows, small_frame(spark, [(None,), (7,), (7,), (-1,)], "key int"))
+    assert_same_rows(rows_of(suspects), [(None,), (7,)])
+    assert cleared.count() == 999
+
+
+def test_player_impact_takes_no_steps_across_tasks_for_an_ordinary_season(run, monkeypatch):
+    monkeypatch.delattr("hoopledger.operators.ridge._multiply")
+    found = run(players.adjusted_player_impact, raw_box_scores=game("g1", "A", "B", 22, 10, mins=48))
+    assert_same_rows(rows_of(found), [(2019, "A", 1, 48.0, 101.0), (2019, "B", 1, 48.0, 99.0)])
+
+
+def test_ridge_solves_problems_on_both_sides_of_the_task_limit(spark):
+    terms = [(size, equation, 0, 1.0, 6.0) for size in (1, 4) for equation in range(size)]
+    frame = small_frame(spark, terms, "problem int, equation int, unknown int, weight double, target double")
+    assert_same_rows(rows_of(ridge_coefficients(frame, "problem", 2.0, 1e-9, task_terms=2)), [(1, 0, 2.0), (4, 0, 4.0)])
