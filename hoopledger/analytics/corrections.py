@@ -10,6 +10,7 @@ from hoopledger.functions.nulls import all_known
 from hoopledger.operators.changes import Change, highest_wins, matching
 from hoopledger.operators.dedupe import first_per_key
 from hoopledger.operators.joins import null_safe_join, union_all
+from hoopledger.operators.sieve import sift
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.layouts import BOX_SCORES, ROW_INDEX, SALARIES
 
@@ -40,9 +41,16 @@ def standing_lines(stored: DataFrame) -> DataFrame:
 
 
 def line_change(stored: DataFrame, *deliveries: DataFrame) -> Change:
-    """What storable lines and fixes change: the latest fix wins, and without one the earliest line in the export."""
+    """What storable lines and fixes change: the latest fix wins, and without one the earliest line in the export.
+
+    Each delivery has one row per line. The largest should come first, as only its contested lines are shuffled.
+    """
     rank = F.struct(*FIX_ORDER, F.bitwise_not(ROW_INDEX))
-    delivered = first_per_key(union_all(deliveries), LINE_KEY, rank.desc()) if deliveries[1:] else deliveries[0]
+    delivered, *further = deliveries
+    if further:
+        rivals = union_all(further)
+        contested, unrivalled = sift(delivered, rivals.select(*LINE_KEY))
+        delivered = unrivalled.unionByName(first_per_key(contested.unionByName(rivals), LINE_KEY, rank.desc()))
     return highest_wins(stored, delivered, LINE_KEY, rank)
 
 

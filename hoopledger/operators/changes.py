@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.functions.nulls import one_of
-from hoopledger.operators.joins import null_safe_join
+from hoopledger.operators.joins import as_lookup, null_safe_join
+from hoopledger.operators.sieve import sift
 from hoopledger.scratch import write_scratch_table
 
 # Up to this many keys are named to a scan one by one; of more, only the lowest and the highest are.
@@ -26,7 +27,7 @@ class Change:
 
     def outcome(self) -> DataFrame:
         """The rows that the table will hold."""
-        return _without(self.stored, self.leaving).unionByName(self.entering)
+        return _without_few(self.stored, self.leaving).unionByName(self.entering)
 
     def touched(self, *columns: str) -> DataFrame:
         """The distinct values of ``columns`` among the rows that leave or enter."""
@@ -36,9 +37,9 @@ class Change:
 def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that agree with a row of ``keys`` on all of its columns. ``keys`` is read more than once.
 
-    Spark broadcasts ``keys`` when their size allows, and the stored rows are then scanned without a shuffle.
+    The stored rows are sifted as they are scanned, so that hardly any but the matching ones are shuffled.
     """
-    return null_safe_join(stored.filter(_scan_filter(keys, keys.columns[0])), keys, keys.columns, "semi")
+    return null_safe_join(_suspects(stored, keys), as_lookup(keys.distinct()), keys.columns)
 
 
 def replacement(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> Change:
@@ -56,15 +57,19 @@ def highest_wins(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], r
     """
     delivered = write_scratch_table(delivered.select(*stored.columns))
     challengers = delivered.select(*keys, rank.alias("_challenger"))
-    contests = write_scratch_table(null_safe_join(stored.filter(_scan_filter(delivered, keys[0])), challengers, keys))
+    contests = write_scratch_table(null_safe_join(_suspects(stored, delivered.select(*keys)), challengers, keys))
     displaced = F.col("_challenger") > rank
     return Change(
         stored,
         leaving=contests.filter(displaced).select(*stored.columns),
-        entering=_without(delivered, contests.filter(~displaced).select(*keys)),
+        entering=_without_few(delivered, contests.filter(~displaced).select(*keys)),
     )
 
 
+def _suspects(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    return sift(stored.filter(_scan_filter(keys, keys.columns[0])), keys).suspects
+
+
 def _scan_filter(keys: DataFrame, column: str) -> Column:
     """A test that every value of ``column`` in ``keys`` passes, and that can be pushed down to a scan.
 
@@ -79,3 +84,11 @@ def _scan_filter(keys: DataFrame, column: str) -> Column:
 
 def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
     return null_safe_join(rows, others, others.columns, "anti")
+
+
+def _without_few(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """:func:`_without` where most rows stay. Those are not shuffled."""
+    suspects, cleared = sift(rows, others)
+    # Spark would move an anti join ahead of the sifting, but leaves an outer join where it is.
+    marked = null_safe_join(suspects, others.withColumn("_found", F.lit(True)), others.columns, "left")
+    return cleared.unionByName(marked.filter(F.isnull("_found")).drop("_found"))

@@ -63,7 +63,7 @@ def _merge_lines(workspace: Workspace, namespace: str, delivery: Delivery) -> No
     lines = workspace.table(LINES_TABLE, filed, BOX_SCORES.key)
     if not lines.exists():
         # A first load has nothing to be compared with.
-        lines.overwrite(filed)
+        lines.load(filed)
         filed = filed.limit(0)
     lines.apply(corrections.line_change(lines.read(), filed, *fixes))
     columns = corrections.standing_lines(filed).drop("fix_id").columns

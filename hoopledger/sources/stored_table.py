@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopledger.operators.changes import Change, replacement
+from hoopledger.operators.sieve import sifted_sql
 from hoopledger.sources import catalog, files
 from hoopledger.sources.frames import small_frame
 
@@ -17,19 +18,31 @@ from hoopledger.sources.frames import small_frame
 _BYTES_PER_OPEN = 2**20
 # A table may always have about fifty small changes, however small it is itself.
 _ALLOWANCE_BYTES = 100 * _BYTES_PER_OPEN
+# A change of up to this many rows is gathered into few files. A larger one fills its files as it is.
+_SMALL_CHANGE_ROWS = 100_000
 
 _CURRENT_ROWS_SQL = """
-SELECT {columns} FROM {{snapshot}} AS kept ANTI JOIN {{changes}} AS changed ON {same_key}
+WITH sifted AS ({sifted})
+SELECT {columns} FROM sifted WHERE NOT _suspect
 UNION ALL
 SELECT {columns}
-FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY version DESC, leaves) AS recency FROM {{changes}})
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY version DESC, leaves) AS recency
+    FROM (
+        SELECT {columns}, leaves, version FROM {{changes}}
+        UNION ALL
+        SELECT {columns}, false, 0 FROM sifted WHERE _suspect
+    )
+)
 WHERE recency = 1 AND NOT leaves
 """
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """One row per value of ``keys``: a snapshot, partitioned by a calendar column, and the changes made since.
+    """One row per value of ``keys``: a snapshot and the changes made since.
+
+    A bulk load keeps the order in which its rows come. Compaction partitions them by a calendar column and sorts them.
 
     Every write goes to a folder that no reader uses yet, and counts once an empty file in ``versions`` names it.
     Snapshots take turns between two folders, so the one before stays readable. A table has one writer at a time.
@@ -44,7 +57,7 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written. Later changes do not affect the result.
 
-        While the changed keys are few enough to be broadcast, the snapshot is scanned without a shuffle.
+        Of the snapshot, only the rows that a change may concern are shuffled.
         """
         scans = {name: self.spark.read.schema(schema).parquet(path) for name, (path, schema) in self._parts().items()}
         if "changes" not in scans:
@@ -71,14 +84,14 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version > 0
 
+    def load(self, rows: DataFrame) -> None:
+        """Replace the whole table by ``rows`` as they come, without shuffling or sorting them."""
+        self._write_snapshot(rows.select(*self.schema.names))
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by a new snapshot. ``rows`` may come from :meth:`read`."""
-        version, folder = self._head()
-        other = "b" if folder == "a" else "a"
+        """Replace the whole table by a partitioned and sorted snapshot. ``rows`` may come from :meth:`read`."""
         arranged = self._arranged(rows.select(*self.schema.names), self.partition_column)
-        writer = arranged.write.partitionBy(self.partition_column).option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/{other}", "overwrite")
-        self._finish(version + 1, other)
+        self._write_snapshot(arranged, self.partition_column)
 
     def apply(self, change: Change) -> None:
         """Write the rows that enter and the keys that leave, all or nothing. An empty change writes nothing."""
@@ -88,8 +101,9 @@ class StoredTable:
         version, folder = self._head()
         if not version:
             self.overwrite(entering)
-        elif not rows.isEmpty():
-            self._arranged(rows).write.parquet(f"{self._changes(folder)}/version={version + 1}", "overwrite")
+        elif count := rows.count():
+            rows = self._arranged(rows) if count <= _SMALL_CHANGE_ROWS else rows
+            rows.write.parquet(f"{self._changes(folder)}/version={version + 1}", "overwrite")
             self._finish(version + 1, folder)
 
     def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
@@ -116,6 +130,13 @@ class StoredTable:
         if "changes" in parts and cost(parts["changes"][0]) > cost(parts["snapshot"][0]) / 3 + _ALLOWANCE_BYTES:
             self.compact()
 
+    def _write_snapshot(self, rows: DataFrame, *partition: str) -> None:
+        version, folder = self._head()
+        other = "b" if folder == "a" else "a"
+        writer = rows.write.partitionBy(*partition).option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/{other}", "overwrite")
+        self._finish(version + 1, other)
+
     def _versions(self) -> list[tuple[int, str]]:
         """The number of each finished write, in order, with the snapshot folder that it belongs to."""
         folder = f"{self.path}/versions"
@@ -142,9 +163,9 @@ class StoredTable:
         return f"{self.path}/{folder}/_since/changes"
 
     def _current_rows_sql(self) -> str:
-        same_key = " AND ".join(f"kept.{key} <=> changed.{key}" for key in self.keys)
+        sifted = sifted_sql("{snapshot}", "{changes}", self.keys)
         columns, keys = ", ".join(self.schema.names), ", ".join(self.keys)
-        return _CURRENT_ROWS_SQL.format(columns=columns, keys=keys, same_key=same_key)
+        return _CURRENT_ROWS_SQL.format(columns=columns, keys=keys, sifted=sifted)
 
     def _arranged(self, rows: DataFrame, *partition: str) -> DataFrame:
         """In files of even size that are sorted by key, so that a search for keys can skip most pages."""

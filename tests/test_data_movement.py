@@ -14,8 +14,10 @@ from hoopledger.analytics import people
 from hoopledger.operators.ridge import ridge_coefficients
 from hoopledger.operators.sieve import sift
 from hoopledger.plans import players
+from hoopledger.plans.warehouse_updates import update_warehouse
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.frames import small_frame
+from hoopledger.workspace import Workspace
 from tests.support import assert_same_rows, executed_plan, fix, game, line, rows_of, settings, write_tables
 
 
@@ -94,3 +96,8 @@ def test_ridge_solves_problems_on_both_sides_of_the_task_limit(spark):
     terms = [(size, equation, 0, 1.0, 6.0) for size in (1, 4) for equation in range(size)]
     frame = small_frame(spark, terms, "problem int, equation int, unknown int, weight double, target double")
     assert_same_rows(rows_of(ridge_coefficients(frame, "problem", 2.0, 1e-9, task_terms=2)), [(1, 0, 2.0), (4, 0, 4.0)])
+
+
+def test_a_warehouse_update_leaves_untouched_lines_in_place(with_little_shuffle):
+    found = with_little_shuffle(lambda spark, folder: update_warehouse(spark, folder, Workspace(spark).namespace()))
+    assert found == [(2019, 1001, 10_010, 0, 0, 0)]
