@@ -8,9 +8,11 @@ from datetime import datetime
 from pathlib import Path
 from threading import Event, Thread
 
+import numpy as np
 import pytest
 
 from hoopledger.analytics import people
+from hoopledger.operators.neighbours import nearest_neighbours
 from hoopledger.operators.ridge import ridge_coefficients
 from hoopledger.operators.sieve import sift
 from hoopledger.plans import players
@@ -101,3 +103,16 @@ def test_ridge_solves_problems_on_both_sides_of_the_task_limit(spark):
 def test_a_warehouse_update_leaves_untouched_lines_in_place(with_little_shuffle):
     found = with_little_shuffle(lambda spark, folder: update_warehouse(spark, folder, Workspace(spark).namespace()))
     assert found == [(2019, 1001, 10_010, 0, 0, 0)]
+
+
+def test_a_search_of_many_cells_finds_the_nearest_and_moves_a_vector_few_times(spark, shuffled, monkeypatch):
+    monkeypatch.setattr("hoopledger.operators.neighbours._SHARD_POINTS", 90)
+    monkeypatch.setattr("hoopledger.operators.neighbours._SLICE_POINTS", 500)
+    vectors = np.random.default_rng(0).normal(size=(3000, 11))
+    records = [(number, str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    points = small_frame(spark, records, "id long, owner string, vector array<double>")
+    found = nearest_neighbours(points, 5, cell_points=60).toPandas()
+    fifth = np.array([np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors])
+    assert len(found) == len(found.drop_duplicates(["id", "neighbour"])) == 15_000
+    assert np.mean(found["distance"] <= fifth[found["id"]] + 1e-9) > 0.95
+    assert shuffled() < 60 * vectors.nbytes
