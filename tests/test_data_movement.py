@@ -15,7 +15,7 @@ from hoopledger.analytics import people
 from hoopledger.operators.neighbours import nearest_neighbours
 from hoopledger.operators.ridge import ridge_coefficients
 from hoopledger.operators.sieve import sift
-from hoopledger.plans import players
+from hoopledger.plans import audits, players
 from hoopledger.plans.warehouse_updates import update_warehouse
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.frames import small_frame
@@ -116,3 +116,7 @@ def test_a_search_of_many_cells_finds_the_nearest_and_moves_a_vector_few_times(s
     assert len(found) == len(found.drop_duplicates(["id", "neighbour"])) == 15_000
     assert np.mean(found["distance"] <= fifth[found["id"]] + 1e-9) > 0.95
     assert shuffled() < 60 * vectors.nbytes
+
+
+def test_quarantine_shuffles_only_repeated_lines(with_little_shuffle):
+    assert with_little_shuffle(audits.quarantine_dropped_rows) == [("raw_box_scores", 1000, "duplicate", 0)]
