@@ -37,7 +37,7 @@ class Workspace:
         """The changeable table ``name``, filled with ``rows`` unless an earlier run has finished filling it."""
         table = self.table(name, rows, keys)
         if not table.exists():
-            table.overwrite(rows)
+            table.load(rows)
         return table
 
     def namespace(self) -> str:

@@ -15,7 +15,7 @@ from hoopledger.analytics import people
 from hoopledger.operators.neighbours import nearest_neighbours
 from hoopledger.operators.ridge import ridge_coefficients
 from hoopledger.operators.sieve import sift
-from hoopledger.plans import audits, players
+from hoopledger.plans import audits, maintenance, players
 from hoopledger.plans.warehouse_updates import update_warehouse
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.frames import small_frame
@@ -120,3 +120,7 @@ def test_a_search_of_many_cells_finds_the_nearest_and_moves_a_vector_few_times(s
 
 def test_quarantine_shuffles_only_repeated_lines(with_little_shuffle):
     assert with_little_shuffle(audits.quarantine_dropped_rows) == [("raw_box_scores", 1000, "duplicate", 0)]
+
+
+def test_merging_fixes_leaves_untouched_lines_in_place(with_little_shuffle):
+    assert len(with_little_shuffle(maintenance.merge_box_score_fixes)) == 1001
