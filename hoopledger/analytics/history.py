@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import cleaning
 from hoopledger.analytics.corrections import FIX_ORDER, LINE_KEY, typed_fixes
 from hoopledger.operators.dedupe import first_per_key
-from hoopledger.operators.joins import null_safe_join
+from hoopledger.operators.joins import HOT_KEY_ROWS
 from hoopledger.operators.ordered import OrderedBlocks
+from hoopledger.operators.sieve import repeated_hashes, sift_hashes
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.layouts import BOX_SCORES, ROW_INDEX
 
 _VALUES = [field.name for field in BOX_SCORES.fields]
 
 
-def line_versions(raw_box_scores: DataFrame, feed: DataFrame) -> DataFrame:
+def line_versions(raw_box_scores: DataFrame, feed: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row per line and period in which it had the same values, from ``valid_from`` to just before ``valid_to``.
 
     At any moment the latest fix issued so far stands, and without one the played line filed so far that is earliest
     in the export. ``valid_to`` is null while a period lasts, and ``fix_id`` is the fix that began it, if any.
+    A line with more than ``hot_key_rows`` filings and fixes is spread over several tasks.
     """
     events = write_scratch_table(_events(raw_box_scores, feed))
-    eventful = write_scratch_table(events.groupBy(*LINE_KEY).count().filter(F.col("count") > 1).drop("count"))
-    # Most lines are filed once and never fixed. They need no sorting.
-    only_versions = null_safe_join(events, eventful, LINE_KEY, "anti").filter(~F.col("removed"))
+    repeats = write_scratch_table(repeated_hashes(events, LINE_KEY))
+    # Most lines are filed once and never fixed. They need no shuffle and no sorting.
+    eventful, quiet = sift_hashes(events, LINE_KEY, repeats)
+    only_versions = quiet.filter(~F.col("removed"))
     only_versions = only_versions.withColumns({"version_no": F.lit(1), "valid_to": F.lit(None).cast("timestamp_ntz")})
-    periods = _periods(null_safe_join(events, eventful, LINE_KEY, "semi"))
+    hot = repeats.filter(F.col("count") > hot_key_rows)
+    if hot.isEmpty():
+        periods = _periods(eventful)
+    else:
+        crowded, usual = sift_hashes(eventful, LINE_KEY, hot)
+        periods = _periods(usual).unionByName(_periods_in_blocks(crowded))
     return only_versions.select(*periods.columns).unionByName(periods)
 
 
@@ -46,7 +54,23 @@ def _events(raw_box_scores: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def _periods(events: DataFrame) -> DataFrame:
-    """Replay each line's events. One line may have any number of them, so they are ordered in blocks."""
+    """Replay each line's events, in one shuffle."""
+    rank, line = F.col("rank"), F.col("line")
+    order = Window.partitionBy(*LINE_KEY).orderBy("valid_from", rank.desc())
+    return (
+        events.withColumn("best", F.max(rank).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+        .filter(F.col("best").isNull() | (rank > F.col("best")))
+        .select(*LINE_KEY, "valid_from", "rank", F.when(~F.col("removed"), F.struct(*_VALUES)).alias("line"))
+        .withColumn("previous", F.lag(line).over(order))
+        .filter(~line.eqNullSafe(F.col("previous")))
+        .withColumn("valid_to", F.lead("valid_from").over(order))
+        .filter(line.isNotNull())
+        .select("line.*", F.row_number().over(order).alias("version_no"), "valid_from", "valid_to", "rank.fix_id")
+    )
+
+
+def _periods_in_blocks(events: DataFrame) -> DataFrame:
+    """:func:`_periods` for lines with any number of events, which are ordered in blocks."""
     rank, line = F.col("rank"), F.col("line")
     moments = first_per_key(events, [*LINE_KEY, "valid_from"], rank.desc()).select(
         *LINE_KEY, "valid_from", "rank", F.when(~F.col("removed"), F.struct(*_VALUES)).alias("line")

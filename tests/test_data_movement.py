@@ -11,7 +11,7 @@ from threading import Event, Thread
 import numpy as np
 import pytest
 
-from hoopledger.analytics import people
+from hoopledger.analytics import history, people
 from hoopledger.operators.neighbours import nearest_neighbours
 from hoopledger.operators.ridge import ridge_coefficients
 from hoopledger.operators.sieve import sift
@@ -20,7 +20,7 @@ from hoopledger.plans.warehouse_updates import update_warehouse
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.frames import small_frame
 from hoopledger.workspace import Workspace
-from tests.support import assert_same_rows, executed_plan, fix, game, line, rows_of, settings, write_tables
+from tests.support import assert_same_rows, executed_plan, fix, game, line, raw_frame, rows_of, settings, write_tables
 
 
 def test_person_ids_send_no_names_through_the_driver(spark):
@@ -124,3 +124,14 @@ def test_quarantine_shuffles_only_repeated_lines(with_little_shuffle):
 
 def test_merging_fixes_leaves_untouched_lines_in_place(with_little_shuffle):
     assert len(with_little_shuffle(maintenance.merge_box_score_fixes)) == 1001
+
+
+def test_history_shuffles_only_lines_with_several_events(with_little_shuffle):
+    assert len(with_little_shuffle(maintenance.box_score_history)) == 1001
+
+
+def test_history_is_the_same_for_a_line_that_is_spread_over_tasks(spark):
+    lines = raw_frame(spark, "raw_box_scores", [line(1), line(2), line(3, game_id="g2"), line(4, game_id="g2")])
+    feed = raw_frame(spark, "box_score_fixes", [fix(1, "upsert"), fix(2, "delete", 2), fix(3, "upsert", 3, pts="7")])
+    found = history.line_versions(lines, feed, hot_key_rows=2).select("game_id", "points", "version_no", "valid_to")
+    assert_same_rows(rows_of(found), [("g1", 10, 1, datetime(2020, 1, 2)), ("g1", 7, 2, None), ("g2", 10, 1, None)])
