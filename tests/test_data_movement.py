@@ -135,3 +135,7 @@ def test_history_is_the_same_for_a_line_that_is_spread_over_tasks(spark):
     feed = raw_frame(spark, "box_score_fixes", [fix(1, "upsert"), fix(2, "delete", 2), fix(3, "upsert", 3, pts="7")])
     found = history.line_versions(lines, feed, hot_key_rows=2).select("game_id", "points", "version_no", "valid_to")
     assert_same_rows(rows_of(found), [("g1", 10, 1, datetime(2020, 1, 2)), ("g1", 7, 2, None), ("g2", 10, 1, None)])
+
+
+def test_updating_averages_shuffles_only_touched_lines(with_little_shuffle):
+    assert [(row[0], row[-1]) for row in with_little_shuffle(maintenance.update_season_averages)] == [("Bo", "added")]
