@@ -139,3 +139,7 @@ def test_history_is_the_same_for_a_line_that_is_spread_over_tasks(spark):
 
 def test_updating_averages_shuffles_only_touched_lines(with_little_shuffle):
     assert [(row[0], row[-1]) for row in with_little_shuffle(maintenance.update_season_averages)] == [("Bo", "added")]
+
+
+def test_finding_conflicts_shuffles_only_repeated_lines(with_little_shuffle):
+    assert [row[2:] for row in with_little_shuffle(audits.conflicting_box_scores)] == [(2, 2, 0, "points")]
