@@ -143,3 +143,7 @@ def test_updating_averages_shuffles_only_touched_lines(with_little_shuffle):
 
 def test_finding_conflicts_shuffles_only_repeated_lines(with_little_shuffle):
     assert [row[2:] for row in with_little_shuffle(audits.conflicting_box_scores)] == [(2, 2, 0, "points")]
+
+
+def test_an_incremental_load_leaves_stored_lines_in_place(with_little_shuffle):
+    assert with_little_shuffle(maintenance.incremental_box_score_load) == [(2019, 1000, 0, 0, 1000)]
