@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopledger.analytics import elo, ratings
 from hoopledger.analytics.teams import from_both_sides
 from hoopledger.analytics.views import TEAM_SEASON
-from hoopledger.operators.joins import as_lookup
-from hoopledger.operators.ranking import top_ranks
+from hoopledger.operators.joins import as_lookup, never_broadcast
 from hoopledger.scratch import write_scratch_table
 from hoopledger.session import run_concurrently
 
 # With this many runs, the standard error of a chance is at most 0.0063.
 RUNS = 6400
 
+# A task keeps about this many win counts, one per team and run. A larger league shares its runs out among several.
+_TASK_COUNTS = 2**23
+_LEAGUE = ["season", "group_team"]
+_PRIME_1, _PRIME_2, _PRIME_3, _PRIME_5 = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64
+)
+
 
 def season_outlook(games: DataFrame, runs: int = RUNS) -> DataFrame:
     """Each team's wins and Elo rating at the end of the season's first year, and what those ratings promise.
@@ -59,28 +68,49 @@ def _fixtures(sides: DataFrame, teams: DataFrame) -> DataFrame:
         sides.join(own, TEAM_SEASON)
         .join(opponents, ["season", "opponent"])
         .withColumns({"home_chance": elo.expected_result(home_lead), "draw": F.xxhash64("game_id")})
-        .select(*TEAM_SEASON, "is_home", "home_chance", "draw")
+        .select(*TEAM_SEASON, "opponent", "is_home", "home_chance", "draw")
     )
 
 
 def _first_place_chances(teams: DataFrame, fixtures: DataFrame, runs: int) -> DataFrame:
-    """Play the fixtures ``runs`` times. A result is a hash of game and run, so its two sides need not meet."""
-    standings = teams.select(*TEAM_SEASON, "group_team", "games", "wins")
-    numbered = write_scratch_table(standings.withColumn("team_no", F.monotonically_increasing_id()))
-    leagues = numbered.select("season", F.col("team").alias("group_team"), F.col("team_no").alias("group_no"))
-    home_wins = F.shiftrightunsigned(F.xxhash64("draw", "run"), 11) * 2.0**-53 < F.col("home_chance")
-    shares = (
-        numbered.join(leagues, ["season", "group_team"])
-        .join(fixtures, TEAM_SEASON, "left")
-        .repartition(max(teams.count() // 256, teams.sparkSession.sparkContext.defaultParallelism), "team_no")
-        .withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs))))
-        .groupBy("team_no", "run", "group_no", "games", "wins")
-        .agg(((F.col("wins") + F.count_if(home_wins == F.col("is_home"))) / F.col("games")).alias("share"))
-    )
-    firsts = write_scratch_table(top_ranks(shares, ["group_no", "run"], "share", "place", 1))
+    """Play the fixtures ``runs`` times. A result is a hash of game and run, so it is the same in whichever task."""
+    shifts = F.least(F.ceil(F.count("*") * runs / _TASK_COUNTS), F.lit(runs)).alias("shifts")
+    sizes = never_broadcast(as_lookup(teams.groupBy(*_LEAGUE).agg(shifts)))
+    standings = teams.join(sizes, _LEAGUE).select(*_LEAGUE, "shifts", "team", "games", "wins")
+    hosted = fixtures.filter("is_home").join(never_broadcast(standings), TEAM_SEASON)
+    hosted = hosted.select(*_LEAGUE, "shifts", "team", "opponent", "home_chance", F.xxhash64("draw").alias("seed"))
     return (
-        firsts.join(as_lookup(firsts.groupBy("group_no", "run").count()), ["group_no", "run"])
-        .groupBy("team_no")
-        .agg((F.sum((1 / F.col("count")).cast("decimal(19, 18)")).cast("double") / runs).alias("first_place_chance"))
-        .join(numbered.select(*TEAM_SEASON, "team_no"), "team_no")
+        standings.unionByName(hosted, allowMissingColumns=True)
+        .withColumn("shift", F.explode(F.sequence(F.lit(1), "shifts")))
+        .repartition(max(teams.count() // 4096, teams.sparkSession.sparkContext.defaultParallelism), *_LEAGUE, "shift")
+        .groupBy(*_LEAGUE, "shift")
+        .applyInArrow(lambda league: _first_places(league, runs), "season int, team string, firsts double")
+        .groupBy(*TEAM_SEASON)
+        .agg((F.sum(F.col("firsts").cast("decimal(28, 15)")).cast("double") / runs).alias("first_place_chance"))
     )
+
+
+def _first_places(league: pa.Table, runs: int) -> pa.Table:
+    """How often each team of a league comes first in one shift of the runs. Rows with an opponent are fixtures."""
+    teams, fixtures = league.filter(league["opponent"].is_null()), league.filter(league["opponent"].is_valid())
+    own_runs = np.arange(league["shift"][0].as_py(), runs + 1, league["shifts"][0].as_py(), np.uint64)
+    hosts, guests = (np.asarray(pc.index_in(fixtures[side], teams["team"])) for side in ("team", "opponent"))
+    limits = np.ceil(np.asarray(fixtures["home_chance"]) * 2.0**53).astype(np.uint64)
+    wins = np.repeat(np.asarray(teams["wins"]).astype(np.int32)[:, None], len(own_runs), axis=1)
+    for host, guest, seed, limit in zip(hosts, guests, np.asarray(fixtures["seed"]).view(np.uint64)[:, None], limits):
+        home_wins = _draws(seed, own_runs) < limit
+        wins[host] += home_wins
+        wins[guest] += ~home_wins
+    shares = wins / np.asarray(teams["games"])[:, None]
+    leads = shares == shares.max(axis=0)
+    return teams.select(TEAM_SEASON).append_column("firsts", pa.array((leads / leads.sum(axis=0)).sum(axis=1)))
+
+
+def _draws(seed: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """A game's 53 random bits in each run: the top of the xxHash64 of the run's number."""
+    bits = (runs * _PRIME_1) ^ (seed + _PRIME_5 + 4)
+    bits = (bits << 23 | bits >> 41) * _PRIME_2 + _PRIME_3
+    for shift, prime in ((33, _PRIME_2), (29, _PRIME_3)):
+        bits ^= bits >> shift
+        bits *= prime
+    return (bits ^ bits >> 32) >> 11

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from hoopledger.analytics import history, people
+from hoopledger.models import outlook
 from hoopledger.operators.neighbours import nearest_neighbours
 from hoopledger.operators.ridge import ridge_coefficients
 from hoopledger.operators.sieve import sift
@@ -147,3 +148,15 @@ def test_finding_conflicts_shuffles_only_repeated_lines(with_little_shuffle):
 
 def test_an_incremental_load_leaves_stored_lines_in_place(with_little_shuffle):
     assert with_little_shuffle(maintenance.incremental_box_score_load) == [(2019, 1000, 0, 0, 1000)]
+
+
+@pytest.mark.parametrize("task_counts", [300, 10_000])
+def test_runs_are_played_as_arrays_with_the_draws_of_sql_however_they_are_shared_out(spark, monkeypatch, task_counts):
+    monkeypatch.setattr(outlook, "_TASK_COUNTS", task_counts)
+    columns = "season int, team string, group_team string, games long, wins long"
+    standings = small_frame(spark, [(2019, "A", "A", 1, 0), (2019, "B", "A", 1, 0)], columns)
+    columns = "season int, team string, opponent string, is_home boolean, home_chance double, draw long"
+    fixtures = small_frame(spark, [(2019, "A", "B", True, 0.3, 77), (2019, "B", "A", False, 0.3, 77)], columns)
+    won = spark.range(1, 1001).filter("shiftrightunsigned(xxhash64(77L, int(id)), 11) < 0.3D * pow(2, 53)").count()
+    found = outlook._first_place_chances(standings, fixtures, 1000)
+    assert_same_rows(rows_of(found), [(2019, "A", won / 1000), (2019, "B", 1 - won / 1000)])
