@@ -1,18 +1,24 @@
 """Elo ratings of teams through a season.
 
-A day's gains depend on the ratings before it, and those on the gains of all earlier days. Rather than run one job
-per day, all days are worked out together from a guess of the ratings, which gives a better guess. After n passes the
-first n days are exact. As a rating has little effect on the next gain, the error of the later days also shrinks
-faster than geometrically, and about twenty passes settle a season of any number of teams.
+A day's gains depend on the ratings before it, and those on the gains of all earlier days. But only teams that games
+link can affect each other, so the leagues of all seasons are dealt out to the tasks. Each is replayed as its days
+stream by, with nothing in memory but the ratings of its teams.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopledger.analytics.ratings import leagues
 from hoopledger.functions.nulls import all_known
-from hoopledger.operators.joins import as_lookup
+from hoopledger.operators.joins import never_broadcast
 from hoopledger.scratch import write_scratch_table
 
 START_RATING = 1500.0
@@ -20,9 +26,7 @@ START_RATING = 1500.0
 K_FACTOR = 20.0
 TENFOLD_LEAD = 400.0
 
-_SETTLED = 1e-9
-_PASSES_PER_WRITE = 4
-_TEAM_DAY = ["season", "team", "game_date"]
+_BATCH_ROWS = 10_000
 _MEETING = ["season", "game_date", "home_team", "away_team"]
 
 
@@ -39,34 +43,40 @@ def expected_result(lead: Column) -> Column:
 def elo_ratings(games: DataFrame) -> DataFrame:
     """Each team's rating before and after every day on which it played. A day's games all use the morning's ratings."""
     tallies = F.count("*").alias("games"), F.count_if("home_won").alias("home_wins")
-    meetings = rated_games(games).groupBy(*_MEETING).agg(*tallies)
-    sides = write_scratch_table(meetings.withColumn("team", F.explode(F.array("home_team", "away_team"))))
-
-    days = _ratings_from(sides.withColumn("guess", F.lit(START_RATING)))
-    for _ in range(0, sides.select("game_date").distinct().count(), _PASSES_PER_WRITE):
-        for _ in range(_PASSES_PER_WRITE):
-            guesses = days.select(*_TEAM_DAY, F.col("rating_before").alias("guess"))
-            days = _ratings_from(sides.join(as_lookup(guesses), _TEAM_DAY))
-        days = write_scratch_table(days)
-        if days.filter(F.abs(F.col("rating_before") - F.col("guess")) > _SETTLED).isEmpty():
-            break
-    return days.select(*_TEAM_DAY, "games", "rating_before", "rating_after")
-
-
-def _ratings_from(sides: DataFrame) -> DataFrame:
-    """The ratings that follow if both sides of every meeting come to it rated as their ``guess`` says."""
-    at_home, guess, gain = F.col("team") == F.col("home_team"), F.col("guess"), F.col("gain")
-    home_guess, away_guess = F.max(F.when(at_home, guess)), F.max(F.when(~at_home, guess))
-    home_gain = K_FACTOR * (F.col("home_wins") - F.col("games") * expected_result(home_guess - away_guess))
-    both_teams = F.stack(F.lit(2), "home_team", "home_guess", gain, "away_team", "away_guess", -gain)
-    # One row per team and day, so the calendar bounds this window.
-    schedule = Window.partitionBy("season", "team").orderBy("game_date")
+    meetings = write_scratch_table(rated_games(games).groupBy(*_MEETING).agg(*tallies))
+    hosts = leagues(meetings).withColumnRenamed("team", "home_team")
     return (
-        sides.groupBy(*_MEETING, "games", "home_wins")
-        .agg(home_guess.alias("home_guess"), away_guess.alias("away_guess"), home_gain.alias("gain"))
-        .select("season", "game_date", "games", both_teams.alias("team", "guess", "gain"))
-        .groupBy(*_TEAM_DAY)
-        .agg(F.sum("games").alias("games"), F.max(guess).alias("guess"), F.sum(gain).alias("gain"))
-        .withColumn("rating_after", START_RATING + F.sum(gain).over(schedule))
-        .withColumn("rating_before", F.lag("rating_after", 1, START_RATING).over(schedule))
+        meetings.join(never_broadcast(hosts), ["season", "home_team"])
+        .selectExpr("season", "league", "unix_date(game_date) AS day", "home_team", "away_team", "games", "home_wins")
+        .repartition("season", "league")
+        .sortWithinPartitions("season", "league", "day", "home_team", "away_team")
+        .mapInArrow(_rate, "season long, team string, day long, games long, rating_before double, rating_after double")
+        .withColumns({"season": F.col("season").cast("int"), "game_date": F.expr("date_from_unix_date(int(day))")})
+        .select("season", "team", "game_date", "games", "rating_before", "rating_after")
     )
+
+
+def _rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = ([column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns] for batch in batches)
+    days = _replay(meeting for batch in columns for meeting in zip(*batch))
+    names = ["season", "team", "day", "games", "rating_before", "rating_after"]
+    while rows := list(islice(days, _BATCH_ROWS)):
+        yield pa.record_batch([pa.array(column) for column in zip(*rows)], names=names)
+
+
+def _replay(meetings: Iterator[tuple]) -> Iterator[tuple]:
+    """A row per team and day, from meetings in order of season, league and day."""
+    for (season, _), schedule in groupby(meetings, itemgetter(0, 1)):
+        rating = defaultdict(lambda: START_RATING)
+        for day, todays in groupby(schedule, itemgetter(2)):
+            gains, played = defaultdict(float), defaultdict(int)
+            for *_, home, away, games, home_wins in todays:
+                # Beyond this power the odds would overflow, and the chance is nil anyway.
+                odds_against = 10.0 ** min((rating[away] - rating[home]) / TENFOLD_LEAD, 300)
+                gain = K_FACTOR * (home_wins - games / (1 + odds_against))
+                for team, own_gain in ((home, gain), (away, -gain)):
+                    gains[team] += own_gain
+                    played[team] += games
+            for team, gain in gains.items():
+                yield season, team, day, played[team], rating[team], rating[team] + gain
+                rating[team] += gain

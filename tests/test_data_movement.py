@@ -11,7 +11,7 @@ from threading import Event, Thread
 import numpy as np
 import pytest
 
-from hoopledger.analytics import history, people
+from hoopledger.analytics import elo, history, people
 from hoopledger.models import outlook
 from hoopledger.operators.neighbours import nearest_neighbours
 from hoopledger.operators.ridge import ridge_coefficients
@@ -160,3 +160,12 @@ def test_runs_are_played_as_arrays_with_the_draws_of_sql_however_they_are_shared
     won = spark.range(1, 1001).filter("shiftrightunsigned(xxhash64(77L, int(id)), 11) < 0.3D * pow(2, 53)").count()
     found = outlook._first_place_chances(standings, fixtures, 1000)
     assert_same_rows(rows_of(found), [(2019, "A", won / 1000), (2019, "B", 1 - won / 1000)])
+
+
+def test_elo_does_not_shuffle_its_games_again_and_again(spark, shuffled):
+    games = spark.range(2000).selectExpr(
+        *("2019 AS season", "date_from_unix_date(int(id div 50)) AS game_date", "hash(id) > 0 AS home_won"),
+        *("concat('A', id % 50) AS home_team", "concat('B', id % 50) AS away_team"),
+    )
+    assert len(rows_of(elo.elo_ratings(games))) == 4000
+    assert shuffled() < 2000 * 200
