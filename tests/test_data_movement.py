@@ -16,7 +16,7 @@ from hoopledger.models import outlook
 from hoopledger.operators.neighbours import nearest_neighbours
 from hoopledger.operators.ridge import ridge_coefficients
 from hoopledger.operators.sieve import sift
-from hoopledger.plans import audits, maintenance, players
+from hoopledger.plans import audits, dashboard, maintenance, players
 from hoopledger.plans.warehouse_updates import update_warehouse
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.frames import small_frame
@@ -169,3 +169,9 @@ def test_elo_does_not_shuffle_its_games_again_and_again(spark, shuffled):
     )
     assert len(rows_of(elo.elo_ratings(games))) == 4000
     assert shuffled() < 2000 * 200
+
+
+def test_the_dashboard_does_not_shuffle_lines_that_are_filed_once(run, bulky_lines, shuffled):
+    lines = [line(0, game_id=str(number), matchup=row["game_id"]) for number, row in enumerate(bulky_lines)]
+    assert len(rows_of(run(dashboard.dashboard_extracts, raw_box_scores=lines))) == 13
+    assert shuffled() < 200_000
