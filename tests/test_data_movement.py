@@ -17,11 +17,24 @@ from hoopledger.operators.neighbours import nearest_neighbours
 from hoopledger.operators.ridge import ridge_coefficients
 from hoopledger.operators.sieve import sift
 from hoopledger.plans import audits, dashboard, maintenance, players
+from hoopledger.plans.end_to_end import exports_to_rankings
 from hoopledger.plans.warehouse_updates import update_warehouse
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.frames import small_frame
 from hoopledger.workspace import Workspace
-from tests.support import assert_same_rows, executed_plan, fix, game, line, raw_frame, rows_of, settings, write_tables
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    fix,
+    game,
+    line,
+    raw_frame,
+    read_tables,
+    rows_of,
+    settings,
+    write_exports,
+    write_tables,
+)
 
 
 def test_person_ids_send_no_names_through_the_driver(spark):
@@ -175,3 +188,13 @@ def test_the_dashboard_does_not_shuffle_lines_that_are_filed_once(run, bulky_lin
     lines = [line(0, game_id=str(number), matchup=row["game_id"]) for number, row in enumerate(bulky_lines)]
     assert len(rows_of(run(dashboard.dashboard_extracts, raw_box_scores=lines))) == 13
     assert shuffled() < 200_000
+
+
+@pytest.fixture
+def export_folders(bulky_dir, tmp_path):
+    return write_exports(tmp_path / "raw", read_tables(bulky_dir)), str(tmp_path / "processed")
+
+
+def test_the_whole_run_shuffles_only_repeated_lines(spark, with_little_shuffle, export_folders, tmp_path):
+    places = *export_folders, str(tmp_path / "models"), Workspace(spark).namespace()
+    assert with_little_shuffle(lambda *_: exports_to_rankings(spark, *places)) == []
