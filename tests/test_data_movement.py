@@ -16,7 +16,7 @@ from hoopledger.models import outlook
 from hoopledger.operators.neighbours import nearest_neighbours
 from hoopledger.operators.ridge import ridge_coefficients
 from hoopledger.operators.sieve import sift
-from hoopledger.plans import audits, dashboard, maintenance, players
+from hoopledger.plans import audits, dashboard, maintenance, players, warehouse
 from hoopledger.plans.end_to_end import exports_to_rankings
 from hoopledger.plans.warehouse_updates import update_warehouse
 from hoopledger.scratch import write_scratch_table
@@ -198,3 +198,8 @@ def export_folders(bulky_dir, tmp_path):
 def test_the_whole_run_shuffles_only_repeated_lines(spark, with_little_shuffle, export_folders, tmp_path):
     places = *export_folders, str(tmp_path / "models"), Workspace(spark).namespace()
     assert with_little_shuffle(lambda *_: exports_to_rankings(spark, *places)) == []
+
+
+def test_a_refresh_shuffles_only_repeated_lines(spark, with_little_shuffle, export_folders):
+    found = with_little_shuffle(lambda *_: warehouse.refresh(spark, *export_folders, Workspace(spark).namespace()))
+    assert found == [("player_box_scores", 2019, 1000)]
