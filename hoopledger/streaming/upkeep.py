@@ -52,6 +52,6 @@ def merge_batch(table: StoredTable, arrived: DataFrame, rank: Column, summary: S
         table.apply(change)
         table.compact_if_due()
     else:
-        table.overwrite(arrived)
+        table.load(arrived)
     if summary and not summary.table.exists():
         summary.seed(table.read())

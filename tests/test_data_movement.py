@@ -21,6 +21,7 @@ from hoopledger.plans.end_to_end import exports_to_rankings
 from hoopledger.plans.warehouse_updates import update_warehouse
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.frames import small_frame
+from hoopledger.streaming.box_scores import stream_clean_box_scores
 from hoopledger.workspace import Workspace
 from tests.support import (
     assert_same_rows,
@@ -203,3 +204,7 @@ def test_the_whole_run_shuffles_only_repeated_lines(spark, with_little_shuffle,
 def test_a_refresh_shuffles_only_repeated_lines(spark, with_little_shuffle, export_folders):
     found = with_little_shuffle(lambda *_: warehouse.refresh(spark, *export_folders, Workspace(spark).namespace()))
     assert found == [("player_box_scores", 2019, 1000)]
+
+
+def test_a_stream_stores_its_backlog_without_shuffling_it(with_little_shuffle):
+    assert len(with_little_shuffle(stream_clean_box_scores)) == 1000
