@@ -16,7 +16,7 @@ from hoopledger.models import outlook
 from hoopledger.operators.neighbours import nearest_neighbours
 from hoopledger.operators.ridge import ridge_coefficients
 from hoopledger.operators.sieve import sift
-from hoopledger.plans import audits, dashboard, maintenance, players, warehouse
+from hoopledger.plans import audits, cleaning, dashboard, maintenance, players, warehouse
 from hoopledger.plans.end_to_end import exports_to_rankings
 from hoopledger.plans.warehouse_updates import update_warehouse
 from hoopledger.scratch import write_scratch_table
@@ -208,3 +208,8 @@ def test_a_refresh_shuffles_only_repeated_lines(spark, with_little_shuffle, expo
 
 def test_a_stream_stores_its_backlog_without_shuffling_it(with_little_shuffle):
     assert len(with_little_shuffle(stream_clean_box_scores)) == 1000
+
+
+def test_cleaning_exports_shuffles_only_repeated_lines(spark, with_little_shuffle, export_folders):
+    found = with_little_shuffle(lambda *_: cleaning.transform_exports(spark, *export_folders))
+    assert ("player_box_scores", 1001, 0, 1, 1000) in found
