@@ -44,8 +44,11 @@ class Examples:
     label_deviation: float
 
     @classmethod
-    def prepare(cls, rows: DataFrame, key: Sequence[str], features: Sequence[str], label: str) -> Examples:
-        """Fill null features with their mean, or 0 if they have none. ``rows`` is read twice."""
+    def prepare(cls, rows: DataFrame, key: Sequence[str] | None, features: Sequence[str], label: str) -> Examples:
+        """Fill null features with their mean, or 0 if they have none. ``rows`` is read twice.
+
+        Without a ``key``, the rows must have been laid out by :func:`in_fixed_order` and checkpointed.
+        """
         count, label_deviation, label_mean, means, varies = rows.selectExpr(
             "count(*)",
             f"stddev_pop(double({label}))",
@@ -54,7 +57,7 @@ class Examples:
             f"array({', '.join(f'min({name}) < max({name})' for name in features)})",
         ).first()
         means = {name: mean or 0.0 for name, mean in zip(features, means)}
-        ordered = in_fixed_order(rows, key, count)
+        ordered = rows if key is None else in_fixed_order(rows, key, count)
         frame = ordered.select(feature_vector(means).alias("features"), F.col(label).cast("double").alias("label"))
         varying = [name for name, flag in zip(features, varies) if flag]
         return cls(materialize(frame), count, means, varying, label_mean or 0.0, label_deviation or 0.0)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hoopledger.analytics.views import PLAYER_SEASON
 from hoopledger.functions.nulls import all_known
-from hoopledger.models.examples import Examples
+from hoopledger.models.examples import Examples, in_fixed_order
 from hoopledger.models.linear import LinearModel, fit_linear
 from hoopledger.operators.joins import as_lookup
-from hoopledger.scratch import write_scratch_table
+from hoopledger.scratch import materialize, write_scratch_table
 from hoopledger.session import run_concurrently
 from hoopledger.sources.layouts import BOX_SCORES
 
@@ -30,12 +30,14 @@ def estimates(lines: DataFrame) -> DataFrame:
     A linear model per statistic sees the line's other numbers, and what the player's rates that season would give in
     its minutes. It learns from the even seasons, so that the odd ones show how well it does.
     """
-    rows = write_scratch_table(_with_features(lines))
+    rows = _with_features(lines)
     features = ["minutes", *ALWAYS_RECORDED, *[f"usual_{stat}" for stat in ALWAYS_RECORDED]]
+    even = rows.filter((F.col("season") % 2 == 0) & F.coalesce(*UNRECORDED).isNotNull())
+    # One layout serves all four fits.
+    training = materialize(in_fixed_order(even, BOX_SCORES.key, even.count()).select(*features, *UNRECORDED))
 
     def fit(stat: str) -> LinearModel:
-        training = rows.filter((F.col("season") % 2 == 0) & all_known(stat))
-        return fit_linear(Examples.prepare(training, BOX_SCORES.key, features, stat))
+        return fit_linear(Examples.prepare(training.filter(all_known(stat)), None, features, stat))
 
     for stat, model in zip(UNRECORDED, run_concurrently(lines.sparkSession, fit, UNRECORDED)):
         name = f"est_{stat}"
@@ -61,9 +63,10 @@ def _with_features(lines: DataFrame) -> DataFrame:
         for stat, rate in league.items()
     ]
     usual = {f"usual_{stat}": F.expr(f"minutes * coalesce(rate_{stat}, {rate!r}D)") for stat, rate in league.items()}
+    # The rates are stored and not their products with the minutes: they repeat from line to line, and so take no room.
+    rated = write_scratch_table(lines.join(as_lookup(lines.groupBy(*PLAYER_SEASON).agg(*rates)), PLAYER_SEASON, "left"))
     return (
-        lines.join(as_lookup(lines.groupBy(*PLAYER_SEASON).agg(*rates)), PLAYER_SEASON, "left")
-        .withColumns(usual)
+        rated.withColumns(usual)
         .withColumns({stat: F.coalesce(stat, f"usual_{stat}") for stat in ALWAYS_RECORDED})
         .drop(*[f"rate_{stat}" for stat in ALWAYS_RECORDED])
     )

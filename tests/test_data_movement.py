@@ -213,3 +213,10 @@ def test_a_stream_stores_its_backlog_without_shuffling_it(with_little_shuffle):
 def test_cleaning_exports_shuffles_only_repeated_lines(spark, with_little_shuffle, export_folders):
     found = with_little_shuffle(lambda *_: cleaning.transform_exports(spark, *export_folders))
     assert ("player_box_scores", 1001, 0, 1, 1000) in found
+
+
+def test_the_four_estimates_share_one_layout_of_their_training_lines(run, bulky_lines, shuffled):
+    recorded = {"season": 2018, "oreb": 1, "stl": 2, "blk": 3, "tov": 4}
+    found = rows_of(run(players.estimate_unrecorded_stats, raw_box_scores=[row | recorded for row in bulky_lines]))
+    assert [row[-4:] for row in found] == [(1.0, 2.0, 3.0, 4.0)] * 1000
+    assert shuffled() < 2_500_000
