@@ -220,3 +220,7 @@ def test_the_four_estimates_share_one_layout_of_their_training_lines(run, bulky_
     found = rows_of(run(players.estimate_unrecorded_stats, raw_box_scores=[row | recorded for row in bulky_lines]))
     assert [row[-4:] for row in found] == [(1.0, 2.0, 3.0, 4.0)] * 1000
     assert shuffled() < 2_500_000
+
+
+def test_loading_tables_shuffles_only_repeated_lines(with_little_shuffle):
+    assert ("player_box_scores", 1000) in with_little_shuffle(warehouse.load_warehouse_tables)
