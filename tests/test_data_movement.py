@@ -224,3 +224,7 @@ def test_the_four_estimates_share_one_layout_of_their_training_lines(run, bulky_
 
 def test_loading_tables_shuffles_only_repeated_lines(with_little_shuffle):
     assert ("player_box_scores", 1000) in with_little_shuffle(warehouse.load_warehouse_tables)
+
+
+def test_cleaning_shuffles_only_repeated_lines(with_little_shuffle):
+    assert len(with_little_shuffle(cleaning.clean_box_scores)) == 1000
