@@ -228,3 +228,7 @@ def test_loading_tables_shuffles_only_repeated_lines(with_little_shuffle):
 
 def test_cleaning_shuffles_only_repeated_lines(with_little_shuffle):
     assert len(with_little_shuffle(cleaning.clean_box_scores)) == 1000
+
+
+def test_publishing_views_shuffles_only_repeated_lines(with_little_shuffle):
+    assert ("v_player_careers", 1, 12) in with_little_shuffle(warehouse.publish_analytics_views)
