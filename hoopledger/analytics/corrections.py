@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoopledger.analytics import cleaning, views
 from hoopledger.functions.nulls import all_known
-from hoopledger.operators.changes import Change, highest_wins, matching
+from hoopledger.operators.changes import Change, highest_wins, possible_matches
 from hoopledger.operators.dedupe import first_per_key
 from hoopledger.operators.joins import null_safe_join, union_all
 from hoopledger.operators.sieve import sift
@@ -66,16 +66,17 @@ def changed_averages(stored_averages: DataFrame, lines: DataFrame, feed: DataFra
     """The stints whose stored averages the correction feed alters, with their new measures and a ``change_kind``.
 
     Only stints that lose a line or that a fix names are averaged again. Overridden fixes count too, as an earlier
-    run may have applied them.
+    run may have applied them. Their lines are sifted and summed where they lie, so only sums are shuffled.
     """
     change, stint = line_change(lines, storable_fixes(feed)), ("season", "team", "player_name")
     touched = write_scratch_table(change.leaving.select(*stint).union(typed_fixes(feed).select(*stint)).distinct())
     measures = F.struct(*[name for name in stored_averages.columns if name not in views.STINT])
-    old = matching(stored_averages, touched).select(*views.STINT, measures.alias("old"))
-    corrected = matching(standing_lines(change.outcome()), touched)
+    old = possible_matches(stored_averages, touched).select(*views.STINT, measures.alias("old"))
+    corrected = possible_matches(standing_lines(change.outcome()), touched)
     new = views.season_averages(corrected).select(*views.STINT, measures.alias("new"))
     kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    differing = null_safe_join(old, new, views.STINT, "full").filter(~F.col("old").eqNullSafe(F.col("new")))
+    compared = null_safe_join(null_safe_join(touched, old, views.STINT, "left"), new, views.STINT, "left")
+    differing = compared.filter(~F.col("old").eqNullSafe(F.col("new")))
     return differing.select(*views.STINT, "new.*", kind.alias("change_kind"))
 
 

@@ -39,7 +39,12 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
     The stored rows are sifted as they are scanned, so that hardly any but the matching ones are shuffled.
     """
-    return null_safe_join(_suspects(stored, keys), as_lookup(keys.distinct()), keys.columns)
+    return null_safe_join(possible_matches(stored, keys), as_lookup(keys.distinct()), keys.columns)
+
+
+def possible_matches(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of :func:`matching`, and all rows of a few other keys, found without shuffling any stored row."""
+    return sift(stored.filter(_scan_filter(keys, keys.columns[0])), keys).suspects
 
 
 def replacement(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> Change:
@@ -57,7 +62,8 @@ def highest_wins(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], r
     """
     delivered = write_scratch_table(delivered.select(*stored.columns))
     challengers = delivered.select(*keys, rank.alias("_challenger"))
-    contests = write_scratch_table(null_safe_join(_suspects(stored, delivered.select(*keys)), challengers, keys))
+    holders = possible_matches(stored, delivered.select(*keys))
+    contests = write_scratch_table(null_safe_join(holders, challengers, keys))
     displaced = F.col("_challenger") > rank
     return Change(
         stored,
@@ -66,10 +72,6 @@ def highest_wins(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], r
     )
 
 
-def _suspects(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    return sift(stored.filter(_scan_filter(keys, keys.columns[0])), keys).suspects
-
-
 def _scan_filter(keys: DataFrame, column: str) -> Column:
     """A test that every value of ``column`` in ``keys`` passes, and that can be pushed down to a scan.
 

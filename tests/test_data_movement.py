@@ -232,3 +232,12 @@ def test_cleaning_shuffles_only_repeated_lines(with_little_shuffle):
 
 def test_publishing_views_shuffles_only_repeated_lines(with_little_shuffle):
     assert ("v_player_careers", 1, 12) in with_little_shuffle(warehouse.publish_analytics_views)
+
+
+def test_updating_averages_shuffles_the_sums_of_a_touched_stint_and_not_its_lines(spark, run, shuffled):
+    chance, cells = random.Random(0), ("mins", "fg_pct", "fg3_pct", "ft_pct")
+    lines = [line(0, game_id=f"g{n}", **{cell: chance.uniform(0.5, 1) for cell in cells}) for n in range(5000)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = run(maintenance.update_season_averages, raw_box_scores=lines, box_score_fixes=[fix(1, "delete")])
+        assert rows_of(found.select("games_played", "total_points", "change_kind")) == [(4999, 49_990, "changed")]
+    assert shuffled() < 5000 * 25
