@@ -12,8 +12,8 @@ from hoopledger.analytics import cleaning
 from hoopledger.functions.nulls import all_known
 from hoopledger.functions.parsing import INTEGER_NUMERAL, NUMERAL, parse_double, parse_integer
 from hoopledger.operators.dedupe import repeated_keys
-from hoopledger.operators.joins import never_broadcast, salted_join
-from hoopledger.operators.sieve import sift_repeats
+from hoopledger.operators.joins import HOT_KEY_ROWS, never_broadcast, salted_join
+from hoopledger.operators.sieve import repeated_hashes, sift_hashes, sift_repeats
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.layouts import BOX_SCORES, ROW_INDEX, Layout
 
@@ -90,18 +90,26 @@ def stat_coverage(raw_box_scores: DataFrame) -> DataFrame:
     return seasons.select("season", F.inline("profiles"))
 
 
-def conflicting_lines(raw_box_scores: DataFrame) -> DataFrame:
-    """The player-games whose played lines disagree once typed, with the columns in which they do."""
+def conflicting_lines(raw_box_scores: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The player-games whose played lines disagree once typed, with the columns in which they do.
+
+    Only possible repeats are shuffled, and only once. A key with more than ``hot_key_rows`` lines is spread over
+    tasks by its versions, which takes a second shuffle.
+    """
     key = ("player_name", "game_id")
+    played = cleaning.played_lines(raw_box_scores)
+    repeats = write_scratch_table(repeated_hashes(played, key))
+    repeated = cleaning.typed(sift_hashes(played, key, repeats).suspects, BOX_SCORES)
+    hot = repeats.filter(F.col("count") > hot_key_rows)
+    if hot.isEmpty():
+        return _conflicts(repeated.repartition(*key), key)
+    crowded, usual = sift_hashes(repeated, key, hot)
+    return _conflicts(usual.repartition(*key), key).unionByName(_conflicts(crowded, key))
+
+
+def _conflicts(lines: DataFrame, key: tuple[str, ...]) -> DataFrame:
     compared = [field.name for field in BOX_SCORES.fields if field.name not in key]
-    played = never_broadcast(write_scratch_table(sift_repeats(cleaning.played_lines(raw_box_scores), key).suspects))
-    repeats = repeated_keys(played, key)
-    repeated = salted_join(played, repeats, key, rows_per_key="copies", spread_by=ROW_INDEX, how="semi")
-    versions = (
-        cleaning.typed(repeated, BOX_SCORES)
-        .groupBy(*key, *compared)
-        .agg(F.count("*").alias("copies"), F.min(ROW_INDEX).alias(ROW_INDEX))
-    )
+    versions = lines.groupBy(*key, *compared).agg(F.count("*").alias("copies"), F.min(ROW_INDEX).alias(ROW_INDEX))
     differing = [
         F.expr(f"if(min({name}) < max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)")
         for name in compared

@@ -11,7 +11,7 @@ from threading import Event, Thread
 import numpy as np
 import pytest
 
-from hoopledger.analytics import elo, history, people
+from hoopledger.analytics import elo, history, people, quality
 from hoopledger.models import outlook
 from hoopledger.operators.neighbours import nearest_neighbours
 from hoopledger.operators.ridge import ridge_coefficients
@@ -241,3 +241,18 @@ def test_updating_averages_shuffles_the_sums_of_a_touched_stint_and_not_its_line
         found = run(maintenance.update_season_averages, raw_box_scores=lines, box_score_fixes=[fix(1, "delete")])
         assert rows_of(found.select("games_played", "total_points", "change_kind")) == [(4999, 49_990, "changed")]
     assert shuffled() < 5000 * 25
+
+
+def test_finding_conflicts_shuffles_each_repeated_line_only_once(spark, run, bulky_lines, shuffled):
+    lines = [*bulky_lines[:500], *[row | {"pts": "11"} for row in bulky_lines[:500]]]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows_of(run(audits.conflicting_box_scores, raw_box_scores=lines))
+    assert sorted(row[2:] for row in found) == [(2, 2, number, "points") for number in range(500)]
+    assert shuffled() < 1_200_000
+
+
+def test_conflicts_are_the_same_for_a_key_that_is_spread_over_tasks(spark):
+    unnamed = [line(n, game_id=None, player_name=None, pts=pts) for n, pts in enumerate(["5", "5.0", None, "6"])]
+    named = [line(4), line(5, team="BBB"), line(6, game_id="g2"), line(7, game_id="g2", pts="10.0")]
+    found = quality.conflicting_lines(raw_frame(spark, "raw_box_scores", unnamed + named), hot_key_rows=2)
+    assert_same_rows(rows_of(found), [(None, None, 4, 3, 0, "points"), ("Ann", "g1", 2, 2, 4, "team")])
