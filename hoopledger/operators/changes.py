@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from hoopledger.functions.nulls import one_of
 from hoopledger.operators.joins import as_lookup, null_safe_join
-from hoopledger.operators.sieve import sift
+from hoopledger.operators.sieve import sift, sift_shared
 from hoopledger.scratch import write_scratch_table
 
 # Up to this many keys are named to a scan one by one; of more, only the lowest and the highest are.
 _MAX_LISTED_KEYS = 200
+# Entering a delivered key in a filter and joining it shuffles about as much as the hashes of this many stored keys.
+_HASHES_PER_KEY = 5
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,8 @@ def highest_wins(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], r
     order those come, and however often.
     """
     delivered = write_scratch_table(delivered.select(*stored.columns))
-    challengers = delivered.select(*keys, rank.alias("_challenger"))
-    holders = possible_matches(stored, delivered.select(*keys))
+    holders, rivals = _contested(stored, delivered, keys)
+    challengers = rivals.select(*keys, rank.alias("_challenger"))
     contests = write_scratch_table(null_safe_join(holders, challengers, keys))
     displaced = F.col("_challenger") > rank
     return Change(
@@ -72,6 +74,18 @@ def highest_wins(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], r
     )
 
 
+def _contested(stored: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored and the delivered rows that may share a key. A small delivery is taken whole."""
+    delivered_keys, count = delivered.select(*keys), delivered.count()
+    if count <= _MAX_LISTED_KEYS:
+        return possible_matches(stored, delivered_keys), delivered
+    in_range = stored.filter(_scan_filter(delivered_keys, keys[0]))
+    if count * _HASHES_PER_KEY < in_range.count():
+        return sift(in_range, delivered_keys).suspects, delivered
+    held, new = sift_shared(in_range, delivered, keys)
+    return held.suspects, new.suspects
+
+
 def _scan_filter(keys: DataFrame, column: str) -> Column:
     """A test that every value of ``column`` in ``keys`` passes, and that can be pushed down to a scan.
 

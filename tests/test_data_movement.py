@@ -256,3 +256,14 @@ def test_conflicts_are_the_same_for_a_key_that_is_spread_over_tasks(spark):
     named = [line(4), line(5, team="BBB"), line(6, game_id="g2"), line(7, game_id="g2", pts="10.0")]
     found = quality.conflicting_lines(raw_frame(spark, "raw_box_scores", unnamed + named), hot_key_rows=2)
     assert_same_rows(rows_of(found), [(None, None, 4, 3, 0, "points"), ("Ann", "g1", 2, 2, 4, "team")])
+
+
+def test_a_large_delivery_shuffles_only_the_lines_that_are_stored_too(spark, run, bulky_lines, shuffled, monkeypatch):
+    monkeypatch.setattr("hoopledger.sources.stored_table._SMALL_CHANGE_ROWS", 100)
+    delivered = [row | {"filed_at": datetime(2020, 1, 1)} for row in bulky_lines[1:1000]]
+    early, unnamed = {"filed_at": datetime(2001, 1, 1), "season": "2000"}, line(0, game_id=None, player_name=None)
+    lines = [delivered[0] | early, *delivered, unnamed, delivered[1] | early, unnamed | early, bulky_lines[0] | early]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows_of(run(maintenance.incremental_box_score_load, raw_box_scores=lines))
+    assert_same_rows(found, [(2000, 4, 0, 2, 2), (2019, 0, 999, 0, 999)])
+    assert shuffled() < 200_000
