@@ -42,9 +42,10 @@ def _descriptive_extracts(workspace: Workspace, data_dir: str) -> dict[tuple[str
     lines, salaries, payroll = run_concurrently(
         workspace.spark, lambda layout: store_cleaned(workspace, data_dir, layout), (BOX_SCORES, SALARIES, PAYROLL)
     )
-    averages = write_scratch_table(views.season_averages(lines))
-    with_salary = views.stats_with_salary(averages, salaries)
-    records = teams.team_records(teams.team_games(lines))
+    # Several tables build on each of these three, and would otherwise shuffle their inputs anew.
+    summaries = views.season_averages(lines), teams.team_records(teams.team_games(lines))
+    averages, records = run_concurrently(workspace.spark, write_scratch_table, summaries)
+    with_salary = write_scratch_table(views.stats_with_salary(averages, salaries))
     directory = read_table(workspace.spark, data_dir, "team_directory")
     by_team = spending.team_spending(payroll, directory, records, pay.prorated_salaries(averages, salaries))
     return {

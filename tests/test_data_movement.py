@@ -267,3 +267,8 @@ def test_a_large_delivery_shuffles_only_the_lines_that_are_stored_too(spark, run
         found = rows_of(run(maintenance.incremental_box_score_load, raw_box_scores=lines))
     assert_same_rows(found, [(2000, 4, 0, 2, 2), (2019, 0, 999, 0, 999)])
     assert shuffled() < 200_000
+
+
+def test_the_dashboard_shuffles_each_game_once_for_all_of_its_tables(spark, bulky_dir, shuffled):
+    assert ("spending", "team_records", 1, 8) in rows_of(dashboard.dashboard_extracts(spark, bulky_dir))
+    assert shuffled() < 1_500_000
