@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from hoopledger.operators.joins import union_all
 from hoopledger.sources import files
+from hoopledger.sources.parquet import dense_writer
 
 
 def create_namespace(spark: SparkSession, namespace: str, description: str, location: str | None = None) -> None:
@@ -42,7 +43,7 @@ def replace_table(df: DataFrame, namespace: str, name: str) -> DataFrame:
         # Partitioned and without a success marker, no rows make no files.
         options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
         spark.range(0).withColumn("part", F.lit(0)).write.options(**options).parquet(folder, "overwrite", "part")
-    df.write.format("parquet").mode("overwrite").saveAsTable(table)
+    dense_writer(df).format("parquet").mode("overwrite").saveAsTable(table)
     return spark.table(table)
 
 

@@ -21,6 +21,7 @@ from hoopledger.plans.end_to_end import exports_to_rankings
 from hoopledger.plans.warehouse_updates import update_warehouse
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.frames import small_frame
+from hoopledger.sources.layouts import BOX_SCORES, LAYOUTS
 from hoopledger.streaming.box_scores import stream_clean_box_scores
 from hoopledger.workspace import Workspace
 from tests.support import (
@@ -272,3 +273,28 @@ def test_a_large_delivery_shuffles_only_the_lines_that_are_stored_too(spark, run
 def test_the_dashboard_shuffles_each_game_once_for_all_of_its_tables(spark, bulky_dir, shuffled):
     assert ("spending", "team_records", 1, 8) in rows_of(dashboard.dashboard_extracts(spark, bulky_dir))
     assert shuffled() < 1_500_000
+
+
+def lines_of_leagues(spark, leagues: int):
+    """Ten games of 200 players in each league. Their names are made up for the test, to weigh 100 kB a league."""
+    player = "id div 2000 * 200 + id % 200"
+    name = f"array_join(transform(sequence(1, 4), part -> sha2(concat({player}, '/', part), 512)), '')"
+    cells = {field.raw: "'1'" for field in BOX_SCORES.fields} | {"game_id": "string(id div 200)", "player_name": name}
+    columns = [f"{cell} AS {raw}" for raw, cell in cells.items()]
+    return spark.range(0, 2000 * leagues, 1, 1).selectExpr("id AS row_idx", *columns)
+
+
+def stored_bytes(table) -> int:
+    return sum(Path(path.removeprefix("file://")).stat().st_size for path in table.inputFiles())
+
+
+def test_a_loaded_table_grows_in_proportion_when_its_names_become_many(spark):
+    def loaded_bytes(leagues: int) -> int:
+        workspace = Workspace(spark)
+        for layout in LAYOUTS:
+            workspace.write(lines_of_leagues(spark, leagues if layout is BOX_SCORES else 0), layout.dataset)
+        table = warehouse.load_directly(spark, workspace.root, workspace.namespace())[BOX_SCORES.dataset]
+        assert table.count() == 2000 * leagues
+        return stored_bytes(table)
+
+    assert loaded_bytes(30) < 7 * loaded_bytes(5)
