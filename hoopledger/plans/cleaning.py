@@ -28,7 +28,8 @@ def transform_exports(spark: SparkSession, raw_dir: str, processed_dir: str, **c
 
     def write(layout: Layout) -> tuple:
         tally = Observation()
-        written = write_dataset(cleaning.clean_and_count(exports[layout], layout, tally), processed_dir, layout.dataset)
+        cleaned = cleaning.clean_and_count(exports[layout], layout, tally)
+        written = write_dataset(cleaned, processed_dir, layout.dataset, dense=True)
         seen, wanted, kept = (tally.get.get(name) or 0 for name in ("seen", "wanted", "kept"))
         return layout.dataset, seen, seen - wanted, wanted - kept, written.count()
 

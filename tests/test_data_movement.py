@@ -298,3 +298,12 @@ def test_a_loaded_table_grows_in_proportion_when_its_names_become_many(spark):
         return stored_bytes(table)
 
     assert loaded_bytes(30) < 7 * loaded_bytes(5)
+
+
+def test_cleaning_exports_does_not_shuffle_a_line_for_its_unplayed_copy(spark, bulky_lines, shuffled, tmp_path):
+    unplayed = [row | {"row_idx": -1 - row["row_idx"], "mins": "0"} for row in bulky_lines]
+    data_dir = write_tables(tmp_path / "tables", {"raw_box_scores": unplayed + bulky_lines})
+    raw_dir = write_exports(tmp_path / "raw", read_tables(data_dir))
+    found = rows_of(cleaning.transform_exports(spark, raw_dir, str(tmp_path / "processed")))
+    assert ("player_box_scores", 2002, 1001, 1, 1000) in found
+    assert shuffled() < 200_000
