@@ -110,7 +110,7 @@ def update_season_averages(spark: SparkSession, data_dir: str, out_dir: str | No
     """Average again just the stints that corrections touch, update the stored averages, and list what changed."""
     cleaned = corrections.storable_lines(inputs.raw(spark, data_dir, BOX_SCORES))
     origin = ("game_id", ROW_INDEX, *corrections.FIX_ORDER, "removed")
-    lines = write_scratch_table(cleaned.select(*origin, *views.SEASON_AVERAGE_INPUTS))
+    lines = write_scratch_table(cleaned.select(*origin, *views.SEASON_AVERAGE_INPUTS), dense=True)
     averages = Workspace(spark, out_dir).seeded_table("season_averages", views.season_averages(lines), views.STINT)
     return merge_averages(averages, lines, read_table(spark, data_dir, FIXES_TABLE))
 

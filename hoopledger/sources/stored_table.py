@@ -13,6 +13,7 @@ from hoopledger.operators.changes import Change, replacement
 from hoopledger.operators.sieve import sifted_sql
 from hoopledger.sources import catalog, files
 from hoopledger.sources.frames import small_frame
+from hoopledger.sources.parquet import dense_writer
 
 # Opening a file costs a reader about as much as reading this many bytes.
 _BYTES_PER_OPEN = 2**20
@@ -103,7 +104,7 @@ class StoredTable:
             self.overwrite(entering)
         elif count := rows.count():
             rows = self._arranged(rows) if count <= _SMALL_CHANGE_ROWS else rows
-            rows.write.parquet(f"{self._changes(folder)}/version={version + 1}", "overwrite")
+            dense_writer(rows).parquet(f"{self._changes(folder)}/version={version + 1}", "overwrite")
             self._finish(version + 1, folder)
 
     def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
@@ -133,7 +134,7 @@ class StoredTable:
     def _write_snapshot(self, rows: DataFrame, *partition: str) -> None:
         version, folder = self._head()
         other = "b" if folder == "a" else "a"
-        writer = rows.write.partitionBy(*partition).option("partitionOverwriteMode", "static")
+        writer = dense_writer(rows).partitionBy(*partition).option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.path}/{other}", "overwrite")
         self._finish(version + 1, other)
 

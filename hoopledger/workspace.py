@@ -25,9 +25,9 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str, dense: bool = False) -> DataFrame:
         """Replace the Parquet dataset ``name`` and return a scan of it."""
-        return write_dataset(df, self.root, name)
+        return write_dataset(df, self.root, name, dense)
 
     def table(self, name: str, like: DataFrame, keys: Sequence[str], partition_column: str = "season") -> StoredTable:
         """The changeable table ``name``, with the columns of ``like`` and one row per value of ``keys``."""

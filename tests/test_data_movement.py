@@ -26,12 +26,14 @@ from hoopledger.streaming.box_scores import stream_clean_box_scores
 from hoopledger.workspace import Workspace
 from tests.support import (
     assert_same_rows,
+    data_files,
     executed_plan,
     fix,
     game,
     line,
     raw_frame,
     read_tables,
+    rows_in,
     rows_of,
     settings,
     write_exports,
@@ -307,3 +309,16 @@ def test_cleaning_exports_does_not_shuffle_a_line_for_its_unplayed_copy(spark, b
     found = rows_of(cleaning.transform_exports(spark, raw_dir, str(tmp_path / "processed")))
     assert ("player_box_scores", 2002, 1001, 1, 1000) in found
     assert shuffled() < 200_000
+
+
+@pytest.mark.parametrize("job", [cleaning.clean_box_scores, maintenance.incremental_box_score_load])
+def test_stored_lines_grow_in_proportion_when_their_names_become_many(spark, tmp_path, job):
+    def written_bytes(leagues: int) -> int:
+        data_dir, out_dir = tmp_path / f"raw_{leagues}", tmp_path / f"out_{leagues}"
+        raw = lines_of_leagues(spark, leagues).selectExpr("*", "timestamp_ntz'2001-01-01' AS filed_at")
+        raw.write.parquet(f"{data_dir}/raw_box_scores.parquet")
+        job(spark, str(data_dir), str(out_dir))
+        assert rows_in(out_dir, data_files(out_dir)) == 2000 * leagues
+        return sum((out_dir / name).stat().st_size for name in data_files(out_dir))
+
+    assert written_bytes(30) < 7 * written_bytes(5)
