@@ -59,7 +59,8 @@ def import_salary_files(spark: SparkSession, delivery_dir: str, data_dir: str) -
 
 def store_cleaned(workspace: Workspace, data_dir: str, layout: Layout) -> DataFrame:
     """Replace the cleaned dataset of one raw table and return a scan of it."""
-    return workspace.write(inputs.cleaned(workspace.spark, data_dir, layout), layout.dataset, dense=True)
+    cleaned = inputs.cleaned(workspace.spark, data_dir, layout, for_storage=True)
+    return workspace.write(cleaned, layout.dataset, dense=True)
 
 
 def clean_box_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

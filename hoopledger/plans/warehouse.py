@@ -74,7 +74,7 @@ def publish_analytics_views(spark: SparkSession, data_dir: str, out_dir: str | N
     """Load the cleaned tables, publish the five standard views over them, and report the size of each."""
     namespace = Workspace(spark, out_dir).namespace()
     needed = (BOX_SCORES, SEASON_STATS, SALARIES)
-    _replace_tables(spark, namespace, lambda layout: inputs.cleaned(spark, data_dir, layout), needed)
+    _replace_tables(spark, namespace, lambda layout: inputs.cleaned(spark, data_dir, layout, for_storage=True), needed)
     return publish_views(spark, namespace)
 
 

@@ -36,6 +36,7 @@ from tests.support import (
     rows_in,
     rows_of,
     settings,
+    stint,
     write_exports,
     write_tables,
 )
@@ -322,3 +323,13 @@ def test_stored_lines_grow_in_proportion_when_their_names_become_many(spark, tmp
         return sum((out_dir / name).stat().st_size for name in data_files(out_dir))
 
     assert written_bytes(30) < 7 * written_bytes(5)
+
+
+@pytest.mark.parametrize("job", [warehouse.publish_analytics_views, warehouse.load_warehouse_tables])
+def test_loading_season_statistics_shuffles_only_repeated_stints(spark, run, bulky_lines, shuffled, tmp_path, job):
+    stints = [stint(f"P{number}", pos=row["game_id"]) for number, row in enumerate(bulky_lines)]
+    stints += [stint("P0", "2019.0", pts=11), stint(None, None), stint(None, "n/a", pts=11), stint("P1", tm="TOT")]
+    workspace = Workspace(spark, str(tmp_path / "out"))
+    rows_of(run(lambda spark, folder: job(spark, folder, workspace.root), raw_season_stats=stints))
+    assert shuffled() < 200_000
+    assert rows_of(spark.table(f"{workspace.namespace()}.player_season_stats").select("points")) == [(10.0,)] * 1002
