keep_warehouse_current: compute each step of an update once

Symptom: Every update passed over its delivery and the stored tables many times, and ran the same stages repeatedly.
Evidence: At sf0.01 it read 1,282,394 rows in 191 scans and 279 stages. Delivered lines were typed twice, the table was resolved against its changes for every comparison, each change was computed once to count it and again to write it, and one query built a table's Bloom filter twice.
Fix: Lines and fixes are staged once and ranked with the stored keys in one window over a plain scan. Counts and key ranges are taken during the writes, replaced rows need no delete marker, and all uses of a table share one filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5800 -> 2704 s, shuffle 5.14 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 13.45 -> 8.05 GB, longest task 63 -> 46 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 30122 -> 12050 s, shuffle 31.85 -> 23.60 GB, spill 1.48 -> 0.89 GB, read 80.53 -> 48.76 GB, longest task 112 -> 49 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 4011 -> 2705 s, shuffle 4.63 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 13.33 -> 8.16 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 427 -> 427 MB.

@@ -10,7 +10,6 @@ from hoopledger.functions.nulls import all_known
 from hoopledger.operators.changes import Change, highest_wins, possible_matches
 from hoopledger.operators.dedupe import first_per_key
 from hoopledger.operators.joins import null_safe_join, union_all
-from hoopledger.operators.sieve import sift
 from hoopledger.scratch import write_scratch_table
 from hoopledger.sources.layouts import BOX_SCORES, ROW_INDEX, SALARIES
 
@@ -40,18 +39,14 @@ def standing_lines(stored: DataFrame) -> DataFrame:
     return stored.filter(~F.col("removed")).drop(ROW_INDEX, "issued_at", "removed")
 
 
-def line_change(stored: DataFrame, *deliveries: DataFrame) -> Change:
+def line_change(stored: DataFrame, *deliveries: DataFrame, entering_only: bool = False) -> Change:
     """What storable lines and fixes change: the latest fix wins, and without one the earliest line in the export.
 
-    Each delivery has one row per line. The largest should come first, as only its contested lines are shuffled.
+    Each delivery has one row per line. ``entering_only`` is as in :func:`highest_wins`.
     """
     rank = F.struct(*FIX_ORDER, F.bitwise_not(ROW_INDEX))
     delivered, *further = deliveries
-    if further:
-        rivals = union_all(further)
-        contested, unrivalled = sift(delivered, rivals.select(*LINE_KEY))
-        delivered = unrivalled.unionByName(first_per_key(contested.unionByName(rivals), LINE_KEY, rank.desc()))
-    return highest_wins(stored, delivered, LINE_KEY, rank)
+    return highest_wins(stored, delivered, LINE_KEY, rank, further, entering_only)
 
 
 def typed_fixes(feed: DataFrame) -> DataFrame:
@@ -94,10 +89,10 @@ def delivered_salaries(delivered_lines: DataFrame) -> DataFrame:
     return first_per_key(rows, SALARIES.key, _salary_rank().desc())
 
 
-def salary_change(stored: DataFrame, *deliveries: DataFrame) -> Change:
+def salary_change(stored: DataFrame, *deliveries: DataFrame, entering_only: bool = False) -> Change:
     """What storable salaries change. A file beats the export, and the latest file wins."""
     delivered = first_per_key(union_all(deliveries), SALARIES.key, _salary_rank().desc())
-    return highest_wins(stored, delivered, SALARIES.key, _salary_rank())
+    return highest_wins(stored, delivered, SALARIES.key, _salary_rank(), entering_only=entering_only)
 
 
 def salary_outcomes(change: Change, delivered: DataFrame) -> DataFrame:

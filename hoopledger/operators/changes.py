@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from hoopledger.functions.nulls import one_of
-from hoopledger.operators.joins import as_lookup, null_safe_join
+from hoopledger.operators.joins import as_lookup, null_safe_join, union_all
 from hoopledger.operators.sieve import sift, sift_shared
 from hoopledger.scratch import write_scratch_table
 
@@ -21,11 +21,15 @@ _HASHES_PER_KEY = 5
 
 @dataclass(frozen=True)
 class Change:
-    """The rows ``leaving`` and ``entering`` the ``stored`` rows. Of those that leave, the keys are enough."""
+    """The rows ``leaving`` and ``entering`` the ``stored`` rows. Of those that leave, the keys are enough.
+
+    ``size`` is the number of rows that leave or enter, if it is known without computing them.
+    """
 
     stored: DataFrame
     leaving: DataFrame
     entering: DataFrame
+    size: int | None = None
 
     def outcome(self) -> DataFrame:
         """The rows that the table will hold."""
@@ -56,30 +60,68 @@ def replacement(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> Change:
     return Change(stored, leaving=_without(held, rows), entering=_without(rows, held))
 
 
-def highest_wins(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], rank: Column) -> Change:
+def highest_wins(
+    stored: DataFrame,
+    delivered: DataFrame,
+    keys: Sequence[str],
+    rank: Column,
+    further: Sequence[DataFrame] = (),
+    entering_only: bool = False,
+) -> Change:
     """Let a delivered row in if its key is new, or if its ``rank`` is higher than that of the stored row.
 
-    ``delivered`` has one row per key. The outcome is the same however the rows are cut into deliveries, in whatever
-    order those come, and however often.
+    ``delivered`` and each ``further`` delivery have one row per key, and only the highest of them can enter. The
+    outcome is the same however the rows are cut into deliveries, in whatever order those come, and however often.
+
+    ``entering_only`` is for a table in which an entering row replaces that of its key. No row is then listed as
+    leaving, only keys and ranks are read of ``stored``, and it may include rows that higher ones have replaced.
+    """
+    # The stored rows are source 0, so that they win a tie.
+    sources = enumerate([delivered, *further], start=1)
+    numbered = union_all(rows.select(*stored.columns, F.lit(number).alias("_source")) for number, rows in sources)
+    delivered, (count, *span) = _write_and_measure(numbered, F.count("*"), *_span(keys[0]))
+    holders, rivals = _contested(stored, delivered, keys, count, _within(keys[0], *span))
+
+    rest = F.struct(*[name for name in stored.columns if name not in keys])
+    held = holders.select(*keys, rank.alias("_rank"), F.lit(0).alias("_source"), rest.alias("_rest"))
+    challengers = rivals.select(*keys, rank.alias("_rank"), "_source")
+    losers, is_new = _beaten(held.unionByName(challengers, allowMissingColumns=True), keys), F.col("_source") > 0
+    if entering_only:
+        losers = losers.filter(is_new).drop("_rest")
+    losers, (refused, displaced) = _write_and_measure(losers, F.count_if(is_new), F.count_if(~is_new))
+
+    leaving = stored.limit(0) if entering_only else losers.filter(~is_new).select(*keys, "_rest.*")
+    entering = _without_few(delivered, losers.filter(is_new).select(*keys, "_source"))
+    return Change(stored, leaving.select(*stored.columns), entering.drop("_source"), size=count - refused + displaced)
+
+
+def _beaten(contenders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that lose their key to a higher ``_rank``, or to the same from an earlier ``_source``.
+
+    A null rank compares with none, so it never loses.
     """
-    delivered = write_scratch_table(delivered.select(*stored.columns))
-    holders, rivals = _contested(stored, delivered, keys)
-    challengers = rivals.select(*keys, rank.alias("_challenger"))
-    contests = write_scratch_table(null_safe_join(holders, challengers, keys))
-    displaced = F.col("_challenger") > rank
-    return Change(
-        stored,
-        leaving=contests.filter(displaced).select(*stored.columns),
-        entering=_without_few(delivered, contests.filter(~displaced).select(*keys)),
-    )
-
-
-def _contested(stored: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The stored and the delivered rows that may share a key. A small delivery is taken whole."""
-    delivered_keys, count = delivered.select(*keys), delivered.count()
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_rank"), "_source"))
+    return contenders.withColumn("_place", place).filter("_place > 1 AND _rank IS NOT NULL").drop("_place", "_rank")
+
+
+def _write_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """A scratch table of ``rows``, and the values of ``aggregates``, which are taken while it is written."""
+    named, seen = {f"value_{number}": value for number, value in enumerate(aggregates)}, Observation()
+    table = write_scratch_table(rows.observe(seen, *[value.alias(name) for name, value in named.items()]))
+    return table, [seen.get[name] for name in named]
+
+
+def _contested(
+    stored: DataFrame, delivered: DataFrame, keys: Sequence[str], count: int, in_span: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The stored and the delivered rows that may share their key with any other. A small delivery is taken whole.
+
+    ``delivered`` has ``count`` rows, all of which pass the test ``in_span``.
+    """
+    delivered_keys = delivered.select(*keys)
     if count <= _MAX_LISTED_KEYS:
         return possible_matches(stored, delivered_keys), delivered
-    in_range = stored.filter(_scan_filter(delivered_keys, keys[0]))
+    in_range = stored.filter(in_span)
     if count * _HASHES_PER_KEY < in_range.count():
         return sift(in_range, delivered_keys).suspects, delivered
     held, new = sift_shared(in_range, delivered, keys)
@@ -94,7 +136,15 @@ def _scan_filter(keys: DataFrame, column: str) -> Column:
     values = [value for (value,) in keys.select(column).take(_MAX_LISTED_KEYS + 1)]
     if len(values) <= _MAX_LISTED_KEYS:
         return one_of(column, values)
-    lowest, highest, has_null = keys.agg(F.min(column), F.max(column), F.bool_or(F.isnull(column))).first()
+    return _within(column, *keys.agg(*_span(column)).first())
+
+
+def _span(column: str) -> list[Column]:
+    """The aggregates whose values :func:`_within` takes."""
+    return [F.min(column), F.max(column), F.bool_or(F.isnull(column))]
+
+
+def _within(column: str, lowest: object, highest: object, has_null: bool) -> Column:
     return F.col(column).between(lowest, highest) | (F.isnull(column) & F.lit(has_null))
 
 

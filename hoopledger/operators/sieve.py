@@ -43,9 +43,10 @@ def sift_repeats(rows: DataFrame, keys: Sequence[Column | str]) -> Sifted:
 
 
 def sift_shared(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[Sifted, Sifted]:
-    """Set apart, in two large tables with one row per key, the rows whose key may be in both.
+    """Set apart, in two large tables, the rows whose key may be in both.
 
     The hashes of all keys are shuffled, and only the shared ones enter the filter, which either table might fill up.
+    A key that one table has twice counts as shared.
     """
     alike = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys]
     shared = write_scratch_table(repeated_hashes(rows.select(*keys).union(others.select(*alike)), keys))
@@ -73,14 +74,16 @@ def sift_hashes(rows: DataFrame, keys: Sequence[Column | str], hashes: DataFrame
 def sifted_sql(rows: str, others: str, keys: Sequence[str]) -> str:
     """:func:`sift` for a view: the relation ``rows``, with ``_suspect`` where ``others`` may have the key."""
     hashed = f"xxhash64({', '.join(keys)}) AS _hash"
+    # Grouped by expressions, the copies of this subquery can get different plans, and each then builds its own filter.
+    entries = f"SELECT {_PAGE} AS _page, {_SLOT} AS _slot, {_BITS} AS _bits FROM (SELECT {hashed} FROM {others})"
     return f"""
         SELECT /*+ BROADCAST(pages) */ hashed.*, {_SUSPECT} AS _suspect
         FROM (SELECT *, {hashed} FROM {rows}) AS hashed
         LEFT JOIN (
             SELECT _page, {_WORDS} AS _words
             FROM (
-                SELECT /*+ REPARTITION(_page) */ {_PAGE} AS _page, {_SLOT} AS _slot, bit_or({_BITS}) AS _word
-                FROM (SELECT {hashed} FROM {others})
+                SELECT /*+ REPARTITION(_page) */ _page, _slot, bit_or(_bits) AS _word
+                FROM ({entries})
                 GROUP BY ALL
             )
             GROUP BY _page

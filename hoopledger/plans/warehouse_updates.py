@@ -61,11 +61,14 @@ def _merge_lines(workspace: Workspace, namespace: str, delivery: Delivery) -> No
     filed = corrections.storable_lines(_or_empty(delivery.raw_box_scores, workspace, BOX_SCORES))
     fixes = [] if delivery.box_score_fixes is None else [corrections.storable_fixes(delivery.box_score_fixes)]
     lines = workspace.table(LINES_TABLE, filed, BOX_SCORES.key)
+    pending = [filed, *fixes]
     if not lines.exists():
         # A first load has nothing to be compared with.
         lines.load(filed)
-        filed = filed.limit(0)
-    lines.apply(corrections.line_change(lines.read(), filed, *fixes))
+        pending = fixes
+    if pending:
+        # A line is only ever replaced by a higher one, so its former versions keep out nothing that should enter.
+        lines.apply(corrections.line_change(lines.read(with_former=True), *pending, entering_only=True))
     columns = corrections.standing_lines(filed).drop("fix_id").columns
     lines.publish(f"{namespace}.{BOX_SCORES.dataset}", columns, "NOT removed")
 
@@ -76,7 +79,7 @@ def _merge_salaries(workspace: Workspace, namespace: str, delivery: Delivery) ->
     if delivery.salary_files is not None:
         delivered.append(corrections.delivered_salaries(write_scratch_table(salary_lines(delivery.salary_files))))
     salaries = workspace.table(SALARIES_TABLE, delivered[0], SALARIES.key)
-    salaries.apply(corrections.salary_change(salaries.read(), *delivered))
+    salaries.apply(corrections.salary_change(salaries.read(with_former=True), *delivered, entering_only=True))
     salaries.compact_if_due()
     salaries.publish(f"{namespace}.{SALARIES.dataset}", [field.name for field in SALARIES.fields])
 

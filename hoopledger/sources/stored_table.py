@@ -55,15 +55,19 @@ class StoredTable:
     keys: Sequence[str]
     partition_column: str = "season"
 
-    def read(self) -> DataFrame:
+    def read(self, with_former: bool = False) -> DataFrame:
         """The current rows; none if the table was never written. Later changes do not affect the result.
 
-        Of the snapshot, only the rows that a change may concern are shuffled.
+        Of the snapshot, only the rows that a change may concern are shuffled. ``with_former`` also gives the rows that
+        have left or been replaced since the snapshot was written, which takes a single scan and no shuffle.
         """
         scans = {name: self.spark.read.schema(schema).parquet(path) for name, (path, schema) in self._parts().items()}
         if "changes" not in scans:
             return scans["snapshot"].select(*self.schema.names) if scans else small_frame(self.spark, [], self.schema)
         scans["changes"] = scans["changes"].filter(F.col("version") <= self.version)
+        if with_former:
+            entered = scans["changes"].filter(~F.col("leaves"))
+            return scans["snapshot"].select(*self.schema.names).union(entered.select(*self.schema.names))
         return self.spark.sql(self._current_rows_sql(), **scans)
 
     def publish(self, view: str, columns: Sequence[str], condition: str = "true") -> None:
@@ -95,14 +99,17 @@ class StoredTable:
         self._write_snapshot(arranged, self.partition_column)
 
     def apply(self, change: Change) -> None:
-        """Write the rows that enter and the keys that leave, all or nothing. An empty change writes nothing."""
+        """Write the rows that enter and the keys that leave, all or nothing. An empty change writes nothing.
+
+        A row that enters replaces the stored row of its key, whether or not that is listed as leaving.
+        """
         leaving = change.leaving.select(*self.keys, F.lit(True).alias("leaves"))
         entering = change.entering.select(*self.schema.names, F.lit(False).alias("leaves"))
         rows = entering.unionByName(leaving, allowMissingColumns=True)
         version, folder = self._head()
         if not version:
             self.overwrite(entering)
-        elif count := rows.count():
+        elif count := (rows.count() if change.size is None else change.size):
             rows = self._arranged(rows) if count <= _SMALL_CHANGE_ROWS else rows
             dense_writer(rows).parquet(f"{self._changes(folder)}/version={version + 1}", "overwrite")
             self._finish(version + 1, folder)
