@@ -22,16 +22,17 @@ from hoopledger.workspace import Workspace
 def transform_exports(spark: SparkSession, raw_dir: str, processed_dir: str, **csv_options) -> DataFrame:
     """Clean the four CSV exports into four Parquet datasets, and account for every row.
 
-    All headers are checked before anything is replaced, and each export is scanned once.
+    All headers are checked before anything is replaced, and each export is scanned once. Rows are counted as they are
+    written.
     """
     exports = _read_exports(spark, raw_dir, csv_options)
 
     def write(layout: Layout) -> tuple:
         tally = Observation()
         cleaned = cleaning.clean_and_count(exports[layout], layout, tally)
-        written = write_dataset(cleaned, processed_dir, layout.dataset, dense=True)
+        write_dataset(cleaned, processed_dir, layout.dataset, dense=True)
         seen, wanted, kept = (tally.get.get(name) or 0 for name in ("seen", "wanted", "kept"))
-        return layout.dataset, seen, seen - wanted, wanted - kept, written.count()
+        return layout.dataset, seen, seen - wanted, wanted - kept, kept
 
     return small_frame(
         spark,

@@ -9,10 +9,24 @@ from pyspark.sql import functions as F
 
 from hoopledger.operators.changes import highest_wins
 from hoopledger.operators.joins import union_all
+from hoopledger.plans.cleaning import transform_exports
+from hoopledger.plans.warehouse import refresh
 from hoopledger.plans.warehouse_updates import update_warehouse
 from hoopledger.sources.frames import small_frame
 from hoopledger.workspace import Workspace
-from tests.support import assert_same_rows, executed_plan, fix, line, rows_of, write_tables
+from tests.support import (
+    as_exported,
+    assert_same_rows,
+    executed_plan,
+    fix,
+    line,
+    payroll,
+    read_tables,
+    rows_of,
+    salary,
+    write_exports,
+    write_tables,
+)
 
 # The limits under which a few rows are compared in each of the ways that are meant for deliveries of different sizes.
 DELIVERY_SIZES = {
@@ -109,3 +123,34 @@ def test_a_merge_keeps_the_stored_row_on_a_tie_and_may_be_empty(spark, any_deliv
     assert_same_rows(rows_of(change.leaving), [("low", 1), (None, 1)])
     assert_same_rows(rows_of(change.entering), [("low", 2), (None, 2), ("unranked", None), ("new", 0)])
     assert merge([]).touched("key").isEmpty()
+
+
+@pytest.fixture
+def export(tmp_path):
+    """Write raw tables as CSV exports, and give their folder and one for the cleaned datasets."""
+
+    def write(**tables) -> tuple[str, str]:
+        whole = read_tables(write_tables(tmp_path / "tables", as_exported(tables)))
+        return write_exports(tmp_path / "raw", whole), str(tmp_path / "processed")
+
+    return write
+
+
+def test_a_refresh_reads_unplayed_lines_once_and_no_dataset_just_to_count_it(spark, namespace, export, rows_read):
+    folders = export(raw_box_scores=many_lines(0, 1000) + [line(0, mins="0")] * 1000)
+    # A played line is read from its export, three times from the staged rows, from its dataset and from its table.
+    assert rows_read(lambda: refresh(spark, *folders, namespace).collect()) < 6 * 1000 + 1000 + 100
+
+
+def test_the_row_account_fits_the_datasets_with_null_keys_repeats_and_empty_exports(spark, export):
+    unnamed = [line(0, game_id=None, player_name=None, mins=mins) for mins in (None, "0", "7", "8")]
+    raw_dir, processed_dir = export(
+        raw_box_scores=[*unnamed, line(0), line(0), line(0, game_id="g2", mins="9")],
+        raw_salaries=[salary("Ann", "n/a"), salary(None, None)],
+        raw_payroll=[payroll(None, 5), payroll(None, 5), payroll("Ants", None)],
+    )
+    account = rows_of(transform_exports(spark, raw_dir, processed_dir))
+    assert [row[1:] for row in account] == [(7, 2, 2, 3), (0, 0, 0, 0), (2, 2, 0, 0), (3, 1, 0, 2)]
+    datasets = [spark.read.parquet(f"{processed_dir}/{row[0]}") for row in account]
+    assert [dataset.count() for dataset in datasets] == [3, 0, 0, 2]
+    assert_same_rows(rows_of(datasets[0].select("game_id", "minutes")), [(None, 7.0), ("g1", 30.0), ("g2", 9.0)])
