@@ -49,6 +49,16 @@ def line_change(stored: DataFrame, *deliveries: DataFrame, entering_only: bool =
     return highest_wins(stored, delivered, LINE_KEY, rank, further, entering_only)
 
 
+def rivals_of_fixes(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """The stored lines that could keep a fix of the feed out.
+
+    A fix with a time or an id beats every exported line, so only other fixes count. They have no ``row_idx``, which
+    lets a Parquet scan skip all row groups without one of them. A fix without time and id can lose to any line.
+    """
+    unranked = feed.filter(F.isnull("issued_at") & F.isnull("fix_id"))
+    return stored.filter(F.isnull(ROW_INDEX)) if unranked.isEmpty() else stored
+
+
 def typed_fixes(feed: DataFrame) -> DataFrame:
     """The usable rows of the correction feed, typed. A delete, or an upsert that was not played, is ``removed``."""
     usable = feed.filter(F.col("fix_kind").isin("upsert", "delete") & all_known(*LINE_KEY))

@@ -80,7 +80,7 @@ def highest_wins(
     sources = enumerate([delivered, *further], start=1)
     numbered = union_all(rows.select(*stored.columns, F.lit(number).alias("_source")) for number, rows in sources)
     delivered, (count, *span) = _write_and_measure(numbered, F.count("*"), *_span(keys[0]))
-    holders, rivals = _contested(stored, delivered, keys, count, _within(keys[0], *span))
+    holders, rivals = _contested(stored, delivered, keys, count, _within(keys[0], *span), distinct=not further)
 
     rest = F.struct(*[name for name in stored.columns if name not in keys])
     held = holders.select(*keys, rank.alias("_rank"), F.lit(0).alias("_source"), rest.alias("_rest"))
@@ -112,17 +112,20 @@ def _write_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame,
 
 
 def _contested(
-    stored: DataFrame, delivered: DataFrame, keys: Sequence[str], count: int, in_span: Column
+    stored: DataFrame, delivered: DataFrame, keys: Sequence[str], count: int, in_span: Column, distinct: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The stored and the delivered rows that may share their key with any other. A small delivery is taken whole.
 
-    ``delivered`` has ``count`` rows, all of which pass the test ``in_span``.
+    ``delivered`` has ``count`` rows, which all pass the test ``in_span``. ``distinct`` says that no two share a key.
     """
     delivered_keys = delivered.select(*keys)
     if count <= _MAX_LISTED_KEYS:
         return possible_matches(stored, delivered_keys), delivered
     in_range = stored.filter(in_span)
-    if count * _HASHES_PER_KEY < in_range.count():
+    stored_count = in_range.count()
+    if distinct and not stored_count:
+        return in_range.limit(0), delivered.limit(0)
+    if count * _HASHES_PER_KEY < stored_count:
         return sift(in_range, delivered_keys).suspects, delivered
     held, new = sift_shared(in_range, delivered, keys)
     return held.suspects, new.suspects

@@ -44,7 +44,9 @@ def merge_delivery(lines: StoredTable, raw_delivery: DataFrame) -> DataFrame:
 
 def merge_fixes(lines: StoredTable, feed: DataFrame) -> None:
     """Apply corrections to the stored lines. The feed may come in any pieces and in any order."""
-    lines.apply(corrections.line_change(lines.read(), corrections.storable_fixes(feed)))
+    # A line is only ever replaced by a higher one, so its former versions keep out nothing that should enter.
+    rivals = corrections.rivals_of_fixes(lines.read(with_former=True), feed)
+    lines.apply(corrections.line_change(rivals, corrections.storable_fixes(feed), entering_only=True))
 
 
 def merge_averages(averages: StoredTable, lines: DataFrame, feed: DataFrame) -> DataFrame:

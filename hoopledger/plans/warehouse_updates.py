@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hoopledger.analytics import cleaning, corrections, views
 from hoopledger.operators.joins import union_all
 from hoopledger.plans import inputs
-from hoopledger.plans.maintenance import LINES_TABLE, SALARIES_TABLE
+from hoopledger.plans.maintenance import LINES_TABLE, SALARIES_TABLE, merge_fixes
 from hoopledger.scratch import write_scratch_table
 from hoopledger.session import run_concurrently
 from hoopledger.sources import catalog, files
@@ -59,16 +59,16 @@ def _or_empty(raw: DataFrame | None, workspace: Workspace, layout: Layout) -> Da
 
 def _merge_lines(workspace: Workspace, namespace: str, delivery: Delivery) -> None:
     filed = corrections.storable_lines(_or_empty(delivery.raw_box_scores, workspace, BOX_SCORES))
-    fixes = [] if delivery.box_score_fixes is None else [corrections.storable_fixes(delivery.box_score_fixes)]
-    lines = workspace.table(LINES_TABLE, filed, BOX_SCORES.key)
-    pending = [filed, *fixes]
+    lines, feed = workspace.table(LINES_TABLE, filed, BOX_SCORES.key), delivery.box_score_fixes
     if not lines.exists():
         # A first load has nothing to be compared with.
         lines.load(filed)
-        pending = fixes
-    if pending:
+        if feed is not None:
+            merge_fixes(lines, feed)
+    else:
+        fixes = [] if feed is None else [corrections.storable_fixes(feed)]
         # A line is only ever replaced by a higher one, so its former versions keep out nothing that should enter.
-        lines.apply(corrections.line_change(lines.read(with_former=True), *pending, entering_only=True))
+        lines.apply(corrections.line_change(lines.read(with_former=True), filed, *fixes, entering_only=True))
     columns = corrections.standing_lines(filed).drop("fix_id").columns
     lines.publish(f"{namespace}.{BOX_SCORES.dataset}", columns, "NOT removed")
 

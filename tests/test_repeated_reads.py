@@ -7,9 +7,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from hoopledger.analytics import corrections
 from hoopledger.operators.changes import highest_wins
 from hoopledger.operators.joins import union_all
 from hoopledger.plans.cleaning import transform_exports
+from hoopledger.plans.maintenance import merge_fixes
 from hoopledger.plans.warehouse import refresh
 from hoopledger.plans.warehouse_updates import update_warehouse
 from hoopledger.sources.frames import small_frame
@@ -21,6 +23,7 @@ from tests.support import (
     fix,
     line,
     payroll,
+    raw_frame,
     read_tables,
     rows_of,
     salary,
@@ -154,3 +157,34 @@ def test_the_row_account_fits_the_datasets_with_null_keys_repeats_and_empty_expo
     datasets = [spark.read.parquet(f"{processed_dir}/{row[0]}") for row in account]
     assert [dataset.count() for dataset in datasets] == [3, 0, 0, 2]
     assert_same_rows(rows_of(datasets[0].select("game_id", "minutes")), [(None, 7.0), ("g1", 30.0), ("g2", 9.0)])
+
+
+def table_of(spark, rows: list[dict]):
+    cleaned = corrections.storable_lines(raw_frame(spark, "raw_box_scores", rows))
+    return Workspace(spark).seeded_table("lines", cleaned, corrections.LINE_KEY)
+
+
+def correct(table, fixes: list[dict]) -> None:
+    merge_fixes(table, raw_frame(table.spark, "box_score_fixes", fixes))
+
+
+def test_merging_fixes_does_not_read_the_exported_lines(spark, rows_read):
+    table = table_of(spark, many_lines(0, 10_000))
+    first = [fix(number, "upsert", 2, player_name=f"P{number}", pts="11") for number in range(300)]
+    late = [fix(1000 + number, "delete", 1, player_name=f"P{number}") for number in range(100, 400)]
+    assert rows_read(lambda: correct(table, first)) < 5000
+    assert rows_read(lambda: correct(table, late)) < 5000
+    standing = corrections.standing_lines(table.read())
+    assert_same_rows(rows_of(standing.groupBy("points").count()), [(10, 9600), (11, 300)])
+
+
+@pytest.mark.parametrize("lacks, points", [(["issued_at"], 1), (["fix_id"], 1), (["issued_at", "fix_id"], 10)])
+def test_a_fix_needs_a_time_or_an_id_to_beat_an_exported_line(spark, lacks, points):
+    table = table_of(spark, [line(1), line(2, game_id=None), line(3, game_id="g2")])
+    correct(table, [fix(1, "delete", 9, game_id="g2")])
+    table.compact()
+    feed = [fix(2 + n, "upsert", game_id=game, pts="1") for n, game in enumerate(["g1", "g2", "g3", None])]
+    correct(table, [row | dict.fromkeys(lacks) for row in feed] * 2)
+    correct(table, [])
+    standing = corrections.standing_lines(table.read()).select("game_id", "points")
+    assert_same_rows(rows_of(standing), [("g1", points), (None, 10), ("g3", 1)])
